@@ -30,7 +30,7 @@ def user_habits(ledger: Ledger) -> DataFrame:
     return with_rates(totals.join(ledger.users, "id_user"), ledger.currencies).selectExpr(
         "id_user",
         "n_operations",
-        "DOUBLE(moved) * DOUBLE(coalesce(base_rate, 0)) / n_operations AS mean_value",
+        "DOUBLE(moved) * DOUBLE(abs(coalesce(base_rate, 0))) / n_operations AS mean_value",
         "n_credits / n_operations AS credit_share",
     )
 

@@ -44,9 +44,12 @@ def members(text: str) -> Column:
     a leading ``$`` beforehand, which tells them apart and is removed again.
     """
     marked = rf"""regexp_replace({text}, r'{_STRING}', r'"\$$1')"""
-    last_first = f"reverse(map_entries(from_json({marked}, 'MAP<STRING, STRING>', {_STRICT})))"
-    described = f"""transform(array({last_first}), entries -> transform(
-        filter(entries, (entry, i) -> array_position(entries.key, entry.key) = i + 1),
+    by_key = f"""sort_array(transform(
+        map_entries(from_json({marked}, 'MAP<STRING, STRING>', {_STRICT})),
+        (entry, i) -> named_struct('key', entry.key, 'position', i, 'value', entry.value)))"""
+    # The outer transform only names the sorted entries, so that the text is parsed once.
+    described = f"""transform(array({by_key}), entries -> transform(
+        filter(entries, (entry, i) -> entry.key IS DISTINCT FROM get(entries, i + 1).key),
         entry -> named_struct(
             'key', substr(entry.key, 2),
             'type', CASE coalesce(substr(entry.value, 1, 1), 'n')

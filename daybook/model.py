@@ -49,6 +49,15 @@ class Period:
     start: datetime
     end: datetime
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read an ISO 8601 interval such as ``2019-06-01T14:00/2019-06-05T14:00``."""
+        start, end = text.split("/")
+        return cls(datetime.fromisoformat(start), datetime.fromisoformat(end))
+
+    def __str__(self) -> str:
+        return f"{self.start.isoformat()}/{self.end.isoformat()}"
+
     def covers(self, day_column: str = "op_date") -> Column:
         """Whether a row's ``dt`` lies in the period; the day column lets Spark skip partitions."""
         return F.expr(

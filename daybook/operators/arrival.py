@@ -43,17 +43,17 @@ class ArrivalClock:
         return cls(opening_day, tuple(changes))
 
     @property
-    def open_day(self) -> date | None:
-        """The ledger's day after the last operation. All earlier days are closed."""
+    def latest_day(self) -> date | None:
+        """The ledger's day after the last operation."""
         return self.changes[-1].day if self.changes else self.opening_day
 
     def arrival_day(self) -> Column:
         """The ledger's day just before an operation arrived; null for the very first."""
         return F.expr(_search(self.changes, self.opening_day))
 
-    def is_late(self) -> Column:
-        """Whether an operation arrived after its own day had closed."""
-        return F.coalesce(self.arrival_day() > F.col("op_date"), F.lit(False))
+    def is_late(self, grace_days: int = 0) -> Column:
+        """Whether an operation arrived more than ``grace_days`` after its own day."""
+        return F.coalesce(self.arrival_day() > F.date_add("op_date", grace_days), F.lit(False))
 
     def arrived_before(self, day: date) -> Column:
         """Whether an operation was already there when ``day`` began."""

@@ -18,7 +18,7 @@ def fits_broadcast(table: DataFrame, limit: int = -1) -> bool:
     """Whether Spark sizes ``table`` within ``limit`` or the session's broadcast threshold.
 
     The size derives from file sizes and runs no job. It is far too high after a join, so stage
-    such a table first, and too low after ``explode``, so never ask about one.
+    such a table first. It ignores ``explode``, so ask only where that has a small, fixed factor.
     """
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()

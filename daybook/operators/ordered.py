@@ -37,17 +37,18 @@ def fold_earlier(
     if not hot:
         return _fold(rows, keys, ordering, folds)
 
+    rows = rows.withColumns({name: F.col(column) for name, (_, column) in folds.items()})
+    folds = {name: (function, name) for name, (function, _) in folds.items()}
     ranges = [*keys, *(F.desc(column) if descending else column for column in order)]
     chunks = freeze(
         rows.where(hot.matches())
         .repartitionByRange(hot.total_pieces(), *ranges)
         .withColumn("chunk", F.spark_partition_id())
     )
-    in_place = {column: (function, column) for function, column in folds.values()}
     totals = chunks.groupBy(*keys, "chunk").agg(
-        *(F.expr(f"{function}({column}) AS {column}") for function, column in in_place.values())
+        *(F.expr(f"{function}({name}) AS {name}") for function, name in folds.values())
     )
-    carried = _fold(totals, keys, ["chunk"], in_place).withColumn("is_carry", F.lit(True))
+    carried = _fold(totals, keys, ["chunk"], folds).withColumn("is_carry", F.lit(True))
     everything = (
         rows.where(~hot.matches())
         .unionByName(chunks, allowMissingColumns=True)

@@ -12,12 +12,13 @@ from daybook.operators import changes, validation
 from daybook.operators.arrival import ArrivalClock
 from daybook.reports.audits import column_profile
 from daybook.schemas import LEDGER_TABLES
-from daybook.sources.csv_files import read_csv, write_csv
+from daybook.sources.csv_files import write_csv
 from daybook.sources.files import conform, load_ledger, read_operations, read_table, read_unchecked
 from daybook.sources.scratch import scratch_path
 from daybook.sources.warehouse import Warehouse
 from daybook.upkeep.dimensions import merge_user_updates
 from daybook.upkeep.ledger import (
+    import_csv,
     ingest_requests,
     install_ledger,
     pull_operations,
@@ -58,7 +59,7 @@ def ledger_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = {}
     for name in SOURCE_TABLES:
         write_csv(read_table(spark, data_dir, name), f"{exports}/{name}")
-        stored[name] = store_table(warehouse, name, read_csv(spark, f"{exports}/{name}", name))
+        stored[name] = import_csv(warehouse, name, f"{exports}/{name}")
     return column_profile(stored)
 
 

@@ -66,7 +66,7 @@ LEDGER_PULLS = """
     FROM pulled GROUP BY ALL"""
 
 INSERTED_OPERATIONS = f"""
-    SELECT (SELECT coalesce(max(id_operation), 0) FROM operations)
+    SELECT (SELECT greatest(max(id_operation), 0) FROM operations)
                + row_number() OVER (ORDER BY received_at, request_id) AS id_operation,
            * EXCLUDE (received_at)
     FROM {VALID_REQUESTS}"""

@@ -114,7 +114,7 @@ def log_digest_before_drop(
 def log_compaction(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Store the log with a file per clock hour, then merge the files of its closed days."""
     table = Warehouse.scratch(spark).table(LOG)
-    table.write(read_log(spark, data_dir), layout=_hourly_files)
+    table.write(_hourly_files(read_log(spark, data_dir)), laid_out=True)
     before = freeze(file_inventory(table).selectExpr("log_date", "n_files AS files_before"))
     compact(table, before=as_of)
     after = file_inventory(table).selectExpr("log_date", "n_files AS files_after")

@@ -26,7 +26,6 @@ from daybook.sources.scratch import freeze, scratch_path
 
 Partition = date | int
 Marks = Mapping[str, int | str | None]
-Layout = Callable[[DataFrame], DataFrame]
 
 _PROPERTY = "daybook.commit"
 _SMALL_TABLE_WRITERS = 8
@@ -133,11 +132,12 @@ class Table:
         *,
         marks: Marks | None = None,
         once: Delivery | None = None,
-        layout: Layout | None = None,
+        laid_out: bool = False,
     ) -> None:
         """Add ``rows`` and, in the same step, discard the earlier rows of ``replacing``.
 
-        Columns are matched by name; those that ``rows`` lack are null.
+        Columns are matched by name; those that ``rows`` lack are null. With ``laid_out`` the rows
+        are written from the tasks they are in.
         """
         if self.has_taken(once):
             return
@@ -145,7 +145,8 @@ class Table:
         marks = {**last.marks, **(marks or {}), **dict([once] if once else [])}
         commit = _Commit(last.batch_no + 1, marks, [str(value) for value in replacing])
 
-        batch = (layout or self.spec.lay_out)(rows).withColumn("batch_no", F.lit(commit.batch_no))
+        batch = rows if laid_out else self.spec.lay_out(rows)
+        batch = batch.withColumn("batch_no", F.lit(commit.batch_no))
         if self.spec.sort_by:
             batch = batch.sortWithinPartitions(*self._folders, *self.spec.sort_by)
         given = batch.columns

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import money
-from daybook.functions.calendar import day_range, hour_start
+from daybook.functions.calendar import DAY, day_range, hour_start
 from daybook.functions.money import BASE_MEASURES, EXACT, MEASURES
 from daybook.model import Ledger, with_day
 from daybook.operators.arrival import ArrivalClock
@@ -22,32 +22,34 @@ from daybook.sources.scratch import freeze
 from daybook.sources.warehouse import Delivery, Warehouse
 from daybook.streaming.runner import Job
 from daybook.upkeep import tables
-from daybook.upkeep.summary import stored_on
+from daybook.upkeep.summary import horizon, stored_on
 
 
-def close_days(warehouse: Warehouse, ledger: Ledger) -> Job:
-    """Store each day in the daily summary once, when an operation of a later day arrives.
+def close_days(warehouse: Warehouse, ledger: Ledger, grace_days: int = 0) -> Job:
+    """Store each day in the daily summary once, when it closes.
 
-    Batches must arrive in id order. Operations that arrive for a closed day are ignored. The sums
-    of the open day wait in a table of their own.
+    A day closes when an operation dated more than ``grace_days`` after it arrives, and whatever
+    arrives for it from then on is ignored. Batches must come in id order. The sums of the days
+    that are still open wait in a table of their own.
     """
-    summary, waiting = warehouse.table(tables.SUMMARY), warehouse.table(tables.OPEN_DAY)
+    summary, waiting = warehouse.table(tables.SUMMARY), warehouse.table(tables.OPEN_DAYS)
 
     def job(operations: DataFrame, delivery: Delivery) -> None:
         if waiting.has_taken(delivery):
             return
-        batch, opened = ledger.using(operations=operations), waiting.mark("open_day")
-        clock = ArrivalClock.of(batch.operations, opened and date.fromisoformat(opened))
-        if (today := clock.open_day) is None:
+        batch, reached = ledger.using(operations=operations), waiting.mark("today")
+        clock = ArrivalClock.of(batch.operations, reached and date.fromisoformat(reached))
+        if (today := clock.latest_day) is None:
             return
-        arrived = consolidate(batch.where(~clock.is_late()))
+        first_open = today - grace_days * DAY
+        arrived = consolidate(batch.where(~clock.is_late(grace_days)))
         sums = freeze(merge_measures(waiting.read().unionByName(arrived), SUMMARY_KEY))
         # The summary goes first: until the second write, the batch can be worked out again.
         if clock.changes:
-            closed = sums.where(day_range("report_date", until=today))
-            summary.write(stored_on(closed, today), once=delivery)
-        still_open = sums.where(day_range("report_date", today))
-        waiting.overwrite(still_open, marks={"open_day": str(today)}, once=delivery)
+            closed = sums.where(day_range("report_date", horizon(summary), first_open))
+            summary.write(stored_on(closed, today))
+        still_open = sums.where(day_range("report_date", first_open))
+        waiting.overwrite(still_open, marks={"today": str(today)}, once=delivery)
 
     return job
 

@@ -1,14 +1,14 @@
 """Merging the small files that frequent appends leave in a table stored by day."""
 
-import math
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import day_range, one_of
 from daybook.operators.joins import join_dimension
-from daybook.sources.scratch import small_table
+from daybook.sources.scratch import small_table, stage
 from daybook.sources.warehouse import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -16,32 +16,43 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 def file_inventory(table: Table) -> DataFrame:
     """Per day of a table: its ``n_files`` and their ``n_bytes``."""
-    day = table.spec.partition_by
-    files = table.read().select(day, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(day).agg(F.expr("count(*) AS n_files"), F.expr("sum(file_size) AS n_bytes"))
+    days = _files(table).groupBy(table.spec.partition_by)
+    return days.agg(F.expr("count(*) AS n_files"), F.expr("sum(file_size) AS n_bytes"))
 
 
 def compact(table: Table, before: date, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
-    """Rewrite the days before ``before`` that have more files than their size calls for.
+    """Rewrite the days before ``before`` that would need at most half of their files.
 
-    Old files are dealt out whole to the new ones, so a large day is written by many tasks even if
-    its rows are all alike. The new files replace the old in one step. Returns the days rewritten.
+    Old files are packed whole into new ones, so a large day is written by many tasks even if its
+    rows are all alike. The new files replace the old in one step. Returns the days rewritten.
     """
     day = table.spec.partition_by
-    inventory = file_inventory(table).where(day_range(day, until=before)).collect()
-    targets = {
-        value: wanted
-        for value, n_files, n_bytes in inventory
-        if (wanted := math.ceil(n_bytes / target_bytes)) < n_files
-    }
-    if not targets:
+    packing = stage(
+        _files(table)
+        .where(day_range(day, until=before))
+        .selectExpr(
+            day,
+            "file_path",
+            f"sum(file_size) OVER (PARTITION BY {day} ORDER BY file_path) - file_size AS position",
+            f"sum(file_size) OVER (PARTITION BY {day}) AS n_bytes",
+            f"count(*) OVER (PARTITION BY {day}) AS n_files",
+        )
+        .where(f"n_files >= 2 * ceil(n_bytes / {target_bytes})")
+        .selectExpr(day, "file_path", f"INT(position DIV {target_bytes}) AS file_no")
+    )
+    new_files = dict(packing.groupBy(day).agg(F.max("file_no") + 1).collect())
+    if not new_files:
         return []
 
-    rows = join_dimension(
-        table.read().where(one_of(day, targets)).select("*", "_metadata.file_path"),
-        small_table(table.spark, list(targets.items()), f"{day} DATE, n_files INT"),
-        day,
-    ).withColumn("file_no", F.expr("pmod(xxhash64(file_path), n_files)"))
-    writers = sum(targets.values())
-    table.write(rows, targets, layout=lambda batch: batch.repartition(writers, day, "file_no"))
-    return sorted(targets)
+    first_tasks = list(zip(new_files, accumulate(new_files.values(), initial=0)))
+    rows = table.read().where(one_of(day, new_files)).select("*", "_metadata.file_path")
+    rows = join_dimension(rows, packing.drop(day), "file_path")
+    rows = join_dimension(rows, small_table(table.spark, first_tasks, f"{day} DATE, task INT"), day)
+    packed = rows.repartitionById(sum(new_files.values()), F.expr("task + file_no"))
+    table.write(packed, replacing=new_files, laid_out=True)
+    return sorted(new_files)
+
+
+def _files(table: Table) -> DataFrame:
+    columns = [table.spec.partition_by, "_metadata.file_path", "_metadata.file_size"]
+    return table.read().select(*columns).distinct()

@@ -11,6 +11,7 @@ from daybook.model import with_day
 from daybook.operators import validation
 from daybook.operators.ordered import number_rows
 from daybook.schemas import LEDGER_TABLES
+from daybook.sources.csv_files import read_csv
 from daybook.sources.files import conform
 from daybook.sources.scratch import stage
 from daybook.sources.warehouse import Delivery, Warehouse
@@ -34,6 +35,13 @@ def store_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return table.read().select(*rows.columns)
 
 
+def import_csv(warehouse: Warehouse, name: str, folder: str) -> DataFrame:
+    """Like ``store_table``, from a CSV export. A malformed record leaves the table as it was."""
+    rows = read_csv(warehouse.spark, folder, name)
+    # Sorting takes more than one pass over the rows, and text is slow to parse.
+    return store_table(warehouse, name, stage(rows) if SOURCE_TABLES[name].sort_by else rows)
+
+
 def install_ledger(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Load the five ledger tables, parents first, and quarantine the rows that break a rule.
 

@@ -65,7 +65,7 @@ ACTION_USER_DIGESTS = TableSpec(
     small=True,
 )
 
-OPEN_DAY = TableSpec("open_day_sums", f"report_date DATE, {_COUNTRY_TYPE_SUMS}")
+OPEN_DAYS = TableSpec("open_day_sums", f"report_date DATE, {_COUNTRY_TYPE_SUMS}")
 LIVE_SUMMARY = TableSpec(
     "live_summary", f"report_date DATE, {_COUNTRY_TYPE_SUMS}", "report_date", small=True
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.json_text import members
+from daybook.functions.json_text import string_member
 from daybook.operators.components import connected_components
 from daybook.operators.joins import lookup
 from daybook.sources.scratch import stage
@@ -11,13 +11,10 @@ from daybook.sources.scratch import stage
 
 def user_devices(log: DataFrame) -> DataFrame:
     """The distinct ``(id_user, device)`` pairs named in the log's incoming payloads."""
-    return (
-        log.where("id_user IS NOT NULL")
-        .select("id_user", F.inline(members("incoming_params")))
-        .where("key = 'device' AND text <> ''")
-        .selectExpr("id_user", "text AS device")
-        .distinct()
-    )
+    # Exploding keeps the filter behind the parsing; pushed down, it would parse each row again.
+    device = F.explode(F.array(string_member("incoming_params", "device"))).alias("device")
+    named = log.where("id_user IS NOT NULL").select("id_user", device)
+    return named.where("device <> ''").distinct()
 
 
 def linked_users(log: DataFrame, operations: DataFrame) -> DataFrame:
@@ -31,16 +28,16 @@ def linked_users(log: DataFrame, operations: DataFrame) -> DataFrame:
     links = lookup(devices, first_users, "device").selectExpr("id_user AS a", "first_user AS b")
     components = connected_components(links).withColumnRenamed("node", "id_user")
 
-    members_of_groups = stage(
+    members = stage(
         devices.select("id_user")
         .distinct()
         .join(components, "id_user", "left")
         .join(operations.groupBy("id_user").count(), "id_user", "left")
         .selectExpr("id_user", "coalesce(component, id_user) AS component", "count")
     )
-    groups = members_of_groups.groupBy("component").agg(
+    groups = members.groupBy("component").agg(
         F.expr("min(id_user) AS group_id"),
         F.expr("count(*) AS group_size"),
         F.expr("coalesce(sum(count), 0) AS group_operations"),
     )
-    return lookup(members_of_groups.drop("count"), groups, "component").drop("component")
+    return lookup(members.drop("count"), groups, "component").drop("component")

@@ -1,7 +1,7 @@
 """Strict checks and top-level members of JSON text, evaluated inside the JVM.
 
 Spark's JSON reader limits nesting to about 1,000 levels and numbers to 1,000 digits, as RFC 8259
-lets it. Text beyond these limits counts as invalid.
+lets it. Text beyond these limits may count as invalid.
 """
 
 from pyspark.sql import Column
@@ -9,24 +9,37 @@ from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# Matches a JSON string and captures all but its opening quote. Possessive, so that a long string
-# needs no stack.
-_STRING = r'"((?:[^"\\]++|\\.)*+")'
+# The tokens of RFC 8259. All repeats are possessive, so that long text needs no stack.
+_SPACE = r"[ \t\n\r]*+"
+_STRING_TAIL = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_SCALAR = f'"{_STRING_TAIL}|{_NUMBER}|true|false|null'
+
+
+def _value_pattern(depth: int) -> str:
+    """Matches a value nested at most ``depth`` levels deep, with the white space around it."""
+    if depth == 0:
+        return f"{_SPACE}(?:{_SCALAR}){_SPACE}"
+    inner = _value_pattern(depth - 1)
+    items = rf"(?:{inner}(?:,(?!{_SPACE}\])|(?=\])))*+"
+    members = rf'(?:{_SPACE}"{_STRING_TAIL}{_SPACE}:{inner}(?:,(?!{_SPACE}\}})|(?=\}})))*+'
+    return rf"{_SPACE}(?:{_SCALAR}|\[{items}{_SPACE}\]|\{{{members}{_SPACE}\}}){_SPACE}"
 
 
 def is_json(text: str) -> Column:
-    """Whether ``text`` is exactly one RFC 8259 value; false for null.
+    """Whether ``text`` is exactly one RFC 8259 value; null for null.
 
-    Spark stops reading after the first value and would accept trailing text. So the text is read
-    inside an array and inside an object, each followed by a member that must be reached. Only a
-    single complete value fits both places.
+    A pattern accepts shallow text, which is nearly all, several times faster than a parser. The
+    rest goes to Spark's reader. That stops after the first value and would accept trailing text,
+    so the text is read inside an array and inside an object, each followed by a member that must
+    be reached. Only a single complete value fits both places.
     """
     reached = [
         f"""from_json(concat('{{"in":{opening}', {text}, '{closing},"end":true}}'),
                       'end BOOLEAN', {_STRICT}).end IS NOT NULL"""
         for opening, closing in (("[", "]"), ('{"value":', "}"))
     ]
-    return F.expr(" AND ".join(reached))
+    return F.expr(rf"{text} RLIKE r'\A{_value_pattern(2)}\z' OR ({' AND '.join(reached)})")
 
 
 def breaks_json(text: str) -> Column:
@@ -34,27 +47,37 @@ def breaks_json(text: str) -> Column:
     return F.expr(f"{text} IS NOT NULL") & ~is_json(text)
 
 
-def members(text: str) -> Column:
-    """The top-level members of a valid JSON object; null for any other text.
-
-    Gives an array of ``(key, type, text)`` with the last value of each key. ``text`` is the
-    unescaped value if that is a string.
+def member_types(text: str) -> Column:
+    """The ``(key, position, type)`` of each top-level member of a valid JSON object, sorted.
 
-    Read as a map of strings, ``"17"`` and ``17`` would look alike. Every string is therefore given
-    a leading ``$`` beforehand, which tells them apart and is removed again.
+    A repeated key is listed each time. Any other text gives null.
     """
-    marked = rf"""regexp_replace({text}, r'{_STRING}', r'"\$$1')"""
-    by_key = f"""sort_array(transform(
-        map_entries(from_json({marked}, 'MAP<STRING, STRING>', {_STRICT})),
-        (entry, i) -> named_struct('key', entry.key, 'position', i, 'value', entry.value)))"""
-    # The outer transform only names the sorted entries, so that the text is parsed once.
-    described = f"""transform(array({by_key}), entries -> transform(
-        filter(entries, (entry, i) -> entry.key IS DISTINCT FROM get(entries, i + 1).key),
-        entry -> named_struct(
-            'key', substr(entry.key, 2),
-            'type', CASE coalesce(substr(entry.value, 1, 1), 'n')
-                WHEN '$' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-                WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
-                ELSE 'number' END,
-            'text', IF(startswith(entry.value, '$'), substr(entry.value, 2), NULL))))[0]"""
+    described = f"""sort_array(transform({_marked_members(text)}, (member, i) -> named_struct(
+        'key', substr(member.key, 2),
+        'position', i,
+        'type', CASE coalesce(substr(member.value, 1, 1), 'n')
+            WHEN '$' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
+            ELSE 'number' END)))"""
     return F.when(is_json(text), F.expr(described))
+
+
+def last_of_each_key(members: str) -> Column:
+    """Of the result of ``member_types``, the members that no later one overrides."""
+    return F.expr(f"filter({members}, (it, i) -> it.key IS DISTINCT FROM get({members}, i + 1).key)")
+
+
+def string_member(text: str, key: str) -> Column:
+    """The last top-level member ``key`` of a valid JSON object, if that is a string; else null."""
+    named = F.filter(F.expr(_marked_members(text)), lambda member: member.key == f"${key}")
+    marked = F.try_element_at(named, F.lit(-1)).value
+    return F.when(is_json(text), F.get(F.split(marked, r"\A\$", 2), 1))
+
+
+def _marked_members(text: str) -> str:
+    """An object's members as text, where keys and string values start with ``$``.
+
+    Read as a map of strings, ``"17"`` and ``17`` would otherwise look alike.
+    """
+    marked = rf"""regexp_replace({text}, r'"({_STRING_TAIL})', r'"\$$1')"""
+    return f"map_entries(from_json({marked}, 'MAP<STRING, STRING>', {_STRICT}))"

@@ -48,17 +48,13 @@ def _share(amount: str, fraction: str) -> Column:
 def to_base(amount: str, rate: str) -> Column:
     """Convert an amount of up to 9 places to the base currency. A null rate counts as 0.
 
-    One multiplication has room for 13 whole digits. Larger amounts are converted in two parts,
-    the whole units and the fraction.
+    A single product would leave room for only 13 whole digits, so the whole units and the fraction
+    are converted separately.
     """
     amount = f"CAST({amount} AS DECIMAL(36,9))"
     rate = f"CAST(coalesce({rate}, 0) AS DECIMAL(15,5))"
-    return F.expr(
-        f"""IF(abs({amount}) < 10000000000000,
-            CAST({amount} AS DECIMAL(22,9)) * {rate},
-            CAST(floor({amount}) * {rate} AS DECIMAL(28,5))
-                + CAST({amount} - floor({amount}) AS DECIMAL(9,9)) * {rate})"""
-    )
+    whole = f"CAST(floor({amount}) * {rate} AS DECIMAL(28,5))"
+    return F.expr(f"{whole} + CAST({amount} - floor({amount}) AS DECIMAL(9,9)) * {rate}")
 
 
 def by_direction(amount: str, direction: str) -> Column:

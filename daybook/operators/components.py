@@ -6,7 +6,7 @@ The method follows Bögeholz, Brand and Todor, "In-database connected component
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import lookup
+from daybook.operators.joins import join_dimension
 from daybook.sources.scratch import stage
 
 
@@ -49,6 +49,6 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     renamed = labels.selectExpr(f"node AS {column}", "component AS label")
-    return lookup(rows, renamed, column, "left").selectExpr(
+    return join_dimension(rows, renamed, column, "left").selectExpr(
         *(f"coalesce(label, {c}) AS {c}" if c == column else c for c in rows.columns)
     )

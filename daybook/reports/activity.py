@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import literal, time_slot
-from daybook.functions.json_text import members
+from daybook.functions.json_text import last_of_each_key, member_types
 from daybook.model import Period
 from daybook.operators.joins import lookup
 from daybook.operators.ordered import fold_earlier
@@ -119,13 +119,22 @@ def payloads(log: DataFrame, *kept: str) -> DataFrame:
 
 
 def payload_keys(log: DataFrame) -> DataFrame:
-    """The top-level keys and value types in the log's JSON objects, and when each was seen."""
+    """The top-level keys and value types in the log's JSON objects, and when each was seen.
+
+    Payloads come in few shapes, so rows are counted by shape before the shapes are taken apart.
+    """
+    seen = [
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("min(first_dt) AS first_dt"),
+        F.expr("max(last_dt) AS last_dt"),
+    ]
     return (
         payloads(log, "dt")
-        .select("column_name", "dt", F.inline(members("payload")))
-        .withColumnsRenamed({"key": "key_name", "type": "value_type"})
-        .groupBy("column_name", "key_name", "value_type")
-        .agg(
-            F.expr("count(*) AS n_rows"), F.expr("min(dt) AS first_dt"), F.expr("max(dt) AS last_dt")
-        )
+        .selectExpr("*", "1 AS n_rows", "dt AS first_dt", "dt AS last_dt")
+        .withColumn("shape", member_types("payload"))
+        .groupBy("column_name", "shape")
+        .agg(*seen)
+        .select("*", F.inline(last_of_each_key("shape")))
+        .groupBy("column_name", F.expr("key AS key_name"), F.expr("type AS value_type"))
+        .agg(*seen)
     )

@@ -77,7 +77,7 @@ def invalid_payloads(log: DataFrame) -> DataFrame:
     """Per action and payload column: how many payloads are null, valid JSON, or neither."""
     verdicts = (
         payloads(log, "id_action")
-        .withColumn("is_valid", F.when(F.expr("payload IS NOT NULL"), is_json("payload")))
+        .withColumn("is_valid", is_json("payload"))
         .groupBy("id_action", "column_name")
     )
     return verdicts.agg(

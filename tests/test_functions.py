@@ -107,14 +107,12 @@ def describe_in_python(text):
     try:
         value = json.loads(text, parse_constant=refuse)
     except ValueError:
-        return False, None
+        return False, None, None
     if not isinstance(value, dict):
-        return True, None
+        return True, None, None
     names = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
-    return True, sorted(
-        (key, names.get(type(item), "number"), item if isinstance(item, str) else None)
-        for key, item in value.items()
-    )
+    types = sorted((key, names.get(type(item), "number")) for key, item in value.items())
+    return True, types, value["a"] if isinstance(value.get("a"), str) else None
 
 
 def test_json_validity_and_members_agree_with_a_strict_parser(spark):
@@ -128,7 +126,15 @@ def test_json_validity_and_members_agree_with_a_strict_parser(spark):
         damage = chance.choice(["", *"{}[],:\"'\\ \tx0.\0"])
         texts += [text, text[:at] + damage + text[at + chance.randint(0, 1) :]]
 
-    results = evaluate(spark, texts, "STRING", json_text.is_json("x"), json_text.members("x"))
-    for text, (is_valid, members) in zip(texts, results, strict=True):
-        found = members and sorted(map(tuple, members))
-        assert (is_valid, found) == describe_in_python(text), text
+    results = (
+        small_table(spark, [(text,) for text in texts], "x STRING")
+        .withColumn("members", json_text.member_types("x"))
+        .select(
+            json_text.is_json("x"),
+            json_text.last_of_each_key("members"),
+            json_text.string_member("x", "a"),
+        )
+    )
+    for text, (is_valid, members, member_a) in zip(texts, rows(results), strict=True):
+        types = members and [(member.key, member.type) for member in members]
+        assert (is_valid, types, member_a) == describe_in_python(text), text

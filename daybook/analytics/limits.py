@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.model import Ledger
-from daybook.operators.joins import join_dimension
+from daybook.operators.joins import join_small
 from daybook.operators.pricing import with_values
 from daybook.sources.scratch import freeze, small_table, stage
 
@@ -54,7 +54,6 @@ class _Moments(NamedTuple):
 class _Clipping:
     """The progress of one type: what is left are its values within ``kept``."""
 
-    n_values: int
     moments: _Moments
     kept: _Span
     n_rounds: int = 0
@@ -76,25 +75,36 @@ def amount_limits(ledger: Ledger) -> DataFrame:
     """
     values = stage(with_values(ledger).where("value > 0").selectExpr("id_type_oper", "ln(value) x"))
     types = {
-        key: _Clipping(moments.count, moments, moments.around(SIGMAS, SLACK))
+        key: _Clipping(moments, moments.around(SIGMAS, SLACK))
         for key, moments in _moments(values).items()
     }
     while unsettled := {key: clipping for key, clipping in types.items() if not clipping.settled}:
         _clip_tails(values, unsettled)
 
-    rows = []
-    for key, clipping in types.items():
-        moments = clipping.moments
-        low, high = moments.around(SIGMAS)
-        rows.append((key, clipping.n_values, moments.count, clipping.n_rounds, low, moments.mean, high))
-    limits = ["low_limit", "typical", "high_limit"]
-    logarithms = small_table(
+    outcomes = small_table(
         values.sparkSession,
-        rows,
-        "id_type_oper BIGINT, n_values BIGINT, n_kept BIGINT, n_rounds INT, "
-        + ", ".join(f"{name} DOUBLE" for name in limits),
+        [(key, clipping.n_rounds) for key, clipping in types.items()],
+        "id_type_oper BIGINT, n_rounds INT",
+    )
+    final = (
+        _with_spans(values, {key: clipping.kept for key, clipping in types.items()})
+        .groupBy("id_type_oper")
+        .agg(
+            F.expr("count(*) AS n_values"),
+            F.expr("count_if(inside) AS n_kept"),
+            F.expr("avg(x) FILTER (WHERE inside) AS mean"),
+            F.expr(f"{SIGMAS} * stddev_pop(x) FILTER (WHERE inside) AS reach"),
+        )
+    )
+    return join_small(final, outcomes, "id_type_oper").selectExpr(
+        "id_type_oper",
+        "n_values",
+        "n_kept",
+        "n_rounds",
+        "exp(mean - reach) AS low_limit",
+        "exp(mean) AS typical",
+        "exp(mean + reach) AS high_limit",
     )
-    return logarithms.withColumns({name: F.exp(name) for name in limits})
 
 
 def _clip_tails(values: DataFrame, types: dict[int, _Clipping]) -> None:
@@ -122,7 +132,7 @@ def _with_spans(values: DataFrame, spans: dict[int, _Span]) -> DataFrame:
         [(key, *span) for key, span in spans.items()],
         "id_type_oper BIGINT, low DOUBLE, high DOUBLE",
     )
-    return join_dimension(values, bounds, "id_type_oper").selectExpr(
+    return join_small(values, bounds, "id_type_oper").selectExpr(
         "id_type_oper", "x", "x >= low AND x <= high AS inside"
     )
 

@@ -15,6 +15,9 @@ _AXES = ("ln(n_operations)", "ln(1 + mean_value)", "credit_share")
 _MAX_UNEXPLAINED = 0.65
 _ATTEMPTS = 5
 
+# Spread this small is floating-point error.
+_NEGLIGIBLE = 1e-12
+
 
 def user_habits(ledger: Ledger) -> DataFrame:
     """Per user: ``n_operations``, their mean absolute value and the share of credits."""
@@ -46,7 +49,7 @@ def segment_users(habits: DataFrame, segments: int) -> DataFrame:
     varying = [
         (F.expr(axis) - mean) / deviation
         for axis, mean, deviation in zip(_AXES, means, deviations)
-        if deviation
+        if (deviation or 0) > _NEGLIGIBLE
     ]
     if not varying:
         return habits.withColumn("segment", F.lit(1))
@@ -62,7 +65,7 @@ def segment_users(habits: DataFrame, segments: int) -> DataFrame:
 def _best_fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
     def shortcomings(model: KMeansModel) -> tuple[bool, float]:
         unexplained = model.summary.trainingCost / total_variance
-        return 0 in model.summary.clusterSizes and unexplained > 1e-12, unexplained
+        return 0 in model.summary.clusterSizes and unexplained > _NEGLIGIBLE, unexplained
 
     fits = []
     for seed in range(_ATTEMPTS):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.calendar import DAY, day_range, literal
 from daybook.model import Ledger
-from daybook.operators.joins import join_dimension
+from daybook.operators.joins import join_small
 from daybook.operators.periods import PeriodSet
 from daybook.operators.pricing import known, with_users, with_values
 from daybook.sources.scratch import stage
@@ -99,7 +99,7 @@ def heavy_users(operations: DataFrame, type_opers: DataFrame, one_in: int) -> Da
         .drop("count")
     )
     return (
-        join_dimension(bucketed, heavy_buckets, ["id_type_oper", "bucket"])
+        join_small(bucketed, heavy_buckets, ["id_type_oper", "bucket"])
         .groupBy("id_type_oper", "id_user")
         .agg(F.expr("count(*) AS n_operations"), F.expr("max(type_operations) AS type_operations"))
         .where(f"n_operations * {one_in} >= type_operations")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import sums
 from daybook.model import Ledger
-from daybook.operators.joins import join_dimension, lookup
+from daybook.operators.joins import join_small, lookup
 from daybook.operators.pricing import with_values
 from daybook.reports.activity import with_last_check
 from daybook.sources.scratch import stage
@@ -31,13 +31,13 @@ _REASONS = ("type", "size", "hour", "check")
 
 
 def score_operations(ledger: Ledger, log: DataFrame) -> DataFrame:
-    """Every priced operation with its four surprises, their sum ``score`` and the ``main_reason``."""
+    """Every priced operation with its four surprises, its ``score`` and the ``main_reason``."""
     traits = stage(_traits(ledger, log))
     tallies = stage(_tallies(traits))
     norms = stage(_type_norms(tallies))
     habits = stage(_user_habits(tallies, norms))
     rows = lookup(traits, habits, ["id_user", "id_type_oper"], spread_by="id_operation")
-    return _scored(join_dimension(rows, norms, "id_type_oper"))
+    return _scored(join_small(rows, norms, "id_type_oper"))
 
 
 def _traits(ledger: Ledger, log: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _user_habits(tallies: DataFrame, norms: DataFrame) -> DataFrame:
     An ``excess`` is a size less the usual size of its type, which makes types comparable.
     """
     user = "OVER (PARTITION BY id_user)"
-    return join_dimension(tallies, norms, "id_type_oper").selectExpr(
+    return join_small(tallies, norms, "id_type_oper").selectExpr(
         "id_user",
         "id_type_oper",
         "n AS n_of_type",

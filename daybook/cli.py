@@ -12,14 +12,14 @@ from daybook.plans import analytics, audits, ledger, log, reports, streams, summ
 from daybook.reports.retention import KEEP_DAYS
 from daybook.schemas import LEDGER_TABLES
 from daybook.session import build_session
-from daybook.sources.files import read_operations, read_table, read_unchecked
+from daybook.sources.files import read_checked, read_operations, read_table
 from daybook.sources.warehouse import Warehouse
 from daybook.upkeep import compaction
 from daybook.upkeep.ledger import ingest_requests, install_ledger, pull_operations
 from daybook.upkeep.log import ingest_log
 from daybook.upkeep.nightly import run_upkeep
 from daybook.upkeep.summary import rebuild_summary, report_from_summary
-from daybook.upkeep.tables import LOG, SUMMARY, open_ledger
+from daybook.upkeep.tables import LOG, OPERATIONS, SUMMARY, open_ledger
 
 Command = Callable[..., DataFrame]
 
@@ -44,7 +44,7 @@ _OPTIONS = {
 
 def install(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Load the five ledger tables of a folder, in place of those stored."""
-    sources = {name: read_unchecked(warehouse.spark, data_dir, name) for name in LEDGER_TABLES}
+    sources = {name: read_checked(warehouse.spark, data_dir, name) for name in LEDGER_TABLES}
     return install_ledger(warehouse, sources)
 
 
@@ -61,10 +61,12 @@ def insert(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 def load_log(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Append the folder's log rows."""
-    return ingest_log(warehouse, read_unchecked(warehouse.spark, data_dir, LOG.name))
+    return ingest_log(warehouse, read_table(warehouse.spark, data_dir, LOG.name))
 
 
-def upkeep(warehouse: Warehouse, as_of: date | None = None, keep_days: int = KEEP_DAYS) -> DataFrame:
+def upkeep(
+    warehouse: Warehouse, as_of: date | None = None, keep_days: int = KEEP_DAYS
+) -> DataFrame:
     """Refresh the summary and rotate the log. Schedule this once a day."""
     return run_upkeep(warehouse, as_of, keep_days)
 
@@ -75,10 +77,14 @@ def rebuild(warehouse: Warehouse, first_day: date, as_of: date | None = None) ->
     return warehouse.table(SUMMARY).read()
 
 
-def compact_log(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
-    """Merge the small files of the log's closed days."""
-    compaction.compact(warehouse.table(LOG), before=as_of or date.today())
-    return compaction.file_inventory(warehouse.table(LOG))
+def compact(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Merge the small files in the closed days of the operations and the log."""
+    inventories = []
+    for spec in (OPERATIONS, LOG):
+        compaction.compact(warehouse.table(spec), before=as_of or date.today())
+        files = compaction.file_inventory(warehouse.table(spec)).toDF("day", "n_files", "n_bytes")
+        inventories.append(files.selectExpr(f"'{spec.name}' AS table_name", "*"))
+    return DataFrame.union(*inventories)
 
 
 def report(warehouse: Warehouse, period: Period) -> DataFrame:
@@ -86,7 +92,7 @@ def report(warehouse: Warehouse, period: Period) -> DataFrame:
     return report_from_summary(warehouse, open_ledger(warehouse), period)
 
 
-WAREHOUSE_COMMANDS = (install, pull, insert, load_log, upkeep, rebuild, compact_log, report)
+WAREHOUSE_COMMANDS = (install, pull, insert, load_log, upkeep, rebuild, compact, report)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -64,7 +64,8 @@ def member_types(text: str) -> Column:
 
 def last_of_each_key(members: str) -> Column:
     """Of the result of ``member_types``, the members that no later one overrides."""
-    return F.expr(f"filter({members}, (it, i) -> it.key IS DISTINCT FROM get({members}, i + 1).key)")
+    is_last = f"member.key IS DISTINCT FROM get({members}, i + 1).key"
+    return F.expr(f"filter({members}, (member, i) -> {is_last})")
 
 
 def string_member(text: str, key: str) -> Column:

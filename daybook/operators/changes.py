@@ -36,7 +36,8 @@ def refused_user_updates(
     updates: DataFrame, currencies: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """All other user updates, once each, with their ``reasons``."""
-    flagged = flag_unknown(flag_unknown(updates, currencies, "id_currency"), countries, "id_country")
+    flagged = flag_unknown(updates, currencies, "id_currency")
+    flagged = flag_unknown(flagged, countries, "id_country")
     reasons = failed_checks(
         {"currency": F.col("unknown_id_currency"), "country": F.col("unknown_id_country")}
     )

@@ -6,8 +6,8 @@ The method follows Bögeholz, Brand and Todor, "In-database connected component
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import join_dimension
-from daybook.sources.scratch import stage
+from daybook.operators.joins import SMALL_TABLE_BYTES, fits_broadcast, join_small
+from daybook.sources.scratch import freeze, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,13 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stage(_without_repeats(edges))
     merges = []
     while not edges.isEmpty():
-        merges.append(stage(_lowest_neighbours(edges, seed=len(merges))))
-        edges = stage(_without_repeats(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
-
-    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
-    for merge in reversed(merges):
-        labels = _relabel(merge, "component", labels)
-    return labels
+        merge = freeze(_lowest_neighbours(edges, seed=len(merges)))
+        edges = stage(_without_repeats(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        merges.append(merge)
+    return _compose(*merges) if merges else edges.selectExpr("a AS node", "b AS component")
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
@@ -46,9 +43,21 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _compose(labels: DataFrame, *later_merges: DataFrame) -> DataFrame:
+    """Follow each node through the later merges.
+
+    Large merges are combined last to first, so that each is shuffled once and not once per step.
+    """
+    if later_merges and not fits_broadcast(later_merges[0], SMALL_TABLE_BYTES):
+        later_merges = (_compose(*later_merges),)
+    for merge in later_merges:
+        labels = _relabel(labels, "component", merge)
+    return labels
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     renamed = labels.selectExpr(f"node AS {column}", "component AS label")
-    return join_dimension(rows, renamed, column, "left").selectExpr(
+    return join_small(rows, renamed, column, "left").selectExpr(
         *(f"coalesce(label, {c}) AS {c}" if c == column else c for c in rows.columns)
     )

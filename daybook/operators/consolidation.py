@@ -67,7 +67,7 @@ def split_by_lateness(ledger: Ledger, as_of: date) -> tuple[DataFrame, DataFrame
 
 
 def reconcile(stored: DataFrame, actual: DataFrame) -> DataFrame:
-    """The keys whose turnover differs: ``missing`` from the stored side, ``extra`` or ``changed``."""
+    """The keys whose turnover differs: ``missing`` from storage, ``extra`` or ``changed``."""
     stored = stored.selectExpr(*SUMMARY_KEY, "turnover AS stored_turnover")
     actual = actual.selectExpr(*SUMMARY_KEY, "turnover AS actual_turnover")
     return (

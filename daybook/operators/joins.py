@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from daybook.operators.skew import find_hot_keys
 from daybook.sources.scratch import stage
 
-# Currencies, countries and types do not grow with the ledger, and a handful of their keys cover
-# most rows. They are worth broadcasting up to this size even where the session allows less.
-DIMENSION_BYTES = 16 * 2**20
+# Tables such as currencies, countries and types are tiny, and a handful of their keys cover most
+# rows. They are worth broadcasting up to this size even where the session allows less.
+SMALL_TABLE_BYTES = 8 * 2**20
 
 
 def fits_broadcast(table: DataFrame, limit: int = -1) -> bool:
@@ -57,13 +57,13 @@ def lookup(
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
-def join_dimension(
-    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+def join_small(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like ``lookup``, for a table that is not expected to grow with the ledger."""
-    if fits_broadcast(dimension, DIMENSION_BYTES):
-        return rows.join(F.broadcast(dimension), on, how)
-    return lookup(rows, dimension, on, how)
+    """Like ``lookup``, for a table that is expected to be small. Its size is still checked."""
+    if fits_broadcast(table, SMALL_TABLE_BYTES):
+        return rows.join(F.broadcast(table), on, how)
+    return lookup(rows, table, on, how)
 
 
 def flag_unknown(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -78,6 +78,6 @@ def flag_unknown(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
         unknown = "listed IS NULL"
     else:
         strangers = stage(rows.select(key).distinct().join(known, key, "anti"))
-        flagged = join_dimension(rows, strangers.withColumn("listed", F.lit(True)), key, "left")
+        flagged = join_small(rows, strangers.withColumn("listed", F.lit(True)), key, "left")
         unknown = f"{key} IS NULL OR listed IS NOT NULL"
     return flagged.selectExpr(*rows.columns, f"{unknown} AS unknown_{key}")

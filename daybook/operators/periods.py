@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import ceil_day, day_range, literal, midnight, one_of
-from daybook.operators.joins import join_dimension
+from daybook.operators.joins import join_small
 from daybook.sources.scratch import freeze
 
 
@@ -51,7 +51,7 @@ class PeriodSet:
                 first = max(first, self.horizon)
             wanted |= day_range("op_date", first, last)
         return (
-            join_dimension(operations.where(wanted), self._cut_days(), "op_date", "left")
+            join_small(operations.where(wanted), self._cut_days(), "op_date", "left")
             .where("slice_start IS NULL OR (dt >= slice_start AND (dt < slice_end) IS NOT FALSE)")
             .withColumn("slice_start", F.coalesce("slice_start", midnight("op_date")))
             .drop("slice_end")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybook.functions import money
 from daybook.functions.money import DIRECTIONS, MEASURES
 from daybook.model import Ledger
-from daybook.operators.joins import join_dimension, lookup
+from daybook.operators.joins import join_small, lookup
 
 
 def with_users(operations: DataFrame, users: DataFrame) -> DataFrame:
@@ -26,12 +26,12 @@ def with_users(operations: DataFrame, users: DataFrame) -> DataFrame:
 
 def with_rates(rows: DataFrame, currencies: DataFrame) -> DataFrame:
     """Give each row the ``base_rate`` of its ``id_currency``."""
-    return join_dimension(rows, currencies.select("id_currency", "base_rate"), "id_currency")
+    return join_small(rows, currencies.select("id_currency", "base_rate"), "id_currency")
 
 
 def known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``dimension``."""
-    return join_dimension(rows, dimension.select(key), key, "semi")
+    return join_small(rows, dimension.select(key), key, "semi")
 
 
 def sum_amounts(operations: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +48,7 @@ def with_measures(amounts: DataFrame, type_opers: DataFrame, rate: str | None =
 
     They are in the user's own currency, or converted at the column ``rate`` if one is named.
     """
-    rows = join_dimension(amounts, type_opers, "id_type_oper").withColumns(
+    rows = join_small(amounts, type_opers, "id_type_oper").withColumns(
         {
             "turnover": F.expr("amount_oper"),
             "commission": money.commission("amount_oper", "comission"),
@@ -74,7 +74,7 @@ def merge_measures(partial_sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def country_type_sums(ledger: Ledger, by: Sequence[str] = ()) -> DataFrame:
-    """``n_operations`` and exact base-currency measures per country, type and the columns ``by``."""
+    """``n_operations`` and exact base-currency measures per country, type and ``by``."""
     operations = with_users(ledger.operations, ledger.users)
     amounts = sum_amounts(operations, [*by, "id_country", "id_currency"])
     return price_by_country(with_rates(amounts, ledger.currencies), ledger, by)
@@ -111,8 +111,8 @@ def enrich(ledger: Ledger) -> DataFrame:
     """Every operation with its names and its exact measures in the base currency."""
     currencies = ledger.currencies.select("id_currency", "name_currency", "base_rate")
     rows = with_users(ledger.operations, ledger.users)
-    rows = join_dimension(rows, currencies, "id_currency")
-    rows = join_dimension(rows, ledger.countries, "id_country")
+    rows = join_small(rows, currencies, "id_currency")
+    rows = join_small(rows, ledger.countries, "id_country")
     return with_measures(rows, ledger.type_opers, "base_rate").select(
         "id_operation", "dt", "id_user", "name_country", "name_currency", "name_oper", *MEASURES
     )

@@ -22,8 +22,12 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def check_ledger_rows(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Check one of the five ledger tables: no negative id, overlong name or dangling reference."""
-    failures = {f"negative_{KEYS[table]}": F.expr(f"{KEYS[table]} < 0")}
+    """Check a ledger table for missing values, negative ids, overlong names and unknown ids."""
+    required = [field.name for field in SCHEMAS[table] if not field.nullable]
+    failures = {
+        "missing_value": F.expr(" OR ".join(f"{column} IS NULL" for column in required)),
+        f"negative_{KEYS[table]}": F.expr(f"{KEYS[table]} < 0"),
+    }
     for column in NAME_LIMITS.keys() & rows.columns:
         failures[f"long_{column}"] = F.expr(f"length({column}) > {NAME_LIMITS[column]}")
     flagged = rows

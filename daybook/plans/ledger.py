@@ -13,7 +13,7 @@ from daybook.operators.arrival import ArrivalClock
 from daybook.reports.audits import column_profile
 from daybook.schemas import LEDGER_TABLES
 from daybook.sources.csv_files import write_csv
-from daybook.sources.files import conform, load_ledger, read_operations, read_table, read_unchecked
+from daybook.sources.files import load_ledger, read_checked, read_operations, read_table
 from daybook.sources.scratch import scratch_path
 from daybook.sources.warehouse import Warehouse
 from daybook.upkeep.dimensions import merge_user_updates
@@ -42,14 +42,12 @@ INSERTED_COLUMNS = (
 
 def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the five ledger tables against their declared schemas and profile every column."""
-    return column_profile(
-        {name: conform(read_unchecked(spark, data_dir, name), name) for name in LEDGER_TABLES}
-    )
+    return column_profile({name: read_checked(spark, data_dir, name) for name in LEDGER_TABLES})
 
 
 def ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install the five ledger tables, enforcing their limits and references."""
-    sources = {name: read_unchecked(spark, data_dir, name) for name in LEDGER_TABLES}
+    sources = {name: read_checked(spark, data_dir, name) for name in LEDGER_TABLES}
     return install_ledger(Warehouse.scratch(spark), sources)
 
 

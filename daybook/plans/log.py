@@ -13,7 +13,7 @@ from daybook.plans.defaults import PERIOD, TODAY
 from daybook.reports import activity, retention
 from daybook.reports.retention import KEEP_DAYS, Retention
 from daybook.schemas import SCHEMAS
-from daybook.sources.files import load_ledger, read_log, read_operations, read_table, read_unchecked
+from daybook.sources.files import load_ledger, read_log, read_operations, read_table
 from daybook.sources.scratch import freeze
 from daybook.sources.warehouse import Warehouse
 from daybook.upkeep.compaction import compact, file_inventory
@@ -47,7 +47,7 @@ def log_retained(
 
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw log rows, refusing those whose payloads are not JSON."""
-    return ingest_log(Warehouse.scratch(spark), read_unchecked(spark, data_dir, LOG.name))
+    return ingest_log(Warehouse.scratch(spark), read_table(spark, data_dir, LOG.name))
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ ROTATION_RUNS = f"""
         FROM (VALUES (1, DATE '2019-05-26'), (2, DATE '2019-05-27'), (3, DATE '2019-05-30'),
                      (4, DATE '2019-05-30'), (5, DATE '2019-06-05')) runs (run_no, run_date))
     SELECT run_no, run_date,
-           coalesce(sum(n_rows) FILTER ((log_date <= previous) IS NOT TRUE), 0)::BIGINT AS n_appended,
+           coalesce(sum(n_rows) FILTER ((log_date <= previous) IS NOT TRUE), 0)::BIGINT
+               AS n_appended,
            string_agg(log_date::VARCHAR, ',' ORDER BY log_date) FILTER (log_date < run_date - 15)
                AS dropped_days,
            coalesce(sum(n_rows) FILTER (log_date < run_date - 15), 0)::BIGINT AS n_dropped,

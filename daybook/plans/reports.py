@@ -198,7 +198,8 @@ def user_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_operations(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
     """Likely double submissions: the same movement booked again shortly after."""
-    return accounts.repeated_operations(read_operations(spark, data_dir), timedelta(seconds=seconds))
+    operations = read_operations(spark, data_dir)
+    return accounts.repeated_operations(operations, timedelta(seconds=seconds))
 
 
 def _export_folder(spark: SparkSession, folder: str) -> str:

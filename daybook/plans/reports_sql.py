@@ -26,7 +26,7 @@ def _report(rows: str, by: str = "") -> str:
 def _statements(rows: str, keys: str) -> str:
     return f"""
         SELECT {keys}, id_type_oper,
-               CASE grouping(id_type_oper) WHEN 1 THEN 'Total:' ELSE max(name_oper) END AS name_oper,
+               if(grouping(id_type_oper) = 1, 'Total:', max(name_oper)) AS name_oper,
                grouping(id_type_oper)::INT AS level, {STATEMENT_SUMS}
         FROM {rows} GROUP BY {keys}, ROLLUP (id_type_oper)"""
 
@@ -72,7 +72,7 @@ TURNOVER_REPORT_COLLATED_NAMES = _report(f"""
 RANGE_EDGES = """
     WITH midnights AS (
         SELECT *,
-               CASE WHEN dt_from = dt_from::DATE THEN dt_from::DATE ELSE dt_from::DATE + 1 END AS lo,
+               dt_from::DATE + if(dt_from = dt_from::DATE, 0, 1) AS lo,
                CASE WHEN dt_to >= dt_from THEN least(dt_to::DATE, DATE '2019-06-03') END AS hi
         FROM report_periods),
     days AS (
@@ -103,7 +103,8 @@ TURNOVER_TREND = f"""
     WITH days AS (
         SELECT id_country, dt::DATE AS day, sum(worth) AS worth FROM {located()} GROUP BY ALL),
     calendar AS (
-        SELECT id_country, DATE '2019-05-06' + unnest(range(30))::INT AS report_date FROM countries),
+        SELECT id_country, DATE '2019-05-06' + unnest(range(30))::INT AS report_date
+        FROM countries),
     sums AS (
         SELECT id_country, report_date,
                coalesce(sum(worth) FILTER (day = report_date), 0) AS today,
@@ -135,7 +136,8 @@ RATE_REVALUATION = f"""
 USER_REPORT = _statements(f"(FROM {priced()} WHERE id_user = 1 AND {IN_PERIOD})", "id_user")
 
 USER_REPORT_EXPORT = _export(
-    f"SELECT *, row_number() OVER (ORDER BY level, id_type_oper)::INT AS row_no FROM ({USER_REPORT})",
+    f"""SELECT *, row_number() OVER (ORDER BY level, id_type_oper)::INT AS row_no
+        FROM ({USER_REPORT})""",
     STATEMENT_TITLES,
 )
 
@@ -210,5 +212,6 @@ REPEATED_OPERATIONS = """
     SELECT id_operation, id_user, dt, lag(id_operation) OVER alike AS previous_id,
            lag(dt) OVER alike AS previous_dt
     FROM operations
-    WINDOW alike AS (PARTITION BY id_user, id_type_oper, move, amount_oper ORDER BY dt, id_operation)
+    WINDOW alike AS (
+        PARTITION BY id_user, id_type_oper, move, amount_oper ORDER BY dt, id_operation)
     QUALIFY dt <= previous_dt + INTERVAL 60 SECOND"""

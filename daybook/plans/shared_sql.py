@@ -138,7 +138,8 @@ PAYLOADS = """(
 def is_json(text: str) -> str:
     """Strict validity. DuckDB alone would let NaN, Infinity and trailing commas pass."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
-    return rf"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[]}}]'))"
+    lenient = r"(?i)nan|inf|,\s*[]}]"
+    return f"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '{lenient}'))"
 
 
 PAYLOAD_MEMBERS = f"""(

@@ -1,8 +1,4 @@
-"""The streaming jobs, caught up on stored history.
-
-Each plan sends a whole input table through a job in several batches. The stream is stopped and
-resumed from its checkpoint between them.
-"""
+"""The streaming jobs, caught up on stored history: a whole input table, in several batches."""
 
 from datetime import date
 
@@ -13,12 +9,10 @@ from daybook.operators.consolidation import SUMMARY_KEY
 from daybook.plans.defaults import BATCHES, TODAY
 from daybook.plans.ledger import INSERTED_COLUMNS
 from daybook.reports.retention import day_inventory
-from daybook.schemas import KEYS
 from daybook.sources.files import load_ledger, read_table
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming import ingestion, summaries
-from daybook.streaming.replay import Replay, instalments
-from daybook.streaming.runner import Job
+from daybook.streaming.replay import Replay, instalments, replay_table
 from daybook.upkeep import tables
 from daybook.upkeep.ledger import pull_operations, store_table
 from daybook.upkeep.summary import refresh_summary
@@ -31,14 +25,16 @@ def stream_daily_consolidation(
 ) -> DataFrame:
     """The daily summary kept by a stream: each day stored once, when it closes."""
     ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
-    _replay(spark, data_dir, "operations", batches, summaries.close_days(warehouse, ledger))
+    job = summaries.close_days(warehouse, ledger)
+    replay_table(spark, data_dir, "operations", job, batches, in_order=True)
     return warehouse.table(tables.SUMMARY).read().select(*SUMMARY_KEY, *MEASURES)
 
 
 def stream_daily_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """A daily summary kept by a stream that includes today and absorbs backdated operations."""
     ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
-    _replay(spark, data_dir, "operations", batches, summaries.keep_live_summary(warehouse, ledger))
+    job = summaries.keep_live_summary(warehouse, ledger)
+    replay_table(spark, data_dir, "operations", job, batches)
     return warehouse.table(tables.LIVE_SUMMARY).read().select(*SUMMARY_KEY, *MEASURES)
 
 
@@ -49,14 +45,15 @@ def stream_turnover_report(
     ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
     refresh_summary(warehouse, ledger, as_of)
     job = summaries.publish_live_report(warehouse, ledger, as_of.replace(day=1), live_from=as_of)
-    _replay(spark, data_dir, "operations", batches, job)
+    replay_table(spark, data_dir, "operations", job, batches)
     return warehouse.table(tables.LIVE_REPORT).read()
 
 
 def stream_user_totals(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Every user's lifetime totals kept by a stream, in their own and the base currency."""
     ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
-    _replay(spark, data_dir, "operations", batches, summaries.keep_user_totals(warehouse, ledger))
+    job = summaries.keep_user_totals(warehouse, ledger)
+    replay_table(spark, data_dir, "operations", job, batches)
     totals = warehouse.table(tables.USER_TOTALS).read().drop("user_bucket")
     return totals.withColumns({name: truncated(name) for name in MEASURES + BASE_MEASURES})
 
@@ -67,7 +64,7 @@ def stream_popular_operations(
     """An hourly ranking of operation types kept by a stream."""
     warehouse = Warehouse.scratch(spark)
     job = summaries.keep_hourly_popularity(warehouse, read_table(spark, data_dir, "type_opers"))
-    _replay(spark, data_dir, "operations", batches, job)
+    replay_table(spark, data_dir, "operations", job, batches)
     return warehouse.table(tables.HOURLY_POPULARITY).read().drop("op_date")
 
 
@@ -78,7 +75,7 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str, batches: int = BATC
     stored = warehouse.table(tables.OPERATIONS)
     before = stored.last_batch()
     job = ingestion.insert_requests(warehouse, ledger.users, ledger.type_opers)
-    _replay(spark, data_dir, "operation_feed", batches, job)
+    replay_table(spark, data_dir, "operation_feed", job, batches)
     return stored.read(after_batch=before).select(*INSERTED_COLUMNS)
 
 
@@ -87,7 +84,7 @@ def stream_users_upsert(spark: SparkSession, data_dir: str, batches: int = BATCH
     ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
     store_table(warehouse, "users", ledger.users)
     job = ingestion.apply_user_updates(warehouse, ledger.currencies, ledger.countries)
-    _replay(spark, data_dir, "user_updates", batches, job)
+    replay_table(spark, data_dir, "user_updates", job, batches)
     return warehouse.table(tables.USERS).read().drop("user_bucket")
 
 
@@ -106,8 +103,3 @@ def stream_log_retention(
     replay.send(parts[-1:], ingestion.land_log(warehouse, today=lambda: as_of))
     days = day_inventory(warehouse.table(tables.LOG).read())
     return days.select("log_date", "n_rows", "n_users", "payload_bytes")
-
-
-def _replay(spark: SparkSession, data_dir: str, table: str, batches: int, job: Job) -> None:
-    parts = instalments(read_table(spark, data_dir, table), KEYS[table], batches)
-    Replay(spark, table).send(parts, job)

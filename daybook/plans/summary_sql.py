@@ -55,7 +55,8 @@ REFRESH_BOUNDS = f"""
     SELECT min(dt::DATE) AS first_day, max(dt::DATE) AS last_day, count(*) AS n_operations
     FROM operations
     WHERE {CLOSED}
-      AND (dt::DATE <= (SELECT max(dt::DATE) FROM {located()} WHERE dt < '2019-06-03')) IS NOT TRUE"""
+      AND (dt::DATE <= (SELECT max(dt::DATE) FROM {located()} WHERE dt < '2019-06-03'))
+          IS NOT TRUE"""
 
 STORED_DAYS = f"""
     SELECT dt::DATE AS report_date, id_country, id_type_oper, name_country, name_oper, {EXACT_SUMS}
@@ -90,7 +91,8 @@ LATE_OPERATIONS = f"""
 
 SUMMARY_RECONCILIATION = f"""
     SELECT report_date, id_country, id_type_oper,
-           CASE WHEN stored.turnover IS NULL THEN 'missing' WHEN actual.turnover IS NULL THEN 'extra'
+           CASE WHEN stored.turnover IS NULL THEN 'missing'
+                WHEN actual.turnover IS NULL THEN 'extra'
                 ELSE 'changed' END AS status,
            stored.turnover AS stored_turnover, actual.turnover AS actual_turnover
     FROM ({daily(located(ARRIVALS), f"{CLOSED} AND NOT is_late")}) stored

@@ -88,7 +88,7 @@ def daily_balances(operations: DataFrame) -> DataFrame:
 
 
 def repeated_operations(operations: DataFrame, within: timedelta) -> DataFrame:
-    """Operations that follow one with the same user, type, move and amount by at most ``within``."""
+    """Operations at most ``within`` after one with the same user, type, move and amount."""
     alike = ["id_user", "id_type_oper", "move", "amount_oper"]
     rows = operations.selectExpr(*alike, "struct(dt, id_operation) AS booking")
     return (

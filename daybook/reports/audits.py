@@ -110,23 +110,22 @@ def column_profile(tables: Tables) -> DataFrame:
     Comparing the profiles of two copies shows whether anything was lost between them.
     """
 
+    def findings(table: str, column: str, kind: str) -> str:
+        copies = f"IF(grouped_by = '{column}', copies, 0)"
+        n_chars = f"coalesce(sum(length({column}) * copies), 0)" if kind == "string" else "NULL"
+        return f"""struct({", ".join(_subject(table, column))},
+            coalesce(sum({copies}), 0) AS n_rows,
+            coalesce(sum(IF({column} IS NULL, {copies}, 0)), 0) AS n_null,
+            count({column}) AS n_distinct,
+            BIGINT({n_chars}) AS n_chars)"""
+
     def profile(table: str, rows: DataFrame) -> DataFrame:
-        columns = rows.columns
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        which = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in columns)
-        values = rows.groupingSets([[name] for name in columns], *columns).agg(
-            F.expr(f"CASE {which} END AS column_name"), F.expr("count(*) AS copies")
-        )
-        findings = ", ".join(
-            f"""struct({", ".join(_subject(table, name))},
-                coalesce(sum(IF(column_name = '{name}', copies, 0)), 0) AS n_rows,
-                coalesce(sum(IF(column_name = '{name}' AND {name} IS NULL, copies, 0)), 0) AS n_null,
-                count({name}) AS n_distinct,
-                {f"coalesce(sum(length({name}) * copies), 0)" if name in texts else "BIGINT(NULL)"}
-                    AS n_chars)"""
-            for name in columns
+        cases = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in rows.columns)
+        values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
+            F.expr(f"CASE {cases} END AS grouped_by"), F.expr("count(*) AS copies")
         )
-        return values.selectExpr(f"inline(array({findings}))")
+        per_column = ", ".join(findings(table, *column) for column in rows.dtypes)
+        return values.selectExpr(f"inline(array({per_column}))")
 
     return _stacked(profile(table, rows) for table, rows in tables.items())
 
@@ -154,4 +153,4 @@ def _subject(table: str, column: str) -> list[str]:
 
 
 def _stacked(findings: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda above, below: above.unionByName(below), findings)
+    return reduce(DataFrame.unionByName, findings)

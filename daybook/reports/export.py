@@ -46,7 +46,7 @@ POPULARITY_TITLES = {
 
 
 def with_title_row(report: DataFrame, titles: Mapping[str, str]) -> DataFrame:
-    """The titled columns of a sorted report as text; ``row_no`` is 0 for the titles, then 1, 2..."""
+    """The titled columns of a sorted report as text; ``row_no`` counts from 0, the titles."""
     position = freeze(report).withColumn("position", F.monotonically_increasing_id())
     body = position.selectExpr(
         "row_number() OVER (ORDER BY position) AS row_no",

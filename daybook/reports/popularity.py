@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.model import Ledger, Period
-from daybook.operators.joins import join_dimension
+from daybook.operators.joins import join_small
 from daybook.operators.periods import PeriodSet
 from daybook.operators.pricing import known, with_users
 
@@ -23,7 +23,7 @@ def rank_types(counts: DataFrame, type_opers: DataFrame, by: Sequence[str] = ())
     """Number the known types within each value of ``by``. Ties go by name, then by id."""
     order = Window.partitionBy(*by).orderBy(F.desc("n_operations"), "name_oper", "id_type_oper")
     return (
-        join_dimension(counts, type_opers, "id_type_oper")
+        join_small(counts, type_opers, "id_type_oper")
         .select(*by, "id_type_oper", "name_oper", "n_operations")
         .withColumn("popularity", F.row_number().over(order))
     )

@@ -74,10 +74,11 @@ def retention_plan(log: DataFrame, retention: Retention) -> DataFrame:
 
 def summarize_plan(plan: DataFrame) -> DataFrame:
     """One row per action of a retention plan, listing its partitions in day order."""
+    labels = "listagg(partition_label, ',') WITHIN GROUP (ORDER BY log_date)"
     return plan.groupBy("action").agg(
         F.expr("count(*) AS n_days"),
         F.expr("sum(n_rows) AS n_rows"),
-        F.expr("listagg(partition_label, ',') WITHIN GROUP (ORDER BY log_date) AS partition_labels"),
+        F.expr(f"{labels} AS partition_labels"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions import money
 from daybook.model import Ledger
 from daybook.operators import changes, pricing
-from daybook.operators.joins import join_dimension
+from daybook.operators.joins import join_small
 
 _CURRENCY_DAY = ["id_currency", "op_date"]
 
@@ -20,7 +20,7 @@ def revalue(ledger: Ledger, rate_updates: DataFrame) -> DataFrame:
     rate_updates = pricing.known(rate_updates, ledger.currencies, "id_currency")
     operations = pricing.with_users(ledger.operations, ledger.users)
     amounts = (
-        join_dimension(operations, _rate_spans(rate_updates), _CURRENCY_DAY, "left")
+        join_small(operations, _rate_spans(rate_updates), _CURRENCY_DAY, "left")
         .where("(dt >= valid_from) IS NOT FALSE AND (dt < valid_to) IS NOT FALSE")
         .groupBy(*_CURRENCY_DAY, "valid_from", "changed_rate")
         .agg(F.expr("sum(amount_oper) AS amount"), F.expr("count(*) AS n_operations"))

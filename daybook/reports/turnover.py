@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook.functions import money
 from daybook.functions.money import MEASURES
 from daybook.model import Ledger, Period
-from daybook.operators.joins import join_dimension
+from daybook.operators.joins import join_small
 from daybook.operators.periods import PeriodSet
 from daybook.operators.pricing import country_type_sums
 
@@ -57,8 +57,8 @@ def range_edges(operations: DataFrame, periods: PeriodSet) -> DataFrame:
 
 def with_names(sums: DataFrame, ledger: Ledger) -> DataFrame:
     """Give sums by country id and type id the current names of those ids."""
-    named = join_dimension(sums, ledger.countries, "id_country")
-    return join_dimension(named, ledger.type_opers.drop("comission"), "id_type_oper")
+    named = join_small(sums, ledger.countries, "id_country")
+    return join_small(named, ledger.type_opers.drop("comission"), "id_type_oper")
 
 
 def roll_up(sums: DataFrame, ledger: Ledger, by: Sequence[str] = ()) -> DataFrame:
@@ -97,5 +97,5 @@ def folded(name: str) -> Column:
 
 
 def first_spelling(name: str) -> Column:
-    """Of the names that differ only in case, accents or trailing spaces, the first by code point."""
+    """The least of the names that differ from this one only in case, accents or final spaces."""
     return F.expr(f"min({name}) OVER (PARTITION BY collate(rtrim({name}), 'UNICODE_CI_AI'))")

@@ -13,13 +13,14 @@ class SchemaError(ValueError):
     """Input lacks a declared column or holds it with another type."""
 
 
-def _path(data_dir: str, table: str) -> str:
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a folder of tables."""
     return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema, without opening any file up front."""
-    return spark.read.schema(SCHEMAS[table]).parquet(_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_operations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,10 @@ def load_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     return Ledger(**{table: read_table(spark, data_dir, table) for table in LEDGER_TABLES})
 
 
-def read_unchecked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with the columns its files really have, to be passed to ``conform``."""
-    return spark.read.option("mergeSchema", True).parquet(_path(data_dir, table))
+def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like ``read_table``, but fail if the files lack a column or hold it with another type."""
+    conform(spark.read.option("mergeSchema", True).parquet(table_path(data_dir, table)), table)
+    return read_table(spark, data_dir, table)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -71,6 +73,9 @@ def apply_defaults(rows: DataFrame, table: str, now: datetime) -> DataFrame:
     )
 
 
-def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow a folder into which Parquet files of ``table`` keep arriving."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(folder)

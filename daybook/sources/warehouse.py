@@ -110,6 +110,11 @@ class Table:
         )
         return sorted(set(map(_parse, current)))
 
+    def touched_by(self, rows: DataFrame) -> tuple[list[Partition], DataFrame]:
+        """The partitions that ``rows`` fall into, and what is stored in them."""
+        touched = [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
+        return touched, self.read().where(self._within(touched))
+
     def last_batch(self) -> int:
         """The number of the last finished write; 0 before the first."""
         return self._load().batch_no
@@ -174,8 +179,8 @@ class Table:
         if self.has_taken(once):
             return
         rows = freeze(rows)
-        touched = [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
-        self.write(combine(self.read().where(self._within(touched)), rows), touched, once=once)
+        touched, stored = self.touched_by(rows)
+        self.write(combine(stored, rows), touched, once=once)
 
     def drop(self, partitions: Iterable[Partition]) -> None:
         """Delete whole partitions and leave the files of all others alone."""

@@ -1,14 +1,34 @@
 """Sending stored history through a streaming job, to bring its tables up to date from nothing."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.files import read_stream
+from daybook.schemas import KEYS
+from daybook.sources.files import read_stream, read_table, table_path
 from daybook.sources.scratch import scratch_path
 from daybook.streaming.runner import Job, start_stream
 
 
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, job: Job, batches: int, in_order: bool = False
+) -> None:
+    """Send a whole input table through ``job`` in about that many batches.
+
+    A table of enough files is streamed from where it lies. One of fewer, or one whose batches must
+    follow the order of its key, is copied to an inbox part by part.
+    """
+    rows = read_table(spark, data_dir, table)
+    n_files = len(rows.inputFiles())
+    if in_order or n_files <= batches:
+        Replay(spark, table).send(instalments(rows, KEYS[table], batches), job)
+    else:
+        files_per_batch = math.ceil(n_files / batches)
+        stream = read_stream(spark, table_path(data_dir, table), table, files_per_batch)
+        start_stream(stream, job, scratch_path(spark, "progress")).awaitTermination()
+
+
 def instalments(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
     """All of ``rows`` in up to ``count`` consecutive ranges of a never-null whole number."""
     levels = [part / count for part in range(1, count)]

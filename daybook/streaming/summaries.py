@@ -22,6 +22,7 @@ from daybook.sources.scratch import freeze
 from daybook.sources.warehouse import Delivery, Warehouse
 from daybook.streaming.runner import Job
 from daybook.upkeep import tables
+from daybook.upkeep.per_user import merge_per_user
 from daybook.upkeep.summary import horizon, stored_on
 
 
@@ -94,22 +95,19 @@ def publish_live_report(
 def keep_user_totals(warehouse: Warehouse, ledger: Ledger) -> Job:
     """Keep every user's exact lifetime totals, in their own and the base currency."""
     totals = warehouse.table(tables.USER_TOTALS)
+    summed = ["n_operations", *MEASURES, *BASE_MEASURES]
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(arrived.select(*stored.columns))
-            .groupBy("user_bucket", "id_user")
-            .agg(
-                F.expr("max(last_dt) AS last_dt"),
-                *money.sums(["n_operations", *MEASURES, *BASE_MEASURES]),
-            )
-        )
+        users = stored.unionByName(arrived).groupBy("id_user")
+        return users.agg(F.expr("max(last_dt) AS last_dt"), *money.sums(summed))
 
     def job(operations: DataFrame, delivery: Delivery) -> None:
-        arrived = user_sums(ledger.using(operations=operations)).withColumns(
-            {name: F.expr(f"CAST({name} AS {EXACT})") for name in MEASURES}
+        arrived = (
+            user_sums(ledger.using(operations=operations))
+            .withColumns({name: F.expr(f"CAST({name} AS {EXACT})") for name in MEASURES})
+            .select("id_user", "last_dt", *summed)
         )
-        totals.merge(tables.with_user_bucket(arrived), add, once=delivery)
+        merge_per_user(totals, arrived, add, ledger.users, once=delivery)
 
     return job
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import day_range, one_of
-from daybook.operators.joins import join_dimension
+from daybook.operators.joins import join_small
 from daybook.sources.scratch import small_table, stage
 from daybook.sources.warehouse import Table
 
@@ -46,8 +46,8 @@ def compact(table: Table, before: date, target_bytes: int = TARGET_FILE_BYTES) -
 
     first_tasks = list(zip(new_files, accumulate(new_files.values(), initial=0)))
     rows = table.read().where(one_of(day, new_files)).select("*", "_metadata.file_path")
-    rows = join_dimension(rows, packing.drop(day), "file_path")
-    rows = join_dimension(rows, small_table(table.spark, first_tasks, f"{day} DATE, task INT"), day)
+    rows = join_small(rows, packing.drop(day), "file_path")
+    rows = join_small(rows, small_table(table.spark, first_tasks, f"{day} DATE, task INT"), day)
     packed = rows.repartitionById(sum(new_files.values()), F.expr("task + file_no"))
     table.write(packed, replacing=new_files, laid_out=True)
     return sorted(new_files)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from daybook.operators import changes
 from daybook.sources.warehouse import Delivery, Warehouse
-from daybook.upkeep.tables import CURRENCIES, REJECTED_USER_UPDATES, USERS, with_user_bucket
+from daybook.upkeep.per_user import merge_per_user
+from daybook.upkeep.tables import CURRENCIES, REJECTED_USER_UPDATES, USERS
 
 
 def merge_user_updates(
@@ -24,11 +25,8 @@ def merge_user_updates(
     quarantine.write(refused.join(quarantine.read(), "update_id", "anti"), once=once)
 
     usable = changes.usable_user_updates(updates, currencies, countries)
-    warehouse.table(USERS).merge(
-        with_user_bucket(changes.latest(usable, ["id_user"], changes.USER_DETAILS)),
-        lambda stored, winners: with_user_bucket(changes.updated_users(stored, winners)),
-        once=once,
-    )
+    winners = changes.latest(usable, ["id_user"], changes.USER_DETAILS)
+    merge_per_user(warehouse.table(USERS), winners, changes.updated_users, winners, once)
 
 
 def merge_rate_updates(warehouse: Warehouse, rate_updates: DataFrame) -> None:

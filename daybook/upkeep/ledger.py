@@ -15,12 +15,13 @@ from daybook.sources.csv_files import read_csv
 from daybook.sources.files import conform
 from daybook.sources.scratch import stage
 from daybook.sources.warehouse import Delivery, Warehouse
+from daybook.upkeep.per_user import store_per_user
 from daybook.upkeep.tables import (
     OPERATIONS,
     REJECTED_LEDGER_ROWS,
     REJECTED_REQUESTS,
     SOURCE_TABLES,
-    as_stored,
+    USERS,
 )
 
 _RECORD_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
@@ -30,8 +31,11 @@ def store_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Make ``rows`` the whole content of one of the six source tables, and read them back."""
     spec = SOURCE_TABLES[name]
     table = warehouse.table(spec)
-    marks = {"last_id": _largest_id(rows)} if spec is OPERATIONS else None
-    table.overwrite(as_stored(rows, spec), marks=marks)
+    if spec is USERS:
+        store_per_user(table, rows)
+    else:
+        dated = with_day(rows, spec.partition_by) if spec.partition_by else rows
+        table.overwrite(dated, marks={"last_id": _largest_id(rows)} if spec is OPERATIONS else None)
     return table.read().select(*rows.columns)
 
 

@@ -85,4 +85,5 @@ def read_digest(warehouse: Warehouse) -> DataFrame:
     Rows that arrive for a day after it was deleted are added to it. Their users can no longer be
     compared with the deleted ones, so for such a day ``n_users`` is an upper bound.
     """
-    return warehouse.table(LOG_DIGEST).read().groupBy(*_DIGEST_KEY).agg(*sums(["n_rows", "n_users"]))
+    digest = warehouse.table(LOG_DIGEST).read()
+    return digest.groupBy(*_DIGEST_KEY).agg(*sums(["n_rows", "n_users"]))

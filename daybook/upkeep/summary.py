@@ -83,19 +83,23 @@ def restore_summary(
 def follow_ledger(warehouse: Warehouse, ledger: Ledger, as_of: date) -> list[date]:
     """Store the newly closed days, and recompute the days that gained operations since last time.
 
-    The operations are the warehouse's own, so the catalog tells which days were written to and
-    only those are read. ``ledger`` supplies the other tables. Returns the days computed.
+    The operations are the warehouse's own, so only the batches written since are searched for new
+    ids. ``ledger`` supplies the other tables. Returns the days computed.
     """
     summary, operations = warehouse.table(SUMMARY), warehouse.table(OPERATIONS)
+    reached = {"ledger_batch": operations.last_batch(), "ledger_id": operations.mark("last_id")}
     first_unstored = horizon(summary) or date.min
-    ledger_batch = operations.last_batch()
-    changed = operations.partitions(after_batch=summary.mark("ledger_batch") or 0)
-    unstored = [day for day in operations.partitions() if day >= first_unstored]
-    days = sorted(day for day in {*changed, *unstored} if day < max(as_of, first_unstored))
+    days = {day for day in operations.partitions() if first_unstored <= day < as_of}
+
+    new = operations.read(after_batch=summary.mark("ledger_batch") or 0)
+    if (last_id := summary.mark("ledger_id")) is not None:
+        new = new.where(f"id_operation > {last_id}")
+    backdated, _ = operations.touched_by(new.where(day_range("op_date", until=first_unstored)))
+    days.update(backdated)
     if days:
-        rows = consolidate(ledger.using(operations=operations.read()).where(one_of("op_date", days)))
-        summary.write(stored_on(rows, as_of), days, marks={"ledger_batch": ledger_batch})
-    return days
+        affected = ledger.using(operations=operations.read()).where(one_of("op_date", days))
+        summary.write(stored_on(consolidate(affected), as_of), replacing=days, marks=reached)
+    return sorted(days)
 
 
 def upsert_summary(warehouse: Warehouse, fresh: DataFrame, as_of: date) -> DataFrame:

@@ -1,16 +1,10 @@
 """The tables of a warehouse."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from daybook.functions.money import BASE_MEASURES, MEASURES, exact_columns
-from daybook.model import Ledger, with_day
+from daybook.functions.money import BASE_MEASURES, MEASURES, REPORTED, exact_columns
+from daybook.model import Ledger
 from daybook.schemas import LEDGER_TABLES, column_list
 from daybook.sources.warehouse import TableSpec, Warehouse
 
-# Tables with a row per user are split by hash, so that a small change rewrites only part of one.
-USER_BUCKETS = 16
-
 _CHANGE = "update_id BIGINT, changed_at TIMESTAMP_NTZ"
 _COUNTRY_TYPE_SUMS = f"id_country BIGINT, id_type_oper BIGINT, {exact_columns(MEASURES)}"
 
@@ -73,7 +67,7 @@ STREAMED_SUMS = TableSpec("streamed_sums", _COUNTRY_TYPE_SUMS)
 LIVE_REPORT = TableSpec(
     "live_report",
     "name_country STRING, name_oper STRING, level INT, "
-    + ", ".join(f"{name} DECIMAL(30,5)" for name in MEASURES),
+    + ", ".join(f"{name} {REPORTED}" for name in MEASURES),
 )
 HOURLY_POPULARITY = TableSpec(
     "hourly_popularity",
@@ -90,18 +84,6 @@ USER_TOTALS = TableSpec(
 )
 
 
-def with_user_bucket(rows: DataFrame) -> DataFrame:
-    """Add the partition column of the tables that have a row per user."""
-    return rows.withColumn("user_bucket", F.expr(f"INT(pmod(xxhash64(id_user), {USER_BUCKETS}))"))
-
-
-def as_stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add to the rows of a source table the partition column it is stored by."""
-    if spec is USERS:
-        return with_user_bucket(rows)
-    return with_day(rows, spec.partition_by) if spec.partition_by else rows
-
-
 def open_ledger(warehouse: Warehouse) -> Ledger:
     """The ledger that a warehouse holds now."""
     return Ledger(**{name: warehouse.table(SOURCE_TABLES[name]).read() for name in LEDGER_TABLES})

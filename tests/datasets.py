@@ -130,8 +130,9 @@ def awkward_tables(seed: int = 1, n_operations: int = 9000) -> dict[str, list[tu
     ]
     movements += [(datetime(2019, 6, 2, 12), 1, 2, -1, Decimal("0.33333"))] * (n_operations // 3)
     movements.sort(key=lambda row: row[0] + timedelta(days=sometimes(0, 0.5, 3, 20)))
+    actions, results = [None, 1, 2], [None, 0]
     log = [
-        (moment(), sometimes(user(), None), pick([None, 1, 2]), payload(), payload(), pick([None, 0]))
+        (moment(), sometimes(user(), None), pick(actions), payload(), payload(), pick(results))
         for _ in range(n_operations // 6)
     ]
     log += [(datetime(2019, 6, 2, 11, 50), 1, 1, "{}", None, 0)] * (n_operations // 12)

@@ -20,6 +20,7 @@ from pyspark.sql.types import DecimalType, TimestampNTZType
 
 from daybook.model import with_day
 from daybook.schemas import SCHEMAS
+from daybook.sources.files import table_path
 from daybook.sources.warehouse import Table
 
 _PARSERS = {TimestampNTZType: datetime.fromisoformat, DecimalType: Decimal}
@@ -67,23 +68,34 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(rows(frame, *columns))
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each input table."""
+def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """Run a statement in DuckDB, with a view for each input table."""
+    with _connect(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """Assert the same column names, column types and rows, repeats included."""
-    connection = duck(data_dir)
-    connection.sql(sql).create("expected")
-    expected, actual = connection.table("expected"), connection.from_arrow(result)
-    schemas = [list(zip(side.columns, side.types)) for side in (actual, expected)]
-    assert schemas[0] == schemas[1], schemas
-    surplus = connection.sql("FROM actual EXCEPT ALL FROM expected").fetchall()
-    lacking = connection.sql("FROM expected EXCEPT ALL FROM actual").fetchall()
+    with _connect(data_dir) as connection:
+        connection.execute(f"CREATE TABLE expected AS {sql}")
+        connection.register("actual", result)
+        actual_columns, expected_columns, surplus, lacking = (
+            connection.execute(statement).fetchall()
+            for statement in (
+                "SELECT column_name, column_type FROM (DESCRIBE actual)",
+                "SELECT column_name, column_type FROM (DESCRIBE expected)",
+                "FROM actual EXCEPT ALL FROM expected",
+                "FROM expected EXCEPT ALL FROM actual",
+            )
+        )
+    assert actual_columns == expected_columns, (actual_columns, expected_columns)
     assert not surplus and not lacking, f"surplus: {surplus[:3]}, lacking: {lacking[:3]}"
 
 

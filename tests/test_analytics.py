@@ -14,7 +14,7 @@ from daybook.plans import analytics, analytics_sql
 from daybook.plans.shared_sql import located, priced
 from daybook.sources.scratch import small_table
 from tests.datasets import awkward_tables
-from tests.support import duck, rows, table, write_tables
+from tests.support import rows, sql_rows, table, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -45,7 +45,7 @@ def assert_users_within_five_percent(spark, data_dir):
         (analytics.approx_active_users, analytics_sql.EXACT_ACTIVE_USERS),
         (analytics.approx_log_window_users, analytics_sql.EXACT_WINDOW_USERS),
     ]:
-        exact = {row[:3]: row[3] for row in duck(data_dir).sql(sql).fetchall()}
+        exact = {row[:3]: row[3] for row in sql_rows(sql, data_dir)}
         estimates = rows(plan(spark, data_dir))
         assert len(estimates) == len(exact) > 0
         assert {row[:3]: row[3] for row in estimates} == pytest.approx(exact, rel=0.05, abs=2)
@@ -68,10 +68,10 @@ def test_distinct_users_stay_close_when_digests_are_full(spark, tmp_path):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    groups = duck(data_dir).sql(f"""
+    groups = f"""
         SELECT id_country, id_type_oper, list(worth::DOUBLE) FROM {located()}
-        GROUP BY id_type_oper, ROLLUP (id_country)""")
-    values_of = {row[:2]: np.array(row[2]) for row in groups.fetchall()}
+        GROUP BY id_type_oper, ROLLUP (id_country)"""
+    values_of = {row[:2]: np.array(row[2]) for row in sql_rows(groups, data_dir)}
     found = rows(analytics.approx_amount_quantiles(spark, data_dir))
     assert len(found) == len(values_of)
     for id_country, id_type_oper, n_operations, *estimates in found:
@@ -92,8 +92,9 @@ def clip_by_brute_force(values):
 
 
 def test_amount_limits_equal_brute_force(spark, data_dir):
-    positive = f"SELECT id_type_oper, list(worth::DOUBLE) FROM {priced()} WHERE worth > 0 GROUP BY 1"
-    expected = {key: clip_by_brute_force(x) for key, x in duck(data_dir).sql(positive).fetchall()}
+    positive = f"""
+        SELECT id_type_oper, list(worth::DOUBLE) FROM {priced()} WHERE worth > 0 GROUP BY 1"""
+    expected = {key: clip_by_brute_force(x) for key, x in sql_rows(positive, data_dir)}
     assert {row[0]: row[1:] for row in rows(analytics.amount_limits(spark, data_dir))} == expected
 
 
@@ -108,11 +109,11 @@ def test_amount_limits_close_in_on_identical_amounts(spark, ledger):
 
 
 def test_forecast_equals_least_squares(spark, data_dir):
-    days = duck(data_dir).sql(f"""
+    days = f"""
         SELECT id_country, dt::DATE - DATE '2019-05-08' AS day, sum(worth), sum(worth * fee)
-        FROM {located()} WHERE day BETWEEN 0 AND 27 GROUP BY ALL""")
+        FROM {located()} WHERE day BETWEEN 0 AND 27 GROUP BY ALL"""
     observed = defaultdict(lambda: np.zeros((28, 2)))
-    for id_country, day, *measures in days.fetchall():
+    for id_country, day, *measures in sql_rows(days, data_dir):
         observed[id_country][day] = measures
     design = np.column_stack([np.eye(7)[np.arange(35) % 7], np.arange(35)])
 
@@ -126,10 +127,10 @@ def test_forecast_equals_least_squares(spark, data_dir):
 
 def test_segments_are_tight_and_users_lie_nearest_their_own(spark, data_dir):
     users = analytics.user_segments(spark, data_dir).toPandas().sort_values("id_user")
-    habits = duck(data_dir).sql(f"""
+    habits = f"""
         SELECT id_user, count(*), avg(abs(worth)), avg((move = 1)::INT)
-        FROM {priced()} GROUP BY 1 ORDER BY 1""")
-    assert users.iloc[:, :4].to_numpy() == pytest.approx(np.array(habits.fetchall()))
+        FROM {priced()} GROUP BY 1 ORDER BY 1"""
+    assert users.iloc[:, :4].to_numpy() == pytest.approx(np.array(sql_rows(habits, data_dir)))
 
     points = np.column_stack(
         [np.log(users.n_operations), np.log1p(users.mean_value), users.credit_share]
@@ -157,7 +158,7 @@ def test_rare_points_among_many_equal_ones_get_their_own_segments(spark, n_disti
 
 def test_every_priced_operation_gets_a_finite_score(spark, data_dir):
     scored = analytics.unusual_operations(spark, data_dir).toPandas()
-    expected = duck(data_dir).sql(f"SELECT id_operation FROM {priced()}").fetchall()
+    expected = sql_rows(f"SELECT id_operation FROM {priced()}", data_dir)
     assert sorted(scored.id_operation) == sorted(id_operation for (id_operation,) in expected)
     assert np.isfinite(scored.score).all() and (scored.score >= 0).all()
 

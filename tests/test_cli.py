@@ -35,7 +35,7 @@ def test_a_warehouse_from_install_to_report(spark, warehouse, data_dir, capsys):
         ["pull", "--data-dir", data_dir],
         ["load_log", "--data-dir", data_dir],
         ["upkeep", "--as-of", str(june(5))],
-        ["compact_log"],
+        ["compact"],
         ["insert", "--data-dir", data_dir],
         ["rebuild", "--first-day", str(june(2)), "--as-of", str(june(5))],
         ["report", "--period", str(PERIOD)],

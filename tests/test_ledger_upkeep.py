@@ -10,9 +10,9 @@ import pytest
 
 from daybook.reports.statements import user_report
 from daybook.reports.turnover import turnover_report
-from daybook.schemas import LEDGER_TABLES, SCHEMAS
+from daybook.schemas import LEDGER_TABLES
 from daybook.sources.files import SchemaError, read_operations
-from daybook.upkeep import tables
+from daybook.upkeep import per_user, tables
 from daybook.upkeep.dimensions import merge_rate_updates, merge_user_updates
 from daybook.upkeep.ledger import ingest_requests, install_ledger, pull_operations, store_table
 from daybook.upkeep.summary import refresh_summary, report_from_summary
@@ -37,7 +37,8 @@ def test_installing_again_gives_the_same_tables(spark, warehouse, ledger):
     assert (counts["users"], counts["operations"]) == ((4, 3, 1), (10, 9, 1))
 
     rejects = rows(warehouse.table(tables.REJECTED_LEDGER_ROWS).read().orderBy("table_name"))
-    assert [row[1] for row in rejects] == ["long_name_country", "unknown_id_user", "unknown_id_country"]
+    reasons = [row[1] for row in rejects]
+    assert reasons == ["long_name_country", "unknown_id_user", "unknown_id_country"]
     assert json.loads(rejects[1][2])["id_operation"] == 6
     stored_report = turnover_report(tables.open_ledger(warehouse), PERIOD)
     assert rows(stored_report) == rows(turnover_report(ledger.where("id_user <> 3"), PERIOD))
@@ -55,8 +56,8 @@ def test_a_stopped_pull_loses_and_doubles_nothing(warehouse, ledger):
     assert is_stopped(lambda: pull_operations(warehouse, ledger.operations), at_step=1)
     assert pull_operations(warehouse, ledger.operations).count() == 6
     assert pull_operations(warehouse, ledger.operations).count() == 0
-    columns = SCHEMAS["operations"].names
-    assert bag(warehouse.table(tables.OPERATIONS).read(), *columns) == bag(ledger.operations, *columns)
+    stored = warehouse.table(tables.OPERATIONS).read()
+    assert bag(stored, *ledger.operations.columns) == bag(ledger.operations)
 
 
 def test_a_large_day_is_split_into_files_of_consecutive_users(spark, warehouse, sample_dir):
@@ -120,6 +121,19 @@ def test_user_updates_can_be_merged_again_and_out_of_order(spark, warehouse, led
     assert rows(rejected, "update_id", "reasons") == [(4, "currency,country")]
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_a_change_rewrites_only_its_bucket(spark, warehouse, ledger, monkeypatch, threshold):
+    monkeypatch.setattr(per_user, "USERS_PER_BUCKET", 25)
+    store_table(warehouse, "users", table(spark, "users", [(n, 1, 1) for n in range(100)]))
+    users = warehouse.table(tables.USERS)
+    before = data_files(users)
+    update = table(spark, "user_updates", [(1, "2019-06-01", 7, 2, 2)])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        merge_user_updates(warehouse, update, ledger.currencies, ledger.countries)
+    assert (len(before), len(before & data_files(users))) == (4, 3)
+    assert bag(users.read(), "id_currency") == {(1,): 99, (2,): 1}
+
+
 def test_rate_updates_can_withdraw_a_rate_but_add_no_currency(spark, warehouse, ledger):
     store_table(warehouse, "currencies", ledger.currencies)
     newer = [(2, "2019-06-02", 2, None), (3, "2019-06-02", 9, "1")]

@@ -83,10 +83,12 @@ def test_ingest_quarantines_broken_payloads_unchanged(spark, warehouse):
     sent = table(spark, "log_check_user", raw).drop("dt", "log_date", "message")
     for _ in range(2):
         counts = ingest_log(warehouse, sent, datetime(2019, 6, 9, 12), Delivery("upload", 1))
+    loaded, rejected = (warehouse.table(spec).read() for spec in (LOG, REJECTED_LOG_ROWS))
     assert rows(counts) == [(june(9), 2, 1, 1)]
-    assert rows(warehouse.table(LOG).read(), "log_date", "id_user", "message") == [(june(9), 2, None)]
-    rejected = warehouse.table(REJECTED_LOG_ROWS).read()
-    assert rows(rejected, "incoming_params", "reasons") == [("{bad", "incoming_params,other_params")]
+    assert rows(loaded, "log_date", "id_user", "message") == [(june(9), 2, None)]
+    assert rows(rejected, "incoming_params", "other_params", "reasons") == [
+        ("{bad", "NaN", "incoming_params,other_params")
+    ]
 
 
 @pytest.mark.parametrize("step", [1, 2])

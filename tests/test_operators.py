@@ -61,7 +61,7 @@ def test_salted_lookup_spreads_a_hot_key(spark, skewed, no_broadcast, fixed_part
 
 def test_tables_are_broadcast_only_within_their_limit(spark, skewed):
     small, large = (spark.range(n).selectExpr("id AS key") for n in (1000, 10_000_000))
-    for join in (joins.lookup, joins.join_dimension):
+    for join in (joins.lookup, joins.join_small):
         assert "salt" not in physical_plan(join(skewed, small, "key", "left"))
         assert "Broadcast" not in physical_plan(join(skewed, large, "key", "left"))
 

@@ -50,7 +50,9 @@ def test_turnover_report_lists_subtotals_after_details(ledger):
         ("Total for all countries:", None, 2, "2769.60777"),
     ]
     assert report[2][3:] == amounts("189.37035 189.37035 - 4.73425 184.63609 184.63609 -")
-    assert report[-1][4:] == amounts("1091.52152 1678.08625 36.60225 2733.00551 1071.7101 1661.29541")
+    assert report[-1][4:] == amounts(
+        "1091.52152 1678.08625 36.60225 2733.00551 1071.7101 1661.29541"
+    )
 
 
 @pytest.mark.parametrize(
@@ -127,7 +129,9 @@ def test_user_report_has_both_currencies_and_the_total_last(ledger):
         (2, 3, "transfer", 0),
         (2, None, "Total:", 1),
     ]
-    assert rows(report, *MEASURES)[-1] == amounts("38.12345 13.12345 25 .47564 37.6478 12.9138 24.734")
+    assert rows(report, *MEASURES)[-1] == amounts(
+        "38.12345 13.12345 25 0.47564 37.6478 12.9138 24.734"
+    )
     assert rows(report, *BASE_MEASURES)[2] == amounts(
         "1901.49608 639.02708 1262.469 25.28989 1876.20619 630.52802 1245.67816"
     )

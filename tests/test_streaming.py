@@ -9,7 +9,7 @@ from daybook.operators.consolidation import SUMMARY_KEY, consolidate
 from daybook.plans import ledger_sql, streams
 from daybook.sources.files import read_operations, read_stream
 from daybook.streaming import ingestion, summaries
-from daybook.streaming.replay import Replay
+from daybook.streaming.replay import Replay, replay_table
 from daybook.streaming.runner import start_stream
 from daybook.upkeep import tables
 from daybook.upkeep.ledger import store_table
@@ -42,6 +42,19 @@ def everything(spark, ledger):
     return ledger.using(operations=table(spark, "operations", EARLY + LATER + BACKDATED))
 
 
+@pytest.mark.parametrize("in_order", [False, True])
+def test_a_table_of_many_files_is_replayed_whole(spark, ledger, tmp_path, in_order):
+    ledger.operations.repartition(6).write.parquet(str(tmp_path / "operations.parquet"))
+    batches = []
+
+    def note_ids(operations, delivery):
+        batches.append(sorted(row.id_operation for row in operations.collect()))
+
+    replay_table(spark, str(tmp_path), "operations", note_ids, 3, in_order)
+    ids = [id_operation for batch in batches for id_operation in batch]
+    assert len(batches) == 3 and (ids if in_order else sorted(ids)) == list(range(1, 11))
+
+
 @pytest.mark.parametrize("step", [1, 3, 4])
 def test_each_day_is_stored_once_when_it_closes(warehouse, ledger, replay, step):
     replay("operations", [EARLY, LATER, BACKDATED], summaries.close_days(warehouse, ledger), step)

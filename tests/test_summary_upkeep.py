@@ -8,8 +8,9 @@ from daybook.functions.calendar import day_range
 from daybook.functions.money import MEASURES
 from daybook.operators.consolidation import SUMMARY_KEY, consolidate
 from daybook.upkeep import summary
+from daybook.upkeep.compaction import compact
 from daybook.upkeep.ledger import pull_operations
-from daybook.upkeep.tables import SUMMARY
+from daybook.upkeep.tables import OPERATIONS, SUMMARY
 from tests.datasets import PERIOD
 from tests.support import bag, data_files, days_on_disk, is_stopped, june, rows, table
 
@@ -118,5 +119,6 @@ def test_following_the_ledger_recomputes_only_touched_days(warehouse, ledger, wi
     pull_operations(warehouse, with_latecomer.operations)
     assert is_stopped(lambda: summary.follow_ledger(warehouse, ledger, june(5)), at_step=1)
     assert summary.follow_ledger(warehouse, ledger, june(6)) == [june(2), june(5)]
+    assert compact(warehouse.table(OPERATIONS), before=june(6)) == [june(2)]
     assert summary.follow_ledger(warehouse, ledger, june(6)) == []
     assert stored(warehouse) == recomputed(with_latecomer, june(6))

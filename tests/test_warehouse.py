@@ -56,7 +56,7 @@ def test_a_stopped_write_shows_all_or_nothing(spark, stored, notes, step, visibl
 def test_files_that_the_catalog_never_heard_of_are_not_picked_up(spark, stored, notes):
     folder = next(iter(data_files(stored))).parents[2]
     with pytest.raises(Exception, match="lost"):
-        stored.write(notes(x=2).repartition(2).selectExpr("STRING(raise_error('lost')) note", "day"))
+        stored.write(stored.read().selectExpr("STRING(raise_error('lost')) AS note", "day"))
     notes(x=2).drop("day").write.parquet(f"{folder}/day=2019-06-02/batch_no=2")
 
     stored.write(notes(z=2))

@@ -16,8 +16,8 @@ from daybook.sources.scratch import stage
 # HyperLogLog with 2**14 registers: at most 16 KB a digest, and a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values, and within about 0.15% in rank beyond.
+QUANTILE_SKETCH_SIZE = 2048
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 USER_BUCKETS = 4096
@@ -66,18 +66,26 @@ def _estimated_users() -> Column:
 
 
 def amount_quantiles(ledger: Ledger) -> DataFrame:
-    """Quantiles of operation values per type, by country and overall (null country)."""
-    levels = ", ".join(map(str, QUANTILES.values()))
+    """Quantiles of operation values per type, by country and overall (null country).
+
+    Each value enters one sketch; the overall quantiles come from merging those of the countries.
+    """
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
     keys = ["id_country", "id_type_oper"]
+    values = with_values(ledger)
+    sketches = values.groupBy(*keys).agg(
+        F.expr("count(*) AS n_operations"),
+        F.expr(f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+    )
     return (
-        known(with_values(ledger), ledger.countries, "id_country")
+        known(sketches, ledger.countries, "id_country")
         .groupingSets([keys, ["id_type_oper"]], *keys)
         .agg(
-            F.expr("count(*) AS n_operations"),
-            F.expr(f"percentile_approx(value, array({levels}), {QUANTILE_ACCURACY}) AS found"),
-        )
-        .selectExpr(
-            *keys, "n_operations", *(f"found[{i}] AS {name}" for i, name in enumerate(QUANTILES))
+            F.expr("sum(n_operations) AS n_operations"),
+            *(
+                F.expr(f"kll_sketch_get_quantile_double({merged}, {level}D) AS {name}")
+                for name, level in QUANTILES.items()
+            ),
         )
     )
 

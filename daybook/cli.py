@@ -4,31 +4,31 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from daybook import commands
 from daybook.model import Period
 from daybook.plans import analytics, audits, ledger, log, reports, streams, summary
-from daybook.reports.retention import KEEP_DAYS
-from daybook.schemas import LEDGER_TABLES
 from daybook.session import build_session
-from daybook.sources.files import read_checked, read_operations, read_table
 from daybook.sources.warehouse import Warehouse
-from daybook.upkeep import compaction
-from daybook.upkeep.ledger import ingest_requests, install_ledger, pull_operations
-from daybook.upkeep.log import ingest_log
-from daybook.upkeep.nightly import run_upkeep
-from daybook.upkeep.summary import rebuild_summary, report_from_summary
-from daybook.upkeep.tables import LOG, OPERATIONS, SUMMARY, open_ledger
 
 Command = Callable[..., DataFrame]
 
-PLANS: dict[str, Command] = {
-    name: function
-    for module in (reports, summary, ledger, log, audits, streams, analytics)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Command]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+PLANS = _public_functions(reports, summary, ledger, log, audits, streams, analytics)
+WAREHOUSE_COMMANDS = _public_functions(commands)
 
 # How each kind of parameter is given on the command line.
 _OPTIONS = {
@@ -39,67 +39,15 @@ _OPTIONS = {
     Sequence[date]: {"type": date.fromisoformat, "metavar": "DAY", "nargs": "+"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Period: {"type": Period.parse, "metavar": "START/END"},
+    commands.StreamedTable: {"choices": get_args(commands.StreamedTable)},
 }
 
 
-def install(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Load the five ledger tables of a folder, in place of those stored."""
-    sources = {name: read_checked(warehouse.spark, data_dir, name) for name in LEDGER_TABLES}
-    return install_ledger(warehouse, sources)
-
-
-def pull(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Copy the folder's operations that are not stored yet."""
-    return pull_operations(warehouse, read_operations(warehouse.spark, data_dir))
-
-
-def insert(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Insert the valid requests of the folder's operation feed."""
-    stored, feed = open_ledger(warehouse), read_table(warehouse.spark, data_dir, "operation_feed")
-    return ingest_requests(warehouse, feed, stored.users, stored.type_opers)
-
-
-def load_log(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Append the folder's log rows."""
-    return ingest_log(warehouse, read_table(warehouse.spark, data_dir, LOG.name))
-
-
-def upkeep(
-    warehouse: Warehouse, as_of: date | None = None, keep_days: int = KEEP_DAYS
-) -> DataFrame:
-    """Refresh the summary and rotate the log. Schedule this once a day."""
-    return run_upkeep(warehouse, as_of, keep_days)
-
-
-def rebuild(warehouse: Warehouse, first_day: date, as_of: date | None = None) -> DataFrame:
-    """Recompute the summary from a given day on."""
-    rebuild_summary(warehouse, open_ledger(warehouse), first_day, as_of)
-    return warehouse.table(SUMMARY).read()
-
-
-def compact(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
-    """Merge the small files in the closed days of the operations and the log."""
-    inventories = []
-    for spec in (OPERATIONS, LOG):
-        compaction.compact(warehouse.table(spec), before=as_of or date.today())
-        files = compaction.file_inventory(warehouse.table(spec)).toDF("day", "n_files", "n_bytes")
-        inventories.append(files.selectExpr(f"'{spec.name}' AS table_name", "*"))
-    return DataFrame.union(*inventories)
-
-
-def report(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The country and type report, from the summary and the stored operations."""
-    return report_from_summary(warehouse, open_ledger(warehouse), period)
-
-
-WAREHOUSE_COMMANDS = (install, pull, insert, load_log, upkeep, rebuild, compact, report)
-
-
 def build_parser() -> argparse.ArgumentParser:
     """Every plan and warehouse command, with an option for each of its parameters."""
     parser = argparse.ArgumentParser("daybook", description=__doc__)
     modes = parser.add_subparsers(required=True)
-    _add_commands(modes.add_parser("run", help="run a plan over a folder"), list(PLANS.values()))
+    _add_commands(modes.add_parser("run", help="run a plan over a folder"), PLANS)
     stored = modes.add_parser("warehouse", help="work on the tables of a metastore database")
     stored.add_argument("database")
     stored.add_argument("--location", help="where to create the database if it is new")
@@ -107,10 +55,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_commands(parser: argparse.ArgumentParser, commands: Sequence[Command]) -> None:
+def _add_commands(parser: argparse.ArgumentParser, offered: dict[str, Command]) -> None:
     choices = parser.add_subparsers(required=True, metavar="NAME")
-    for command in commands:
-        choice = choices.add_parser(command.__name__, help=command.__doc__)
+    for name, command in offered.items():
+        choice = choices.add_parser(name, help=command.__doc__)
         choice.description = command.__doc__
         choice.set_defaults(command=command)
         choice.add_argument("--output", help="a new folder for the result, instead of showing it")

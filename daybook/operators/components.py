@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import SMALL_TABLE_BYTES, fits_broadcast, join_small
-from daybook.sources.scratch import freeze, stage
+from daybook.sources.scratch import freeze, stage, staging_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmically many steps, each on less data than the last. A hub's neighbours are only ever
     aggregated, never gathered. Each step is written out, so a lost executor costs one step at most.
     """
-    edges = stage(_without_repeats(edges))
     merges = []
-    while not edges.isEmpty():
-        merge = freeze(_lowest_neighbours(edges, seed=len(merges)))
-        edges = stage(_without_repeats(_relabel(_relabel(edges, "a", merge), "b", merge)))
-        merges.append(merge)
-    return _compose(*merges) if merges else edges.selectExpr("a AS node", "b AS component")
+    with staging_scope(edges.sparkSession):
+        left = stage(_without_repeats(edges))
+        while not left.isEmpty():
+            merge = freeze(_lowest_neighbours(left, seed=len(merges)))
+            left = stage(_without_repeats(_relabel(_relabel(left, "a", merge), "b", merge)))
+            merges.append(merge)
+    return _compose(*merges) if merges else _lowest_neighbours(edges.where("false"), seed=0)
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from daybook.model import Ledger
 from daybook.operators import pricing
 from daybook.operators.arrival import ArrivalClock
 from daybook.operators.changes import USER_DETAILS, in_force_after
-from daybook.sources.scratch import freeze
+from daybook.operators.joins import lookup
+from daybook.sources.scratch import freeze, stage
 
 SUMMARY_KEY = ["report_date", "id_country", "id_type_oper"]
 
@@ -66,6 +67,30 @@ def split_by_lateness(ledger: Ledger, as_of: date) -> tuple[DataFrame, DataFrame
     return sums.where("NOT is_late").drop("is_late"), corrections.drop("is_late")
 
 
+def find_drift(ledger: Ledger, current_users: DataFrame, as_of: date) -> DataFrame:
+    """Reconcile the summary that nightly runs stored before ``as_of`` with a recomputation.
+
+    Those runs missed the late operations and knew only ``ledger.users``. Each operation is joined
+    to both versions of its user at once, so the two sides share one pass.
+    """
+    earlier_details = {f"earlier_{name}": name for name in USER_DETAILS}
+    earlier_users = ledger.users.select("id_user", *USER_DETAILS).toDF("id_user", *earlier_details)
+    versions = current_users.select("id_user", *USER_DETAILS).join(earlier_users, "id_user", "full")
+
+    late = ArrivalClock.of(ledger.operations).is_late()
+    closed = ledger.operations.where(day_range("op_date", until=as_of)).withColumn("is_late", late)
+    joined = lookup(closed, stage(versions), "id_user", spread_by="id_operation")
+    keys = ["op_date", "is_late", *USER_DETAILS, *earlier_details]
+    actual = stage(pricing.sum_amounts(joined, keys).drop("last_dt"))
+    stored = actual.where("NOT is_late").drop(*USER_DETAILS).withColumnsRenamed(earlier_details)
+
+    def summary(amounts: DataFrame) -> DataFrame:
+        rated = pricing.with_rates(amounts, ledger.currencies)
+        return _as_summary(pricing.price_by_country(rated, ledger, ["op_date"]))
+
+    return reconcile(summary(stored), summary(actual))
+
+
 def reconcile(stored: DataFrame, actual: DataFrame) -> DataFrame:
     """The keys whose turnover differs: ``missing`` from storage, ``extra`` or ``changed``."""
     stored = stored.selectExpr(*SUMMARY_KEY, "turnover AS stored_turnover")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import find_hot_keys
-from daybook.sources.scratch import freeze
+from daybook.sources.scratch import stage
 
 Folds = Mapping[str, tuple[str, str]]
 
@@ -40,7 +40,7 @@ def fold_earlier(
     rows = rows.withColumns({name: F.col(column) for name, (_, column) in folds.items()})
     folds = {name: (function, name) for name, (function, _) in folds.items()}
     ranges = [*keys, *(F.desc(column) if descending else column for column in order)]
-    chunks = freeze(
+    chunks = stage(
         rows.where(hot.matches())
         .repartitionByRange(hot.total_pieces(), *ranges)
         .withColumn("chunk", F.spark_partition_id())
@@ -75,9 +75,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], column: str, first: int =
     """Number all rows consecutively in ``order``, starting at ``first``.
 
     The rows are sorted into ranges and numbered within each; a range's offset is the size of those
-    before it. The ranges are frozen, so the numbers hold however often the result is read.
+    before it. The ranges are staged, so the numbers hold however often the result is read.
     """
-    ranges = freeze(
+    ranges = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr(

@@ -87,16 +87,22 @@ def log_rotation_catch_up(
     log, warehouse = read_log(spark, data_dir), Warehouse.scratch(spark)
     runs, first_new_day = [], None
     for run_no, day in enumerate(sorted(run_days), start=1):
-        arrived = log.where(day_range("log_date", first_new_day, day + DAY))
+        append_log(warehouse, log.where(day_range("log_date", first_new_day, day + DAY)))
         first_new_day = day + DAY
-        append_log(warehouse, arrived)
         plan = rotate_log(warehouse, Retention(day))
-        facts = plan.unionByName(arrived.selectExpr("1 AS appended"), allowMissingColumns=True)
-        runs.append(facts.selectExpr(f"{run_no} AS run_no", f"{literal(day)} AS run_date", "*"))
+        runs.append(plan.selectExpr(f"{run_no} AS run_no", f"{literal(day)} AS run_date", "*"))
     return (
         reduce(DataFrame.union, runs)
         .groupBy("run_no", "run_date")
-        .agg(F.expr("count(appended) AS n_appended"), *retention.rotation_totals())
+        .agg(*retention.rotation_totals())
+        .selectExpr(
+            "run_no",
+            "run_date",
+            "n_dropped + n_kept - lag(n_kept, 1, 0) OVER (ORDER BY run_no) AS n_appended",
+            "dropped_days",
+            "n_dropped",
+            "n_kept",
+        )
     )
 
 

@@ -62,8 +62,8 @@ def stream_popular_operations(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """An hourly ranking of operation types kept by a stream."""
-    warehouse = Warehouse.scratch(spark)
-    job = summaries.keep_hourly_popularity(warehouse, read_table(spark, data_dir, "type_opers"))
+    ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
+    job = summaries.rank_hours(warehouse, ledger)
     replay_table(spark, data_dir, "operations", job, batches)
     return warehouse.table(tables.HOURLY_POPULARITY).read().drop("op_date")
 
@@ -74,7 +74,7 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str, batches: int = BATC
     pull_operations(warehouse, ledger.operations)
     stored = warehouse.table(tables.OPERATIONS)
     before = stored.last_batch()
-    job = ingestion.insert_requests(warehouse, ledger.users, ledger.type_opers)
+    job = ingestion.insert_requests(warehouse, ledger)
     replay_table(spark, data_dir, "operation_feed", job, batches)
     return stored.read(after_batch=before).select(*INSERTED_COLUMNS)
 
@@ -83,7 +83,7 @@ def stream_users_upsert(spark: SparkSession, data_dir: str, batches: int = BATCH
     """The users table kept by a stream of changes, with the update that set each row."""
     ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
     store_table(warehouse, "users", ledger.users)
-    job = ingestion.apply_user_updates(warehouse, ledger.currencies, ledger.countries)
+    job = ingestion.apply_user_updates(warehouse, ledger)
     replay_table(spark, data_dir, "user_updates", job, batches)
     return warehouse.table(tables.USERS).read().drop("user_bucket")
 

@@ -122,12 +122,7 @@ def late_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_reconciliation(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """The summary keys that late operations and user changes have made drift."""
     ledger = load_ledger(spark, data_dir)
-    closed = day_range("op_date", until=as_of)
-    on_time = ~arrival.ArrivalClock.of(ledger.operations).is_late()
-    return consolidation.reconcile(
-        stored=consolidation.consolidate(ledger.where(closed & on_time)),
-        actual=consolidation.consolidate(_with_updated_users(ledger, data_dir).where(closed)),
-    )
+    return consolidation.find_drift(ledger, _with_updated_users(ledger, data_dir).users, as_of)
 
 
 def audit_summary(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:

@@ -5,13 +5,17 @@ Everything goes under the shared folder named by ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may fall back to a temporary one."""
@@ -39,10 +43,25 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like ``freeze``, but as Parquet: compact, prunable, and of a size that Spark knows."""
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    _staged_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``stage`` created inside this block, and only those."""
+    created: list[str] = []
+    token = _staged_in_scope.set(created)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for path in created:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few rows of parameters as a DataFrame. Sent as Arrow, so it has a known size."""
     schema = StructType.fromDDL(columns)

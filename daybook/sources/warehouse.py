@@ -11,6 +11,7 @@ at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -62,6 +63,11 @@ class Delivery(NamedTuple):
     source: str
     number: int
 
+    @property
+    def mark(self) -> str:
+        """The source, hashed: Spark would redact a property with words such as "url" in it."""
+        return f"delivery:{hashlib.sha256(self.source.encode()).hexdigest()[:16]}"
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -72,6 +78,12 @@ class _Commit:
     replaced: list[str] = field(default_factory=list)
     tidy: bool = True
 
+    def counts(self, partition: str, batch_no: int) -> bool:
+        """Whether a batch of a partition is part of the table."""
+        if batch_no < self.batch_no:
+            return partition not in self.replaced
+        return batch_no == self.batch_no
+
 
 class Table:
     """A catalog table with all-or-nothing writes. It is created if it does not exist."""
@@ -100,15 +112,10 @@ class Table:
             rows = rows.where(~replaced | F.expr(f"batch_no = {commit.batch_no}"))
         return rows.drop("batch_no")
 
-    def partitions(self, after_batch: int = 0) -> list[Partition]:
+    def partitions(self) -> list[Partition]:
         """The partitions that hold rows, ascending. Asks the catalog and reads no data."""
         commit = self._load()
-        current = (
-            value
-            for value, batch_no in self._listing()
-            if batch_no > after_batch and _is_current(commit, value, batch_no)
-        )
-        return sorted(set(map(_parse, current)))
+        return sorted({_parse(value) for value, no in self._listing() if commit.counts(value, no)})
 
     def touched_by(self, rows: DataFrame) -> tuple[list[Partition], DataFrame]:
         """The partitions that ``rows`` fall into, and what is stored in them."""
@@ -125,10 +132,11 @@ class Table:
 
     def has_taken(self, delivery: Delivery | None) -> bool:
         """Whether this delivery is already stored."""
-        last = delivery and self.mark(delivery.source)
-        if last is not None and last > delivery.number:
+        if delivery is None or (last := self.mark(delivery.mark)) is None:
+            return False
+        if last > delivery.number:
             raise ValueError(f"{self.name} is at delivery {last}, but was sent {delivery}")
-        return last is not None and last == delivery.number
+        return last == delivery.number
 
     def write(
         self,
@@ -147,7 +155,7 @@ class Table:
         if self.has_taken(once):
             return
         last = self._tidy_up()
-        marks = {**last.marks, **(marks or {}), **dict([once] if once else [])}
+        marks = {**last.marks, **(marks or {}), **({once.mark: once.number} if once else {})}
         commit = _Commit(last.batch_no + 1, marks, [str(value) for value in replacing])
 
         batch = rows if laid_out else self.spec.lay_out(rows)
@@ -209,7 +217,7 @@ class Table:
             if value
             else f"PARTITION (batch_no = {number})"
             for value, number in self._listing()
-            if not _is_current(commit, value, number)
+            if not commit.counts(value, number)
         ]
         if obsolete:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(obsolete)}")
@@ -262,12 +270,6 @@ class Warehouse:
         return self._tables[spec]
 
 
-def _is_current(commit: _Commit, value: str, batch_no: int) -> bool:
-    if batch_no < commit.batch_no:
-        return value not in commit.replaced
-    return batch_no == commit.batch_no
-
-
 def _parse(value: str) -> Partition:
     return int(value) if value.isdigit() else date.fromisoformat(value)
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from daybook.model import with_day
+from daybook.model import Ledger, with_day
 from daybook.reports.retention import KEEP_DAYS, Retention
 from daybook.sources.warehouse import Delivery, Warehouse
 from daybook.streaming.runner import Job
@@ -14,20 +14,20 @@ from daybook.upkeep.ledger import ingest_requests
 from daybook.upkeep.log import append_log, drop_expired_days
 
 
-def insert_requests(warehouse: Warehouse, users: DataFrame, type_opers: DataFrame) -> Job:
+def insert_requests(warehouse: Warehouse, ledger: Ledger) -> Job:
     """Insert each valid request into the ledger once, however far apart its copies arrive."""
 
     def job(requests: DataFrame, delivery: Delivery) -> None:
-        ingest_requests(warehouse, requests, users, type_opers, delivery)
+        ingest_requests(warehouse, requests, ledger.users, ledger.type_opers, delivery)
 
     return job
 
 
-def apply_user_updates(warehouse: Warehouse, currencies: DataFrame, countries: DataFrame) -> Job:
+def apply_user_updates(warehouse: Warehouse, ledger: Ledger) -> Job:
     """Keep the stored users current from updates that arrive out of order and more than once."""
 
     def job(updates: DataFrame, delivery: Delivery) -> None:
-        merge_user_updates(warehouse, updates, currencies, countries, delivery)
+        merge_user_updates(warehouse, updates, ledger.currencies, ledger.countries, delivery)
 
     return job
 

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.sources.scratch import staging_scope
 from daybook.sources.warehouse import Delivery
 
 Job = Callable[[DataFrame, Delivery], None]
@@ -24,10 +25,15 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it takes what
     is there and stops.
     """
+
+    def apply(rows: DataFrame, number: int) -> None:
+        with staging_scope(rows.sparkSession):
+            job(rows, Delivery(checkpoint, number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(lambda rows, number: job(rows, Delivery(checkpoint, number)))
+        .foreachBatch(apply)
         .start()
     )

@@ -112,7 +112,7 @@ def keep_user_totals(warehouse: Warehouse, ledger: Ledger) -> Job:
     return job
 
 
-def keep_hourly_popularity(warehouse: Warehouse, type_opers: DataFrame) -> Job:
+def rank_hours(warehouse: Warehouse, ledger: Ledger) -> Job:
     """Keep a ranking of operation types for every clock hour, however late operations arrive."""
     ranking = warehouse.table(tables.HOURLY_POPULARITY)
     hour = ["op_date", "hour_start"]
@@ -120,7 +120,7 @@ def keep_hourly_popularity(warehouse: Warehouse, type_opers: DataFrame) -> Job:
     def rank_again(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         counts = stored.select(*arrived.columns).union(arrived)
         counts = counts.groupBy(*hour, "id_type_oper").agg(*money.sums(["n_operations"]))
-        return rank_types(counts, type_opers, hour)
+        return rank_types(counts, ledger.type_opers, hour)
 
     def job(operations: DataFrame, delivery: Delivery) -> None:
         by_hour = with_day(operations, "op_date").withColumn("hour_start", hour_start("dt"))

@@ -66,27 +66,23 @@ def install_ledger(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> Da
     quarantine = warehouse.table(REJECTED_LEDGER_ROWS)
     quarantine.overwrite(reduce(DataFrame.union, rejects))
 
-    tallies = [quarantine.read().selectExpr("table_name", "'n_rejected' AS tally")]
-    for tally, tables in {"n_read": sources, "n_loaded": loaded}.items():
-        tallies += [rows.selectExpr(f"'{name}'", f"'{tally}'") for name, rows in tables.items()]
-    names = warehouse.spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(sources))), F.lit(None))
-    return (
-        reduce(DataFrame.union, [*tallies, names])
-        .groupBy("table_name")
-        .agg(
-            *(
-                F.expr(f"count_if(tally = '{tally}') AS {tally}")
-                for tally in ("n_read", "n_loaded", "n_rejected")
-            )
+    def tally(name: str) -> DataFrame:
+        rejected = quarantine.read().where(f"table_name = '{name}'")
+        counted = {"n_read": sources[name], "n_loaded": loaded[name], "n_rejected": rejected}
+        tagged = reduce(DataFrame.union, (rows.select(F.lit(tag)) for tag, rows in counted.items()))
+        return tagged.toDF("tag").selectExpr(
+            f"'{name}' AS table_name", *(f"count_if(tag = '{tag}') AS {tag}" for tag in counted)
         )
-    )
+
+    return reduce(DataFrame.union, map(tally, sources))
 
 
 def pull_operations(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     """Copy the operations whose id is above the largest stored, whatever their day.
 
     The largest id is committed together with the rows, so a stopped pull resumes from the same
-    point. Returns the rows added.
+    point. The ids are the source's: pull no more once ``ingest_requests`` has assigned any.
+    Returns the rows added.
     """
     ledger = warehouse.table(OPERATIONS)
     before, last_id = ledger.last_batch(), ledger.mark("last_id")

@@ -11,7 +11,12 @@ _COUNTRY_TYPE_SUMS = f"id_country BIGINT, id_type_oper BIGINT, {exact_columns(ME
 COUNTRIES = TableSpec("countries", column_list("countries"))
 CURRENCIES = TableSpec("currencies", f"{column_list('currencies')}, {_CHANGE}")
 TYPES = TableSpec("type_opers", column_list("type_opers"))
-USERS = TableSpec("users", f"{column_list('users')}, {_CHANGE}, user_bucket INT", "user_bucket")
+USERS = TableSpec(
+    "users",
+    f"{column_list('users')}, {_CHANGE}, user_bucket INT",
+    "user_bucket",
+    sort_by=("id_user",),
+)
 OPERATIONS = TableSpec(
     "operations",
     f"{column_list('operations')}, request_id BIGINT, op_date DATE",
@@ -81,6 +86,7 @@ USER_TOTALS = TableSpec(
     "id_user BIGINT, n_operations BIGINT, last_dt TIMESTAMP_NTZ,"
     f" {exact_columns(MEASURES + BASE_MEASURES)}, user_bucket INT",
     "user_bucket",
+    sort_by=("id_user",),
 )
 
 

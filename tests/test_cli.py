@@ -11,9 +11,13 @@ from tests.support import june, rows, write_tables
 
 @pytest.fixture
 def data_dir(tmp_path):
-    log = [(f"2019-05-{day} 10:00:00", 1, 1, "{}", None, 0) for day in (20, 21)]
-    feed = [(1, "2019-06-05 09:00:00", "2019-06-02 09:00:00", 1, 1, 1, "1000")]
-    return write_tables(tmp_path, SMALL_LEDGER | {"log_check_user": log, "operation_feed": feed})
+    feeds = {
+        "log_check_user": [(f"2019-05-{day} 10:00:00", 1, 1, "{}", None, 0) for day in (20, 21)],
+        "operation_feed": [(1, "2019-06-05 09:00:00", "2019-06-02 09:00:00", 1, 1, 1, "1000")],
+        "user_updates": [(1, "2019-06-05", 3, 2, 3)],
+        "rate_updates": [(1, "2019-06-05", 2, "70")],
+    }
+    return write_tables(tmp_path, SMALL_LEDGER | feeds)
 
 
 def test_every_plan_needs_only_a_folder():
@@ -43,3 +47,22 @@ def test_a_warehouse_from_install_to_report(spark, warehouse, data_dir, capsys):
         cli.main(["warehouse", warehouse.database, *command])
     assert "3769.60777" in capsys.readouterr().out
     assert spark.table(f"{warehouse.database}.log_check_user").count() == 1
+
+
+def test_a_stream_prices_with_the_stored_rates_and_users(spark, warehouse, data_dir, capsys):
+    inbox, progress = f"{data_dir}/inbox", f"{data_dir}/progress"
+    spark.read.parquet(f"{data_dir}/operations.parquet").write.parquet(inbox)
+    for command in (
+        ["install", "--data-dir", data_dir],
+        ["update_users", "--data-dir", data_dir],
+        ["update_rates", "--data-dir", data_dir],
+        ["stream", "--table", "user_totals", "--inbox", inbox, "--checkpoint", progress],
+    ):
+        cli.main(["warehouse", warehouse.database, *command])
+    totals = spark.table(f"{warehouse.database}.user_totals").where("id_user = 3")
+    assert rows(totals, "base_turnover") == [(35000,)]
+
+    capsys.readouterr()
+    options = ["--id-user", "3", "--period", str(PERIOD)]
+    cli.main(["warehouse", warehouse.database, "statement", *options])
+    assert "35000.00000" in capsys.readouterr().out

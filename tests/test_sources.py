@@ -2,7 +2,9 @@
 
 import random
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -93,6 +95,14 @@ def test_scratch_goes_to_the_configured_folder(spark):
     assert all(root.removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    before = scratch.stage(spark.range(3))
+    with scratch.staging_scope(spark):
+        files = scratch.stage(before).inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert scratch.stage(before).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_scratch(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -116,7 +116,7 @@ def test_user_totals_count_a_redelivered_batch_once(warehouse, ledger, replay):
 
 def test_a_late_operation_reorders_its_hour(warehouse, ledger, replay):
     overtaking = [(n, "2019-06-02 10:59:59", 1, 2, 1, "1") for n in (11, 12)]
-    job = summaries.keep_hourly_popularity(warehouse, ledger.type_opers)
+    job = summaries.rank_hours(warehouse, ledger)
     replay("operations", [EARLY, overtaking], job, 2)
     hour = warehouse.table(tables.HOURLY_POPULARITY).read().where("hour(hour_start) = 10")
     ranking = sorted(rows(hour, "popularity", "name_oper", "n_operations"))
@@ -128,7 +128,7 @@ def test_copies_in_different_batches_are_inserted_once(warehouse, ledger, replay
     first, second, broken = (
         (n, "2019-06-05 09:00:00", None, 1, 1, 1, amount) for n, amount in enumerate("12x")
     )
-    job = ingestion.insert_requests(warehouse, ledger.users, ledger.type_opers)
+    job = ingestion.insert_requests(warehouse, ledger)
     replay("operation_feed", [[second, broken], [first, second, broken]], job, 3)
     inserted = warehouse.table(tables.OPERATIONS).read()
     assert sorted(rows(inserted, "id_operation", "request_id")) == [(1, 1), (2, 0)]
@@ -147,7 +147,7 @@ def test_streamed_requests_equal_a_batch_insert_but_for_their_ids(spark, sample_
 def test_an_older_update_never_overwrites_a_newer_one(warehouse, ledger, replay):
     store_table(warehouse, "users", ledger.users)
     newer, older = (1, "2019-06-02", 1, 2, 2), (2, "2019-06-01", 1, 3, 3)
-    job = ingestion.apply_user_updates(warehouse, ledger.currencies, ledger.countries)
+    job = ingestion.apply_user_updates(warehouse, ledger)
     replay("user_updates", [[newer], [older]], job, 3)
     users = warehouse.table(tables.USERS).read()
     assert users.count() == 4

@@ -32,7 +32,7 @@ def test_appends_keep_earlier_rows_of_the_same_day(stored, notes):
     assert content(stored.read()) == "abcde"
     assert content(snapshot) == "abc"
     assert content(stored.read(after_batch=1)) == "de"
-    assert stored.partitions(after_batch=1) == [june(3), june(4)]
+    assert stored.partitions() == [june(1), june(2), june(3), june(4)]
 
 
 def test_replacing_deletes_those_days_and_leaves_other_files_alone(spark, stored, notes):
@@ -82,7 +82,7 @@ def test_replaced_rows_are_hidden_before_they_are_dropped(spark, stored, notes,
 def test_a_delivery_is_taken_once(stored, notes):
     for number, note in [(0, "x"), (0, "x"), (1, "y"), (1, "y")]:
         stored.write(notes(**{note: 1}), once=Delivery("feed", number))
-    stored.write(notes(z=1), once=Delivery("another feed", 0))
+    stored.write(notes(z=1), once=Delivery("/progress/hourly", 0))
     assert content(stored.read()) == "abcxyz"
     with pytest.raises(ValueError, match="is at delivery 1"):
         stored.write(notes(x=1), once=Delivery("feed", 0))

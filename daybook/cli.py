@@ -68,11 +68,16 @@ def _add_commands(parser: argparse.ArgumentParser, offered: dict[str, Command])
                 f"--{parameter.name.replace('_', '-')}",
                 required=required,
                 default=parameter.default,
-                help=None if required or not parameter.default else "default: %(default)s",
+                help=None if required else _describe_default(parameter.default),
                 **_OPTIONS[parameter.annotation],
             )
 
 
+def _describe_default(value: object) -> str | None:
+    values = value if isinstance(value, tuple) else [value]
+    return f"default: {' '.join(map(str, values))}" if value else None
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show the first rows of its result or write all of them as Parquet."""
     arguments = vars(build_parser().parse_args(argv))

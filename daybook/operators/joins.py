@@ -33,7 +33,9 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
+    condition: str | None = None,
     spread_by: str = "*",
+    broadcast_bytes: int = -1,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key, however large either is.
 
@@ -42,28 +44,42 @@ def lookup(
     key are repeated for each piece. The salt is a function of the row, so a retried task sends
     every row to the same place again.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A match must also meet ``condition``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(table, broadcast_bytes):
+        return _join(rows, F.broadcast(table), keys, how, condition)
     hot = find_hot_keys(rows, keys)
     if not hot:
-        return rows.join(table, keys, how)
+        return _join(rows, table, keys, how, condition)
     # Equal values hash alike only if they have the same type.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), hot.pieces()))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+    return _join(salted, repeated, [*keys, "salt"], how, condition).drop("salt")
 
 
 def join_small(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    condition: str | None = None,
 ) -> DataFrame:
     """Like ``lookup``, for a table that is expected to be small. Its size is still checked."""
-    if fits_broadcast(table, SMALL_TABLE_BYTES):
-        return rows.join(F.broadcast(table), on, how)
-    return lookup(rows, table, on, how)
+    return lookup(rows, table, on, how, condition=condition, broadcast_bytes=SMALL_TABLE_BYTES)
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: str | None
+) -> DataFrame:
+    if condition is None:
+        return rows.join(table, keys, how)
+    partners = {key: f"matched_{key}" for key in keys}
+    equal_keys = " AND ".join(f"{key} = {partner}" for key, partner in partners.items())
+    matches = F.expr(f"{equal_keys} AND ({condition})")
+    return rows.join(table.withColumnsRenamed(partners), matches, how).drop(*partners.values())
 
 
 def flag_unknown(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:

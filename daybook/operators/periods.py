@@ -50,9 +50,9 @@ class PeriodSet:
             if skip_stored and self.horizon:
                 first = max(first, self.horizon)
             wanted |= day_range("op_date", first, last)
+        inside = "dt >= slice_start AND (slice_end IS NULL OR dt < slice_end)"
         return (
-            join_small(operations.where(wanted), self._cut_days(), "op_date", "left")
-            .where("slice_start IS NULL OR (dt >= slice_start AND (dt < slice_end) IS NOT FALSE)")
+            join_small(operations.where(wanted), self._cuts(), "op_date", "left", condition=inside)
             .withColumn("slice_start", F.coalesce("slice_start", midnight("op_date")))
             .drop("slice_end")
         )
@@ -74,6 +74,7 @@ class PeriodSet:
             .where("from_day <= to_day")
             .withColumn("day", F.expr("explode(sequence(from_day, to_day))"))
         )
+        # Spark's size estimate ignores the exploded days and must not lead to a broadcast.
         return (
             parts.join(period_days.hint("shuffle_hash"), "day")
             .where("slice_start >= dt_from AND slice_start <= dt_to")
@@ -95,11 +96,14 @@ class PeriodSet:
         )
         return self.spread(parts).where("is_stored = on_stored_day")
 
-    def _cut_days(self) -> DataFrame:
-        """The slices of each day that a bound cuts. The last slice of a day has no end."""
-        cuts = self._usable.selectExpr(
-            "explode(array(dt_from, dt_to + INTERVAL 1 MICROSECOND)) AS cut"
-        ).withColumn("op_date", F.expr("CAST(cut AS DATE)"))
-        starts = cuts.withColumn("slice_start", F.explode(F.array(midnight("op_date"), "cut")))
+    def _cuts(self) -> DataFrame:
+        """The slices that start at a period bound. The last slice of a day has no end."""
+        starts = self._usable.selectExpr(
+            "explode(array(dt_from, dt_to + INTERVAL 1 MICROSECOND)) AS slice_start"
+        )
         following = "lead(slice_start) OVER (PARTITION BY op_date ORDER BY slice_start)"
-        return starts.drop("cut").distinct().withColumn("slice_end", F.expr(following))
+        return (
+            starts.withColumn("op_date", F.expr("CAST(slice_start AS DATE)"))
+            .withColumn("slice_end", F.expr(following))
+            .where("slice_start IS DISTINCT FROM slice_end")
+        )

@@ -48,7 +48,11 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     There are fewer such keys than partitions, whatever the data. They are estimated from a sample
     of the key columns, which decides only how work is spread and never what a job returns.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    partitions = int(
+        settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or settings.get("spark.sql.shuffle.partitions")
+    )
     counts = dict(
         rows.selectExpr(f"{_key_hash(columns)} AS key_hash")
         .sample(SAMPLE_FRACTION, seed=0)

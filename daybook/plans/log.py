@@ -172,5 +172,5 @@ def _stored(warehouse: Warehouse) -> DataFrame:
 def _hourly_files(log: DataFrame) -> DataFrame:
     """Give each hour of the day tasks of its own; a task writes one file per day."""
     per_hour = max(1, log.sparkSession.sparkContext.defaultParallelism // 24)
-    task = F.expr(f"INT(hour(dt) * {per_hour} + pmod(xxhash64(dt, id_user), {per_hour}))")
-    return log.repartitionById(24 * per_hour, task)
+    task = F.expr(f"hour(dt) * {per_hour} + spark_partition_id() % {per_hour}")
+    return log.withColumn("task", task).repartitionById(24 * per_hour, "task")

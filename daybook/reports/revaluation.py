@@ -19,9 +19,9 @@ def revalue(ledger: Ledger, rate_updates: DataFrame) -> DataFrame:
     """
     rate_updates = pricing.known(rate_updates, ledger.currencies, "id_currency")
     operations = pricing.with_users(ledger.operations, ledger.users)
+    in_force = "dt >= valid_from AND (valid_to IS NULL OR dt < valid_to)"
     amounts = (
-        join_small(operations, _rate_spans(rate_updates), _CURRENCY_DAY, "left")
-        .where("(dt >= valid_from) IS NOT FALSE AND (dt < valid_to) IS NOT FALSE")
+        join_small(operations, _rate_spans(rate_updates), _CURRENCY_DAY, "left", condition=in_force)
         .groupBy(*_CURRENCY_DAY, "valid_from", "changed_rate")
         .agg(F.expr("sum(amount_oper) AS amount"), F.expr("count(*) AS n_operations"))
     )
@@ -42,14 +42,11 @@ def revalue(ledger: Ledger, rate_updates: DataFrame) -> DataFrame:
 
 
 def _rate_spans(rate_updates: DataFrame) -> DataFrame:
-    """Cut each day on which a rate changes into spans. The first has no start, the last no end."""
+    """Each rate change with the part of its day that it covers. A day's last has no end."""
     moments = rate_updates.selectExpr(
         "*", "changed_at AS valid_from", "CAST(changed_at AS DATE) AS op_date"
     )
-    starts = changes.latest(moments, [*_CURRENCY_DAY, "valid_from"], ["base_rate"]).unionByName(
-        moments.select(*_CURRENCY_DAY).distinct(), allowMissingColumns=True
-    )
-    return starts.selectExpr(
+    return changes.latest(moments, [*_CURRENCY_DAY, "valid_from"], ["base_rate"]).selectExpr(
         *_CURRENCY_DAY,
         "valid_from",
         "lead(valid_from) OVER (PARTITION BY id_currency, op_date ORDER BY valid_from) AS valid_to",

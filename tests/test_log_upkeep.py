@@ -9,6 +9,7 @@ from daybook.analytics.sketches import window_users
 from daybook.plans import log as log_plans
 from daybook.plans.log_sql import LOG_DAY_CONTENTS
 from daybook.reports.retention import Retention
+from daybook.sources.scratch import stage
 from daybook.sources.warehouse import Delivery
 from daybook.upkeep.compaction import compact, file_inventory
 from daybook.upkeep.digests import digest_log_users
@@ -51,6 +52,14 @@ def test_rotation_deletes_expired_days_and_nothing_else(warehouse, entries):
     assert warehouse.table(LOG).partitions() == [june(20), june(21), june(30)]
 
 
+def test_a_large_day_of_identical_rows_is_written_by_several_tasks(spark, warehouse):
+    copies = spark.range(0, 80_000, 1, 8).selectExpr("TIMESTAMP_NTZ '2019-06-01 00:00:00' AS dt")
+    with support.setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"):
+        append_log(warehouse, stage(copies))
+    assert len(data_files(warehouse.table(LOG))) >= 4
+    assert warehouse.table(LOG).read().count() == 80_000
+
+
 def test_negative_retention_is_refused():
     with pytest.raises(ValueError, match="keep_days"):
         Retention(TODAY, keep_days=-1)

@@ -50,7 +50,7 @@ def turnover_report_repriced(
 def turnover_report_periods(
     spark: SparkSession, data_dir: str, as_of: date = LAST_REFRESH
 ) -> DataFrame:
-    """The country and type report for every requested period, from a summary stored on as_of."""
+    """The country and type report for every requested period, even if the summary is behind."""
     ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
     refresh_summary(warehouse, ledger, as_of)
     summary = warehouse.table(SUMMARY)

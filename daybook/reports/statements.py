@@ -44,7 +44,10 @@ def requested_statements(ledger: Ledger, requests: DataFrame) -> DataFrame:
     spans = requests.groupBy("id_user").agg(
         F.expr("min(dt_from) AS dt_from"), F.expr("max(dt_to) AS dt_to")
     )
-    operations = pricing.known(ledger.operations, ledger.type_opers, "id_type_oper")
+    earliest, latest = requests.selectExpr("min(dt_from)", "max(dt_to)").first()
+    asked_for = Period(earliest, latest).covers() if earliest else F.lit(False)
+    operations = ledger.operations.where(asked_for)
+    operations = pricing.known(operations, ledger.type_opers, "id_type_oper")
     operations = stage(
         lookup(operations, spans, "id_user", spread_by="id_operation")
         .where("dt BETWEEN dt_from AND dt_to")

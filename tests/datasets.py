@@ -93,7 +93,8 @@ _LARGEST_AMOUNT = Decimal("99999999999999.99999")
 def awkward_tables(seed: int = 1, n_operations: int = 9000) -> dict[str, list[tuple]]:
     """All input tables, shuffled, with unknown ids, ties, fractional seconds and huge amounts.
 
-    A third of the operations are copies of one movement, and a third of the log is one row.
+    A third of the operations are copies of one movement, a third of the log is one row, and most
+    user updates are for one user.
     """
     chance = random.Random(seed)
     pick = chance.choice
@@ -153,6 +154,7 @@ def awkward_tables(seed: int = 1, n_operations: int = 9000) -> dict[str, list[tu
         (update_id, moment(), user(), sometimes(pick([2, 3, 11]), None), pick([1, 2, 2, 11]))
         for update_id in range(150)
     ]
+    user_updates += [(150 + i, moment(), 2, pick([2, 3]), 1) for i in range(n_operations // 3)]
     rates = ["1", None, "0", "44327.50177", "0.00007", "-2.5", *["63.12345"] * 6]
     fees = [None, "0", "1.33", "-999.99", "999.99", "100", *["0.07"] * 6]
     tables = {

@@ -14,7 +14,7 @@ from daybook.reports.audits import column_profile
 from daybook.schemas import LEDGER_TABLES
 from daybook.sources.csv_files import write_csv
 from daybook.sources.files import load_ledger, read_checked, read_operations, read_table
-from daybook.sources.scratch import scratch_path
+from daybook.sources.scratch import scratch_path, stage
 from daybook.sources.warehouse import Warehouse
 from daybook.upkeep.dimensions import merge_user_updates
 from daybook.upkeep.ledger import (
@@ -110,7 +110,8 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, users, type_opers = (
         read_table(spark, data_dir, name) for name in ("operation_feed", "users", "type_opers")
     )
-    quarantine_requests(warehouse, validation.check_requests(feed, users, type_opers))
+    checked = validation.check_requests(feed, users, type_opers)
+    quarantine_requests(warehouse, stage(validation.rejected(checked)))
     stored = warehouse.table(REJECTED_REQUESTS).read()
     return stored.select("request_id", "reasons", "n_copies", "dt", "amount_oper")
 

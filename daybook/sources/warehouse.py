@@ -23,38 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import literal, one_of
+from daybook.sources.layout import TableSpec
 from daybook.sources.scratch import freeze, scratch_path
 
 Partition = date | int
 Marks = Mapping[str, int | str | None]
 
 _PROPERTY = "daybook.commit"
-_SMALL_TABLE_WRITERS = 8
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's columns and how its rows are spread over files.
-
-    ``sort_by`` gives each file a narrow range of those columns, for lookups. ``small`` promises
-    that a partition is bounded by the dimension tables and fits one file.
-    """
-
-    name: str
-    columns: str
-    partition_by: str | None = None
-    sort_by: tuple[str, ...] = ()
-    small: bool = False
-
-    def lay_out(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows so that writing leaves few files and splits large partitions."""
-        if self.partition_by is None:
-            return rows
-        if self.sort_by:
-            return rows.repartitionByRange(self.partition_by, *self.sort_by)
-        if self.small:
-            return rows.repartition(_SMALL_TABLE_WRITERS, self.partition_by)
-        return rows.hint("rebalance", self.partition_by)
 
 
 class Delivery(NamedTuple):

@@ -3,7 +3,8 @@
 from daybook.functions.money import BASE_MEASURES, MEASURES, REPORTED, exact_columns
 from daybook.model import Ledger
 from daybook.schemas import LEDGER_TABLES, column_list
-from daybook.sources.warehouse import TableSpec, Warehouse
+from daybook.sources.layout import TableSpec
+from daybook.sources.warehouse import Warehouse
 
 _CHANGE = "update_id BIGINT, changed_at TIMESTAMP_NTZ"
 _COUNTRY_TYPE_SUMS = f"id_country BIGINT, id_type_oper BIGINT, {exact_columns(MEASURES)}"
@@ -22,8 +23,15 @@ OPERATIONS = TableSpec(
     f"{column_list('operations')}, request_id BIGINT, op_date DATE",
     "op_date",
     sort_by=("id_user", "id_operation"),
+    rows_per_file=8_000_000,
+)
+LOG = TableSpec(
+    "log_check_user",
+    f"{column_list('log_check_user')}, log_date DATE",
+    "log_date",
+    sort_by=("dt",),
+    rows_per_file=4_000_000,
 )
-LOG = TableSpec("log_check_user", f"{column_list('log_check_user')}, log_date DATE", "log_date")
 SOURCE_TABLES = {spec.name: spec for spec in (COUNTRIES, CURRENCIES, TYPES, USERS, OPERATIONS, LOG)}
 
 REJECTED_LEDGER_ROWS = TableSpec(
@@ -33,6 +41,7 @@ REJECTED_REQUESTS = TableSpec(
     "rejected_requests",
     f"{column_list('operation_feed')}, reasons STRING, n_copies BIGINT, received_on DATE",
     "received_on",
+    sort_by=("request_id",),
 )
 REJECTED_USER_UPDATES = TableSpec(
     "rejected_user_updates", f"{column_list('user_updates')}, reasons STRING"

@@ -2,6 +2,7 @@
 
 import json
 import re
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -62,9 +63,9 @@ def test_a_stopped_pull_loses_and_doubles_nothing(warehouse, ledger):
 
 def test_a_large_day_is_split_into_files_of_consecutive_users(spark, warehouse, sample_dir):
     one_day = read_operations(spark, sample_dir).where("op_date = '2019-06-03'")
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        pull_operations(warehouse, one_day)
-    files = data_files(warehouse.table(tables.OPERATIONS))
+    stored = warehouse.table(replace(tables.OPERATIONS, rows_per_file=one_day.count() // 8 + 1))
+    stored.write(one_day)
+    files = data_files(stored)
     users = sorted(pq.ParquetFile(file).read()["id_user"].to_pylist() for file in files)
     in_file_order = [id_user for in_file in users for id_user in in_file]
     assert len(files) == 8 and in_file_order == sorted(in_file_order)

@@ -3,8 +3,9 @@
 import pytest
 
 from daybook import Warehouse
+from daybook.sources.layout import TableSpec
 from daybook.sources.scratch import small_table
-from daybook.sources.warehouse import Delivery, TableSpec
+from daybook.sources.warehouse import Delivery
 from tests.support import data_files, days_on_disk, is_stopped, june, rows
 
 NOTES = TableSpec("notes", "note STRING, day DATE", "day")

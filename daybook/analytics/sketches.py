@@ -41,7 +41,7 @@ def active_users(ledger: Ledger, periods: PeriodSet, daily_digests: DataFrame) -
 
     Whole days come from the stored digests; operations are read only for the other hours.
     """
-    unstored = ledger.using(operations=periods.slice(ledger.operations, skip_stored=True))
+    unstored = ledger.using(operations=periods.slice(periods.unstored(ledger.operations)))
     return (
         periods.combine(daily_digests, country_digests(unstored, "slice_start"))
         .groupingSets([["period_id", "id_country"], ["period_id"]], "period_id", "id_country")

@@ -6,9 +6,8 @@ outside any period, and each operation lies in exactly one slice. Operations are
 slice, and only these aggregates are handed out to the periods.
 """
 
-from __future__ import annotations
-
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from daybook.functions.calendar import ceil_day, day_range, literal, midnight, o
 from daybook.operators.joins import join_small
 from daybook.sources.scratch import freeze
 
+_END_DAYS = "explode(array(CAST(dt_from AS DATE), CAST(dt_to AS DATE)))"
+
 
 class PeriodSet:
     """Rows of ``(period_id, dt_from, dt_to)`` with inclusive bounds.
@@ -36,23 +37,35 @@ class PeriodSet:
         )
         self._usable = self.periods.where("dt_from <= dt_to")
 
-    def slice(self, operations: DataFrame, *, skip_stored: bool = False) -> DataFrame:
-        """Add ``slice_start`` to the operations of the days that the periods span.
+    def unstored(self, operations: DataFrame) -> DataFrame:
+        """The operations that some period cannot take from storage.
 
-        With ``skip_stored``, days before the horizon are read only if a period starts or ends in
-        them.
+        These lie in the incomplete days at the ends of a period, or past the horizon.
         """
-        bounds = self._usable.selectExpr("explode(array(dt_from, dt_to)) AS bound")
-        edge_days = [row[0] for row in bounds.selectExpr("to_date(bound)").distinct().collect()]
-        wanted = one_of("op_date", edge_days)
-        if edge_days:
-            first, last = min(edge_days), max(edge_days)
-            if skip_stored and self.horizon:
-                first = max(first, self.horizon)
-            wanted |= day_range("op_date", first, last)
+        horizon = self.horizon or date.min
+        incomplete_days = (
+            self._usable.withColumn("op_date", F.expr(_END_DAYS))
+            .where("(op_date BETWEEN first_day AND last_day) IS NOT TRUE")
+            .select("op_date", "dt_from", "dt_to")
+        )
+        at_ends = join_small(
+            operations.where(one_of("op_date", (day for day in self._end_days if day < horizon))),
+            incomplete_days,
+            "op_date",
+            "semi",
+            condition="dt >= dt_from AND dt <= dt_to",
+        )
+        return at_ends.unionByName(operations.where(day_range("op_date", horizon)))
+
+    def slice(self, operations: DataFrame) -> DataFrame:
+        """Add ``slice_start`` to the operations of the days that the periods span."""
+        spanned = operations.where(
+            f"op_date >= {literal(min(self._end_days, default=date.max))}"
+            f" AND op_date <= {literal(max(self._end_days, default=date.min))}"
+        )
         inside = "dt >= slice_start AND (slice_end IS NULL OR dt < slice_end)"
         return (
-            join_small(operations.where(wanted), self._cuts(), "op_date", "left", condition=inside)
+            join_small(spanned, self._cuts(), "op_date", "left", condition=inside)
             .withColumn("slice_start", F.coalesce("slice_start", midnight("op_date")))
             .drop("slice_end")
         )
@@ -96,6 +109,11 @@ class PeriodSet:
         )
         return self.spread(parts).where("is_stored = on_stored_day")
 
+    @cached_property
+    def _end_days(self) -> list[date]:
+        """The days in which a period starts or ends."""
+        return [day for (day,) in self._usable.selectExpr(_END_DAYS).distinct().collect()]
+
     def _cuts(self) -> DataFrame:
         """The slices that start at a period bound. The last slice of a day has no end."""
         starts = self._usable.selectExpr(

@@ -35,7 +35,7 @@ def turnover_report(
 
 def turnover_reports(ledger: Ledger, periods: PeriodSet, summary: DataFrame) -> DataFrame:
     """One report per ``period_id``, from the summary and a single pass over the unstored hours."""
-    unstored = ledger.using(operations=periods.slice(ledger.operations, skip_stored=True))
+    unstored = ledger.using(operations=periods.slice(periods.unstored(ledger.operations)))
     raw = country_type_sums(unstored, ["slice_start"]).drop("n_operations")
     return roll_up(periods.combine(summary, raw), ledger, by=["period_id"])
 

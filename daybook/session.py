@@ -6,6 +6,8 @@ SETTINGS = {
     # An amount that outgrows its decimal type must stop the job, not turn into a null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
+    # Where a partition of users fits in memory, join without sorting the operations.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -94,6 +94,13 @@ def test_reports_do_not_depend_on_which_days_are_stored(spark, ledger, summary,
     assert dict(rows(reports.where("level = 2"), "period_id", "turnover")) == cut
 
 
+def test_only_hours_that_storage_cannot_answer_are_read_raw(spark, ledger):
+    bounds = [(1, "2019-06-01 14:00", "2019-06-02 10:00"), (2, "2019-06-02", "2019-06-09")]
+    periods = PeriodSet(table(spark, "report_periods", bounds), horizon=june(5))
+    raw = rows(periods.unstored(ledger.operations), "id_operation")
+    assert sorted(id_operation for (id_operation,) in raw) == [2, 3, 4, 8, 9, 10]
+
+
 def test_names_merge_ids_and_a_null_name_is_no_total(spark, ledger):
     countries = table(spark, "countries", [(1, None), (2, "Germany"), (3, "Germany")])
     report = turnover_report(ledger.using(countries=countries), PERIOD)

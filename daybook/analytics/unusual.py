@@ -27,7 +27,7 @@ MIN_SIZE_VARIANCE = 0.01
 
 _DAYPARTS = [f"in_part_{part}" for part in range(24 // HOURS_PER_DAYPART)]
 _COUNTS = ["n", "checked", *_DAYPARTS]
-_REASONS = ("type", "size", "hour", "check")
+_EVIDENCE = f"(n_total - 1 + {PRIOR_WEIGHT})"
 
 
 def score_operations(ledger: Ledger, log: DataFrame) -> DataFrame:
@@ -102,36 +102,39 @@ def _user_habits(tallies: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _scored(rows: DataFrame) -> DataFrame:
-    weight = f"(n_total - 1 + {PRIOR_WEIGHT})"
+    """Turn operations that stand beside their user's habits and their type's norms into scores."""
+    checked = _rarity("n_checked", "usual_checked_share")
+    unchecked = _rarity("n_total - n_checked", "1 - usual_checked_share")
+    surprises = {
+        "type": _rarity("n_of_type", "usual_type_share"),
+        "size": _size_surprise(),
+        "hour": _rarity("n_by_daypart[daypart]", "usual_daypart_shares[daypart]"),
+        "check": f"IF(is_checked, {checked}, {unchecked})",
+    }
+    ranked = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in surprises)
+    return rows.selectExpr(
+        "id_operation",
+        "id_user",
+        "dt",
+        "id_type_oper",
+        *(f"round({surprise}, 4) AS {name}_score" for name, surprise in surprises.items()),
+    ).selectExpr(
+        "*",
+        f"round({' + '.join(f'{name}_score' for name in surprises)}, 4) AS score",
+        f"greatest({ranked}).name AS main_reason",
+    )
 
-    def rarity(count: str, usual_share: str) -> str:
-        return f"ln({weight} / ({count} - 1 + {PRIOR_WEIGHT} * ({usual_share})))"
 
-    strongest = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in _REASONS)
-    return (
-        rows.selectExpr("*", "size - usual_size AS excess")
-        .selectExpr("*", "(excesses - excess) / n_total AS own_excess")
-        .selectExpr(
-            "*",
-            f"""(greatest(excess_squares - pow(excess, 2) - n_total * pow(own_excess, 2), 0)
-                 + {PRIOR_WEIGHT} * usual_variance) / {weight} + {MIN_SIZE_VARIANCE} AS variance""",
-        )
-        .selectExpr(
-            "id_operation",
-            "id_user",
-            "dt",
-            "id_type_oper",
-            f"{rarity('n_of_type', 'usual_type_share')} AS type_score",
-            f"""{(DEGREES_OF_FREEDOM + 1) / 2}D
-                * log1p(pow(excess - own_excess, 2) / variance / {DEGREES_OF_FREEDOM})
-                AS size_score""",
-            f"{rarity('n_by_daypart[daypart]', 'usual_daypart_shares[daypart]')} AS hour_score",
-            f"""IF(is_checked, {rarity("n_checked", "usual_checked_share")},
-                   {rarity("n_total - n_checked", "1 - usual_checked_share")}) AS check_score""",
-        )
-        .selectExpr(
-            "*",
-            f"{' + '.join(f'{name}_score' for name in _REASONS)} AS score",
-            f"greatest({strongest}).name AS main_reason",
-        )
-    )
+def _rarity(count: str, usual_share: str) -> str:
+    """Minus the logarithm of a trait's share; ``count`` includes the operation itself."""
+    return f"ln({_EVIDENCE} / ({count} - 1 + {PRIOR_WEIGHT} * ({usual_share})))"
+
+
+def _size_surprise() -> str:
+    """How much less likely the size is than the one that the user's other operations suggest."""
+    excess = "(size - usual_size)"
+    expected = f"((excesses - {excess}) / n_total)"
+    own_spread = f"greatest(excess_squares - pow({excess}, 2) - n_total * pow({expected}, 2), 0)"
+    variance = f"({own_spread} + {PRIOR_WEIGHT} * usual_variance) / {_EVIDENCE}"
+    deviation = f"pow({excess} - {expected}, 2) / ({variance} + {MIN_SIZE_VARIANCE})"
+    return f"{(DEGREES_OF_FREEDOM + 1) / 2}D * log1p({deviation} / {DEGREES_OF_FREEDOM})"

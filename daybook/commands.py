@@ -62,9 +62,10 @@ def update_rates(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return warehouse.table(tables.CURRENCIES).read()
 
 
-def load_log(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Append the folder's log rows."""
-    return ingest_log(warehouse, read_table(warehouse.spark, data_dir, tables.LOG.name))
+def load_log(warehouse: Warehouse, data_dir: str, delivery: int) -> DataFrame:
+    """Append the folder's log rows. Delivery numbers must rise; repeating the last adds nothing."""
+    rows = read_table(warehouse.spark, data_dir, tables.LOG.name)
+    return ingest_log(warehouse, rows, once=Delivery("load_log", delivery))
 
 
 def upkeep(

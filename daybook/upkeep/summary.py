@@ -22,7 +22,7 @@ from daybook.upkeep.tables import OPERATIONS, SUMMARY
 def horizon(table: Table) -> date | None:
     """The day after the last one that a table of days holds; none while it is empty."""
     days = table.partitions()
-    return days[-1] + DAY if days else None
+    return min(days[-1], date.max - DAY) + DAY if days else None
 
 
 def stored_on(rows: DataFrame, day: date) -> DataFrame:

@@ -137,7 +137,7 @@ def awkward_tables(seed: int = 1, n_operations: int = 9000) -> dict[str, list[tu
         for _ in range(n_operations // 6)
     ]
     log += [(datetime(2019, 6, 2, 11, 50), 1, 1, "{}", None, 0)] * (n_operations // 12)
-    log += [(datetime(year, 12, 31, 23, 50), 2, 1, None, None, 0) for year in (1969, 2999)]
+    log += [(datetime(year, 12, 31, 23, 50), 2, 1, None, None, 0) for year in (1, 1969, 9999)]
     feed = [
         (
             request_id,

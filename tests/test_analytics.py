@@ -13,7 +13,7 @@ from daybook.analytics.unusual import score_operations
 from daybook.plans import analytics, analytics_sql
 from daybook.plans.shared_sql import located, priced
 from daybook.sources.scratch import small_table
-from tests.datasets import awkward_tables
+from tests.datasets import SMALL_LEDGER, awkward_tables
 from tests.support import rows, sql_rows, table, write_tables
 
 
@@ -67,6 +67,15 @@ def test_distinct_users_stay_close_when_digests_are_full(spark, tmp_path):
     assert_users_within_five_percent(spark, write_tables(tmp_path, tables))
 
 
+def test_distinct_users_reach_the_last_day_of_the_calendar(spark, tmp_path):
+    tables = SMALL_LEDGER | {
+        "operations": [(1, datetime.min, 1, 1, 1, "1"), (2, datetime.max, 4, 1, 1, "1")],
+        "report_periods": [(1, datetime.min, datetime.max)],
+    }
+    found = analytics.approx_active_users(spark, write_tables(tmp_path, tables))
+    assert set(rows(found)) == {(1, 1, 2, 2), (1, None, 2, 2)}
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     groups = f"""
         SELECT id_country, id_type_oper, list(worth::DOUBLE) FROM {located()}

@@ -37,7 +37,8 @@ def test_a_warehouse_from_install_to_report(spark, warehouse, data_dir, capsys):
     for command in (
         ["install", "--data-dir", data_dir],
         ["pull", "--data-dir", data_dir],
-        ["load_log", "--data-dir", data_dir],
+        ["load_log", "--data-dir", data_dir, "--delivery", "1"],
+        ["load_log", "--data-dir", data_dir, "--delivery", "1"],
         ["upkeep", "--as-of", str(june(5))],
         ["compact"],
         ["insert", "--data-dir", data_dir],

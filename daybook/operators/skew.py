@@ -14,6 +14,7 @@ MIN_SAMPLED_ROWS = 20
 
 # Pieces are hashed to partitions, so they are cut well below a partition's size to even out.
 PIECES_PER_PARTITION = 4
+MIN_PIECE_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -63,14 +64,9 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         .take(partitions + 1)
     )
     even_share = counts.pop(None, 0) / partitions
-    return HotKeys(
-        columns,
-        {
-            key: math.ceil(PIECES_PER_PARTITION * count / even_share)
-            for key, count in counts.items()
-            if count > even_share
-        },
-    )
+    piece = max(even_share / PIECES_PER_PARTITION, MIN_PIECE_ROWS * SAMPLE_FRACTION)
+    hot = {key: math.ceil(count / piece) for key, count in counts.items() if count > even_share}
+    return HotKeys(columns, hot)
 
 
 def _key_hash(columns: Sequence[str]) -> str:

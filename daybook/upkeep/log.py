@@ -61,7 +61,8 @@ def digest_and_rotate(warehouse: Warehouse, retention: Retention) -> None:
     """Add the expiring rows to the digest as counts per day, action and result, then delete them.
 
     The digest notes how far it has got, by day and by log batch. A run that stopped before deleting
-    thus counts nothing twice, while rows that have arrived since are still counted.
+    thus counts nothing twice, while rows that have arrived since are still counted. Finish such a
+    run before compacting the log, which would make its old rows look newly arrived.
     """
     log, digest = warehouse.table(LOG), warehouse.table(LOG_DIGEST)
     done_before = date.fromisoformat(digest.mark("digested_before") or str(date.min))

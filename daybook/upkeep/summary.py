@@ -84,7 +84,8 @@ def follow_ledger(warehouse: Warehouse, ledger: Ledger, as_of: date) -> list[dat
     """Store the newly closed days, and recompute the days that gained operations since last time.
 
     The operations are the warehouse's own, so only the batches written since are searched for new
-    ids. ``ledger`` supplies the other tables. Returns the days computed.
+    ids; the first call computes every closed day. ``ledger`` supplies the other tables. Returns
+    the days computed.
     """
     summary, operations = warehouse.table(SUMMARY), warehouse.table(OPERATIONS)
     reached = {"ledger_batch": operations.last_batch(), "ledger_id": operations.mark("last_id")}

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 
@@ -49,11 +51,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     There are fewer such keys than partitions, whatever the data. They are estimated from a sample
     of the key columns, which decides only how work is spread and never what a job returns.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(
-        settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        or settings.get("spark.sql.shuffle.partitions")
-    )
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = dict(
         rows.selectExpr(f"{_key_hash(columns)} AS key_hash")
         .sample(SAMPLE_FRACTION, seed=0)

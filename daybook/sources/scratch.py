@@ -5,7 +5,7 @@ Everything goes under the shared folder named by ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from daybook.session import setting
+
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
@@ -40,14 +42,27 @@ def freeze(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``freeze``, but as Parquet: compact, prunable, and of a size that Spark knows."""
+    """Like ``freeze``, but as Parquet: compact, prunable, and of a size that Spark knows.
+
+    The shuffle files behind the rows are released at once, since nothing will read them again.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path, mode="errorifexists")
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path, mode="errorifexists", compression="zstd")
     _staged_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove whatever it staged on the way there."""
+    outer = _staged_in_scope.get([])
+    with staging_scope(spark):
+        result = stage(build())
+        outer.append(_staged_in_scope.get().pop())
+    return result
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the folders that ``stage`` created inside this block, and only those."""

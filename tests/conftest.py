@@ -8,9 +8,9 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from daybook import Ledger, Warehouse, load_ledger
-from daybook.session import build_session
+from daybook.session import build_session, setting
 from tests.datasets import SMALL_LEDGER
-from tests.support import setting, write_tables
+from tests.support import write_tables
 
 settings.register_profile(
     "spark",

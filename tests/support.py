@@ -2,8 +2,7 @@
 
 import itertools
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -20,6 +19,7 @@ from pyspark.sql.types import DecimalType, TimestampNTZType
 
 from daybook.model import with_day
 from daybook.schemas import SCHEMAS
+from daybook.session import setting
 from daybook.sources.files import table_path
 from daybook.sources.warehouse import Table
 
@@ -117,16 +117,6 @@ def days_on_disk(files: Iterable[Path]) -> set[date]:
     return {date.fromisoformat(file.parents[1].name.partition("=")[2]) for file in files}
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 class Stopped(Exception):
     """Stands for the process dying."""
 

@@ -12,13 +12,14 @@ import pytest
 from daybook.reports.statements import user_report
 from daybook.reports.turnover import turnover_report
 from daybook.schemas import LEDGER_TABLES
+from daybook.session import setting
 from daybook.sources.files import SchemaError, read_operations
 from daybook.upkeep import per_user, tables
 from daybook.upkeep.dimensions import merge_rate_updates, merge_user_updates
 from daybook.upkeep.ledger import ingest_requests, install_ledger, pull_operations, store_table
 from daybook.upkeep.summary import refresh_summary, report_from_summary
 from tests.datasets import PERIOD
-from tests.support import bag, data_files, is_stopped, june, physical_plan, rows, setting, table
+from tests.support import bag, data_files, is_stopped, june, physical_plan, rows, table
 
 # Made-up requests; the last is invalid in every field on purpose.
 REQUESTS = [

@@ -11,8 +11,9 @@ from daybook.operators.arrival import ArrivalClock, late_operations
 from daybook.operators.components import connected_components
 from daybook.operators.ordered import fold_earlier, number_rows
 from daybook.operators.skew import find_hot_keys
+from daybook.session import setting
 from daybook.sources.scratch import small_table
-from tests.support import bag, physical_plan, rows, setting, table
+from tests.support import bag, physical_plan, rows, table
 
 N_ROWS = 30_000
 

@@ -21,8 +21,9 @@ from daybook.plans import (
     summary,
     summary_sql,
 )
+from daybook.session import setting
 from tests.datasets import awkward_tables
-from tests.support import assert_matches_sql, setting, write_tables
+from tests.support import assert_matches_sql, write_tables
 
 EXPECTED = {
     reports.turnover_report: reports_sql.TURNOVER_REPORT,

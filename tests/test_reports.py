@@ -17,9 +17,10 @@ from daybook.reports import audits, export, turnover
 from daybook.reports.popularity import popular_operations
 from daybook.reports.statements import user_report
 from daybook.reports.turnover import turnover_report, turnover_reports
+from daybook.session import setting
 from daybook.sources.scratch import freeze
 from tests.datasets import PERIOD, SMALL_LEDGER
-from tests.support import bag, june, rows, setting, table
+from tests.support import bag, june, rows, table
 
 
 @pytest.fixture(scope="module")

@@ -9,10 +9,11 @@ from urllib.parse import urlparse
 import pytest
 
 from daybook.schemas import SCHEMAS
+from daybook.session import setting
 from daybook.sources import scratch
 from daybook.sources.csv_files import read_csv, write_csv
 from daybook.sources.files import SchemaError, apply_defaults, conform
-from tests.support import bag, rows, setting, table
+from tests.support import bag, rows, table
 
 
 def test_a_missing_or_mistyped_column_is_an_error(ledger):

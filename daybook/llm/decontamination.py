@@ -151,30 +151,30 @@ def _candidates(keyed: DataFrame, items: DataFrame, index: HammingIndex) -> Data
 
     item_windows = stage(
         _fingerprints(sized, sizes, stride=1)
-        .where("window_size = size")
-        .selectExpr("item", "n_words", "position AS offset", "window_size", "simhash AS stored")
+        .where(F.lit(sizes)[F.col("size_no")] == F.col("size"))
+        .selectExpr("item", "n_words", "position AS offset", "size_no", "simhash AS stored")
     )
-    stored, window_size = F.col("stored"), F.col("window_size")
+    stored, size_no = F.col("stored"), F.col("size_no")
     blocks = stage(
-        item_windows.select("window_size", "stored")
+        item_windows.select("size_no", "stored")
         .distinct()
-        .select(F.explode(index.stored_keys(stored, window_size)).alias("block"), "stored")
+        .select(F.explode(index.stored_keys(stored, size_no)).alias("block"), "stored")
     )
     windows = _fingerprints(keyed.select("key", _plain_words("text").alias("words")), sizes, STRIDE)
     probes = windows.select(
-        "*", F.explode(F.array(*index.probe_keys(F.col("simhash"), window_size))).alias("block")
+        "*", F.explode(F.array(*index.probe_keys(F.col("simhash"), size_no))).alias("block")
     )
     near = join_small(probes, blocks, "block").where(index.is_near(F.col("simhash"), stored))
     place = F.expr("struct(item, n_words, position - offset AS start)")
     return (
-        join_small(near, item_windows, ["window_size", "stored"])
+        join_small(near, item_windows, ["size_no", "stored"])
         .groupBy("key", F.expr(f"(position - offset) DIV {_SEGMENT} AS segment"))
         .agg(F.collect_set(place).alias("places"))
     )
 
 
 def _fingerprints(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
-    """Replace ``words`` by a row per window: its ``position``, ``window_size`` and ``simhash``."""
+    """Replace ``words`` by a row per window: its ``position``, ``size_no`` and ``simhash``."""
     kept = [name for name in texts.columns if name != "words"]
 
     def segments(tokens: Column) -> Column:
@@ -194,11 +194,11 @@ def _fingerprints(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
         .select("*", F.explode(positions(n_starts, stride)).alias("start"))
         .selectExpr("*", f"segment * {_SEGMENT} + start AS position", "size(hashes) - start AS room")
     )
-    by_size = F.posexplode(F.array(*(f"simhash_{size}" for size in sizes)))
+    simhashes = F.array(*(f"simhash_{size}" for size in sizes))
+    fitting = F.filter(simhashes, lambda _, no: F.lit(sizes)[no] <= F.col("room"))
+    # The array is never empty, but a plain explode would push a test for that through the adders.
     return (
         with_simhashes(windows, sizes, [*kept, "position", "room"])
-        .select(*kept, "position", "room", by_size.alias("size_no", "simhash"))
-        .withColumn("window_size", F.lit(sizes)[F.col("size_no")])
-        .where("window_size <= room")
-        .drop("room", "size_no")
+        .select(*kept, "position", fitting.alias("simhashes"))
+        .select(*kept, "position", F.posexplode_outer("simhashes").alias("size_no", "simhash"))
     )

@@ -4,9 +4,9 @@ The index follows Norouzi, Punjani and Fleet, "Fast search in Hamming space with
 hashing" (2012).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, count, pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,46 +66,50 @@ def with_simhashes(windows: DataFrame, sizes: Sequence[int], kept: Sequence[str]
     holds one binary digit of all 64 counts, and adder circuits add hashes to these columns. Each
     size continues the count of the one before. Hashes past the end of the array count as 0.
     """
-    rows = windows.selectExpr(
-        *kept, *(f"coalesce(get(hashes, start + {at}), 0L) AS hash_{at}" for at in range(max(sizes)))
-    )
-    names = (f"wire_{no}" for no in count())
+    circuit = _Circuit()
     digits: list[list[str]] = []
+    simhashes = []
     for counted, size in pairwise([0, *sorted(sizes)]):
         digits += [[] for _ in range(len(digits), size.bit_length())]
-        digits[0] += [f"hash_{at}" for at in range(counted, size)]
-        while any(len(addends) > 1 for addends in digits):
-            rows = rows.withColumns(_add_once(digits, names))
-        rows = rows.withColumn(f"simhash_{size}", _exceeds(digits, size // 2))
-    return rows.select(*kept, *(f"simhash_{size}" for size in sizes))
-
-
-def _add_once(digits: list[list[str]], names: Iterator[str]) -> dict[str, Column]:
-    """One layer of adders. ``digits`` lists the columns to add at each binary place; it is updated.
-
-    Three columns of a place become a sum there and a carry in the next. Two are added only once
-    no carry can arrive from below. The highest place never carries.
-    """
-    wires: dict[str, Column] = {}
-    lowest_open = next(place for place, addends in enumerate(digits) if len(addends) > 1)
-    for place in reversed(range(len(digits))):
-        addends = digits[place]
-        n_adders = len(addends) // 3 or int(place == lowest_open)
-        for _ in range(n_adders):
-            a, b, *rest = addends[:3]
-            del addends[:3]
-            addends.append(total := next(names))
-            wires[total] = F.expr(" ^ ".join([a, b, *rest]))
-            if place + 1 < len(digits):
-                digits[place + 1].append(carry := next(names))
-                wires[carry] = F.expr(f"{a} & {b}" + "".join(f" | {c} & ({a} | {b})" for c in rest))
-    return wires
-
-
-def _exceeds(digits: list[list[str]], limit: int) -> Column:
+        digits[0] += [
+            circuit.wire(f"coalesce(get(hashes, start + {at}), 0L)") for at in range(counted, size)
+        ]
+        circuit.add_up(digits)
+        simhashes.append(f"{_exceeds(digits, size // 2)} AS simhash_{size}")
+    for layer in circuit.layers.values():
+        windows = windows.selectExpr("*", *layer)
+    return windows.selectExpr(*kept, *simhashes)
+
+
+class _Circuit:
+    """Named bitwise formulas, in layers such that each needs only the layers before it."""
+
+    def __init__(self) -> None:
+        self.layers: dict[int, list[str]] = {}
+        self._layer_of: dict[str, int] = {}
+
+    def wire(self, formula: str, inputs: Sequence[str] = ()) -> str:
+        """Name the result of a formula over earlier wires."""
+        name = f"wire_{len(self._layer_of)}"
+        self._layer_of[name] = 1 + max(map(self._layer_of.get, inputs), default=0)
+        self.layers.setdefault(self._layer_of[name], []).append(f"{formula} AS {name}")
+        return name
+
+    def add_up(self, digits: list[list[str]]) -> None:
+        """Reduce the wires at each binary place to one, carrying into the next place."""
+        for place, addends in enumerate(digits):
+            while len(addends) > 1:
+                addends.sort(key=self._layer_of.get)
+                a, b, *third = inputs = addends[:3]
+                addends[:3] = [self.wire(" ^ ".join(inputs), inputs)]
+                carry = f"{a} & {b}" + "".join(f" | {c} & ({a} | {b})" for c in third)
+                if place + 1 < len(digits):
+                    digits[place + 1].append(self.wire(carry, inputs))
+
+
+def _exceeds(digits: list[list[str]], limit: int) -> str:
     """The bits whose count is above ``limit``, comparing from the lowest binary digit up."""
     above = "0L"
-    for place, column in enumerate(digits):
-        digit = column[0] if column else "0L"
+    for place, (digit,) in enumerate(digits):
         above = f"({digit} {'&' if limit >> place & 1 else '|'} {above})"
-    return F.expr(above)
+    return above

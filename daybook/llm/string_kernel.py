@@ -19,6 +19,7 @@ MAX_SKIPPED = 3
 # The normalised kernel is raised to this power, so that faint likenesses do not add up.
 DEGREE = 3
 
+_SLOPE_PENALTY = 0.05
 _CODE_BITS = 32
 _WORDS_AT_ONCE = 512
 
@@ -101,22 +102,27 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np
     return np.array(weights), float(bias)
 
 
-def fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
-    """The slope and offset that turn margins into log odds, by Platt's method."""
-    rows = np.column_stack([margins, np.ones(len(margins))])
+def fit_sigmoid(features: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, float]:
+    """The slopes and offset that turn a few features into log odds, by Platt's method.
+
+    A slight penalty keeps the slope of a feature that hardly varies near 0.
+    """
+    centre = features.mean(axis=0)
+    rows = np.column_stack([features - centre, np.ones(len(features))])
     n_positive, n_negative = positive.sum(), (~positive).sum()
     targets = np.where(positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
 
     def loss(weights: np.ndarray) -> float:
-        return (np.logaddexp(0, rows @ weights) - targets * (rows @ weights)).sum()
+        misfit = np.logaddexp(0, rows @ weights) - targets * (rows @ weights)
+        return misfit.sum() + _SLOPE_PENALTY * weights @ weights / 2
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         chances = sigmoid(rows @ weights)
-        curvature = (rows.T * chances * (1 - chances)) @ rows + 1e-9 * np.eye(2)
-        return np.linalg.solve(curvature, (targets - chances) @ rows)
+        curvature = (rows.T * chances * (1 - chances)) @ rows + _SLOPE_PENALTY * np.eye(len(weights))
+        return np.linalg.solve(curvature, (targets - chances) @ rows - _SLOPE_PENALTY * weights)
 
-    slope, offset = _minimise(loss, newton_step, np.zeros(2))
-    return float(slope), float(offset)
+    *slopes, offset = _minimise(loss, newton_step, np.zeros(rows.shape[1]))
+    return np.array(slopes), float(offset - centre @ slopes)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 The kernel of two sentences is the sum of the subsequence kernel over their distinct words. Through
 Nyström landmarks, the machine's margin for a sentence becomes a sum over its words, so a task works
-out each distinct word only once. A document is as toxic as its worst sentence.
+out each distinct word only once. A document's score weighs its worst sentence, the number of its
+toxic ones and its length, since a long text holds an ambiguous word now and then by chance.
 """
 
 from collections.abc import Callable, Iterator
@@ -47,19 +48,34 @@ class Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds are ``offset`` plus its words' kernel values times ``coefficients``."""
+    """A sentence's margin is ``bias`` plus its words' kernel values times ``coefficients``.
+
+    A text's log odds are ``offset`` plus its ``signs`` times ``slopes``.
+    """
 
     landmarks: Landmarks
     coefficients: np.ndarray
-    offset: float
+    bias: float = 0.0
+    slopes: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    offset: float = 0.0
 
     def word_weights(self, words: list[str]) -> np.ndarray:
-        """What each word adds to the log odds of its sentence."""
+        """What each word adds to the margin of its sentence."""
         return self.landmarks.weigh(words, self.coefficients)
 
+    def signs(self, sentences: Sentences, word_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts with a sentence, and each one's worst verdict and logs of their sum and count.
+
+        A sentence's verdict runs from 0 to 1 between the two edges of the machine's margin.
+        """
+        verdicts = np.clip((sentences.sums(word_weights) + self.bias + 1) / 2, 0, 1) ** 2
+        starts, sizes = vectors.runs(sentences.texts)
+        worst, total = np.maximum.reduceat(verdicts, starts), np.add.reduceat(verdicts, starts)
+        return sentences.texts[starts], np.column_stack([worst, np.log1p(total), np.log(sizes)])
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1: how likely the worst sentence of the whole ``text`` is toxic.
+    """Add ``score``, from 0 to 1: how likely ``text`` is toxic, judged by all its sentences.
 
     A null or empty text, or one without letters, scores 0. Nothing but the text is read, so equal
     texts score alike.
@@ -70,11 +86,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         word_weights = _remembering(model.word_weights)
         for texts in columns:
             for rows in vectors.text_batches(texts):
-                sentences = split_sentences(texts[rows])
-                worst = np.full(len(texts[rows]), -np.inf)
-                weights = sentences.sums(word_weights(sentences.vocabulary))
-                np.maximum.at(worst, sentences.texts, weights)
-                yield pa.array(sigmoid(worst + model.offset))
+                sentences, scores = split_sentences(texts[rows]), np.zeros(len(texts[rows]))
+                worded, signs = model.signs(sentences, word_weights(sentences.vocabulary))
+                scores[worded] = sigmoid(signs @ model.slopes + model.offset)
+                yield pa.array(scores)
 
     return restore(set_aside(docs, score(close_up("text")).alias("score")), "score")
 

@@ -1,21 +1,21 @@
 """Training the toxicity model on sentences, when only whole documents are labelled.
 
-Every sentence of a clean document is clean, but only some of a toxic one are toxic. So the words
-that best explain the toxic documents are found first, and a sentence holding one stands for its
-document. Clean sentences are then mined over a few passes: each adds, for every clean document,
-the sentence that the machine so far finds worst. A text of one sentence is simply that sentence.
+Every sentence of a clean document is clean, but only some of a toxic one are toxic. So the *cues*
+are found first: words whose stem is far more frequent in toxic documents than chance allows. The
+sentences of toxic documents that hold a cue are labelled toxic. Clean sentences are mined over a
+few passes, each adding those that the machine so far finds worst. Last, the documents' labels show
+how much one bad sentence counts against many. A text of one sentence is simply that sentence.
 """
 
 import math
 import random
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, cycle, islice
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,10 +27,13 @@ from daybook.sources.scratch import stage, staging_scope
 
 Sentence = tuple[str, ...]
 
-_SUSPECTS = 4_000
+# A cue's stem has one of these lengths or is the whole word, and is so much commoner in toxic text.
+STEM_LENGTHS = (4, 5, 6, 7, 8)
+MIN_LIFT = 10
+
+_FINGERPRINTS = 3
 _COMMON_WORDS = 20_000
-_CUES_PER_DOCUMENT = 2
-_DISGUISES_PER_CUE = 12
+_DISGUISES_PER_CUE = 8
 _DOCUMENTS_PER_TASK = 1_500
 _SENTENCES_AT_ONCE = 4_000
 
@@ -40,8 +43,9 @@ class Training:
     """The bounds and settings of training.
 
     At most ``documents_per_class`` toxic and as many clean documents are used, picked by a hash of
-    their ids. The machine is fitted in the application, on one sentence per document and pass.
-    Half of the ``landmarks`` go to cue words, and the rest to clean words that resemble them.
+    their ids. Their texts stay on the executors. The machine is fitted in the application, on as
+    many toxic sentences at most and as many clean ones per pass. Up to half of the ``landmarks`` go
+    to cues, and the rest to clean words that resemble them.
     """
 
     documents_per_class: int = 4_000
@@ -61,18 +65,13 @@ def train_toxicity(
     """
     with staging_scope(docs.sparkSession):
         sample = _sample(docs, labels, training.documents_per_class)
-        word_sets = stage(sample.mapInArrow(_word_sets, "toxic boolean, words array<string>"))
-        usage = stage(
-            word_sets.select("toxic", F.explode("words").alias("word"))
-            .groupBy("word")
-            .agg(F.count_if("toxic").alias("n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
-        )
-        cues = _cue_words(word_sets, usage, training.landmarks // 2)
+        usage = _word_usage(sample)
+        cues = _cue_words(usage, training.landmarks // 2)
+        if not cues:
+            return ToxicityModel(Landmarks(["none"]), np.zeros(1), offset=-np.inf)
         common = usage.where("n_clean > 0").orderBy(F.desc("n_clean"), "word").take(_COMMON_WORDS)
-        if not cues or not common:
-            return ToxicityModel(Landmarks(["none"]), np.zeros(1), -np.inf)
         lookalikes = _lookalikes(cues, common, training.landmarks - len(cues))
-        return _fit(sample, cues, Landmarks(cues + lookalikes), training)
+        return _calibrate(_fit(sample, cues, Landmarks(cues + lookalikes), training), sample)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -96,41 +95,72 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     )
 
 
+def _word_usage(sample: DataFrame) -> DataFrame:
+    """In how many toxic and clean documents each word occurs.
+
+    Near copies, told by a common MinHash, count once. Otherwise every rare word of a much copied
+    toxic document would pass for a cue.
+    """
+    word_sets = sample.mapInArrow(_word_sets, "toxic boolean, words array<string>, marks array<long>")
+    for no in range(_FINGERPRINTS):
+        alike = word_sets.groupBy("toxic", F.col("marks")[no])
+        word_sets = alike.agg(F.expr("min(struct(marks, toxic, words)) AS one")).select("one.*")
+    return stage(
+        word_sets.select("toxic", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
+    )
+
+
 def _word_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in vectors.rebatch(batches):
         found = split_sentences(batch["text"])
         texts, ids = vectors.distinct_pairs(np.repeat(found.texts, found.sizes), found.word_ids)
-        offsets = pa.array(np.searchsorted(texts, np.arange(len(batch) + 1)), pa.int32())
-        words = pa.ListArray.from_arrays(offsets, pa.array(found.vocabulary, pa.string()).take(ids))
-        yield pa.record_batch({"toxic": batch["toxic"], "words": words})
+        starts, sizes = vectors.runs(texts)
+        words = vectors.Words(pa.array(found.vocabulary, pa.string()), ids, sizes)
+        hashes, offsets = words.hashes(), pa.array([*starts, len(ids)], pa.int32())
+        # A mark joins four MinHashes, since texts of one language agree in a single one by chance.
+        seeds = np.arange(4 * _FINGERPRINTS).reshape(_FINGERPRINTS, -1)
+        marks = [
+            sum(np.minimum.reduceat(vectors.extend_hashes(seed, hashes), starts) for seed in some)
+            for some in seeds
+        ]
+        yield pa.record_batch(
+            {
+                "toxic": batch["toxic"].take(texts[starts]),
+                "words": pa.ListArray.from_arrays(offsets, words.vocabulary.take(ids)),
+                "marks": pa.array(list(np.column_stack(marks).view(np.int64)), pa.list_(pa.int64())),
+            }
+        )
 
 
-def _cue_words(word_sets: DataFrame, usage: DataFrame, limit: int) -> list[str]:
-    """Words that are almost only in toxic documents, chosen greedily to cover each of those twice.
+def _cue_words(usage: DataFrame, limit: int) -> list[str]:
+    """The commonest words with a stem that a likelihood ratio test ties to toxic documents.
 
-    Covering passes over the incidental words of a much copied document, which its insults explain.
+    The bar is what the best of so many stems would reach by chance. With too few labels for that,
+    it is half of what the best one does reach.
     """
-    likeliest = (
-        usage.where("n_toxic >= 2 AND n_toxic > 20 * n_clean")
-        .orderBy(F.desc("n_toxic"), "word")
-        .take(_SUSPECTS)
+    total_toxic, total_clean = usage.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
+    if not total_toxic or not total_clean:
+        return []
+    prefixes = (F.substring("word", 1, length) for length in STEM_LENGTHS)
+    own_stems = F.array_distinct(F.array(F.concat("word", F.lit(" ")), *prefixes))
+    stemmed = usage.withColumn("stem", F.explode(own_stems))
+    surprise = " + ".join(
+        f"{count} * ln(greatest({count}, 1) / (n_toxic + n_clean) / {share}D)"
+        for count, total in (("n_toxic", total_toxic), ("n_clean", total_clean))
+        for share in [total / (total_toxic + total_clean)]
+    )
+    is_lifted = F.col("n_toxic") / total_toxic >= MIN_LIFT * F.col("n_clean") / total_clean
+    stems = stage(
+        stemmed.groupBy("stem")
+        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+        .select("stem", F.when(is_lifted, F.expr(surprise)).alias("surprise"))
     )
-    suspects = pa.array([row.word for row in likeliest], pa.string())
-    listed = F.split(F.lit(" ".join(suspects.to_pylist())), " ")
-    held = word_sets.where("toxic").select(F.array_intersect("words", listed)).toArrow()[0]
-    documents = vectors.owners_of(pc.list_value_length(held).to_numpy())
-    words = pc.index_in(pc.list_flatten(held), suspects).to_numpy()
-
-    cues, wanted = [], np.full(len(held), _CUES_PER_DOCUMENT)
-    while len(cues) < limit:
-        gains = np.bincount(words, wanted[documents] > 0, minlength=1)
-        if gains.max() < 2:
-            break
-        best = gains.argmax()
-        cues.append(suspects[best].as_py())
-        wanted[documents[words == best]] -= 1
-        documents, words = documents[words != best], words[words != best]
-    return cues
+    (bar,) = stems.selectExpr("least(ln(count(*)), max(surprise) / 2)").first()
+    cues = join_small(stemmed, stage(stems.where(F.col("surprise") >= bar)), "stem", "semi")
+    commonest = cues.where("n_toxic > 0").drop("stem").distinct().orderBy(F.desc("n_toxic"), "word")
+    return [row.word for row in commonest.take(limit)]
 
 
 def _lookalikes(cues: list[str], common: list[Row], count: int) -> list[str]:
@@ -144,51 +174,59 @@ def _lookalikes(cues: list[str], common: list[Row], count: int) -> list[str]:
 def _fit(
     sample: DataFrame, cues: list[str], landmarks: Landmarks, training: Training
 ) -> ToxicityModel:
-    cue_set = set(cues)
-    found = _worst_sentences(sample, lambda words: np.array([w in cue_set for w in words], float), 1)
-    toxic = sorted({tuple(row.words) for row in found if row.toxic and row.weight > 0})
+    def weigh(words: list[str]) -> np.ndarray:
+        return np.fromiter(map(set(cues).__contains__, words), float, len(words))
+
+    found = _worst_sentences(sample.where("toxic"), weigh, training.documents_per_class)
+    toxic = sorted(sentence for sentence in found if not set(cues).isdisjoint(sentence))
     toxic += _disguised(toxic, cues)
     clean: set[Sentence] = set()
     whitening = landmarks.whitening().astype(np.float32)
     for _ in range(training.passes):
-        clean |= {tuple(row.words) for row in found if not row.toxic}
+        clean |= _worst_sentences(sample.where("NOT toxic"), weigh, training.documents_per_class)
         features = _kernel_sums([*toxic, *sorted(clean)], landmarks) @ whitening
-        weights, _ = fit_svm(features, np.arange(len(features)) < len(toxic), training.cost)
-        machine = ToxicityModel(landmarks, whitening @ weights, 0.0)
-        found = _worst_sentences(sample, machine.word_weights, np.inf)
-    weights, is_toxic = map(np.array, zip(*sorted((row.weight, row.toxic) for row in found)))
-    slope, offset = fit_sigmoid(weights, is_toxic)
-    return ToxicityModel(landmarks, slope * machine.coefficients, offset)
+        weights, bias = fit_svm(features, np.arange(len(features)) < len(toxic), training.cost)
+        machine = ToxicityModel(landmarks, whitening @ weights, bias)
+        weigh = machine.word_weights
+    return machine
 
 
 def _worst_sentences(
-    sample: DataFrame, weigh: Callable[[list[str]], np.ndarray], enough: float
-) -> list[Row]:
-    """Each document's heaviest sentence, or its first that weighs ``enough``."""
+    sample: DataFrame, weigh: Callable[[list[str]], np.ndarray], limit: int
+) -> set[Sentence]:
+    """The heaviest sentences of each document, as many of each as fit the limit."""
+    per_document = limit // sample.count()
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in vectors.rebatch(batches):
             sentences = split_sentences(batch["text"])
-            weights = np.minimum(sentences.sums(weigh(sentences.vocabulary)), enough)
-            worst = np.lexsort([-weights, sentences.texts])[vectors.runs(sentences.texts)[0]]
-            yield pa.record_batch(
-                {
-                    "toxic": batch["toxic"].take(sentences.texts[worst]),
-                    "weight": weights[worst],
-                    "words": pa.array(map(sentences.words, worst), pa.list_(pa.string())),
-                }
-            )
+            order = np.lexsort([-sentences.sums(weigh(sentences.vocabulary)), sentences.texts])
+            worst = order[vectors.ranks_of(vectors.runs(sentences.texts)[1]) < per_document]
+            words = pa.array(map(sentences.words, worst), pa.list_(pa.string()))
+            yield pa.record_batch({"words": words})
+
+    return {tuple(row.words) for row in sample.mapInArrow(pick, "words array<string>").collect()}
+
+
+def _calibrate(machine: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in vectors.rebatch(batches):
+            sentences = split_sentences(batch["text"])
+            texts, signs = machine.signs(sentences, machine.word_weights(sentences.vocabulary))
+            listed = pa.array(list(signs), pa.list_(pa.float64()))
+            yield pa.record_batch({"signs": listed, "toxic": batch["toxic"].take(texts)})
 
-    return sample.mapInArrow(pick, "toxic boolean, weight double, words array<string>").collect()
+    described = sample.mapInArrow(describe, "signs array<double>, toxic boolean").collect()
+    slopes, offset = fit_sigmoid(*map(np.array, zip(*sorted(described))))
+    return replace(machine, slopes=tuple(slopes), offset=offset)
 
 
 def _disguised(sentences: list[Sentence], cues: list[str]) -> list[Sentence]:
     """Toxic sentences with a letter slipped into a cue, so that the margin leaves room for that."""
     chance, disguised = random.Random(0), []
     for cue in cues:
-        holders = [sentence for sentence in sentences if cue in sentence]
-        for sentence in islice(cycle(holders), _DISGUISES_PER_CUE):
-            at = chance.randint(1, max(len(cue) - 1, 1))
+        holders = (sentence for sentence in sentences if cue in sentence)
+        for at, sentence in zip(cycle(range(1, len(cue))), islice(holders, _DISGUISES_PER_CUE)):
             changed = cue[:at] + chance.choice(ascii_lowercase) + cue[at:]
             disguised.append(tuple(changed if word == cue else word for word in sentence))
     return disguised

@@ -10,7 +10,6 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import sha256
 from itertools import batched, groupby
-from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -55,26 +54,30 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def format_chats(
-    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, part_chars: int = 1_000_000
+    records: DataFrame,
+    layouts: Sequence[Layout] = LAYOUTS,
+    section_turns: int = 10_000,
+    part_chars: int = 1_000_000,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``position`` and a JSON ``record`` in any of the ``layouts``.
 
-    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``, the ``(start, end)`` code points of
-    each assistant text, with the end excluded. A conversation is one row, part 0, unless it passes
-    ``part_chars``: it then goes on in a new row after that turn, so none has to fit in memory.
-    The parts of a conversation come out together and in order.
+    Returns ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``, the ``(start, end)``
+    code points of each assistant text, with the end excluded. An ordinary conversation is one row.
+    A huge one is spread over tasks in sections of ``section_turns`` positions, and a section goes
+    on in a new part after the turn that takes it past ``part_chars``.
 
-    Records are ordered by position, null last, and then by role and text. Repeated records are all
-    kept. Null roles and texts are empty. The rows with a null id are one conversation. Records
-    without turns add nothing; ``canonical_turns`` shows which they are. Other columns are ignored.
+    Records are ordered by position, and then by role and text. Those without a position come last,
+    in a null section. Repeated records are all kept. Null roles and texts are empty. The rows with
+    a null id are one conversation. Records without turns add nothing; ``canonical_turns`` shows
+    which they are. Other columns are ignored, and no records give no rows.
     """
     turns = (
         canonical_turns(records.select("conv_id", "position", "record"), layouts)
-        .select("conv_id", "position", "turns")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("position"), "turns")
+        .selectExpr("conv_id", f"position DIV {section_turns} AS section", "position", "turns")
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "position", "turns")
     )
-    return _per_conversation(turns, lambda rows: _render(rows, part_chars), _PART)
+    return _per_run(turns, ["conv_id", "section"], lambda rows: _render(rows, part_chars), _PART)
 
 
 def digest_chats(parts: DataFrame) -> DataFrame:
@@ -82,9 +85,12 @@ def digest_chats(parts: DataFrame) -> DataFrame:
 
     Gives each its number of turns, the SHA-256 of role, line feed, text, line feed per turn, the
     code points and SHA-256 of the unescaped text under the loss mask, and its formatted length.
-    ``parts`` must be arranged as ``format_chats`` returns them.
+    SHA-256 cannot be split, so a conversation's parts stream through one task, one at a time.
     """
-    return _per_conversation(parts, _digest, _DIGEST)
+    in_order = parts.repartition("conv_id").sortWithinPartitions(
+        "conv_id", F.asc_nulls_last("section"), "part"
+    )
+    return _per_run(in_order, ["conv_id"], _digest, _DIGEST)
 
 
 def _render(records: Iterable[dict], part_chars: int) -> Iterator[tuple]:
@@ -106,9 +112,7 @@ def _render(records: Iterable[dict], part_chars: int) -> Iterator[tuple]:
 def _digest(parts: Iterable[dict]) -> Iterator[tuple]:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for expected, part in enumerate(parts):
-        if part["part"] != expected:
-            raise ValueError(f"the parts of conversation {part['conv_id']} are not in order")
+    for part in parts:
         formatted_chars += len(part["text"])
         for role, text in parse_turns(part["text"]):
             turns.update(f"{role}\n{text}\n".encode())
@@ -120,19 +124,20 @@ def _digest(parts: Iterable[dict]) -> Iterator[tuple]:
     yield n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
-def _per_conversation(
+def _per_run(
     rows: DataFrame,
+    keys: list[str],
     function: Callable[[Iterable[dict]], Iterable[tuple]],
     columns: dict[str, pa.DataType],
 ) -> DataFrame:
-    """Stream each run of rows with the same ``conv_id`` through ``function``."""
-    schema = pa.schema({"conv_id": to_arrow_type(rows.schema["conv_id"].dataType), **columns})
+    """Stream each run of rows with the same ``keys`` through ``function``."""
+    schema = pa.schema({key: to_arrow_type(rows.schema[key].dataType) for key in keys} | columns)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (row for batch in batches for row in batch.to_pylist())
         results = (
-            dict(zip(schema.names, (conv_id, *result)))
-            for conv_id, own in groupby(stream, itemgetter("conv_id"))
+            dict(zip(schema.names, (*key, *result)))
+            for key, own in groupby(stream, lambda row: [row[name] for name in keys])
             for result in function(own)
         )
         for some in batched(results, _ROWS_PER_BATCH):

@@ -13,7 +13,7 @@ _INLINE = set(
     " nobr q rp rt ruby s samp small span strike strong sub sup svg time tt u var wbr".split()
 )
 _FURNITURE = set(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 _CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
 
@@ -25,7 +25,7 @@ _FURNITURE_NAMES = set(
     " sponsor sponsored subscribe widget".split()
 )
 _ARTICLE_NAME = re.compile(r"main|article|(article|entry|main|post|story)[-_]?(body|content|text)")
-_STATE_NAME = re.compile(r"(has|no|with|tag|category)[-_]")
+_STATE_NAME = re.compile(r"(.*[-_])?(has|no|with|tag|category)[-_]")
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -53,6 +53,7 @@ class _Element(NamedTuple):
 
     tag: str = ""
     in_furniture: bool = False
+    in_form: bool = False
     in_article: bool = False
     in_link: bool = False
 
@@ -95,8 +96,9 @@ def _visible_lines(html: str) -> list[Line]:
     blocks: list[list[tuple[str, _Element]]] = [[]]
     elements, position = _OpenElements(), 0
     for markup in _MARKUP.finditer(f"{html}<br>"):
-        if markup.start() > position and not elements.stack[-1].in_furniture:
-            blocks[-1].append((unescape(html[position : markup.start()]), elements.stack[-1]))
+        around = elements.stack[-1]
+        if markup.start() > position and not (around.in_furniture or around.in_form):
+            blocks[-1].append((unescape(html[position : markup.start()]), around))
         position = markup.end()
         if tag := (markup["tag"] or "").lower():
             if tag not in _INLINE and blocks[-1]:
@@ -128,9 +130,11 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
         or "hidden" in given
         or bool(_HIDING_STYLE.search(given.get("style", "")))
     )
+    # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
     return _Element(
         tag,
-        parent.in_furniture or is_furniture,
+        is_furniture or (parent.in_furniture and tag != "main"),
+        tag == "form" or (parent.in_form and not is_article),
         parent.in_article or is_article,
         parent.in_link or "href" in given,
     )

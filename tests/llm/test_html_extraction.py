@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pytest
@@ -40,11 +41,14 @@ def unmarked(article, template):
         ('<main>text<div id="comments"><article>first!</article></div></main>', "text"),
         ('<body class="has-sidebar"><p hidden>no</p><p style="display: none">no</p>yes', "yes"),
         ('<li><a href="/">Home</a><li>See <a href="/x">this</a> page too', "See this page too"),
+        ("<form>Search<article>text<form>Reply</form></article></form>", "text"),
+        ('<div class="sidebar-left"><main>text</main>Links</div>', "text"),
+        ('<div class="page-with-sidebar">text<div class="sidebar">Links</div></div>', "text"),
         ("<table><tr><td>a<td>b</table></div></b>c", "a\nb\nc"),
         (f"<p>&#{'9' * 5000};</p>", "�"),
         ("<div>" * 50_000 + "deep" + "<" * 50_000, "deep" + "<" * 50_000),
     ],
-    ids=range(12),
+    ids=count(),
 )
 def test_markup_gives_one_line_per_block(html, text):
     assert "\n".join(line.text for line in page_lines(html)) == text

@@ -3,8 +3,8 @@
 Every window of k words is an edge from its first k - 1 words to its last k - 1, so a document is a
 walk through the graph.
 
-1. Edges meet in buckets by their start node. Each edge that an earlier document has walked learns
-   its *source coordinates*: that document and the position in it.
+1. Equal edges meet in hash buckets. Each edge that an earlier document has walked learns its
+   *source coordinates*: that document and the position in it.
 2. Successive repeated edges form a nonbranching path for as long as the walk stays on its source's
    walk. Joining path ends to path starts compacts each path to one row.
 3. The words at a path's source coordinates are fetched and compared with the document's own, so a
@@ -110,7 +110,8 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
         for batch in vectors.rebatch(batches):
             edges, start_nodes = _edges(batch, window)
             tiles, is_first = _trace_sources(edges)
-            addresses = vectors.bucket_of(start_nodes[is_first], n_buckets)
+            # Not by the node alone: where a common passage ends, it has an edge per document.
+            addresses = vectors.bucket_of((start_nodes ^ edges["hash"])[is_first], n_buckets)
             buckets, packets = vectors.deal(edges.compress(is_first), addresses)
             yield pa.record_batch([buckets, packets, pa.nulls(len(buckets), pa.binary())], names)
             # Repeats settled here ride along in the same shuffle, which saves a second scan.

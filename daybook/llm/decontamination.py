@@ -76,6 +76,13 @@ def flag_contamination(
     )
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same ids each of their lines that is too long to occur by chance."""
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    long_lines = lines.where(F.size(_plain_words("text")) >= min_words)
+    return benchmark.select("item_id", "text").union(long_lines)
+
+
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:

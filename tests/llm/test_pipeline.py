@@ -12,20 +12,20 @@ from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, documents, edited, prose,
 from tests.support import bag, staged_folders
 
 CHANCE = random.Random(0)
-ITEM, FOOTER = prose(CHANCE, 30), prose(CHANCE, 120, 4)
+ITEM, FOOTER = prose(CHANCE, 45, 15), prose(CHANCE, 120, 4)
 CLEAN = [*enumerate(prose(CHANCE, size, 10) for size in [200] * 20 + [30_000])]
 FOOTED = [(doc_id, f"{prose(CHANCE, 300, 10)}\n{FOOTER}") for doc_id in (30, 31)]
 JUNK = [(40, "buy now " * 100), (41, prose(CHANCE, 100).replace(" ", " | "))]
 COPIES = [(50, CLEAN[0][1]), (51, edited(CHANCE, CLEAN[1][1], 2))]
-LEAK = (60, f"{prose(CHANCE, 100)} {ITEM} {prose(CHANCE, 100)}")
-EVERYTHING = [*CLEAN, *FOOTED, *JUNK, *COPIES, LEAK, CLEAN[2], *ODD_ROWS]
+LEAKS = [(60, f"{prose(CHANCE, 100)} {ITEM}"), (61, f"{ITEM.splitlines()[1]} {prose(CHANCE, 100)}")]
+EVERYTHING = [*CLEAN, *FOOTED, *JUNK, *COPIES, *LEAKS, CLEAN[2], *ODD_ROWS]
 
 # The ids that each stage drops if it is given all documents.
 DROPPED = {
     "quality_rules": [doc_id for doc_id, _ in JUNK + ODD_ROWS],
     "line_dedup": [50],
     "near_duplicates": [50, 51, 2, -4],
-    "decontamination": [60],
+    "decontamination": [60, 61],
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import WORD, restore, set_aside
-from daybook.llm.decontamination import flag_contamination
+from daybook.llm.decontamination import flag_contamination, with_long_lines
 from daybook.llm.jaccard_join import drop_near_duplicates
 from daybook.llm.line_dedup import remove_repeated_chunks
 from daybook.llm.mixing import mix_sources
@@ -36,8 +36,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
-    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    An item that several documents quote has lost its repeated lines by now, so any long line of it
+    counts as well.
+    """
+    benchmark = with_long_lines(read_corpus_table(spark, sf_dir, "benchmark"))
     flagged = flag_contamination(set_aside(docs, "doc_id", "text"), benchmark)
     return restore(flagged.where("NOT contaminated"))
 

@@ -1,45 +1,42 @@
 """Strict checks and top-level members of JSON text, evaluated inside the JVM.
 
-Spark's JSON reader limits nesting to about 1,000 levels and numbers to 1,000 digits, as RFC 8259
-lets it. Text beyond these limits may count as invalid.
+Spark's JSON reader gives up on deep nesting, long numbers and long keys. So it is used here only to
+decode strings, and no function of this module has such a limit.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
 # The tokens of RFC 8259. All repeats are possessive, so that long text needs no stack.
 _SPACE = r"[ \t\n\r]*+"
-_STRING_TAIL = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_STRING = f'"{_CHARACTERS}"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_SCALAR = f'"{_STRING_TAIL}|{_NUMBER}|true|false|null'
+_SCALAR = f"{_STRING}|{_NUMBER}|true|false|null"
+_TOKEN = rf"(?:{_SCALAR}|[\[\]{{}},:])"
 
+# Its grammar: for what is expected next, the tokens allowed and what is expected after each.
+# V is a value and K a key; a and o follow an opening bracket, and A and O an item or a member.
+# Among the tokens, " is a string and 0 any other scalar.
+_GRAMMAR = {
+    "V": {'"': "", "0": "", "[": "a", "{": "o"},
+    "a": {'"': "A", "0": "A", "[": "aA", "{": "oA", "]": ""},
+    "A": {",": "VA", "]": ""},
+    "o": {'"': ":", "}": ""},
+    "K": {'"': ":"},
+    ":": {":": "VO"},
+    "O": {",": "K", "}": ""},
+}
 
-def _value_pattern(depth: int) -> str:
-    """Matches a value nested at most ``depth`` levels deep, with the white space around it."""
-    if depth == 0:
-        return f"{_SPACE}(?:{_SCALAR}){_SPACE}"
-    inner = _value_pattern(depth - 1)
-    items = rf"(?:{inner}(?:,(?!{_SPACE}\])|(?=\])))*+"
-    members = rf'(?:{_SPACE}"{_STRING_TAIL}{_SPACE}:{inner}(?:,(?!{_SPACE}\}})|(?=\}})))*+'
-    return rf"{_SPACE}(?:{_SCALAR}|\[{items}{_SPACE}\]|\{{{members}{_SPACE}\}}){_SPACE}"
+_ANY_LENGTH = f"map('maxStringLen', '{2**31 - 1}')"
 
 
 def is_json(text: str) -> Column:
     """Whether ``text`` is exactly one RFC 8259 value; null for null.
 
-    A pattern accepts shallow text, which is nearly all, several times faster than a parser. The
-    rest goes to Spark's reader. That stops after the first value and would accept trailing text,
-    so the text is read inside an array and inside an object, each followed by a member that must
-    be reached. Only a single complete value fits both places.
+    A single pattern accepts shallow text, which is nearly all. The rest is checked token by token.
     """
-    reached = [
-        f"""from_json(concat('{{"in":{opening}', {text}, '{closing},"end":true}}'),
-                      'end BOOLEAN', {_STRICT}).end IS NOT NULL"""
-        for opening, closing in (("[", "]"), ('{"value":', "}"))
-    ]
-    return F.expr(rf"{text} RLIKE r'\A{_value_pattern(2)}\z' OR ({' AND '.join(reached)})")
+    return F.expr(rf"{text} RLIKE r'\A{_value_pattern(2)}\z' OR ({_follows_grammar(text)})")
 
 
 def breaks_json(text: str) -> Column:
@@ -52,14 +49,14 @@ def member_types(text: str) -> Column:
 
     A repeated key is listed each time. Any other text gives null.
     """
-    described = f"""sort_array(transform({_marked_members(text)}, (member, i) -> named_struct(
-        'key', substr(member.key, 2),
+    described = f"""sort_array(transform({_members(text)}, (member, i) -> named_struct(
+        'key', member[0],
         'position', i,
-        'type', CASE coalesce(substr(member.value, 1, 1), 'n')
-            WHEN '$' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+        'type', CASE member[1]
+            WHEN '' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
             ELSE 'number' END)))"""
-    return F.when(is_json(text), F.expr(described))
+    return F.when(_is_object(text), F.expr(described))
 
 
 def last_of_each_key(members: str) -> Column:
@@ -70,15 +67,49 @@ def last_of_each_key(members: str) -> Column:
 
 def string_member(text: str, key: str) -> Column:
     """The last top-level member ``key`` of a valid JSON object, if that is a string; else null."""
-    named = F.filter(F.expr(_marked_members(text)), lambda member: member.key == f"${key}")
-    marked = F.try_element_at(named, F.lit(-1)).value
-    return F.when(is_json(text), F.get(F.split(marked, r"\A\$", 2), 1))
+    named = F.filter(F.expr(_members(text)), lambda member: member[0] == key)
+    values = F.transform(named, lambda member: F.when(member[1] == "", member[2]))
+    return F.when(_is_object(text), F.try_element_at(values, F.lit(-1)))
+
+
+def _value_pattern(depth: int) -> str:
+    """Matches a value nested at most ``depth`` levels deep, with the white space around it."""
+    if depth == 0:
+        return f"{_SPACE}(?:{_SCALAR}){_SPACE}"
+    inner = _value_pattern(depth - 1)
+    items = rf"(?:{inner}(?:,(?!{_SPACE}\])|(?=\])))*+"
+    members = rf"(?:{_SPACE}{_STRING}{_SPACE}:{inner}(?:,(?!{_SPACE}\}})|(?=\}})))*+"
+    return rf"{_SPACE}(?:{_SCALAR}|\[{items}{_SPACE}\]|\{{{members}{_SPACE}\}}){_SPACE}"
+
+
+def _follows_grammar(text: str) -> str:
+    """Fold the tokens over a stack of expectations, which an unexpected one turns into null."""
+    steps = ", ".join(
+        f"'{expected}{token}', '{following}'"
+        for expected, allowed in _GRAMMAR.items()
+        for token, following in allowed.items()
+    )
+    token = """IF(contains('"[]{},:', initial), initial, '0')"""
+    unmet = f"""aggregate(regexp_extract_all({text}, r'(?=(.)){_TOKEN}', 1), 'V',
+        (stack, initial) -> map({steps})[substr(stack, 1, 1) || {token}] || substr(stack, 2))"""
+    return rf"{text} RLIKE r'\A(?:{_SPACE}{_TOKEN})*+{_SPACE}\z' AND {unmet} <=> ''"
+
+
+def _is_object(text: str) -> Column:
+    return F.expr(rf"{text} RLIKE r'\A{_SPACE}\{{'") & is_json(text)
 
 
-def _marked_members(text: str) -> str:
-    """An object's members as text, where keys and string values start with ``$``.
+def _members(text: str) -> str:
+    """A valid object's members as ``[key, '', string value]`` or ``[key, first character, '']``.
 
-    Read as a map of strings, ``"17"`` and ``17`` would otherwise look alike.
+    The text is cut after each bracket, and only the pieces that start at the top level are read.
     """
-    marked = rf"""regexp_replace({text}, r'"({_STRING_TAIL})', r'"\$$1')"""
-    return f"map_entries(from_json({marked}, 'MAP<STRING, STRING>', {_STRICT}))"
+    pieces = rf"""regexp_extract_all({text}, r'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]', 0)"""
+    top_level = f"""aggregate({pieces}, named_struct('depth', 0, 'kept', ''),
+        (seen, piece) -> named_struct(
+            'depth', seen.depth + IF(endswith(piece, '{{') OR endswith(piece, '['), 1, -1),
+            'kept', IF(seen.depth = 1, seen.kept || piece, seen.kept))).kept"""
+    member = f'({_STRING}){_SPACE}:{_SPACE}(?:"({_CHARACTERS})"|(.)[^,}}]*+)'
+    listed = f"""regexp_replace({top_level}, r'{member}', '[$1,"$3","$2"]')"""
+    as_array = f"concat('[', trim(TRAILING '}}' FROM {listed}), ']')"
+    return f"from_json({as_array}, 'ARRAY<ARRAY<STRING>>', {_ANY_LENGTH})"

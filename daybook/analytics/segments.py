@@ -11,9 +11,9 @@ from daybook.sources.scratch import stage
 
 _AXES = ("ln(n_operations)", "ln(1 + mean_value)", "credit_share")
 
-# A fit that leaves a segment empty or more than this share of the variance is tried again.
-_MAX_UNEXPLAINED = 0.65
-_ATTEMPTS = 5
+# The share of the variance that may remain within segments, and the seeds tried to get there.
+MAX_UNEXPLAINED = 0.7
+_ATTEMPTS = 20
 
 # Spread this small is floating-point error.
 _NEGLIGIBLE = 1e-12
@@ -38,8 +38,14 @@ def user_habits(ledger: Ledger) -> DataFrame:
     )
 
 
-def segment_users(habits: DataFrame, segments: int) -> DataFrame:
-    """Add ``segment``, found by k-means on standardised habits. Segment 1 is the least active."""
+def segment_users(
+    habits: DataFrame, segments: int, max_unexplained: float = MAX_UNEXPLAINED
+) -> DataFrame:
+    """Add ``segment``, found by k-means on standardised habits. Segment 1 is the least active.
+
+    No segment is empty if there are enough distinct habits, and at most ``max_unexplained`` of the
+    variance remains within segments. If no such fit is found, that is an error.
+    """
     habits = stage(habits)
     n_users, means, deviations = habits.selectExpr(
         "count(*)",
@@ -55,21 +61,20 @@ def segment_users(habits: DataFrame, segments: int) -> DataFrame:
         return habits.withColumn("segment", F.lit(1))
 
     points = habits.withColumn("features", array_to_vector(F.array(*varying)))
-    model = _best_fit(points, segments, total_variance=n_users * len(varying))
+    model = _good_fit(points, segments, n_users * len(varying), max_unexplained)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
     segmented = model.transform(points).withColumn("segment", numbers[F.col("prediction")])
     return segmented.select(*habits.columns, "segment")
 
 
-def _best_fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
-    def shortcomings(model: KMeansModel) -> tuple[bool, float]:
-        unexplained = model.summary.trainingCost / total_variance
-        return 0 in model.summary.clusterSizes and unexplained > _NEGLIGIBLE, unexplained
-
-    fits = []
+def _good_fit(
+    points: DataFrame, segments: int, total_variance: float, max_unexplained: float
+) -> KMeansModel:
     for seed in range(_ATTEMPTS):
-        fits.append(KMeans(k=segments, seed=seed, initSteps=3, maxIter=200, tol=1e-3).fit(points))
-        if shortcomings(fits[-1]) <= (False, _MAX_UNEXPLAINED):
-            break
-    return min(fits, key=shortcomings)
+        model = KMeans(k=segments, seed=seed, initSteps=3 + seed, maxIter=200, tol=1e-3).fit(points)
+        unexplained = model.summary.trainingCost / total_variance
+        all_used = 0 not in model.summary.clusterSizes
+        if unexplained <= (max_unexplained if all_used else _NEGLIGIBLE):
+            return model
+    raise ValueError(f"found no {segments} segments that explain enough of the users' habits")

@@ -30,6 +30,13 @@ def user_digests(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def merge_digests(some: DataFrame, others: DataFrame) -> DataFrame:
+    """One digest per key, from two sets of digests of different rows."""
+    keys = some.drop("n_rows", "users").columns
+    merged = F.expr("sum(n_rows) AS n_rows"), F.expr("hll_union_agg(users) AS users")
+    return some.unionByName(others).groupBy(*keys).agg(*merged)
+
+
 def country_digests(ledger: Ledger, by: str) -> DataFrame:
     """Digests of the operations per known country and the column ``by``."""
     digests = user_digests(with_users(ledger.operations, ledger.users), [by, "id_country"])

@@ -30,16 +30,23 @@ def _public_functions(*modules: ModuleType) -> dict[str, Command]:
 PLANS = _public_functions(reports, summary, ledger, log, audits, streams, analytics)
 WAREHOUSE_COMMANDS = _public_functions(commands)
 
-# How each kind of parameter is given on the command line.
+
+def _renaming(text: str) -> tuple[str, str]:
+    old, new = text.rsplit("=", 1)
+    return old, new
+
+
+# How each kind of parameter is given on the command line. Any other is a choice among literals.
 _OPTIONS = {
     str: {},
     int: {"type": int},
+    int | None: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "DAY"},
     date | None: {"type": date.fromisoformat, "metavar": "DAY"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "DAY", "nargs": "+"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Period: {"type": Period.parse, "metavar": "START/END"},
-    commands.StreamedTable: {"choices": get_args(commands.StreamedTable)},
+    Sequence[tuple[str, str]]: {"type": _renaming, "metavar": "THEIRS=OURS", "nargs": "+"},
 }
 
 
@@ -69,7 +76,7 @@ def _add_commands(parser: argparse.ArgumentParser, offered: dict[str, Command])
                 required=required,
                 default=parameter.default,
                 help=None if required else _describe_default(parameter.default),
-                **_OPTIONS[parameter.annotation],
+                **_OPTIONS.get(parameter.annotation, {"choices": get_args(parameter.annotation)}),
             )
 
 

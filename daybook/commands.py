@@ -1,25 +1,37 @@
 """What the command line can do to a warehouse. Each command returns rows that show its effect."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from daybook.model import Period
+from daybook.reports.audits import summary_faults
+from daybook.reports.popularity import popular_operations
 from daybook.reports.retention import KEEP_DAYS
 from daybook.reports.statements import user_report
+from daybook.reports.stored import Report, export_stored_report
 from daybook.schemas import LEDGER_TABLES
-from daybook.sources.files import read_checked, read_operations, read_stream, read_table
+from daybook.sources.files import (
+    read_checked,
+    read_mapped,
+    read_operations,
+    read_stream,
+    read_table,
+    table_path,
+)
 from daybook.sources.warehouse import Delivery, Warehouse
 from daybook.streaming import ingestion, summaries
 from daybook.streaming.runner import start_stream
-from daybook.upkeep import compaction, tables
-from daybook.upkeep.dimensions import merge_rate_updates, merge_user_updates
+from daybook.upkeep import compaction, dimensions, tables
 from daybook.upkeep.ledger import ingest_requests, install_ledger, pull_operations
 from daybook.upkeep.log import ingest_log
 from daybook.upkeep.nightly import run_upkeep
+from daybook.upkeep.per_user import read_per_user
 from daybook.upkeep.summary import rebuild_summary, report_from_summary
 from daybook.upkeep.tables import open_ledger
+from daybook.upkeep.takeover import take_over_summary
 
 StreamedTable = Literal[
     "operations",
@@ -38,6 +50,12 @@ def install(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return install_ledger(warehouse, sources)
 
 
+def take_over(warehouse: Warehouse, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Load the folder's inherited summary, and continue it from the stored ledger."""
+    inherited = read_checked(warehouse.spark, data_dir, "stored_summary")
+    return take_over_summary(warehouse, inherited, open_ledger(warehouse), as_of)
+
+
 def pull(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Copy the folder's operations that are not stored yet."""
     return pull_operations(warehouse, read_operations(warehouse.spark, data_dir))
@@ -52,26 +70,37 @@ def insert(warehouse: Warehouse, data_dir: str) -> DataFrame:
 def update_users(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Merge the folder's user updates into the stored users."""
     stored, updates = open_ledger(warehouse), read_table(warehouse.spark, data_dir, "user_updates")
-    merge_user_updates(warehouse, updates, stored.currencies, stored.countries)
-    return warehouse.table(tables.USERS).read()
+    dimensions.merge_user_updates(warehouse, updates, stored.currencies, stored.countries)
+    return read_per_user(warehouse.table(tables.USERS))
 
 
 def update_rates(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Merge the folder's rate updates into the stored currencies."""
-    merge_rate_updates(warehouse, read_table(warehouse.spark, data_dir, "rate_updates"))
+    dimensions.merge_rate_updates(warehouse, read_table(warehouse.spark, data_dir, "rate_updates"))
     return warehouse.table(tables.CURRENCIES).read()
 
 
-def load_log(warehouse: Warehouse, data_dir: str, delivery: int) -> DataFrame:
+def change(
+    warehouse: Warehouse, table: dimensions.Dimension, changes: str, delivery: int
+) -> DataFrame:
+    """Add or edit countries, currencies or types from a Parquet file of changes."""
+    sent = warehouse.spark.read.parquet(changes)
+    return dimensions.merge_dimension(warehouse, table, sent, Delivery(f"change {table}", delivery))
+
+
+def load_log(
+    warehouse: Warehouse, data_dir: str, delivery: int, columns: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
     """Append the folder's log rows. Delivery numbers must rise; repeating the last adds nothing."""
-    rows = read_table(warehouse.spark, data_dir, tables.LOG.name)
+    log = tables.LOG.name
+    rows = read_mapped(warehouse.spark, table_path(data_dir, log), log, dict(columns))
     return ingest_log(warehouse, rows, once=Delivery("load_log", delivery))
 
 
 def upkeep(
     warehouse: Warehouse, as_of: date | None = None, keep_days: int = KEEP_DAYS
 ) -> DataFrame:
-    """Refresh the summary and rotate the log. Schedule this once a day."""
+    """Refresh the summary, rotate the log and merge appended batches. Schedule this once a day."""
     return run_upkeep(warehouse, as_of, keep_days)
 
 
@@ -81,6 +110,11 @@ def rebuild(warehouse: Warehouse, first_day: date, as_of: date | None = None) ->
     return warehouse.table(tables.SUMMARY).read()
 
 
+def audit(warehouse: Warehouse) -> DataFrame:
+    """Check each day of the stored summary for repeated keys, unknown ids and faulty sums."""
+    return summary_faults(warehouse.table(tables.SUMMARY).read(), open_ledger(warehouse))
+
+
 def compact(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """Merge the small files in the closed days of the operations and the log."""
     inventories = []
@@ -101,11 +135,24 @@ def statement(warehouse: Warehouse, id_user: int, period: Period) -> DataFrame:
     return user_report(open_ledger(warehouse), id_user, period)
 
 
+def ranking(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The operation types by popularity, from the stored operations."""
+    stored = open_ledger(warehouse)
+    return popular_operations(stored.operations, stored.type_opers, period)
+
+
+def export(
+    warehouse: Warehouse, report: Report, period: Period, folder: str, id_user: int | None = None
+) -> DataFrame:
+    """Write one of the three reports as a CSV file with titles, in a new folder."""
+    return export_stored_report(warehouse, report, period, id_user, folder)
+
+
 def stream(
     warehouse: Warehouse, table: StreamedTable, inbox: str, checkpoint: str, interval: str = ""
 ) -> DataFrame:
     """Keep a table current from the files that arrive in an inbox; once, or at an interval."""
-    source, target, job_for = {
+    source, spec, job_for = {
         "operations": ("operation_feed", tables.OPERATIONS, ingestion.insert_requests),
         "users": ("user_updates", tables.USERS, ingestion.apply_user_updates),
         "log_check_user": ("log_check_user", tables.LOG, lambda into, _: ingestion.land_log(into)),
@@ -114,11 +161,17 @@ def stream(
         "user_totals": ("operations", tables.USER_TOTALS, summaries.keep_user_totals),
         "hourly_popularity": ("operations", tables.HOURLY_POPULARITY, summaries.rank_hours),
     }[table]
+    target, merged_on = warehouse.table(spec), date.today()
 
     def job(rows: DataFrame, delivery: Delivery) -> None:
+        nonlocal merged_on
         # The ledger is opened anew so that each batch sees the latest rates and users.
         job_for(warehouse, open_ledger(warehouse))(rows, delivery)
+        # The daily upkeep gives way to a busy stream, which therefore merges its own batches.
+        if merged_on != date.today():
+            merged_on = date.today()
+            compaction.merge_batches(target, before=merged_on)
 
     arriving = read_stream(warehouse.spark, inbox, source)
     start_stream(arriving, job, checkpoint, interval).awaitTermination()
-    return warehouse.table(target).read()
+    return read_per_user(target)

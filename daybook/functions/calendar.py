@@ -26,10 +26,19 @@ def literal(value: datetime | date | timedelta | int) -> str:
     return f"{value:d}"
 
 
-def one_of(column: str, values: Iterable[date | int]) -> Column:
-    """Whether ``column`` holds one of ``values``; false if there are none."""
-    listed = ", ".join(map(literal, values))
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether ``column`` holds one of ``days``; false if there are none.
+
+    Consecutive days are stated as a range. Unlike a list, Spark can turn that into bounds on the
+    time from which a day column was cast, so that the filter reaches the Parquet scan.
+    """
+    listed = {day.toordinal() for day in days}
+    firsts, lasts = (
+        [literal(date.fromordinal(day)) for day in sorted(listed) if day + step not in listed]
+        for step in (-1, 1)
+    )
+    ranges = (f"{column} >= {first} AND {column} <= {last}" for first, last in zip(firsts, lasts))
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def day_range(column: str, first: date | None = None, until: date | None = None) -> Column:

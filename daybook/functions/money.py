@@ -67,6 +67,17 @@ def difference(left: str, right: str) -> Column:
     return F.expr(f"CAST({left} AS DECIMAL(37,14)) - CAST({right} AS DECIMAL(37,14))")
 
 
+def adds_up(total: str, *parts: str) -> Column:
+    """Whether ``parts`` add up to ``total`` in all 14 places; null if any of them is null.
+
+    A plain sum would be cut to 13 places, so whole units and fractions are added separately.
+    """
+    terms = [total, *parts]
+    whole = " - ".join(f"IF({term} < 0, ceil({term}), floor({term}))" for term in terms)
+    fractions = " - ".join(f"CAST({term} % 1 AS DECIMAL(14,14))" for term in terms)
+    return F.expr(f"IF(abs({whole}) > {len(terms)}, false, INT({whole}) + {fractions} = 0)")
+
+
 def truncated(amount: str) -> Column:
     """Cut toward zero to the 5 places that reports show. Apply it once, after summing."""
     return F.expr(f"CAST(IF({amount} < 0, ceil({amount}, 5), floor({amount}, 5)) AS {REPORTED})")

@@ -45,10 +45,14 @@ def refused_user_updates(
     return refused.select(*updates.columns, "reasons").distinct()
 
 
+def current_users(versions: DataFrame) -> DataFrame:
+    """The winning version of each user."""
+    return latest(versions, ["id_user"], USER_DETAILS)
+
+
 def updated_users(users: DataFrame, usable_updates: DataFrame) -> DataFrame:
     """``users`` after all the updates, which may add users."""
-    versions = users.unionByName(usable_updates, allowMissingColumns=True)
-    return latest(versions, ["id_user"], USER_DETAILS)
+    return current_users(users.unionByName(usable_updates, allowMissingColumns=True))
 
 
 def updated_currencies(currencies: DataFrame, rate_updates: DataFrame) -> DataFrame:
@@ -58,15 +62,17 @@ def updated_currencies(currencies: DataFrame, rate_updates: DataFrame) -> DataFr
     return currencies.select("id_currency", "name_currency").join(rates, "id_currency")
 
 
-def compare_users(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The users in ``after`` with an ``outcome``: ``inserted``, ``updated`` or ``kept``."""
-    earlier = before.selectExpr("id_user", "struct(id_currency, id_country) AS earlier")
-    return after.join(earlier, "id_user", "left").selectExpr(
-        "id_user",
-        *USER_DETAILS,
-        """CASE WHEN earlier IS NULL THEN 'inserted'
-                WHEN earlier = struct(id_currency, id_country) THEN 'kept'
-                ELSE 'updated' END AS outcome""",
+def with_outcomes(
+    before: DataFrame, after: DataFrame, key: str, values: Sequence[str]
+) -> DataFrame:
+    """The rows of ``after`` with an ``outcome``: ``inserted``, ``updated`` or ``kept``."""
+    state = f"struct({', '.join(values)})"
+    return after.join(before.selectExpr(key, f"{state} AS earlier"), key, "left").selectExpr(
+        key,
+        *values,
+        f"""CASE WHEN earlier IS NULL THEN 'inserted'
+                 WHEN earlier = {state} THEN 'kept'
+                 ELSE 'updated' END AS outcome""",
     )
 
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import ceil_day, day_range, literal, midnight, one_of
+from daybook.functions.calendar import ceil_day, day_range, literal, midnight, on_days
 from daybook.operators.joins import join_small
 from daybook.sources.scratch import freeze
 
@@ -49,7 +49,7 @@ class PeriodSet:
             .select("op_date", "dt_from", "dt_to")
         )
         at_ends = join_small(
-            operations.where(one_of("op_date", (day for day in self._end_days if day < horizon))),
+            operations.where(on_days("op_date", (day for day in self._end_days if day < horizon))),
             incomplete_days,
             "op_date",
             "semi",

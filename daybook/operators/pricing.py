@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import money
-from daybook.functions.money import DIRECTIONS, MEASURES
+from daybook.functions.money import BASE_MEASURES, DIRECTIONS, MEASURES
 from daybook.model import Ledger
-from daybook.operators.joins import join_small, lookup
+from daybook.operators.joins import fits_broadcast, join_small, lookup
 
 
 def with_users(operations: DataFrame, users: DataFrame) -> DataFrame:
@@ -74,9 +74,22 @@ def merge_measures(partial_sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def country_type_sums(ledger: Ledger, by: Sequence[str] = ()) -> DataFrame:
-    """``n_operations`` and exact base-currency measures per country, type and ``by``."""
-    operations = with_users(ledger.operations, ledger.users)
-    amounts = sum_amounts(operations, [*by, "id_country", "id_currency"])
+    """``n_operations`` and exact base-currency measures per country, type and ``by``.
+
+    If the users must be shuffled, operations are summed per user first, which also disposes of hot
+    users. With ``by`` that would hardly reduce them, so they are joined as they are.
+    """
+    keys = [*by, "id_country", "id_currency"]
+    users = ledger.users.select("id_user", "id_currency", "id_country")
+    if by or fits_broadcast(users):
+        amounts = sum_amounts(with_users(ledger.operations, users), keys)
+    else:
+        amounts = (
+            sum_amounts(ledger.operations, ["id_user"])
+            .join(users, "id_user")
+            .groupBy(*keys, "id_type_oper", "move")
+            .agg(*money.sums(["amount_oper", "n_operations"]))
+        )
     return price_by_country(with_rates(amounts, ledger.currencies), ledger, by)
 
 
@@ -102,6 +115,12 @@ def user_sums(ledger: Ledger) -> DataFrame:
     return in_both_currencies(with_rates(own.join(users, "id_user"), ledger.currencies))
 
 
+def merge_user_sums(partial_sums: DataFrame) -> DataFrame:
+    """Add up rows of ``user_sums`` by user."""
+    summed = money.sums(["n_operations", *MEASURES, *BASE_MEASURES])
+    return partial_sums.groupBy("id_user").agg(F.expr("max(last_dt) AS last_dt"), *summed)
+
+
 def in_both_currencies(sums: DataFrame) -> DataFrame:
     """Add the ``base_`` measures to own-currency sums that have a ``base_rate``."""
     return sums.withColumns({f"base_{name}": money.to_base(name, "base_rate") for name in MEASURES})

@@ -1,14 +1,20 @@
 """What the ledger and the log accept. Each check adds ``reasons``, which is empty for good rows."""
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.json_text import breaks_json
 from daybook.functions.rules import failed_checks, parse_amount, parse_time
-from daybook.operators.joins import flag_unknown
+from daybook.model import Ledger
+from daybook.operators.consolidation import SUMMARY_KEY
+from daybook.operators.joins import flag_unknown, join_small
 from daybook.schemas import KEYS, NAME_LIMITS, PAYLOAD_COLUMNS, REFERENCES, SCHEMAS
+from daybook.sources.scratch import stage
+
+_RECORD_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -21,15 +27,20 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reasons <> ''")
 
 
+def as_records(rejected_rows: DataFrame, table: str) -> DataFrame:
+    """Rejected rows of any table as its ``table_name``, their ``reasons`` and a JSON ``record``."""
+    record = F.to_json(F.struct(*rejected_rows.drop("reasons").columns), _RECORD_FORMAT)
+    return rejected_rows.select(F.lit(table).alias("table_name"), "reasons", record.alias("record"))
+
+
 def check_ledger_rows(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Check a ledger table for missing values, negative ids, overlong names and unknown ids."""
     required = [field.name for field in SCHEMAS[table] if not field.nullable]
     failures = {
         "missing_value": F.expr(" OR ".join(f"{column} IS NULL" for column in required)),
         f"negative_{KEYS[table]}": F.expr(f"{KEYS[table]} < 0"),
+        **_overlong_names(rows),
     }
-    for column in NAME_LIMITS.keys() & rows.columns:
-        failures[f"long_{column}"] = F.expr(f"length({column}) > {NAME_LIMITS[column]}")
     flagged = rows
     for parent in REFERENCES.get(table, ()):
         flagged = flag_unknown(flagged, parents[parent], KEYS[parent])
@@ -37,6 +48,32 @@ def check_ledger_rows(rows: DataFrame, table: str, parents: Mapping[str, DataFra
     return flagged.withColumn("reasons", failed_checks(failures)).select(*rows.columns, "reasons")
 
 
+def check_changes(changes: DataFrame, table: str, stored: DataFrame) -> DataFrame:
+    """Check changes to a small table for overlong names, and for ids that ``stored`` lacks."""
+    key = KEYS[table]
+    unknown = {f"unknown_{key}": F.expr(f"{key} IS NOT NULL AND unknown_{key}")}
+    reasons = failed_checks(_overlong_names(changes) | unknown).alias("reasons")
+    return flag_unknown(changes, stored, key).select(*changes.columns, reasons)
+
+
+def check_summary_rows(rows: DataFrame, ledger: Ledger, as_of: date) -> DataFrame:
+    """Check summary rows for unknown ids and open days, and the sound ones for a later version."""
+    flagged = flag_unknown(rows, ledger.countries, "id_country")
+    flagged = flag_unknown(flagged, ledger.type_opers, "id_type_oper")
+    failures = {name: F.col(name) for name in ("unknown_id_country", "unknown_id_type_oper")}
+    failures["open_day"] = F.col("report_date") >= as_of
+    checked = flagged.withColumn("reasons", failed_checks(failures))
+    repeated = stage(
+        accepted(checked)
+        .groupBy(*SUMMARY_KEY)
+        .agg(F.expr("max(row_id) AS last_row_id"), F.expr("count(*) AS n_rows"))
+        .where("n_rows > 1")
+    )
+    return join_small(checked, repeated, SUMMARY_KEY, "left").selectExpr(
+        *rows.columns, "IF(reasons = '' AND row_id < last_row_id, 'superseded', reasons) AS reasons"
+    )
+
+
 def check_requests(feed: DataFrame, users: DataFrame, type_opers: DataFrame) -> DataFrame:
     """Check requests to insert an operation: one row per request, with ``n_copies``."""
     flagged = flag_unknown(feed.select(*SCHEMAS["operation_feed"].names), users, "id_user")
@@ -72,3 +109,8 @@ def check_log_rows(log: DataFrame) -> DataFrame:
     """Check log rows; the reasons are the names of the payloads that are not JSON."""
     failures = {column: breaks_json(column) for column in PAYLOAD_COLUMNS}
     return log.withColumn("reasons", failed_checks(failures))
+
+
+def _overlong_names(rows: DataFrame) -> dict[str, Column]:
+    names = NAME_LIMITS.keys() & rows.columns
+    return {f"long_{name}": F.length(name) > NAME_LIMITS[name] for name in names}

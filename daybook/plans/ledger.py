@@ -14,7 +14,7 @@ from daybook.reports.audits import column_profile
 from daybook.schemas import LEDGER_TABLES
 from daybook.sources.csv_files import write_csv
 from daybook.sources.files import load_ledger, read_checked, read_operations, read_table
-from daybook.sources.scratch import scratch_path, stage
+from daybook.sources.scratch import scratch_path, stage, staging_scope
 from daybook.sources.warehouse import Warehouse
 from daybook.upkeep.dimensions import merge_user_updates
 from daybook.upkeep.ledger import (
@@ -25,6 +25,7 @@ from daybook.upkeep.ledger import (
     quarantine_requests,
     store_table,
 )
+from daybook.upkeep.per_user import fold_changes
 from daybook.upkeep.tables import REJECTED_REQUESTS, SOURCE_TABLES, USERS
 
 PULL_DAYS = (date(2019, 5, 20), date(2019, 6, 1))
@@ -110,8 +111,9 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, users, type_opers = (
         read_table(spark, data_dir, name) for name in ("operation_feed", "users", "type_opers")
     )
-    checked = validation.check_requests(feed, users, type_opers)
-    quarantine_requests(warehouse, stage(validation.rejected(checked)))
+    with staging_scope(spark):
+        checked = validation.check_requests(feed, users, type_opers)
+        quarantine_requests(warehouse, stage(validation.rejected(checked)))
     stored = warehouse.table(REJECTED_REQUESTS).read()
     return stored.select("request_id", "reasons", "n_copies", "dt", "amount_oper")
 
@@ -122,7 +124,9 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store_table(warehouse, "users", ledger.users)
     updates = read_table(spark, data_dir, "user_updates")
     merge_user_updates(warehouse, updates, ledger.currencies, ledger.countries)
-    return changes.compare_users(ledger.users, warehouse.table(USERS).read())
+    stored = warehouse.table(USERS)
+    fold_changes(stored)
+    return changes.with_outcomes(ledger.users, stored.read(), "id_user", changes.USER_DETAILS)
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,13 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import StringType
 
-from daybook.plans.shared_sql import CHECKED_REQUESTS, UPDATED_USERS, USABLE_UPDATES, VALID_REQUESTS
+from daybook.plans.shared_sql import (
+    CHECKED_REQUESTS,
+    INSTALLED,
+    UPDATED_USERS,
+    USABLE_UPDATES,
+    VALID_REQUESTS,
+)
 from daybook.schemas import LEDGER_TABLES, SCHEMAS
 
 
@@ -26,23 +32,10 @@ LEDGER_PROFILE = _profile(LEDGER_TABLES)
 
 SOURCE_TABLES_PROFILE = _profile([*LEDGER_TABLES, "log_check_user"])
 
-LEDGER_LOAD = """
-    WITH good_countries AS (
-        FROM countries WHERE id_country >= 0 AND coalesce(length(name_country), 0) <= 50),
-    good_currencies AS (
-        FROM currencies WHERE id_currency >= 0 AND coalesce(length(name_currency), 0) <= 255),
-    good_type_opers AS (
-        FROM type_opers WHERE id_type_oper >= 0 AND coalesce(length(name_oper), 0) <= 255),
-    good_users AS (
-        FROM users JOIN good_countries USING (id_country) JOIN good_currencies USING (id_currency)
-        WHERE id_user >= 0),
-    good_operations AS (
-        FROM operations JOIN good_users USING (id_user) JOIN good_type_opers USING (id_type_oper)
-        WHERE id_operation >= 0)
-""" + " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS n_read,
-               count(*) AS n_loaded, (SELECT count(*) FROM {table}) - count(*) AS n_rejected
-        FROM good_{table}"""
+LEDGER_LOAD = f"WITH {INSTALLED}" + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM main.{table}) AS n_read,
+               count(*) AS n_loaded, (SELECT count(*) FROM main.{table}) - count(*) AS n_rejected
+        FROM {table}"""
     for table in LEDGER_TABLES
 )
 

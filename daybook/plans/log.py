@@ -17,7 +17,15 @@ from daybook.sources.files import load_ledger, read_log, read_operations, read_t
 from daybook.sources.scratch import freeze
 from daybook.sources.warehouse import Warehouse
 from daybook.upkeep.compaction import compact, file_inventory
-from daybook.upkeep.log import append_log, digest_and_rotate, ingest_log, read_digest, rotate_log
+from daybook.upkeep.log import (
+    append_log,
+    appending_log,
+    digest_and_rotate,
+    drop_expired_days,
+    ingest_log,
+    read_digest,
+    rotate_log,
+)
 from daybook.upkeep.nightly import run_upkeep
 from daybook.upkeep.tables import LOG
 
@@ -106,6 +114,30 @@ def log_rotation_catch_up(
     )
 
 
+def log_rotation_during_append(
+    spark: SparkSession, data_dir: str, as_of: date = TODAY
+) -> DataFrame:
+    """Rotate the log in the middle of an append and again after it; count each day's rows."""
+    log, warehouse = read_log(spark, data_dir), Warehouse.scratch(spark)
+    stored = warehouse.table(LOG)
+
+    def day_counts(name: str) -> DataFrame:
+        return freeze(stored.read().groupBy("log_date").agg(F.count("*").alias(name)))
+
+    append_log(warehouse, log.where("minute(dt) % 2 = 0"))
+    before = day_counts("n_before")
+    with appending_log(warehouse, log.where("minute(dt) % 2 = 1")):
+        drop_expired_days(warehouse, Retention(as_of))
+    between = day_counts("n_between")
+    drop_expired_days(warehouse, Retention(as_of))
+    after = retention.day_inventory(stored.read())
+
+    days = log.select("log_date").distinct()
+    for counts in before, between, after.selectExpr("log_date", "n_rows n_after", "payload_bytes"):
+        days = days.join(counts, "log_date", "left")
+    return days.fillna(0)
+
+
 def log_digest_before_drop(
     spark: SparkSession, data_dir: str, run_days: Sequence[date] = DIGEST_DAYS
 ) -> DataFrame:

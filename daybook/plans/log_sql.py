@@ -57,6 +57,13 @@ ROTATION_RUNS = f"""
       ON log_date <= run_date AND (log_date < previous - 15) IS NOT TRUE
     GROUP BY run_no, run_date"""
 
+ROTATION_DURING_APPEND = f"""
+    SELECT log_date, count(*) FILTER (minute(dt) % 2 = 0) AS n_before,
+           count(*) FILTER (minute(dt) % 2 = 1 OR log_date >= '2019-05-21') AS n_between,
+           count(*) FILTER (log_date >= '2019-05-21') AS n_after,
+           CASE WHEN log_date >= '2019-05-21' THEN {PAYLOAD_BYTES} ELSE 0 END AS payload_bytes
+    FROM ({STORED_LOG}) GROUP BY log_date"""
+
 LOG_DIGEST = f"""
     SELECT log_date, id_action, message, count(*) AS n_rows, count(DISTINCT id_user) AS n_users
     FROM ({STORED_LOG}) WHERE log_date < '2019-05-21' GROUP BY ALL"""

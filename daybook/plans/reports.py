@@ -1,24 +1,30 @@
 """Reports on the ledger: by country and type, by user, and by popularity."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.calendar import DAY
-from daybook.functions.money import MEASURES
+from daybook.functions.money import MEASURES, REPORTED
 from daybook.model import Period
 from daybook.operators import pricing
 from daybook.operators.consolidation import consolidate
 from daybook.operators.periods import PeriodSet
 from daybook.plans.defaults import LAST_REFRESH, PERIOD, TODAY, USER
 from daybook.reports import accounts, export, popularity, revaluation, statements, trends, turnover
-from daybook.sources.files import load_ledger, read_operations, read_table
+from daybook.reports.stored import export_stored_report
+from daybook.schemas import LEDGER_TABLES
+from daybook.sources.files import load_ledger, read_checked, read_operations, read_table
 from daybook.sources.scratch import scratch_path
 from daybook.sources.warehouse import Warehouse
 from daybook.upkeep.dimensions import merge_rate_updates
-from daybook.upkeep.ledger import store_table
+from daybook.upkeep.ledger import install_ledger, store_table
 from daybook.upkeep.summary import horizon, refresh_summary, report_from_summary
-from daybook.upkeep.tables import CURRENCIES, SUMMARY
+from daybook.upkeep.tables import CURRENCIES, SUMMARY, open_ledger
+
+# The column that stands for each exported report in an overview of all three.
+MAIN_FIGURES = {"turnover": "turnover", "user": "turnover", "popular": "n_operations"}
 
 
 def turnover_report(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
@@ -181,6 +187,30 @@ def popularity_by_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.popularity_by_country_day(load_ledger(spark, data_dir))
 
 
+def warehouse_reports(
+    spark: SparkSession,
+    data_dir: str,
+    id_user: int = USER,
+    period: Period = PERIOD,
+    as_of: date = TODAY,
+    folder: str = "",
+) -> DataFrame:
+    """Install a warehouse, export all three reports from it, and list the files' main figures."""
+    warehouse, folder = Warehouse.scratch(spark), _export_folder(spark, folder)
+    install_ledger(warehouse, {name: read_checked(spark, data_dir, name) for name in LEDGER_TABLES})
+    refresh_summary(warehouse, open_ledger(warehouse), as_of)
+    overviews = (
+        export_stored_report(warehouse, report, period, id_user, f"{folder}/{report}").selectExpr(
+            f"'{report}' AS report",
+            "row_no",
+            "name_oper",
+            f"CAST(IF(row_no > 0, {figure}, NULL) AS {REPORTED}) AS figure",
+        )
+        for report, figure in MAIN_FIGURES.items()
+    )
+    return reduce(DataFrame.union, overviews)
+
+
 def currency_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover and commission per currency, showing the money that a missing rate hides."""
     return accounts.currency_turnover(load_ledger(spark, data_dir))

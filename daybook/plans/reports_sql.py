@@ -9,6 +9,7 @@ from daybook.plans.shared_sql import (
     EXACT_SUMS,
     EXACT_VALUES,
     IN_PERIOD,
+    INSTALLED,
     LATEST_RATES,
     RATE_HISTORY,
     STATEMENT_SUMS,
@@ -160,6 +161,16 @@ POPULAR_OPERATIONS_EXPORT = _export(
     f"SELECT *, popularity AS row_no FROM ({POPULAR_OPERATIONS})", POPULARITY_TITLES
 )
 
+WAREHOUSE_REPORTS = f"""
+    WITH {INSTALLED}
+    SELECT * REPLACE (try_cast(figure AS DECIMAL(30,5)) AS figure)
+    FROM (SELECT 'turnover' AS report, row_no, name_oper, turnover AS figure
+          FROM ({TURNOVER_REPORT_EXPORT})
+          UNION ALL
+          SELECT 'user', row_no, name_oper, turnover FROM ({USER_REPORT_EXPORT})
+          UNION ALL
+          SELECT 'popular', row_no, name_oper, n_operations FROM ({POPULAR_OPERATIONS_EXPORT}))"""
+
 POPULAR_OPERATIONS_PERIODS = f"""
     SELECT *, row_number() OVER (PARTITION BY period_id {BY_POPULARITY})::INT AS popularity
     FROM (SELECT period_id, id_type_oper, name_oper, count(*) AS n_operations

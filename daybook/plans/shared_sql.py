@@ -77,6 +77,21 @@ def country_report(rows: str, by: str = "") -> str:
             FROM {rows} GROUP BY {by} ROLLUP (name_country, name_oper) HAVING count(*) > 0) sums"""
 
 
+# The five ledger tables as installed, each in the place of the given one.
+INSTALLED = """
+    countries AS (
+        FROM main.countries WHERE id_country >= 0 AND coalesce(length(name_country), 0) <= 50),
+    currencies AS (
+        FROM main.currencies WHERE id_currency >= 0 AND coalesce(length(name_currency), 0) <= 255),
+    type_opers AS (
+        FROM main.type_opers WHERE id_type_oper >= 0 AND coalesce(length(name_oper), 0) <= 255),
+    users AS (
+        FROM main.users SEMI JOIN countries USING (id_country)
+        SEMI JOIN currencies USING (id_currency) WHERE id_user >= 0),
+    operations AS (
+        FROM main.operations SEMI JOIN users USING (id_user)
+        SEMI JOIN type_opers USING (id_type_oper) WHERE id_operation >= 0)"""
+
 ARRIVALS = """(
     SELECT *, coalesce(arrival_day > dt::DATE, false) AS is_late
     FROM (SELECT *, max(dt::DATE) OVER (

@@ -9,12 +9,13 @@ from daybook.operators.consolidation import SUMMARY_KEY
 from daybook.plans.defaults import BATCHES, TODAY
 from daybook.plans.ledger import INSERTED_COLUMNS
 from daybook.reports.retention import day_inventory
-from daybook.sources.files import load_ledger, read_table
+from daybook.sources.files import load_ledger
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming import ingestion, summaries
-from daybook.streaming.replay import Replay, instalments, replay_table
+from daybook.streaming.replay import Replay, replay_table
 from daybook.upkeep import tables
 from daybook.upkeep.ledger import pull_operations, store_table
+from daybook.upkeep.per_user import read_per_user
 from daybook.upkeep.summary import refresh_summary
 
 STREAM_STARTED_ON = date(2019, 6, 1)
@@ -54,7 +55,7 @@ def stream_user_totals(spark: SparkSession, data_dir: str, batches: int = BATCHE
     ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
     job = summaries.keep_user_totals(warehouse, ledger)
     replay_table(spark, data_dir, "operations", job, batches)
-    totals = warehouse.table(tables.USER_TOTALS).read().drop("user_bucket")
+    totals = read_per_user(warehouse.table(tables.USER_TOTALS))
     return totals.withColumns({name: truncated(name) for name in MEASURES + BASE_MEASURES})
 
 
@@ -75,7 +76,7 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str, batches: int = BATC
     stored = warehouse.table(tables.OPERATIONS)
     before = stored.last_batch()
     job = ingestion.insert_requests(warehouse, ledger)
-    replay_table(spark, data_dir, "operation_feed", job, batches)
+    replay_table(spark, data_dir, "operation_feed", job, batches, in_order=True)
     return stored.read(after_batch=before).select(*INSERTED_COLUMNS)
 
 
@@ -85,7 +86,7 @@ def stream_users_upsert(spark: SparkSession, data_dir: str, batches: int = BATCH
     store_table(warehouse, "users", ledger.users)
     job = ingestion.apply_user_updates(warehouse, ledger)
     replay_table(spark, data_dir, "user_updates", job, batches)
-    return warehouse.table(tables.USERS).read().drop("user_bucket")
+    return read_per_user(warehouse.table(tables.USERS))
 
 
 def stream_log_retention(
@@ -96,9 +97,8 @@ def stream_log_retention(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Land a log stream by day under retention, across a stop of several days."""
-    warehouse, replay = Warehouse.scratch(spark), Replay(spark, tables.LOG.name)
-    log = read_table(spark, data_dir, tables.LOG.name)
-    parts = instalments(log, "unix_date(to_date(dt))", batches)
+    warehouse, replay = Warehouse.scratch(spark), Replay(spark, data_dir, tables.LOG.name)
+    parts = replay.by_file(batches)
     replay.send(parts[:-1], ingestion.land_log(warehouse, today=lambda: started_on))
     replay.send(parts[-1:], ingestion.land_log(warehouse, today=lambda: as_of))
     days = day_inventory(warehouse.table(tables.LOG).read())

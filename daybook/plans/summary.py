@@ -13,12 +13,13 @@ from daybook.operators import arrival, changes, consolidation
 from daybook.operators.consolidation import SUMMARY_KEY
 from daybook.plans.defaults import LAST_REFRESH, PERIOD, TODAY
 from daybook.reports import audits, turnover
-from daybook.sources.files import load_ledger, read_operations, read_table
+from daybook.sources.files import load_ledger, read_checked, read_operations, read_table
 from daybook.sources.scratch import freeze
 from daybook.sources.warehouse import Warehouse
 from daybook.upkeep import summary
 from daybook.upkeep.ledger import ingest_requests, pull_operations
 from daybook.upkeep.tables import SUMMARY
+from daybook.upkeep.takeover import take_over_summary
 
 REFRESH_DAYS = (date(2019, 5, 20), date(2019, 5, 21), date(2019, 5, 21), date(2019, 5, 24), TODAY)
 REBUILD_FROM = date(2019, 5, 28)
@@ -88,7 +89,7 @@ def daily_upsert(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> Dat
     """Repair, key by key, a summary that missed the late operations."""
     warehouse = Warehouse.scratch(spark)
     on_time, corrections = consolidation.split_by_lateness(load_ledger(spark, data_dir), as_of)
-    warehouse.table(SUMMARY).write(summary.stored_on(on_time, as_of))
+    summary.add_closed_days(warehouse, on_time, as_of)
     outcomes = summary.upsert_summary(warehouse, corrections, as_of)
     merged = _stored(warehouse).join(outcomes, SUMMARY_KEY, "left")
     return merged.selectExpr(*SUMMARY_KEY, "coalesce(outcome, 'kept') AS outcome", *MEASURES)
@@ -125,11 +126,17 @@ def summary_reconciliation(spark: SparkSession, data_dir: str, as_of: date = TOD
     return consolidation.find_drift(ledger, _with_updated_users(ledger, data_dir).users, as_of)
 
 
-def audit_summary(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Check each stored summary day for repeated keys, unknown ids and sums that do not add up."""
+def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each day of an inherited summary for repeated keys, unknown ids and faulty sums."""
+    inherited = read_table(spark, data_dir, "stored_summary")
+    return audits.summary_faults(inherited, load_ledger(spark, data_dir))
+
+
+def summary_takeover(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+    """Take over an inherited summary, enforcing its key and references, and bring it up to date."""
+    inherited = read_checked(spark, data_dir, "stored_summary")
     ledger, warehouse = load_ledger(spark, data_dir), Warehouse.scratch(spark)
-    summary.refresh_summary(warehouse, ledger, as_of)
-    return audits.summary_faults(_stored(warehouse), ledger)
+    return take_over_summary(warehouse, inherited, ledger, as_of)
 
 
 def _stored(warehouse: Warehouse, *extra: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the summary plans, stated in DuckDB's SQL."""
 
+from daybook.functions.money import MEASURES
 from daybook.plans.shared_sql import (
     ARRIVALS,
     CLOSED,
@@ -100,12 +101,26 @@ SUMMARY_RECONCILIATION = f"""
     USING (report_date, id_country, id_type_oper)
     WHERE stored.turnover IS DISTINCT FROM actual.turnover"""
 
-AUDIT_SUMMARY = f"""
+AUDIT_SUMMARY = """
     SELECT report_date, count(*) AS n_rows,
            count(*) - count(DISTINCT (id_country, id_type_oper)) AS n_repeated_keys,
            count(*) FILTER (id_country NOT IN (SELECT id_country FROM countries))
                AS n_unknown_countries,
            count(*) FILTER (id_type_oper NOT IN (SELECT id_type_oper FROM type_opers))
                AS n_unknown_types,
-           count(*) FILTER (commission + net <> turnover) AS n_unbalanced
-    FROM ({DAILY_CONSOLIDATION}) GROUP BY report_date"""
+           count(*) FILTER (try(commission + net = turnover) IS NOT TRUE) AS n_unbalanced,
+           count(*) FILTER ((turnover_debit IS NULL) <> (net_debit IS NULL)
+                            OR (turnover_credit IS NULL) <> (net_credit IS NULL)) AS n_one_sided
+    FROM stored_summary GROUP BY report_date"""
+
+CONTINUED_SUMMARY = f"""
+    WITH inherited AS (
+        SELECT report_date, id_country, id_type_oper, 'inherited' AS origin, {", ".join(MEASURES)}
+        FROM stored_summary JOIN countries USING (id_country) JOIN type_opers USING (id_type_oper)
+        WHERE report_date < '2019-06-05'
+        QUALIFY row_number() OVER (
+            PARTITION BY report_date, id_country, id_type_oper ORDER BY row_id DESC) = 1)
+    FROM inherited
+    UNION ALL BY NAME
+    SELECT *, 'computed' AS origin FROM ({DAILY_CONSOLIDATION})
+    WHERE (report_date <= (SELECT max(report_date) FROM inherited)) IS NOT TRUE"""

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import literal, one_of, time_slot
+from daybook.functions.calendar import literal, on_days, time_slot
 from daybook.functions.json_text import last_of_each_key, member_types
 from daybook.model import Period
 from daybook.operators.joins import lookup
@@ -102,9 +102,10 @@ def log_sessions(log: DataFrame, operations: DataFrame, gap: timedelta = SESSION
     )
     covered = F.sequence(time_slot("session_start", gap), time_slot("session_end", gap))
     session_slots = stage(sessions.withColumn("slot", F.explode(covered)))
-    # The ledger reaches much further back than the log, and only the log's days can match.
-    log_days = [day for (day,) in log.select("log_date").distinct().collect()]
-    operations = operations.where(one_of("op_date", log_days))
+    # The ledger reaches much further back than the log, and only the days of a visit can match.
+    spanned = "explode(sequence(CAST(session_start AS DATE), CAST(session_end AS DATE)))"
+    days = [day for (day,) in session_slots.selectExpr(spanned).distinct().collect()]
+    operations = operations.where(on_days("op_date", days))
     during = lookup(
         operations.select("id_operation", "id_user", "dt").withColumn("slot", time_slot("dt", gap)),
         session_slots,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.json_text import is_json
-from daybook.functions.money import difference
+from daybook.functions.money import DIRECTIONS, adds_up
 from daybook.model import Ledger
 from daybook.operators.joins import flag_unknown
 from daybook.reports.activity import payloads
@@ -88,26 +88,33 @@ def invalid_payloads(log: DataFrame) -> DataFrame:
 
 
 def summary_faults(summary: DataFrame, ledger: Ledger) -> DataFrame:
-    """Per summary day: its rows, repeated keys, unknown ids, and rows whose sums do not add up."""
+    """Per summary day: its rows, repeated keys, unknown ids, and rows with faulty sums.
+
+    A row is *unbalanced* unless commission and net add up to the turnover. It is *one-sided* if a
+    direction has a turnover but no net, or the reverse.
+    """
+    one_sided = " OR ".join(f"isnull(turnover_{way}) <> isnull(net_{way})" for way in DIRECTIONS)
     rows = flag_unknown(summary, ledger.countries, "id_country")
     rows = flag_unknown(rows, ledger.type_opers, "id_type_oper")
     return (
-        rows.withColumn("expected_net", difference("turnover", "commission"))
+        rows.withColumn("is_balanced", adds_up("turnover", "commission", "net"))
         .groupBy("report_date")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(*) - count(DISTINCT id_country, id_type_oper) AS n_repeated_keys"),
             F.expr("count_if(unknown_id_country) AS n_unknown_countries"),
             F.expr("count_if(unknown_id_type_oper) AS n_unknown_types"),
-            F.expr("count_if(net IS DISTINCT FROM expected_net) AS n_unbalanced"),
+            F.expr("count_if(is_balanced IS NOT TRUE) AS n_unbalanced"),
+            F.expr(f"count_if({one_sided}) AS n_one_sided"),
         )
     )
 
 
-def column_profile(tables: Tables) -> DataFrame:
+def column_profile(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """Per column: rows, nulls, exact distinct values and, for text, the total code points.
 
-    Comparing the profiles of two copies shows whether anything was lost between them.
+    Comparing the profiles of two copies shows whether anything was lost between them. With ``by``
+    there is one profile of the other columns for each value of those.
     """
 
     def findings(table: str, column: str, kind: str) -> str:
@@ -120,12 +127,13 @@ def column_profile(tables: Tables) -> DataFrame:
             BIGINT({n_chars}) AS n_chars)"""
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
-        cases = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in rows.columns)
-        values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
+        kinds = dict(rows.drop(*by).dtypes)
+        cases = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in kinds)
+        values = rows.groupingSets([[*by, name] for name in kinds], *rows.columns).agg(
             F.expr(f"CASE {cases} END AS grouped_by"), F.expr("count(*) AS copies")
         )
-        per_column = ", ".join(findings(table, *column) for column in rows.dtypes)
-        return values.selectExpr(f"inline(array({per_column}))")
+        per_column = ", ".join(findings(table, *column) for column in kinds.items())
+        return values.groupBy(*by).agg(F.expr(f"inline(array({per_column}))"))
 
     return _stacked(profile(table, rows) for table, rows in tables.items())
 

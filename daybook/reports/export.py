@@ -3,9 +3,10 @@
 These reports have one row per pair of names at most, so they are numbered and written by one task.
 """
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import BASE_MEASURES, MEASURES
@@ -64,3 +65,11 @@ def export_report(report: DataFrame, titles: Mapping[str, str], folder: str) ->
     rows = with_title_row(report, titles)
     rows.drop("row_no").write.options(**DIALECT).csv(folder)
     return rows
+
+
+def read_export(spark: SparkSession, titles: Mapping[str, str], folder: str) -> DataFrame:
+    """The rows of a file that ``export_report`` wrote, numbered by their place in it."""
+    # Under a null marker that no text equals, only an unquoted empty field is read as null.
+    reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex)
+    records = reader.csv(folder, ", ".join(f"{name} STRING" for name in titles), mode="FAILFAST")
+    return records.selectExpr("INT(monotonically_increasing_id()) AS row_no", "*")

@@ -5,15 +5,19 @@ Times are ``timestamp_ntz``: the ledger's wall clock, which no session time zone
 
 from pyspark.sql.types import (
     ByteType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
     ShortType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
 )
 
+from daybook.functions.money import MEASURES
+
 SCHEMAS: dict[str, StructType] = {
     "operations": StructType()
     .add("id_operation", LongType(), nullable=False)
@@ -72,6 +76,15 @@ SCHEMAS: dict[str, StructType] = {
     .add("id_user", LongType())
     .add("dt_from", TimestampNTZType())
     .add("dt_to", TimestampNTZType()),
+    "stored_summary": StructType(
+        [
+            StructField("row_id", LongType(), nullable=False),
+            StructField("report_date", DateType(), nullable=False),
+            StructField("id_country", LongType(), nullable=False),
+            StructField("id_type_oper", LongType(), nullable=False),
+            *(StructField(measure, DecimalType(38, 14)) for measure in MEASURES),
+        ]
+    ),
 }
 
 # The five ledger tables, each after the tables it refers to.

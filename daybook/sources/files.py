@@ -1,8 +1,11 @@
 """Input tables kept as ``<data_dir>/<table>.parquet``, each a file or a folder of files."""
 
+from collections import Counter
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from daybook.functions.calendar import literal
 from daybook.model import Ledger, with_day
@@ -44,6 +47,30 @@ def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table)
 
 
+def read_mapped(
+    spark: SparkSession, location: str, table: str, column_map: Mapping[str, str]
+) -> DataFrame:
+    """Read a Parquet export of ``table``, renaming its columns by ``column_map``.
+
+    Whole numbers of another width are converted. So that no column is lost or loaded as null
+    without notice, it is an error if the map names an absent column, if a column is filled twice,
+    or if one of the export's ends up under a name that the table lacks. Names are compared exactly.
+    """
+    rows, declared = spark.read.option("mergeSchema", True).parquet(location), SCHEMAS[table]
+    names = [column_map.get(name, name) for name in rows.columns]
+    faults = [f"{name} is not in the export" for name in column_map if name not in rows.columns]
+    faults += [f"{name} is filled twice" for name, count in Counter(names).items() if count > 1]
+    faults += [f"{name} is not one of its columns" for name in names if name not in declared.names]
+    if faults:
+        raise SchemaError(f"{table}: {'; '.join(faults)}")
+    rows = rows.toDF(*names)
+    given, wanted = (
+        {field.name: field.dataType for field in schema if isinstance(field.dataType, IntegralType)}
+        for schema in (rows.schema, declared)
+    )
+    return rows.withColumns({name: rows[name].cast(wanted[name]) for name in given.keys() & wanted})
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table``, failing on any that is missing or mistyped."""
     found = dict(rows.dtypes)
@@ -73,9 +100,11 @@ def apply_defaults(rows: DataFrame, table: str, now: datetime) -> DataFrame:
     )
 
 
-def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Follow a folder into which Parquet files of ``table`` keep arriving."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table as a stream. It is named by a pattern, which can also match a single file."""
+    return read_stream(spark, table_path(data_dir, f"{{{table}}}"), table)

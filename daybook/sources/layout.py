@@ -3,46 +3,105 @@
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import join_small
+
 # A modest write is still shared by a few tasks, each with enough rows to be worth starting.
 _FEW_WRITERS = 8
 _MIN_ROWS_PER_WRITER = 2_000
 
+_SAMPLED_PER_FILE = 64
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns and layout.
 
-    ``sort_by`` gives each file a narrow range of those columns, for lookups. ``rows_per_file``
-    sizes the files of a large table, which otherwise follow the session's shuffle partitions.
-    ``small`` promises that a partition is bounded by the dimension tables and fits one file.
+    ``partition_by`` names a column of days. A day is cut into files of about ``rows_per_file``,
+    each with a narrow range of the columns ``sort_by``, for lookups. ``small`` promises that a day
+    is bounded by the dimension tables and fits one file.
     """
 
     name: str
     columns: str
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
-    rows_per_file: int | None = None
+    rows_per_file: int = 4_000_000
     small: bool = False
 
     def lay_out(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows evenly over the writing tasks, while leaving few files.
-
-        Ranges split a large partition and put small ones together. Rows that tie on every sort
-        column are told apart by the task that read them, so even exact copies do not pile up.
-        """
+        """Distribute rows evenly over the writing tasks, while leaving few files."""
         if self.partition_by is None:
             return rows
         if self.small:
             return rows.repartition(_FEW_WRITERS, self.partition_by)
-        tagged = rows.withColumn("read_by", F.spark_partition_id())
-        order = [self.partition_by, *self.sort_by, "read_by"]
-        if self.rows_per_file is None:
-            return tagged.repartitionByRange(*order).drop("read_by")
-        return tagged.repartitionByRange(self._writers(rows.count()), *order).drop("read_by")
-
-    def _writers(self, n_rows: int) -> int:
-        at_least = min(1 + n_rows // _MIN_ROWS_PER_WRITER, _FEW_WRITERS)
-        return max(math.ceil(n_rows / self.rows_per_file), at_least)
+        return FilePlan(self, rows).lay_out(rows)
+
+
+class FilePlan:
+    """Which task writes which rows, from one pass over just the day and the sort columns.
+
+    That pass leaves a row per day: its size, its largest values, and the sampled places at which
+    its files start. Rows that tie on every sort column are told apart by the task that read them,
+    so even exact copies do not pile up.
+    """
+
+    def __init__(self, spec: TableSpec, rows: DataFrame) -> None:
+        self._spec = spec
+        file_of = f"({{}} * ceil(n_rows / {spec.rows_per_file})) DIV size(sample)".format
+        cuts = f"filter(sample, (_, at) -> at > 0 AND {file_of('at')} > {file_of('(at - 1)')})"
+        is_sampled = F.rand(0) < _SAMPLED_PER_FILE / spec.rows_per_file
+        days = (
+            self._placed(rows)
+            .withColumn("place", F.when(is_sampled, F.col("place")))
+            .groupBy(spec.partition_by)
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr("sort_array(collect_list(place)) AS sample"),
+                *(F.max(column).alias(column) for column in spec.sort_by),
+            )
+            .selectExpr("* EXCEPT (sample)", f"{cuts} AS cuts")
+        )
+        self._days = days.toArrow().sort_by(spec.partition_by)
+        self._schema = days.selectExpr(spec.partition_by, "cuts", "0 first_task", "0 ways").schema
+
+    def largest(self, sort_column: str) -> int | None:
+        """The largest value of a sort column; none if there are no rows."""
+        return pc.max(self._days[sort_column]).as_py()
+
+    def lay_out(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the planned rows, or some of them, to their tasks."""
+        tasks, n_tasks = self._tasks()
+        planned = rows.sparkSession.createDataFrame(tasks, self._schema)
+        placed = join_small(self._placed(rows), planned, self._spec.partition_by, "left")
+        placed = placed.withColumn("file_no", F.lit(0))
+        # A binary search among the day's cuts, one step per binary digit of the file number.
+        for digit in reversed(range(max(map(len, tasks["cuts"]), default=0).bit_length())):
+            further = f"file_no + {2**digit}"
+            step = f"IF(get(cuts, {further} - 1) <= place, {further}, file_no)"
+            placed = placed.withColumn("file_no", F.expr(step))
+        task = F.expr("coalesce(first_task + file_no * ways + place.read_by % ways, 0) AS task")
+        return placed.select(*rows.columns, task).repartitionById(n_tasks, "task").drop("task")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        read_by = F.spark_partition_id().alias("read_by")
+        return rows.withColumn("place", F.struct(*self._spec.sort_by, read_by))
+
+    def _tasks(self) -> tuple[pa.Table, int]:
+        """Each day's first task, and the tasks per range of it. Small days share a task."""
+        sizes = self._days["n_rows"].to_pylist()
+        fair_share = max(sum(sizes) / _FEW_WRITERS, _MIN_ROWS_PER_WRITER)
+        per_task = min(fair_share, self._spec.rows_per_file)
+        first_tasks, ways, filled = [], [], 0.0
+        for n_rows, cuts in zip(sizes, self._days["cuts"]):
+            ways.append(max(int(n_rows / (len(cuts) + 1) / per_task), 1))
+            own_tasks = (len(cuts) + 1) * ways[-1]
+            first_tasks.append(math.ceil(filled) if own_tasks > 1 else int(filled))
+            filled = first_tasks[-1] + own_tasks if own_tasks > 1 else filled + n_rows / per_task
+        numbers = (pa.array(column, pa.int32()) for column in (first_tasks, ways))
+        columns = [self._days[self._spec.partition_by], self._days["cuts"], *numbers]
+        return pa.table(columns, self._schema.names), max(math.ceil(filled), 1)

@@ -5,15 +5,17 @@ files are in place. So every write goes to a ``batch_no`` folder of its own insi
 counts only once a table property names that batch. Batches that were replaced or never finished
 are then dropped through the catalog. No job deletes a path.
 
-Between writes the tables are ordinary ones that any SQL user can query. A table takes one writer
-at a time.
+Between writes the tables are ordinary ones that any SQL user can query. Of two writes that
+overlap, one lands whole and the other raises ``ConflictError``. Days can be dropped at any time.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -22,15 +24,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import literal, one_of
+from daybook.functions.calendar import on_days
 from daybook.sources.layout import TableSpec
 from daybook.sources.scratch import freeze, scratch_path
 
-Partition = date | int
 Marks = Mapping[str, int | str | None]
 
 _PROPERTY = "daybook.commit"
 
+# The catalog cannot compare and swap, so threads take turns to read and change a commit record.
+_RECORD_LOCK = threading.Lock()
+
+
+class ConflictError(RuntimeError):
+    """Another write got in the way of this one, which stored nothing and can be repeated."""
+
 
 class Delivery(NamedTuple):
     """One of the numbered batches of a source. A table takes each delivery once."""
@@ -46,17 +54,23 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    """The last finished write, and whether anything may be left to drop."""
+    """The last finished write, and the batches that were begun but do not count."""
 
     batch_no: int = 0
     marks: Marks = field(default_factory=dict)
     replaced: list[str] = field(default_factory=list)
-    tidy: bool = True
+    unfinished: list[int] = field(default_factory=list)
+    busy: bool = False
 
-    def counts(self, partition: str, batch_no: int) -> bool:
-        """Whether a batch of a partition is part of the table."""
+    @property
+    def last_begun(self) -> int:
+        """The only batch that may still be published."""
+        return max([self.batch_no, *self.unfinished])
+
+    def counts(self, day: str, batch_no: int) -> bool:
+        """Whether a batch of a day is part of the table."""
         if batch_no < self.batch_no:
-            return partition not in self.replaced
+            return day not in self.replaced and batch_no not in self.unfinished
         return batch_no == self.batch_no
 
 
@@ -69,7 +83,8 @@ class Table:
         self.name = f"{_quoted(database)}.{_quoted(spec.name)}"
         self._folders = [*filter(None, [spec.partition_by]), "batch_no"]
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}, batch_no BIGINT)"
+            f"CREATE TABLE IF NOT EXISTS {self.name}"
+            f" ({spec.columns}, added_in BIGINT, batch_no BIGINT)"
             " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
             f" PARTITIONED BY ({', '.join(self._folders)})"
             f" TBLPROPERTIES ('{_PROPERTY}' = :commit)",
@@ -77,25 +92,33 @@ class Table:
         )
 
     def read(self, after_batch: int = 0) -> DataFrame:
-        """The rows stored now. Use the result before any of them is replaced or dropped."""
+        """The rows stored now, or those added after a batch. Use them before they are replaced."""
+        return self.with_batches(after_batch).drop("added_in", "batch_no")
+
+    def with_batches(self, after_batch: int = 0) -> DataFrame:
+        """Like ``read``, with the ``batch_no`` that holds a row and the one it was ``added_in``."""
         commit = self._load()
-        rows = self.spark.table(self.name).where(
-            f"batch_no > {after_batch} AND batch_no <= {commit.batch_no}"
-        )
+        rows = self.spark.table(self.name).where(f"batch_no <= {commit.batch_no}")
+        if after_batch:
+            rows = rows.where(f"batch_no > {after_batch} AND added_in > {after_batch}")
+        if commit.unfinished:
+            rows = rows.where(~F.col("batch_no").isin(commit.unfinished))
         if commit.replaced:
-            replaced = self._within(map(_parse, commit.replaced))
-            rows = rows.where(~replaced | F.expr(f"batch_no = {commit.batch_no}"))
-        return rows.drop("batch_no")
+            rows = rows.where(~self._on(commit.replaced) | F.expr(f"batch_no = {commit.batch_no}"))
+        return rows
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that hold rows, ascending. Asks the catalog and reads no data."""
+    def partitions(self) -> list[date]:
+        """The days that hold rows, ascending. Asks the catalog and reads no data."""
+        return sorted(map(date.fromisoformat, self.batches_per_day()))
+
+    def batches_per_day(self) -> Counter[str]:
+        """How many batch folders each day has. A table without days has them all under ``""``."""
         commit = self._load()
-        return sorted({_parse(value) for value, no in self._listing() if commit.counts(value, no)})
+        return Counter(day for day, number in self._listing() if commit.counts(day, number))
 
-    def touched_by(self, rows: DataFrame) -> tuple[list[Partition], DataFrame]:
-        """The partitions that ``rows`` fall into, and what is stored in them."""
-        touched = [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
-        return touched, self.read().where(self._within(touched))
+    def touched_by(self, rows: DataFrame) -> list[date]:
+        """The days that ``rows`` fall on."""
+        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
     def last_batch(self) -> int:
         """The number of the last finished write; 0 before the first."""
@@ -116,40 +139,83 @@ class Table:
     def write(
         self,
         rows: DataFrame,
-        replacing: Iterable[Partition | str] = (),
+        replacing: Iterable[date | str] = (),
         *,
         marks: Marks | None = None,
         once: Delivery | None = None,
+        based_on: int | None = None,
         laid_out: bool = False,
+        optional: bool = False,
     ) -> None:
-        """Add ``rows`` and, in the same step, discard the earlier rows of ``replacing``.
+        """Add ``rows`` and, in the same step, discard the earlier rows of the days ``replacing``.
+
+        This is ``begin`` followed by ``publish``.
+        """
+        based_on = self.last_batch() if based_on is None else based_on
+        if not self.has_taken(once):
+            batch_no = self.begin(rows, based_on=based_on, laid_out=laid_out, optional=optional)
+            taken = {once.mark: once.number} if once else {}
+            self.publish(batch_no, replacing, {**(marks or {}), **taken})
+
+    def begin(
+        self,
+        rows: DataFrame,
+        *,
+        based_on: int | None = None,
+        laid_out: bool = False,
+        optional: bool = False,
+    ) -> int:
+        """Write ``rows`` as a new batch that does not count yet, and return its number.
 
         Columns are matched by name; those that ``rows`` lack are null. With ``laid_out`` the rows
-        are written from the tasks they are in.
+        are written from the tasks they are in. If they were worked out from the table itself,
+        ``based_on`` is its last batch at that time, and a later one is a conflict.
+
+        An unfinished write cannot be told from a stopped one, so it is given up in favour of this
+        one. An ``optional`` write, such as a compaction, gives way instead.
         """
-        if self.has_taken(once):
-            return
-        last = self._tidy_up()
-        marks = {**last.marks, **(marks or {}), **({once.mark: once.number} if once else {})}
-        commit = _Commit(last.batch_no + 1, marks, [str(value) for value in replacing])
+        with _RECORD_LOCK:
+            last = self._load()
+            if based_on not in (None, last.batch_no) or (optional and last.busy):
+                raise ConflictError(f"another job is writing {self.name}")
+            batch_no = last.last_begun + 1
+            self._save(replace(last, unfinished=[*last.unfinished, batch_no], busy=not optional))
+        if last.last_begun > last.batch_no or last.replaced:
+            self.spark.catalog.recoverPartitions(self.name)
+            self._drop_folders(lambda day, no: no < batch_no and not last.counts(day, no))
 
         batch = rows if laid_out else self.spec.lay_out(rows)
-        batch = batch.withColumn("batch_no", F.lit(commit.batch_no))
+        batch = batch.withColumn("batch_no", F.lit(batch_no))
         if self.spec.sort_by:
             batch = batch.sortWithinPartitions(*self._folders, *self.spec.sort_by)
-        given = batch.columns
-        batch = batch.selectExpr(
-            *(c if c in given else f"NULL AS {c}" for c in self.spark.table(self.name).columns)
-        )
-        self._save(replace(last, tidy=False))
-        batch.write.insertInto(self.name, overwrite=True)
-        self._publish(commit)
+        values = {"added_in": "batch_no"} | {column: column for column in batch.columns}
+        columns = (f"{values.get(c, 'NULL')} AS {c}" for c in self.spark.table(self.name).columns)
+        batch.selectExpr(*columns).write.insertInto(self.name, overwrite=True)
+        return batch_no
 
-    def overwrite(
-        self, rows: DataFrame, *, marks: Marks | None = None, once: Delivery | None = None
+    def publish(
+        self, batch_no: int, replacing: Iterable[date | str] = (), marks: Marks | None = None
     ) -> None:
-        """Replace the whole content of the table."""
-        self.write(rows, {value for value, _ in self._listing()}, marks=marks, once=once)
+        """Let a batch from ``begin`` count, unless another write has begun since."""
+        with _RECORD_LOCK:
+            last = self._load()
+            if last.last_begun != batch_no:
+                self._drop_folders(lambda _, no: no == batch_no and no in last.unfinished)
+                raise ConflictError(f"another job began to write {self.name} meanwhile")
+            unfinished = [no for no in last.unfinished if no != batch_no]
+            replaced = [str(day) for day in replacing]
+            commit = _Commit(batch_no, {**last.marks, **(marks or {})}, replaced, unfinished)
+            self._save(commit)
+        if replaced:
+            self._drop_folders(lambda day, no: no < batch_no and not commit.counts(day, no))
+            with _RECORD_LOCK:
+                if self._load() == commit:
+                    self._save(replace(commit, replaced=[]))
+
+    def overwrite(self, rows: DataFrame, **options) -> None:
+        """Replace the whole content of the table. Takes the options of ``write``."""
+        options = {"based_on": self.last_batch()} | options
+        self.write(rows, self.batches_per_day(), **options)
 
     def merge(
         self,
@@ -157,49 +223,42 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         *,
         once: Delivery | None = None,
+        **options,
     ) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``combine(their stored rows, rows)``."""
+        """Rewrite the days that ``rows`` touch as ``combine(their stored rows, rows)``."""
         if self.has_taken(once):
             return
-        rows = freeze(rows)
-        touched, stored = self.touched_by(rows)
-        self.write(combine(stored, rows), touched, once=once)
+        options, rows = {"based_on": self.last_batch()} | options, freeze(rows)
+        touched = self.touched_by(rows)
+        stored = self.read().where(on_days(self.spec.partition_by, touched))
+        self.write(combine(stored, rows), touched, once=once, **options)
 
-    def drop(self, partitions: Iterable[Partition]) -> None:
-        """Delete whole partitions and leave the files of all others alone."""
-        last = self._tidy_up()
-        if doomed := [str(value) for value in partitions]:
-            self._publish(_Commit(last.batch_no + 1, last.marks, doomed))
+    def drop(self, days: Iterable[date], up_to_batch: int | None = None) -> None:
+        """Delete what the finished writes, or those up to a batch, stored for these days.
 
-    def _within(self, partitions: Iterable[Partition]) -> Column:
-        column = self.spec.partition_by
-        return one_of(column, partitions) if column else F.lit(True)
+        The commit record and all other files are left alone, so a write in progress loses nothing.
+        """
+        doomed = set(map(str, days))
+        last = self.last_batch() if up_to_batch is None else up_to_batch
+        self._drop_folders(lambda day, no: day in doomed and no <= last)
 
-    def _publish(self, commit: _Commit) -> None:
-        self._save(commit)
-        if commit.replaced:
-            self._tidy_up()
+    def _on(self, days: list[str]) -> Column:
+        column = self.spec.partition_by
+        return on_days(column, map(date.fromisoformat, days)) if column else F.lit(True)
 
-    def _tidy_up(self) -> _Commit:
-        """Drop the batches that were replaced or never finished."""
-        commit = self._load()
-        if commit.tidy and not commit.replaced:
-            return commit
-        if not commit.tidy:
-            self.spark.catalog.recoverPartitions(self.name)
-        obsolete = [
-            f"PARTITION ({self.spec.partition_by} = {literal(_parse(value))}, batch_no = {number})"
-            if value
+    def _drop_folders(self, is_doomed: Callable[[str, int], bool]) -> None:
+        folders = [
+            f"PARTITION ({self.spec.partition_by} = DATE '{day}', batch_no = {number})"
+            if day
             else f"PARTITION (batch_no = {number})"
-            for value, number in self._listing()
-            if not commit.counts(value, number)
+            for day, number in self._listing()
+            if is_doomed(day, number)
         ]
-        if obsolete:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(obsolete)}")
-        return self._save(replace(commit, replaced=[], tidy=True))
+        if folders:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(folders)}")
 
     def _listing(self) -> list[tuple[str, int]]:
-        """Every partition value (empty if the table has none) and batch in the catalog."""
+        """Every day (empty if the table has none) and batch in the catalog."""
         listing = []
         for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             values = dict(part.split("=") for part in folder.split("/"))
@@ -212,12 +271,11 @@ class Table:
             raise ValueError(f"{self.name} exists but is not a Daybook table")
         return _Commit(**json.loads(properties[_PROPERTY]))
 
-    def _save(self, commit: _Commit) -> _Commit:
+    def _save(self, commit: _Commit) -> None:
         self.spark.sql(
             f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_PROPERTY}' = :commit)",
             {"commit": json.dumps(asdict(commit))},
         )
-        return commit
 
 
 class Warehouse:
@@ -244,9 +302,9 @@ class Warehouse:
             self._tables[spec] = Table(self.spark, self.database, spec)
         return self._tables[spec]
 
-
-def _parse(value: str) -> Partition:
-    return int(value) if value.isdigit() else date.fromisoformat(value)
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether a table has been created."""
+        return self.spark.catalog.tableExists(f"{_quoted(self.database)}.{_quoted(spec.name)}")
 
 
 def _quoted(identifier: str) -> str:

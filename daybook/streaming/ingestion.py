@@ -11,7 +11,8 @@ from daybook.sources.warehouse import Delivery, Warehouse
 from daybook.streaming.runner import Job
 from daybook.upkeep.dimensions import merge_user_updates
 from daybook.upkeep.ledger import ingest_requests
-from daybook.upkeep.log import append_log, drop_expired_days
+from daybook.upkeep.log import drop_expired_days
+from daybook.upkeep.tables import LOG
 
 
 def insert_requests(warehouse: Warehouse, ledger: Ledger) -> Job:
@@ -36,10 +37,13 @@ def land_log(
     warehouse: Warehouse, today: Callable[[], date] = date.today, keep_days: int = KEEP_DAYS
 ) -> Job:
     """Append the unexpired rows of a log stream, and delete stored days as ``today`` advances."""
+    log = warehouse.table(LOG)
 
     def job(rows: DataFrame, delivery: Delivery) -> None:
         retention = Retention(today(), keep_days)
-        append_log(warehouse, retention.retained(with_day(rows, "log_date")), delivery)
-        drop_expired_days(warehouse, retention)
+        marks = {"kept_from": str(retention.first_day)}
+        if log.mark("kept_from") != marks["kept_from"]:
+            drop_expired_days(warehouse, retention)
+        log.write(retention.retained(with_day(rows, "log_date")), marks=marks, once=delivery)
 
     return job

@@ -1,64 +1,71 @@
-"""Sending stored history through a streaming job, to bring its tables up to date from nothing."""
+"""Sending stored history through a streaming job, to bring its tables up to date from nothing.
 
-import math
+The table is streamed from where it lies and is never copied. Each batch is an *instalment*: a
+condition that the scan can answer from file names or Parquet statistics.
+"""
+
+import hashlib
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.schemas import KEYS
-from daybook.sources.files import read_stream, read_table, table_path
+from daybook.sources.files import read_table, stream_table
 from daybook.sources.scratch import scratch_path
 from daybook.streaming.runner import Job, start_stream
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, table: str, job: Job, batches: int, in_order: bool = False
-) -> None:
-    """Send a whole input table through ``job`` in about that many batches.
+class Replay:
+    """An input table as a stream, and the checkpoints of the instalments sent so far."""
 
-    A table of enough files is streamed from where it lies. One of fewer, or one whose batches must
-    follow the order of its key, is copied to an inbox part by part.
-    """
-    rows = read_table(spark, data_dir, table)
-    n_files = len(rows.inputFiles())
-    if in_order or n_files <= batches:
-        Replay(spark, table).send(instalments(rows, KEYS[table], batches), job)
-    else:
-        files_per_batch = math.ceil(n_files / batches)
-        stream = read_stream(spark, table_path(data_dir, table), table, files_per_batch)
-        start_stream(stream, job, scratch_path(spark, "progress")).awaitTermination()
+    def __init__(
+        self, spark: SparkSession, data_dir: str, table: str, checkpoint: str | None = None
+    ) -> None:
+        self._table = table
+        self._rows = read_table(spark, data_dir, table)
+        self._stream = stream_table(spark, data_dir, table)
+        self._checkpoint = checkpoint or scratch_path(spark, "progress")
 
+    def by_key(self, count: int) -> list[Column]:
+        """Instalments in the order of the table's key, the same however its files are cut."""
+        key = F.col(KEYS[self._table])
+        low, high = (bound or 0 for bound in self._rows.agg(F.min(key), F.max(key)).first())
+        cuts = sorted({low + (high + 1 - low) * part // count for part in range(1, count)})
+        return _between([key >= cut for cut in cuts], [key < cut for cut in cuts])
 
-def instalments(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
-    """All of ``rows`` in up to ``count`` consecutive ranges of a never-null whole number."""
-    levels = [part / count for part in range(1, count)]
-    positions = rows.selectExpr(f"{position} AS position")
-    cuts = sorted({int(cut) for cut in positions.approxQuantile("position", levels, 0.01)})
-    lower = ["true", *(f"{position} > {cut}" for cut in cuts)]
-    upper = [*(f"{position} <= {cut}" for cut in cuts), "true"]
-    return [rows.where(f"{after} AND {up_to}") for after, up_to in zip(lower, upper)]
+    def by_file(self, count: int) -> list[Column]:
+        """Instalments of consecutive files, for a job that takes rows in any order.
 
+        Only a file in which an instalment ends is read more than once.
+        """
+        name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+        names = sorted({path.rpartition("/")[2] for path in self._rows.inputFiles()}) or [""]
+        ends = (divmod(len(names) * part, count) for part in range(1, count))
+        places = [(names[file_no], share) for file_no, share in ends]
+        shared = self._rows.where(name.isin([file for file, share in places if share]))
+        sizes = dict(shared.groupBy(name).count().collect())
+        cuts = sorted({(file, sizes.get(file, 0) * share // count) for file, share in places})
+        return _between(
+            [(name >= file) & ((name > file) | (row >= at)) for file, at in cuts],
+            [(name <= file) & ((name < file) | (row < at if at else False)) for file, at in cuts],
+        )
 
-class Replay:
-    """An inbox in the scratch folder, and the checkpoint of the stream that follows it."""
+    def send(self, instalments: Iterable[Column], job: Job) -> None:
+        """Give ``job`` a batch per instalment, in turn. After a stop, just send them again."""
+        for instalment in instalments:
+            progress = f"{self._checkpoint}/{hashlib.sha256(str(instalment).encode()).hexdigest()}"
+            start_stream(self._stream.where(instalment), job, progress).awaitTermination()
 
-    def __init__(self, spark: SparkSession, table: str) -> None:
-        self._spark = spark
-        self._table = table
-        self._inbox = scratch_path(spark, "inbox")
-        self._checkpoint = scratch_path(spark, "progress")
 
-    def send(self, parts: Iterable[DataFrame], job: Job) -> None:
-        """Deliver each part as one batch.
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, job: Job, batches: int, in_order: bool = False
+) -> None:
+    """Send a whole input table through ``job`` in up to that many batches."""
+    replay = Replay(spark, data_dir, table)
+    replay.send(replay.by_key(batches) if in_order else replay.by_file(batches), job)
 
-        The stream resumes from its checkpoint once a part is completely written, so it never sees
-        the files of a part out of order.
-        """
-        for part in parts:
-            part.write.mode("append").parquet(self._inbox)
-            self.resume(job)
 
-    def resume(self, job: Job) -> None:
-        """Let the job take whatever it has not finished yet."""
-        stream = read_stream(self._spark, self._inbox, self._table)
-        start_stream(stream, job, self._checkpoint).awaitTermination()
+def _between(from_cut: list[Column], before_cut: list[Column]) -> list[Column]:
+    lower, upper = [F.lit(True), *from_cut], [*before_cut, F.lit(True)]
+    return [after & before for after, before in zip(lower, upper)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import money
 from daybook.functions.calendar import DAY, day_range, hour_start
-from daybook.functions.money import BASE_MEASURES, EXACT, MEASURES
+from daybook.functions.money import MEASURES
 from daybook.model import Ledger, with_day
 from daybook.operators.arrival import ArrivalClock
 from daybook.operators.consolidation import SUMMARY_KEY, consolidate
@@ -95,19 +95,9 @@ def publish_live_report(
 def keep_user_totals(warehouse: Warehouse, ledger: Ledger) -> Job:
     """Keep every user's exact lifetime totals, in their own and the base currency."""
     totals = warehouse.table(tables.USER_TOTALS)
-    summed = ["n_operations", *MEASURES, *BASE_MEASURES]
-
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        users = stored.unionByName(arrived).groupBy("id_user")
-        return users.agg(F.expr("max(last_dt) AS last_dt"), *money.sums(summed))
 
     def job(operations: DataFrame, delivery: Delivery) -> None:
-        arrived = (
-            user_sums(ledger.using(operations=operations))
-            .withColumns({name: F.expr(f"CAST({name} AS {EXACT})") for name in MEASURES})
-            .select("id_user", "last_dt", *summed)
-        )
-        merge_per_user(totals, arrived, add, ledger.users, once=delivery)
+        merge_per_user(totals, user_sums(ledger.using(operations=operations)), once=delivery)
 
     return job
 

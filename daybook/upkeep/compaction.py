@@ -1,22 +1,24 @@
-"""Merging the small files that frequent appends leave in a table stored by day."""
+"""Merging the small files and the batch folders that frequent appends leave in a table."""
 
+from contextlib import suppress
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import day_range, one_of
+from daybook.functions.calendar import day_range, on_days
 from daybook.operators.joins import join_small
-from daybook.sources.scratch import small_table, stage
-from daybook.sources.warehouse import Table
+from daybook.sources.scratch import small_table, stage, staging_scope
+from daybook.sources.warehouse import ConflictError, Table
+from daybook.upkeep.per_user import PerUserSpec, fold_changes
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
 def file_inventory(table: Table) -> DataFrame:
     """Per day of a table: its ``n_files`` and their ``n_bytes``."""
-    days = _files(table).groupBy(table.spec.partition_by)
+    days = _files(table.read(), table.spec.partition_by).groupBy(table.spec.partition_by)
     return days.agg(F.expr("count(*) AS n_files"), F.expr("sum(file_size) AS n_bytes"))
 
 
@@ -26,33 +28,54 @@ def compact(table: Table, before: date, target_bytes: int = TARGET_FILE_BYTES) -
     Old files are packed whole into new ones, so a large day is written by many tasks even if its
     rows are all alike. The new files replace the old in one step. Returns the days rewritten.
     """
-    day = table.spec.partition_by
-    packing = stage(
-        _files(table)
-        .where(day_range(day, until=before))
-        .selectExpr(
-            day,
-            "file_path",
-            f"sum(file_size) OVER (PARTITION BY {day} ORDER BY file_path) - file_size AS position",
-            f"sum(file_size) OVER (PARTITION BY {day}) AS n_bytes",
-            f"count(*) OVER (PARTITION BY {day}) AS n_files",
+    closed = day_range(table.spec.partition_by, until=before)
+    return _repack(table, closed, f"n_files >= 2 * ceil(n_bytes / {target_bytes})", target_bytes)
+
+
+def merge_batches(table: Table, before: date) -> None:
+    """Leave one batch folder per day before ``before``, or one in all if the table has no days.
+
+    That keeps the catalog as small as the calendar. Only days with several folders are read. If
+    another job writes the table meanwhile, the work is left for the next call.
+    """
+    based_on, day_column = table.last_batch(), table.spec.partition_by
+    scattered = [day for day, count in table.batches_per_day().items() if count > 1]
+    with suppress(ConflictError):
+        if isinstance(table.spec, PerUserSpec):
+            fold_changes(table)
+        elif scattered and not day_column:
+            rows = table.with_batches().hint("rebalance")
+            table.overwrite(rows, based_on=based_on, optional=True)
+        elif closed := [day for day in map(date.fromisoformat, scattered) if day < before]:
+            _repack(table, on_days(day_column, closed), "true", TARGET_FILE_BYTES)
+
+
+def _repack(table: Table, candidates: Column, worthwhile: str, target_bytes: int) -> list[date]:
+    based_on, day = table.last_batch(), table.spec.partition_by
+    stored = table.with_batches().where(candidates)
+    with staging_scope(table.spark):
+        packing = stage(
+            _files(stored, day)
+            .selectExpr(
+                day,
+                "file_path",
+                f"sum(file_size) OVER (PARTITION BY {day} ORDER BY file_path) - file_size AS start",
+                f"sum(file_size) OVER (PARTITION BY {day}) AS n_bytes",
+                f"count(*) OVER (PARTITION BY {day}) AS n_files",
+            )
+            .where(worthwhile)
+            .selectExpr(day, "file_path", f"INT(start DIV {target_bytes}) AS file_no")
         )
-        .where(f"n_files >= 2 * ceil(n_bytes / {target_bytes})")
-        .selectExpr(day, "file_path", f"INT(position DIV {target_bytes}) AS file_no")
-    )
-    new_files = dict(packing.groupBy(day).agg(F.max("file_no") + 1).collect())
-    if not new_files:
-        return []
-
-    first_tasks = list(zip(new_files, accumulate(new_files.values(), initial=0)))
-    rows = table.read().where(one_of(day, new_files)).select("*", "_metadata.file_path")
-    rows = join_small(rows, packing.drop(day), "file_path")
-    rows = join_small(rows, small_table(table.spark, first_tasks, f"{day} DATE, task INT"), day)
-    packed = rows.repartitionById(sum(new_files.values()), F.expr("task + file_no"))
-    table.write(packed, replacing=new_files, laid_out=True)
+        new_files = dict(packing.groupBy(day).agg(F.max("file_no") + 1).collect())
+        if new_files:
+            first_tasks = list(zip(new_files, accumulate(new_files.values(), initial=0)))
+            tasks = small_table(table.spark, first_tasks, f"{day} DATE, task INT")
+            rows = stored.where(on_days(day, new_files)).select("*", "_metadata.file_path")
+            rows = join_small(join_small(rows, packing.drop(day), "file_path"), tasks, day)
+            packed = rows.repartitionById(sum(new_files.values()), F.expr("task + file_no"))
+            table.write(packed, new_files, based_on=based_on, laid_out=True, optional=True)
     return sorted(new_files)
 
 
-def _files(table: Table) -> DataFrame:
-    columns = [table.spec.partition_by, "_metadata.file_path", "_metadata.file_size"]
-    return table.read().select(*columns).distinct()
+def _files(stored: DataFrame, day: str) -> DataFrame:
+    return stored.select(day, "_metadata.file_path", "_metadata.file_size").distinct()

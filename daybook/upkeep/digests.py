@@ -1,23 +1,40 @@
-"""Daily sketches of distinct users, which outlive the rows they were made from."""
+"""Daily sketches of distinct users, which outlive the rows they were made from.
+
+Each row is digested once and merged into its own day, however late it arrives.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybook.analytics.sketches import country_digests, user_digests
-from daybook.functions.calendar import day_range
+from daybook.analytics.sketches import country_digests, merge_digests, user_digests
 from daybook.model import Ledger
 from daybook.sources.warehouse import Warehouse
-from daybook.upkeep.tables import ACTION_USER_DIGESTS, COUNTRY_USER_DIGESTS
+from daybook.upkeep.tables import ACTION_USER_DIGESTS, COUNTRY_USER_DIGESTS, LOG
 
 
 def digest_operations(warehouse: Warehouse, ledger: Ledger) -> None:
-    """Store a digest per day and country. The last stored day may have grown and is done again."""
+    """Add the operations above the largest id digested so far to a digest per day and country."""
     table = warehouse.table(COUNTRY_USER_DIGESTS)
-    last_day = table.partitions()[-1:]
-    digests = country_digests(ledger.where(day_range("op_date", *last_day)), "op_date")
-    table.write(digests.withColumnRenamed("op_date", "report_date"), replacing=last_day)
+    based_on, last_id = table.last_batch(), table.mark("last_id")
+    new = ledger if last_id is None else ledger.where(f"id_operation > {last_id}")
+    if (largest := new.operations.agg(F.max("id_operation")).first()[0]) is not None:
+        digests = country_digests(new.where(f"id_operation <= {largest}"), "op_date")
+        digests = digests.withColumnRenamed("op_date", "report_date")
+        table.merge(digests, merge_digests, marks={"last_id": largest}, based_on=based_on)
+
+
+def digest_log_users(warehouse: Warehouse, new_rows: DataFrame, **options) -> None:
+    """Add log rows that were never digested to a digest per day and action.
+
+    Takes the options of ``Table.write``; pass ``once`` if the same rows may be sent again.
+    """
+    digests = user_digests(new_rows.where("id_user IS NOT NULL"), ["log_date", "id_action"])
+    warehouse.table(ACTION_USER_DIGESTS).merge(digests, merge_digests, **options)
 
 
-def digest_log_users(warehouse: Warehouse, log: DataFrame) -> None:
-    """Store a digest per day and action. ``log`` must hold whole days; other days keep theirs."""
-    digests = user_digests(log.where("id_user IS NOT NULL"), ["log_date", "id_action"])
-    warehouse.table(ACTION_USER_DIGESTS).merge(digests, lambda stored, fresh: fresh)
+def digest_stored_log(warehouse: Warehouse) -> None:
+    """Digest the rows that the warehouse's log has gained. Call this before each rotation."""
+    log, table = warehouse.table(LOG), warehouse.table(ACTION_USER_DIGESTS)
+    based_on, reached = table.last_batch(), log.last_batch()
+    gained = log.with_batches(table.mark("log_batch") or 0).where(f"added_in <= {reached}")
+    digest_log_users(warehouse, gained, marks={"log_batch": reached}, based_on=based_on)

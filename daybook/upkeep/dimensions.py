@@ -1,15 +1,30 @@
-"""Merging changes into the stored users and currencies.
+"""Merging changes into the stored users, currencies, countries and operation types.
 
-Each stored row remembers the update that set it. So merging an update twice, or an older one after
-a newer one, changes nothing.
+A stored user or rate remembers the update that set it. So merging an update twice, or an older one
+after a newer one, changes nothing.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybook.operators import changes
+from daybook.operators import changes, validation
+from daybook.operators.ordered import number_rows
+from daybook.schemas import KEYS, SCHEMAS
+from daybook.sources.files import conform
+from daybook.sources.scratch import freeze, staging_scope
 from daybook.sources.warehouse import Delivery, Warehouse
 from daybook.upkeep.per_user import merge_per_user
-from daybook.upkeep.tables import CURRENCIES, REJECTED_USER_UPDATES, USERS
+from daybook.upkeep.tables import (
+    CURRENCIES,
+    REJECTED_CHANGES,
+    REJECTED_USER_UPDATES,
+    SOURCE_TABLES,
+    USERS,
+)
+
+Dimension = Literal["countries", "currencies", "type_opers"]
 
 
 def merge_user_updates(
@@ -21,15 +36,52 @@ def merge_user_updates(
 ) -> None:
     """Apply ``updates`` to the stored users, and quarantine those with a broken reference."""
     quarantine = warehouse.table(REJECTED_USER_UPDATES)
-    refused = changes.refused_user_updates(updates, currencies, countries)
-    quarantine.write(refused.join(quarantine.read(), "update_id", "anti"), once=once)
+    with staging_scope(warehouse.spark):
+        refused = changes.refused_user_updates(updates, currencies, countries)
+        quarantine.write(refused.join(quarantine.read(), "update_id", "anti"), once=once)
 
     usable = changes.usable_user_updates(updates, currencies, countries)
-    winners = changes.latest(usable, ["id_user"], changes.USER_DETAILS)
-    merge_per_user(warehouse.table(USERS), winners, changes.updated_users, winners, once)
+    merge_per_user(warehouse.table(USERS), changes.current_users(usable), once)
 
 
 def merge_rate_updates(warehouse: Warehouse, rate_updates: DataFrame) -> None:
     """Set the stored currencies to their latest rates. Stored summary days keep their prices."""
     currencies = warehouse.table(CURRENCIES)
     currencies.overwrite(changes.updated_currencies(currencies.read(), rate_updates))
+
+
+def merge_dimension(
+    warehouse: Warehouse, name: Dimension, sent: DataFrame, once: Delivery | None = None
+) -> DataFrame:
+    """Add and change rows of one of the three small tables, leaving all other tables alone.
+
+    ``sent`` has the table's columns and a ``change_id`` that orders the changes. One with an id
+    sets that row's name and value, and the last such wins. Those without are added under
+    consecutive positive ids above the largest; pass ``once`` if they may be sent again. A change
+    with an overlong name or an unknown id is quarantined. Reports show new names at once, while
+    stored summary days keep their old rates and fees.
+
+    Returns the stored table with each row's ``outcome``: ``inserted``, ``updated`` or ``kept``.
+    """
+    conform(sent, name)
+    table, key, columns = warehouse.table(SOURCE_TABLES[name]), KEYS[name], SCHEMAS[name].names
+    based_on, before, values = table.last_batch(), freeze(table.read()), columns[1:]
+    with staging_scope(warehouse.spark):
+        checked = validation.check_changes(sent.select("change_id", *columns), name, before)
+        refused = validation.as_records(validation.rejected(checked), name)
+        warehouse.table(REJECTED_CHANGES).write(refused, once=once)
+
+        accepted = validation.accepted(checked).distinct()
+        first_id = max(before.agg(F.max(key)).first()[0] or 0, 0) + 1
+        added = number_rows(accepted.where(F.isnull(key)), ["change_id", *values], key, first_id)
+        last = F.expr(f"max(struct(is_sent, change_id, {', '.join(values)})) AS last")
+        merged = (
+            accepted.dropna(subset=key)
+            .unionByName(added)
+            .withColumn("is_sent", F.lit(True))
+            .unionByName(before, allowMissingColumns=True)
+            .groupBy(key)
+            .agg(last, *(F.max(kept).alias(kept) for kept in before.drop(*columns).columns))
+        )
+        table.overwrite(merged.select("*", "last.*"), once=once, based_on=based_on)
+    return changes.with_outcomes(before, table.read(), key, values)

@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import one_of
+from daybook.functions.calendar import on_days
 from daybook.model import with_day
 from daybook.operators import validation
+from daybook.operators.joins import join_small
 from daybook.operators.ordered import number_rows
 from daybook.schemas import LEDGER_TABLES
 from daybook.sources.csv_files import read_csv
 from daybook.sources.files import conform
-from daybook.sources.scratch import stage
+from daybook.sources.layout import FilePlan
+from daybook.sources.scratch import stage, staging_scope
 from daybook.sources.warehouse import Delivery, Warehouse
 from daybook.upkeep.per_user import store_per_user
 from daybook.upkeep.tables import (
@@ -24,72 +26,81 @@ from daybook.upkeep.tables import (
     USERS,
 )
 
-_RECORD_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
+def store_table(
+    warehouse: Warehouse, name: str, rows: DataFrame, except_for: DataFrame | None = None
+) -> DataFrame:
+    """Make ``rows`` the whole content of one of the six source tables, and read them back.
 
-def store_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the whole content of one of the six source tables, and read them back."""
-    spec = SOURCE_TABLES[name]
+    Rows equal to one in ``except_for`` are left out; the ids of such operations stay reserved.
+    """
+    spec, kept = SOURCE_TABLES[name], rows
     table = warehouse.table(spec)
+    if except_for is not None:
+        record = F.struct(*rows.columns).alias("record")
+        kept = join_small(rows.select("*", record), except_for.select(record), "record", "anti")
     if spec is USERS:
-        store_per_user(table, rows)
+        store_per_user(table, kept)
+    elif spec is OPERATIONS:
+        files = FilePlan(spec, with_day(rows, "op_date"))
+        marks = {"last_id": files.largest("id_operation"), "has_own_ids": False}
+        table.overwrite(files.lay_out(with_day(kept, "op_date")), marks=marks, laid_out=True)
     else:
-        dated = with_day(rows, spec.partition_by) if spec.partition_by else rows
-        table.overwrite(dated, marks={"last_id": _largest_id(rows)} if spec is OPERATIONS else None)
+        table.overwrite(with_day(kept, spec.partition_by) if spec.partition_by else kept)
     return table.read().select(*rows.columns)
 
 
 def import_csv(warehouse: Warehouse, name: str, folder: str) -> DataFrame:
     """Like ``store_table``, from a CSV export. A malformed record leaves the table as it was."""
-    rows = read_csv(warehouse.spark, folder, name)
-    # Sorting takes more than one pass over the rows, and text is slow to parse.
-    return store_table(warehouse, name, stage(rows) if SOURCE_TABLES[name].sort_by else rows)
+    return store_table(warehouse, name, read_csv(warehouse.spark, folder, name))
 
 
 def install_ledger(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Load the five ledger tables, parents first, and quarantine the rows that break a rule.
 
-    A row that refers to a rejected row is rejected too. Returns the rows read, loaded and rejected
-    per table, each counted where it lies.
+    Each table is checked once, and only its rejected rows are set aside. A row that refers to a
+    rejected row is rejected too. Returns the rows read, loaded and rejected per table.
     """
     sources = {name: conform(sources[name], name) for name in LEDGER_TABLES}
-    loaded, rejects = {}, []
-    for name, rows in sources.items():
-        checked = validation.check_ledger_rows(rows, name, loaded)
-        loaded[name] = store_table(warehouse, name, validation.accepted(checked))
-        record = F.to_json(F.struct(*rows.columns), _RECORD_FORMAT)
-        rejects.append(
-            validation.rejected(checked).select(
-                F.lit(name).alias("table_name"), "reasons", record.alias("record")
-            )
+    quarantine, loaded, rejects = warehouse.table(REJECTED_LEDGER_ROWS), {}, []
+    with staging_scope(warehouse.spark):
+        for name, rows in sources.items():
+            rejected = stage(validation.rejected(validation.check_ledger_rows(rows, name, loaded)))
+            loaded[name] = store_table(warehouse, name, rows, except_for=rejected)
+            rejects.append(validation.as_records(rejected, name))
+        quarantine.overwrite(reduce(DataFrame.union, rejects))
+
+    stored = (rows.select(F.lit(name), F.lit(True)) for name, rows in loaded.items())
+    even_if_empty = quarantine.spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(loaded))))
+    refused = quarantine.read().selectExpr("table_name", "false AS is_loaded")
+    return (
+        reduce(DataFrame.union, [refused, *stored, even_if_empty.selectExpr("*", "NULL")])
+        .groupBy("table_name")
+        .agg(
+            F.expr("count(is_loaded) AS n_read"),
+            F.expr("count_if(is_loaded) AS n_loaded"),
+            F.expr("count_if(NOT is_loaded) AS n_rejected"),
         )
-    quarantine = warehouse.table(REJECTED_LEDGER_ROWS)
-    quarantine.overwrite(reduce(DataFrame.union, rejects))
-
-    def tally(name: str) -> DataFrame:
-        rejected = quarantine.read().where(f"table_name = '{name}'")
-        counted = {"n_read": sources[name], "n_loaded": loaded[name], "n_rejected": rejected}
-        tagged = reduce(DataFrame.union, (rows.select(F.lit(tag)) for tag, rows in counted.items()))
-        return tagged.toDF("tag").selectExpr(
-            f"'{name}' AS table_name", *(f"count_if(tag = '{tag}') AS {tag}" for tag in counted)
-        )
-
-    return reduce(DataFrame.union, map(tally, sources))
+    )
 
 
 def pull_operations(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     """Copy the operations whose id is above the largest stored, whatever their day.
 
     The largest id is committed together with the rows, so a stopped pull resumes from the same
-    point. The ids are the source's: pull no more once ``ingest_requests`` has assigned any.
-    Returns the rows added.
+    point. Once ``ingest_requests`` has assigned ids, the source's would clash with them, and a pull
+    raises an error. Returns the rows added.
     """
     ledger = warehouse.table(OPERATIONS)
     before, last_id = ledger.last_batch(), ledger.mark("last_id")
-    new = source if last_id is None else source.where(f"id_operation > {last_id}")
-    if (largest := _largest_id(new)) is not None:
-        new = with_day(new.where(f"id_operation <= {largest}"), "op_date")
-        ledger.write(new, marks={"last_id": largest})
+    if ledger.mark("has_own_ids"):
+        raise ValueError(f"{ledger.name} has assigned ids of its own; install it anew to pull")
+    new = with_day(source, "op_date")
+    new = new if last_id is None else new.where(f"id_operation > {last_id}")
+    files = FilePlan(OPERATIONS, new)
+    if (largest := files.largest("id_operation")) is not None:
+        rows = files.lay_out(new.where(f"id_operation <= {largest}"))
+        ledger.write(rows, marks={"last_id": largest}, based_on=before, laid_out=True)
     return ledger.read(after_batch=before)
 
 
@@ -102,20 +113,22 @@ def ingest_requests(
 ) -> DataFrame:
     """Append the valid requests of ``feed`` to the ledger and quarantine the others.
 
-    New operations get consecutive ids in order of receipt. Each keeps its ``request_id``, so a
-    request that is delivered again, however much later, is recognised. Returns the rows added.
+    New operations get consecutive positive ids in order of receipt. Each keeps its ``request_id``,
+    so a request that is delivered again, however much later, is recognised. Returns the rows added.
     """
-    checked = stage(validation.check_requests(feed, users, type_opers))
-    quarantine_requests(warehouse, checked, once)
-
     ledger = warehouse.table(OPERATIONS)
-    before = ledger.last_batch()
-    valid = with_day(validation.as_operations(validation.accepted(checked)), "op_date")
-    new = _unseen(valid, ledger.read(), "op_date")
-    first_id = max(ledger.mark("last_id") or 0, 0) + 1
-    numbered = number_rows(new, ["received_at", "request_id"], "id_operation", first_id)
-    if (largest := _largest_id(numbered)) is not None:
-        ledger.write(numbered, marks={"last_id": largest}, once=once)
+    with staging_scope(warehouse.spark):
+        checked = stage(validation.check_requests(feed, users, type_opers))
+        quarantine_requests(warehouse, checked, once)
+
+        before, first_id = ledger.last_batch(), max(ledger.mark("last_id") or 0, 0) + 1
+        valid = with_day(validation.as_operations(validation.accepted(checked)), "op_date")
+        new = _unseen(valid, ledger.read(), "op_date")
+        numbered = number_rows(new, ["received_at", "request_id"], "id_operation", first_id)
+        files = FilePlan(OPERATIONS, numbered)
+        if (largest := files.largest("id_operation")) is not None:
+            rows, marks = files.lay_out(numbered), {"last_id": largest, "has_own_ids": True}
+            ledger.write(rows, marks=marks, once=once, based_on=before, laid_out=True)
     return ledger.read(after_batch=before)
 
 
@@ -131,11 +144,7 @@ def quarantine_requests(
 def _unseen(requests: DataFrame, stored: DataFrame, day_column: str) -> DataFrame:
     """The requests not yet in ``stored``. Copies fall on one day, so only those days are read."""
     spans = requests.groupBy(day_column).agg(F.min("request_id")).collect()
-    candidates = stored.where(one_of(day_column, (day for day, _ in spans))).where(
+    candidates = stored.where(on_days(day_column, (day for day, _ in spans))).where(
         f"request_id >= {min((first for _, first in spans), default=0)}"
     )
     return requests.join(candidates.select("request_id"), "request_id", "anti")
-
-
-def _largest_id(operations: DataFrame) -> int | None:
-    return operations.agg(F.max("id_operation")).first()[0]

@@ -1,5 +1,7 @@
 """Filling and rotating the action log, which is stored by day."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -10,8 +12,8 @@ from daybook.functions.money import sums
 from daybook.model import with_day
 from daybook.operators import validation
 from daybook.reports.retention import Retention, retention_plan
-from daybook.sources.files import apply_defaults
-from daybook.sources.scratch import freeze, stage
+from daybook.sources.files import apply_defaults, read_mapped
+from daybook.sources.scratch import freeze, stage, staging_scope
 from daybook.sources.warehouse import Delivery, Warehouse
 from daybook.upkeep.tables import LOG, LOG_DIGEST, REJECTED_LOG_ROWS
 
@@ -23,6 +25,26 @@ def append_log(warehouse: Warehouse, rows: DataFrame, once: Delivery | None = No
     warehouse.table(LOG).write(with_day(rows, "log_date"), once=once)
 
 
+@contextmanager
+def appending_log(warehouse: Warehouse, rows: DataFrame) -> Iterator[None]:
+    """Like ``append_log``, but the rows are written on entering and count only on leaving."""
+    log = warehouse.table(LOG)
+    batch_no = log.begin(with_day(rows, "log_date"))
+    yield
+    log.publish(batch_no)
+
+
+def import_log(
+    warehouse: Warehouse, location: str, column_map: Mapping[str, str], once: Delivery | None = None
+) -> None:
+    """Append every row of a Parquet export, whose columns ``column_map`` renames to the log's.
+
+    A map that would lose or double a column is an error, and nothing is stored then.
+    """
+    rows = read_mapped(warehouse.spark, location, LOG.name, column_map)
+    append_log(warehouse, apply_defaults(rows, LOG.name, datetime.now()), once)
+
+
 def ingest_log(
     warehouse: Warehouse, rows: DataFrame, now: datetime | None = None, once: Delivery | None = None
 ) -> DataFrame:
@@ -32,21 +54,29 @@ def ingest_log(
     be sent again. Returns the rows read, loaded and rejected per day.
     """
     rows = with_day(apply_defaults(rows, LOG.name, now or datetime.now()), "log_date")
-    checked = stage(validation.check_log_rows(rows))
-    warehouse.table(REJECTED_LOG_ROWS).write(validation.rejected(checked), once=once)
-    append_log(warehouse, validation.accepted(checked), once)
-    return checked.groupBy("log_date").agg(
-        F.expr("count(*) AS n_read"),
-        F.expr("count_if(reasons = '') AS n_loaded"),
-        F.expr("count_if(reasons <> '') AS n_rejected"),
-    )
-
-
-def drop_expired_days(warehouse: Warehouse, retention: Retention) -> list[date]:
-    """Delete every expired day, however many runs were missed. Reads no row; returns the days."""
+    with staging_scope(warehouse.spark):
+        checked = stage(validation.check_log_rows(rows))
+        warehouse.table(REJECTED_LOG_ROWS).write(validation.rejected(checked), once=once)
+        append_log(warehouse, validation.accepted(checked), once)
+        return freeze(
+            checked.groupBy("log_date").agg(
+                F.expr("count(*) AS n_read"),
+                F.expr("count_if(reasons = '') AS n_loaded"),
+                F.expr("count_if(reasons <> '') AS n_rejected"),
+            )
+        )
+
+
+def drop_expired_days(
+    warehouse: Warehouse, retention: Retention, up_to_batch: int | None = None
+) -> list[date]:
+    """Delete every expired day, however many runs were missed. Reads no row; returns the days.
+
+    An append that is still in progress is left alone, and its expired rows go with the next run.
+    """
     log = warehouse.table(LOG)
     expired = [day for day in log.partitions() if day < retention.first_day]
-    log.drop(expired)
+    log.drop(expired, up_to_batch)
     return expired
 
 
@@ -60,24 +90,28 @@ def rotate_log(warehouse: Warehouse, retention: Retention) -> DataFrame:
 def digest_and_rotate(warehouse: Warehouse, retention: Retention) -> None:
     """Add the expiring rows to the digest as counts per day, action and result, then delete them.
 
-    The digest notes how far it has got, by day and by log batch. A run that stopped before deleting
-    thus counts nothing twice, while rows that have arrived since are still counted. Finish such a
-    run before compacting the log, which would make its old rows look newly arrived.
+    The digest notes how far it has got, by day and by the batch in which rows were added. A run
+    that stopped before deleting thus counts no row or user twice, even if the log was compacted or
+    gained rows in between.
     """
     log, digest = warehouse.table(LOG), warehouse.table(LOG_DIGEST)
+    based_on, reached = digest.last_batch(), log.last_batch()
     done_before = date.fromisoformat(digest.mark("digested_before") or str(date.min))
     until = max(done_before, retention.first_day)
-    newly_expired = log.read().where(day_range("log_date", done_before, until))
-    latecomers = log.read(after_batch=digest.mark("log_batch") or 0).where(
-        day_range("log_date", until=done_before)
-    )
+    was_there = F.col("added_in") <= (digest.mark("log_batch") or 0)
     digest.write(
-        newly_expired.union(latecomers)
+        log.with_batches()
+        .where(day_range("log_date", until=until) & (F.col("added_in") <= reached))
+        .withColumn("is_done", day_range("log_date", until=done_before) & was_there)
+        .groupBy(*_DIGEST_KEY, "id_user")
+        .agg(F.expr("count_if(NOT is_done) AS n_rows"), F.expr("bool_or(is_done) AS is_known"))
+        .where("n_rows > 0")
         .groupBy(*_DIGEST_KEY)
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT id_user) AS n_users")),
-        marks={"digested_before": str(until), "log_batch": log.last_batch()},
+        .agg(*sums(["n_rows"]), F.expr("count(id_user) FILTER (WHERE NOT is_known) AS n_users")),
+        marks={"digested_before": str(until), "log_batch": reached},
+        based_on=based_on,
     )
-    drop_expired_days(warehouse, retention)
+    drop_expired_days(warehouse, retention, up_to_batch=reached)
 
 
 def read_digest(warehouse: Warehouse) -> DataFrame:

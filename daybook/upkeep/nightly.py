@@ -9,9 +9,10 @@ from daybook.model import Ledger
 from daybook.reports.retention import KEEP_DAYS, Retention, rotation_totals
 from daybook.sources.scratch import freeze
 from daybook.sources.warehouse import Warehouse
+from daybook.upkeep.compaction import merge_batches
 from daybook.upkeep.log import rotate_log
 from daybook.upkeep.summary import refresh_summary
-from daybook.upkeep.tables import SUMMARY, open_ledger
+from daybook.upkeep.tables import APPENDED_TABLES, SUMMARY, open_ledger
 
 
 def run_upkeep(
@@ -20,7 +21,7 @@ def run_upkeep(
     keep_days: int = KEEP_DAYS,
     ledger: Ledger | None = None,
 ) -> DataFrame:
-    """Refresh the summary and rotate the log for ``as_of``, by default today.
+    """Refresh the summary, rotate the log and merge appended batches for ``as_of``, or today.
 
     The ledger is the warehouse's own unless one is given. Calls share nothing but the tables, so
     they can be missed, repeated or stopped. Returns one row: what changed and what is stored now.
@@ -30,6 +31,8 @@ def run_upkeep(
     before = summary.last_batch()
     refresh_summary(warehouse, ledger or open_ledger(warehouse), as_of)
     rotation = rotate_log(warehouse, Retention(as_of, keep_days)).agg(*rotation_totals())
+    for spec in filter(warehouse.holds, APPENDED_TABLES):
+        merge_batches(warehouse.table(spec), before=as_of)
 
     added = summary.read(after_batch=before).selectExpr("true AS is_added")
     facts = (

@@ -1,62 +1,44 @@
-"""Tables with one row per user.
+"""Tables with one row per user, which take a change at the cost of that change.
 
-They are split into hash buckets, so that a change to a few users rewrites only a few buckets. The
-number of buckets follows the number of users at the time the table is first filled.
+Changed users are appended, and a user's rows are combined when the table is read. That groups by
+the key on which readers join anyway. The daily upkeep folds the appended rows in.
 """
 
-import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daybook.operators.joins import fits_broadcast
-from daybook.sources.scratch import stage
+from daybook.sources.layout import TableSpec
 from daybook.sources.warehouse import Delivery, Table
 
-USERS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 16_384
 
+@dataclass(frozen=True, kw_only=True)
+class PerUserSpec(TableSpec):
+    """A table whose ``combine`` reduces rows to one per user, in whatever order and grouping."""
 
-def store_per_user(table: Table, rows: DataFrame) -> None:
-    """Make ``rows`` the whole content of the table."""
-    buckets = _buckets_for(rows)
-    table.overwrite(_bucketed(rows, buckets), marks={"buckets": buckets})
+    combine: Callable[[DataFrame], DataFrame]
+    sort_by: tuple[str, ...] = ("id_user",)
 
 
-def merge_per_user(
-    table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    users: DataFrame,
-    once: Delivery | None = None,
-) -> None:
-    """Store ``combine(stored rows, changes)``, which must keep the rows of unchanged users.
+def store_per_user(table: Table, rows: DataFrame, **options) -> None:
+    """Make ``rows``, one per user, the whole content of the table."""
+    table.overwrite(rows, marks={"has_changes": False}, **options)
 
-    While the changes are few, the other rows of their buckets are copied over without a shuffle.
-    ``users`` sizes the table if this is its first write.
-    """
-    if table.has_taken(once):
-        return
-    buckets = table.mark("buckets") or _buckets_for(users)
-    changes = stage(changes)
-    touched, stored = table.touched_by(_bucketed(changes, buckets))
 
-    def merged(old: DataFrame) -> DataFrame:
-        return table.spec.lay_out(_bucketed(combine(old.drop("user_bucket"), changes), buckets))
+def merge_per_user(table: Table, changes: DataFrame, once: Delivery | None = None) -> None:
+    """Merge a row per changed user into the table, without reading or rewriting any other."""
+    table.write(changes, marks={"has_changes": True}, once=once)
 
-    changed = changes.select("id_user")
-    if fits_broadcast(changed):
-        unchanged = stored.join(F.broadcast(changed), "id_user", "anti")
-        rows = unchanged.unionByName(merged(stored.join(F.broadcast(changed), "id_user", "semi")))
-    else:
-        rows = merged(stored)
-    table.write(rows, touched, marks={"buckets": buckets}, once=once, laid_out=True)
 
+def read_per_user(table: Table) -> DataFrame:
+    """The table with all its changes, each user once."""
+    rows = table.read()
+    return table.spec.combine(rows).select(*rows.columns) if table.mark("has_changes") else rows
 
-def _buckets_for(users: DataFrame) -> int:
-    return min(max(math.ceil(users.count() / USERS_PER_BUCKET), 1), MAX_BUCKETS)
 
-
-def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
-    return rows.withColumn("user_bucket", F.expr(f"INT(pmod(xxhash64(id_user), {buckets}))"))
+def fold_changes(table: Table) -> None:
+    """Rewrite the table so that its files hold each user once, unless they do already."""
+    based_on = table.last_batch()
+    if table.mark("has_changes"):
+        store_per_user(table, read_per_user(table), based_on=based_on, optional=True)

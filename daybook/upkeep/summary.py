@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import DAY, day_range, one_of
+from daybook.functions.calendar import DAY, day_range, on_days
 from daybook.model import Ledger, Period
 from daybook.operators.changes import usable_user_updates
 from daybook.operators.consolidation import SUMMARY_KEY, consolidate, consolidate_historically
@@ -35,6 +35,14 @@ def pending(warehouse: Warehouse, ledger: Ledger, as_of: date) -> Ledger:
     return ledger.where(day_range("op_date", horizon(warehouse.table(SUMMARY)), as_of))
 
 
+def add_closed_days(
+    warehouse: Warehouse, rows: DataFrame, as_of: date, based_on: int | None = None
+) -> None:
+    """Store the summary rows of all the days before ``as_of`` that are not stored yet."""
+    marks = {"refreshed_on": str(as_of)}
+    warehouse.table(SUMMARY).write(stored_on(rows, as_of), marks=marks, based_on=based_on)
+
+
 def refresh_summary(warehouse: Warehouse, ledger: Ledger, as_of: date | None = None) -> None:
     """Store every day after the last stored one and before ``as_of``, by default today.
 
@@ -42,10 +50,10 @@ def refresh_summary(warehouse: Warehouse, ledger: Ledger, as_of: date | None = N
     """
     as_of = as_of or date.today()
     summary = warehouse.table(SUMMARY)
-    first_day = horizon(summary)
+    based_on, first_day = summary.last_batch(), horizon(summary)
     if first_day is None or first_day < as_of:
         rows = consolidate(ledger.where(day_range("op_date", first_day, as_of)))
-        summary.write(stored_on(rows, as_of), marks={"refreshed_on": str(as_of)})
+        add_closed_days(warehouse, rows, as_of, based_on)
 
 
 def rebuild_summary(
@@ -95,10 +103,9 @@ def follow_ledger(warehouse: Warehouse, ledger: Ledger, as_of: date) -> list[dat
     new = operations.read(after_batch=summary.mark("ledger_batch") or 0)
     if (last_id := summary.mark("ledger_id")) is not None:
         new = new.where(f"id_operation > {last_id}")
-    backdated, _ = operations.touched_by(new.where(day_range("op_date", until=first_unstored)))
-    days.update(backdated)
+    days.update(operations.touched_by(new.where(day_range("op_date", until=first_unstored))))
     if days:
-        affected = ledger.using(operations=operations.read()).where(one_of("op_date", days))
+        affected = ledger.using(operations=operations.read()).where(on_days("op_date", days))
         summary.write(stored_on(consolidate(affected), as_of), replacing=days, marks=reached)
     return sorted(days)
 
@@ -106,9 +113,15 @@ def follow_ledger(warehouse: Warehouse, ledger: Ledger, as_of: date) -> list[dat
 def upsert_summary(warehouse: Warehouse, fresh: DataFrame, as_of: date) -> DataFrame:
     """Put ``fresh`` rows in the place of those with their key, and keep all other rows.
 
-    Returns the fresh keys with their ``outcome``, ``replaced`` or ``inserted``.
+    A row for a day that no refresh has reached is an error: reports would take that day and all
+    before it for complete. Returns the fresh keys with their ``outcome``, ``replaced`` or
+    ``inserted``.
     """
-    summary = warehouse.table(SUMMARY)
+    summary, fresh = warehouse.table(SUMMARY), freeze(fresh)
+    refreshed_on = date.fromisoformat(summary.mark("refreshed_on") or str(date.min))
+    complete_before = max(refreshed_on, horizon(summary) or date.min)
+    if not fresh.where(day_range("report_date", complete_before)).isEmpty():
+        raise ValueError(f"refresh the summary first: it is complete only before {complete_before}")
     existing = summary.read().selectExpr(*SUMMARY_KEY, "'replaced' AS outcome")
     outcomes = freeze(
         fresh.select(*SUMMARY_KEY).join(existing, SUMMARY_KEY, "left").fillna("inserted")

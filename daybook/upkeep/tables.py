@@ -2,22 +2,21 @@
 
 from daybook.functions.money import BASE_MEASURES, MEASURES, REPORTED, exact_columns
 from daybook.model import Ledger
-from daybook.schemas import LEDGER_TABLES, column_list
+from daybook.operators.changes import current_users
+from daybook.operators.pricing import merge_user_sums
+from daybook.schemas import column_list
 from daybook.sources.layout import TableSpec
 from daybook.sources.warehouse import Warehouse
+from daybook.upkeep.per_user import PerUserSpec, read_per_user
 
 _CHANGE = "update_id BIGINT, changed_at TIMESTAMP_NTZ"
+_REJECTED_RECORD = "table_name STRING, reasons STRING, record STRING"
 _COUNTRY_TYPE_SUMS = f"id_country BIGINT, id_type_oper BIGINT, {exact_columns(MEASURES)}"
 
 COUNTRIES = TableSpec("countries", column_list("countries"))
 CURRENCIES = TableSpec("currencies", f"{column_list('currencies')}, {_CHANGE}")
 TYPES = TableSpec("type_opers", column_list("type_opers"))
-USERS = TableSpec(
-    "users",
-    f"{column_list('users')}, {_CHANGE}, user_bucket INT",
-    "user_bucket",
-    sort_by=("id_user",),
-)
+USERS = PerUserSpec("users", f"{column_list('users')}, {_CHANGE}", combine=current_users)
 OPERATIONS = TableSpec(
     "operations",
     f"{column_list('operations')}, request_id BIGINT, op_date DATE",
@@ -26,16 +25,14 @@ OPERATIONS = TableSpec(
     rows_per_file=8_000_000,
 )
 LOG = TableSpec(
-    "log_check_user",
-    f"{column_list('log_check_user')}, log_date DATE",
-    "log_date",
-    sort_by=("dt",),
-    rows_per_file=4_000_000,
+    "log_check_user", f"{column_list('log_check_user')}, log_date DATE", "log_date", sort_by=("dt",)
 )
 SOURCE_TABLES = {spec.name: spec for spec in (COUNTRIES, CURRENCIES, TYPES, USERS, OPERATIONS, LOG)}
 
-REJECTED_LEDGER_ROWS = TableSpec(
-    "rejected_ledger_rows", "table_name STRING, reasons STRING, record STRING"
+REJECTED_LEDGER_ROWS = TableSpec("rejected_ledger_rows", _REJECTED_RECORD)
+REJECTED_CHANGES = TableSpec("rejected_changes", _REJECTED_RECORD)
+REJECTED_SUMMARY_ROWS = TableSpec(
+    "rejected_summary_rows", f"{column_list('stored_summary')}, reasons STRING"
 )
 REJECTED_REQUESTS = TableSpec(
     "rejected_requests",
@@ -90,15 +87,29 @@ HOURLY_POPULARITY = TableSpec(
     "op_date",
     small=True,
 )
-USER_TOTALS = TableSpec(
+USER_TOTALS = PerUserSpec(
     "user_totals",
     "id_user BIGINT, n_operations BIGINT, last_dt TIMESTAMP_NTZ,"
-    f" {exact_columns(MEASURES + BASE_MEASURES)}, user_bucket INT",
-    "user_bucket",
-    sort_by=("id_user",),
+    f" {exact_columns(MEASURES + BASE_MEASURES)}",
+    combine=merge_user_sums,
+)
+
+# The tables that gain a batch folder with every write.
+APPENDED_TABLES = (
+    OPERATIONS,
+    LOG,
+    USERS,
+    USER_TOTALS,
+    LOG_DIGEST,
+    REJECTED_REQUESTS,
+    REJECTED_USER_UPDATES,
+    REJECTED_CHANGES,
+    REJECTED_LOG_ROWS,
 )
 
 
 def open_ledger(warehouse: Warehouse) -> Ledger:
     """The ledger that a warehouse holds now."""
-    return Ledger(**{name: warehouse.table(SOURCE_TABLES[name]).read() for name in LEDGER_TABLES})
+    plain = (OPERATIONS, CURRENCIES, COUNTRIES, TYPES)
+    users = read_per_user(warehouse.table(USERS))
+    return Ledger(users=users, **{spec.name: warehouse.table(spec).read() for spec in plain})

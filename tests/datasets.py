@@ -1,7 +1,7 @@
 """Made-up ledgers: one small enough to check by hand, and one full of awkward rows."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from daybook import Period
@@ -175,4 +175,22 @@ def awkward_tables(seed: int = 1, n_operations: int = 9000) -> dict[str, list[tu
     }
     for rows in tables.values():
         chance.shuffle(rows)
-    return tables
+    return tables | {"stored_summary": _faulty_summary(chance)}
+
+
+def _faulty_summary(chance: random.Random) -> list[tuple]:
+    """An inherited summary, corrupted on purpose: repeated keys, unknown ids and wrong sums."""
+    huge = f"{'9' * 24}.{'9' * 14}"
+    sums = [
+        ("10", "10", None, "0.25", "9.75", "9.75", None),
+        ("-0.5", None, "-0.5", "0.75", "-1.25", None, "-1.25"),
+        ("10", "10", None, "0.25000000000001", "9.75", None, None),
+        (huge, huge, None, "0", huge, huge, None),
+        (f"-{huge}", None, None, huge, huge, None, "1"),
+        (None,) * 7,
+    ]
+    days = [date(2019, 1, 1), date(2019, 5, 6), date(2019, 5, 20), date(2019, 6, 5), date.max]
+    return [
+        (row_id, chance.choice(days), *chance.choices([-1, 1, 2, 99], k=2), *chance.choice(sums))
+        for row_id in chance.sample(range(-10, 1000), 200)
+    ]

@@ -1,6 +1,7 @@
 """Helpers for building rows, comparing results and interrupting jobs."""
 
 import itertools
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
@@ -21,6 +22,7 @@ from daybook.model import with_day
 from daybook.schemas import SCHEMAS
 from daybook.session import setting
 from daybook.sources.files import table_path
+from daybook.sources.scratch import scratch_root
 from daybook.sources.warehouse import Table
 
 _PARSERS = {TimestampNTZType: datetime.fromisoformat, DecimalType: Decimal}
@@ -51,10 +53,14 @@ def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return with_day(frame, _DAY_COLUMNS[name]) if name in _DAY_COLUMNS else frame
 
 
-def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
-    """Write a folder of all input tables; those not given are empty."""
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]], n_files: int = 1) -> str:
+    """Write a folder of all input tables, each one file or a folder; those not given are empty."""
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+        given, path = list(tables.get(name, ())), folder / f"{name}.parquet"
+        files = [path / f"part-{no}.parquet" for no in range(n_files)] if n_files > 1 else [path]
+        files[0].parent.mkdir(exist_ok=True)
+        for no, file in enumerate(files):
+            pq.write_table(arrow_table(name, given[no::n_files]), file)
     return str(folder)
 
 
@@ -105,6 +111,31 @@ def physical_plan(frame: DataFrame) -> str:
         return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_columns(spark: SparkSession, table_name: str, job: Callable[[], object]) -> list[int]:
+    """Run ``job``, and list how many columns each of its scans of an input table read."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions(n_latest: int) -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        found = history.executionsList(max(history.executionsCount() - n_latest, 0), n_latest)
+        return [found.apply(no) for no in range(found.size())]
+
+    with setting(spark, "spark.sql.maxMetadataStringLength", "10000"):
+        spark.range(1).count()
+        before = executions(1)[0].executionId()
+        job()
+    ran = executions(executions(1)[0].executionId() - before)
+    scan = rf"FileScan .*/{table_name}\.parquet\].*ReadSchema: (.*)"
+    graphs = (history.planGraph(execution.executionId()).allNodes() for execution in ran)
+    steps = (nodes.apply(no).desc() for nodes in graphs for no in range(nodes.size()))
+    return [schema.count(":") for step in steps for schema in re.findall(scan, step)]
+
+
+def staged_folders(spark: SparkSession) -> set[Path]:
+    """The intermediate results that lie in the scratch folder."""
+    return set(Path(urlparse(scratch_root(spark)).path).glob("stage-*"))
+
+
 def data_files(stored: Table) -> set[Path]:
     """The Parquet files on disk under a table's folder, whether or not the catalog lists them."""
     details = stored.spark.sql(f"DESCRIBE EXTENDED {stored.name}").collect()
@@ -122,19 +153,23 @@ class Stopped(Exception):
 
 
 def is_stopped(job: Callable[[], object], at_step: int) -> bool:
-    """Run ``job``, killing it as it is about to note its progress for the n-th time, from 0.
+    """Run ``job``, killing it as it is about to take its n-th step, from 0.
 
     A table notes its progress before it writes files, after it has written them, and after it has
-    dropped old ones. Returns false if the job finished in fewer steps.
+    dropped those they replace. Each such note is a step, and so is dropping days.
+    Returns false if the job finished in fewer steps.
     """
-    steps, save = itertools.count(), Table._save
+    steps = itertools.count()
+
+    def as_step(method: Callable) -> Callable:
+        def take_or_stop(*arguments):
+            if next(steps) == at_step:
+                raise Stopped
+            return method(*arguments)
 
-    def save_or_stop(*arguments):
-        if next(steps) == at_step:
-            raise Stopped
-        return save(*arguments)
+        return take_or_stop
 
-    with mock.patch.object(Table, "_save", save_or_stop):
+    with mock.patch.multiple(Table, _save=as_step(Table._save), drop=as_step(Table.drop)):
         try:
             job()
         except Stopped:

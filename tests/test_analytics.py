@@ -9,10 +9,15 @@ import pytest
 
 from daybook.analytics.limits import amount_limits
 from daybook.analytics.segments import segment_users
+from daybook.analytics.sketches import active_users
 from daybook.analytics.unusual import score_operations
+from daybook.operators.periods import PeriodSet
 from daybook.plans import analytics, analytics_sql
 from daybook.plans.shared_sql import located, priced
 from daybook.sources.scratch import small_table
+from daybook.upkeep.digests import digest_operations
+from daybook.upkeep.summary import horizon
+from daybook.upkeep.tables import COUNTRY_USER_DIGESTS
 from tests.datasets import SMALL_LEDGER, awkward_tables
 from tests.support import rows, sql_rows, table, write_tables
 
@@ -76,6 +81,18 @@ def test_distinct_users_reach_the_last_day_of_the_calendar(spark, tmp_path):
     assert set(rows(found)) == {(1, 1, 2, 2), (1, None, 2, 2)}
 
 
+def test_a_second_digest_counts_backdated_operations(spark, warehouse, ledger):
+    times = ["2019-06-02", "2030-01-01", "2019-06-01", "2019-06-02", "2019-06-03", "2019-06-04"]
+    arrivals = [(no, dt, 1 + 3 * (no % 2), 1, 1, "1") for no, dt in enumerate(times)]
+    for n_arrived in (2, 6, 6):
+        grown = ledger.using(operations=table(spark, "operations", arrivals[:n_arrived]))
+        digest_operations(warehouse, grown)
+    digests = warehouse.table(COUNTRY_USER_DIGESTS)
+    days = table(spark, "report_periods", [(1, "2019-06-01", "2019-06-05")])
+    found = active_users(grown, PeriodSet(days, horizon(digests)), digests.read())
+    assert set(rows(found)) == {(1, 1, 5, 2), (1, None, 5, 2)}
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     groups = f"""
         SELECT id_country, id_type_oper, list(worth::DOUBLE) FROM {located()}
@@ -165,6 +182,14 @@ def test_rare_points_among_many_equal_ones_get_their_own_segments(spark, n_disti
     assert [segment for _, segment in found] == list(range(1, n_distinct + 1))
 
 
+def test_segments_that_explain_too_little_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("daybook.analytics.segments._ATTEMPTS", 2)
+    corners = [(count, value, share) for count in (1, 9) for value in (1, 9) for share in (0, 1)]
+    habits = small_table(spark, corners, "n_operations LONG, mean_value LONG, credit_share LONG")
+    with pytest.raises(ValueError, match="found no 2 segments"):
+        segment_users(habits, 2, max_unexplained=0.5)
+
+
 def test_every_priced_operation_gets_a_finite_score(spark, data_dir):
     scored = analytics.unusual_operations(spark, data_dir).toPandas()
     expected = sql_rows(f"SELECT id_operation FROM {priced()}", data_dir)

@@ -1,10 +1,13 @@
 """The command line, run inside the test session."""
 
+import tempfile
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from daybook import cli
+from daybook.sources.scratch import small_table
 from tests.datasets import PERIOD, SMALL_LEDGER
 from tests.support import june, rows, write_tables
 
@@ -16,6 +19,8 @@ def data_dir(tmp_path):
         "operation_feed": [(1, "2019-06-05 09:00:00", "2019-06-02 09:00:00", 1, 1, 1, "1000")],
         "user_updates": [(1, "2019-06-05", 3, 2, 3)],
         "rate_updates": [(1, "2019-06-05", 2, "70")],
+        # Sums made up for the test, which do not add up on purpose.
+        "stored_summary": [(1, date(2019, 5, 1), 1, 1, *["5"] * 7)],
     }
     return write_tables(tmp_path, SMALL_LEDGER | feeds)
 
@@ -50,6 +55,39 @@ def test_a_warehouse_from_install_to_report(spark, warehouse, data_dir, capsys):
     assert spark.table(f"{warehouse.database}.log_check_user").count() == 1
 
 
+def test_an_inherited_summary_is_audited_and_reports_take_new_names(
+    spark, warehouse, data_dir, tmp_path
+):
+    def run(*command):
+        output = tempfile.mkdtemp(dir=tmp_path) + "/result"
+        cli.main(["warehouse", warehouse.database, *command, "--output", output])
+        return spark.read.parquet(output)
+
+    run("install", "--data-dir", data_dir)
+    run("take_over", "--data-dir", data_dir, "--as-of", str(june(5)))
+    assert rows(run("audit").where("n_unbalanced > 0"), "report_date") == [(date(2019, 5, 1),)]
+
+    changes, folder, period = f"{data_dir}/changes", tmp_path / "export", ["--period", str(PERIOD)]
+    columns = "change_id LONG, id_type_oper LONG, name_oper STRING, comission DECIMAL(5,2)"
+    small_table(spark, [(1, 1, "cash, paid in", None)], columns).write.parquet(changes)
+    run("change", "--table", "type_opers", "--changes", changes, "--delivery", "1")
+    assert min(rows(run("ranking", *period))) == (1, "cash, paid in", 3)
+    run("export", "--report", "popular", "--folder", str(folder), *period)
+    assert next(folder.glob("*.csv")).read_text().splitlines()[:2] == [
+        "Popularity,Operation type,Number of operations",
+        '1,"cash, paid in",3',
+    ]
+
+
+def test_a_log_with_other_column_names_needs_a_map(spark, warehouse, tmp_path):
+    spark.range(1).toDF("who").write.parquet(str(tmp_path / "log_check_user.parquet"))
+    load = ["warehouse", warehouse.database, "load_log", f"--data-dir={tmp_path}", "--delivery=1"]
+    with pytest.raises(ValueError, match="who is not one of its columns"):
+        cli.main(load)
+    cli.main([*load, "--columns", "who=id_user"])
+    assert rows(spark.table(f"{warehouse.database}.log_check_user"), "id_user") == [(0,)]
+
+
 def test_a_stream_prices_with_the_stored_rates_and_users(spark, warehouse, data_dir, capsys):
     inbox, progress = f"{data_dir}/inbox", f"{data_dir}/progress"
     spark.read.parquet(f"{data_dir}/operations.parquet").write.parquet(inbox)

@@ -68,6 +68,13 @@ def test_calendar_ignores_the_session_time_zone(spark):
     ]
 
 
+def test_listed_days_and_no_others_are_selected(spark):
+    listed = [date.min, date(2019, 6, 1), date(2019, 6, 2), date(2019, 6, 4), date.max]
+    days = [*listed, date(2019, 5, 31), date(2019, 6, 3), date(2019, 6, 5)]
+    found = evaluate(spark, days, "DATE", calendar.on_days("x", listed), calendar.on_days("x", []))
+    assert found == [(day in listed, False) for day in days]
+
+
 def test_times_with_a_zone_are_refused():
     with pytest.raises(ValueError, match="no time zone"):
         calendar.literal(datetime(2019, 6, 1, tzinfo=UTC))
@@ -138,3 +145,22 @@ def test_json_validity_and_members_agree_with_a_strict_parser(spark):
     for text, (is_valid, members, member_a) in zip(texts, rows(results), strict=True):
         types = members and [(member.key, member.type) for member in members]
         assert (is_valid, types, member_a) == describe_in_python(text), text
+
+
+def test_json_has_no_limit_on_depth_digits_or_keys(spark):
+    # Extreme documents made up for the test, and a copy of each that is cut off on purpose.
+    members = [
+        f'"n":{"7" * 1200}',
+        f'"n":[[{"7" * 1200}]]',
+        f'"n":{"[" * 5000}{"]" * 5000}',
+        f'"n":{'{"device":' * 1100}"deep"{"}" * 1100}',
+        f'"{"k" * 60_000}":[[[true]]]',
+        f'"n":"{"s" * 20_000_001}"',
+    ]
+    texts = [f'{{"device":"d",{member}}}' for member in members]
+    checks = json_text.is_json("x"), json_text.string_member("x", "device")
+    found = evaluate(spark, texts, "STRING", *checks, json_text.member_types("x")[1].type)
+    types = ["number", "array", "array", "object", "array", "string"]
+    assert found == [(True, "d", kind) for kind in types]
+    cut_off = [f"{text[:-2]}}}" for text in texts[1:-1]]
+    assert set(evaluate(spark, cut_off, "STRING", *checks)) == {(False, None)}

@@ -12,12 +12,16 @@ import pytest
 from daybook.reports.statements import user_report
 from daybook.reports.turnover import turnover_report
 from daybook.schemas import LEDGER_TABLES
-from daybook.session import setting
 from daybook.sources.files import SchemaError, read_operations
-from daybook.upkeep import per_user, tables
-from daybook.upkeep.dimensions import merge_rate_updates, merge_user_updates
+from daybook.sources.scratch import small_table
+from daybook.sources.warehouse import Delivery
+from daybook.upkeep import tables
+from daybook.upkeep.dimensions import merge_dimension, merge_rate_updates, merge_user_updates
 from daybook.upkeep.ledger import ingest_requests, install_ledger, pull_operations, store_table
+from daybook.upkeep.nightly import run_upkeep
+from daybook.upkeep.per_user import read_per_user
 from daybook.upkeep.summary import refresh_summary, report_from_summary
+from tests import support
 from tests.datasets import PERIOD
 from tests.support import bag, data_files, is_stopped, june, physical_plan, rows, table
 
@@ -62,6 +66,24 @@ def test_a_stopped_pull_loses_and_doubles_nothing(warehouse, ledger):
     assert bag(stored, *ledger.operations.columns) == bag(ledger.operations)
 
 
+def test_a_write_makes_one_narrow_and_one_full_pass(spark, warehouse, ledger):
+    def passes(job, source):
+        return support.scanned_columns(spark, "operations", lambda: job(warehouse, source))
+
+    assert passes(pull_operations, ledger.operations) == [3, 6]
+    sources = {name: getattr(ledger, name) for name in LEDGER_TABLES}
+    assert passes(install_ledger, sources) == [6, 3, 6]
+
+
+def test_a_pull_after_an_insert_is_refused(spark, warehouse, ledger):
+    pull_operations(warehouse, ledger.operations.where("id_operation <= 4"))
+    feed, staged = table(spark, "operation_feed", REQUESTS), support.staged_folders(spark)
+    ingest_requests(warehouse, feed, ledger.users, ledger.type_opers)
+    assert support.staged_folders(spark) == staged
+    with pytest.raises(ValueError, match="ids of its own"):
+        pull_operations(warehouse, ledger.operations)
+
+
 def test_a_large_day_is_split_into_files_of_consecutive_users(spark, warehouse, sample_dir):
     one_day = read_operations(spark, sample_dir).where("op_date = '2019-06-03'")
     stored = warehouse.table(replace(tables.OPERATIONS, rows_per_file=one_day.count() // 8 + 1))
@@ -117,23 +139,51 @@ def test_user_updates_can_be_merged_again_and_out_of_order(spark, warehouse, led
         merge_user_updates(
             warehouse, table(spark, "user_updates", updates), ledger.currencies, ledger.countries
         )
-    users = rows(warehouse.table(tables.USERS).read(), "id_user", "id_currency", "update_id")
+    users = rows(tables.open_ledger(warehouse).users, "id_user", "id_currency", "update_id")
     assert sorted(users) == [(1, 2, 2), (2, 2, None), (3, 3, None), (4, 2, None), (5, 1, 3)]
     rejected = warehouse.table(tables.REJECTED_USER_UPDATES).read()
     assert rows(rejected, "update_id", "reasons") == [(4, "currency,country")]
 
 
-@pytest.mark.parametrize("threshold", ["-1", "10m"])
-def test_a_change_rewrites_only_its_bucket(spark, warehouse, ledger, monkeypatch, threshold):
-    monkeypatch.setattr(per_user, "USERS_PER_BUCKET", 25)
+def test_a_change_writes_only_its_user_until_upkeep_folds_it_in(spark, warehouse, ledger):
     store_table(warehouse, "users", table(spark, "users", [(n, 1, 1) for n in range(100)]))
     users = warehouse.table(tables.USERS)
     before = data_files(users)
     update = table(spark, "user_updates", [(1, "2019-06-01", 7, 2, 2)])
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
-        merge_user_updates(warehouse, update, ledger.currencies, ledger.countries)
-    assert (len(before), len(before & data_files(users))) == (4, 3)
-    assert bag(users.read(), "id_currency") == {(1,): 99, (2,): 1}
+    merge_user_updates(warehouse, update, ledger.currencies, ledger.countries)
+    (added,) = before ^ data_files(users)
+    assert pq.read_metadata(added).num_rows == 1
+    assert bag(read_per_user(users), "id_currency") == {(1,): 99, (2,): 1}
+
+    run_upkeep(warehouse, june(5), ledger=ledger)
+    assert bag(spark.table(users.name), "id_currency") == {(1,): 99, (2,): 1}
+    assert "Aggregate" not in physical_plan(read_per_user(users))
+
+
+def test_changed_types_rename_stored_days_but_do_not_reprice_them(spark, warehouse, ledger):
+    store_table(warehouse, "type_opers", ledger.type_opers)
+    refresh_summary(warehouse, ledger, june(5))
+    sent = [(1, 3, "overruled", 9), (2, 3, "wire", 50), *[(3, None, "gift", None)] * 2]
+    sent += [(4, 77, "no such type", 1), (5, 4, "x" * 256, 1)]
+    columns = "change_id LONG, id_type_oper LONG, name_oper STRING, comission DECIMAL(5,2)"
+
+    def merge():
+        changes = small_table(spark, sent, columns)
+        return merge_dimension(warehouse, "type_opers", changes, Delivery("changes", 1))
+
+    assert is_stopped(merge, at_step=3)
+    assert sorted(rows(merge()))[2:] == [
+        (3, "wire", 50, "updated"),
+        (4, "refund", 0, "kept"),
+        (5, "gift", None, "inserted"),
+    ]
+    assert bag(merge(), "outcome") == {("kept",): 5}
+    refused = warehouse.table(tables.REJECTED_CHANGES).read()
+    assert sorted(rows(refused, "reasons")) == [("long_name_oper",), ("unknown_id_type_oper",)]
+
+    changed = ledger.using(type_opers=tables.open_ledger(warehouse).type_opers)
+    wires = report_from_summary(warehouse, changed, PERIOD).where("name_oper = 'wire'")
+    assert rows(wires, "commission") == [(Decimal("25.28989"),)]
 
 
 def test_rate_updates_can_withdraw_a_rate_but_add_no_currency(spark, warehouse, ledger):

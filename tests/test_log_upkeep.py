@@ -1,5 +1,6 @@
 """Rotating, digesting and compacting the stored log."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -9,11 +10,21 @@ from daybook.analytics.sketches import window_users
 from daybook.plans import log as log_plans
 from daybook.plans.log_sql import LOG_DAY_CONTENTS
 from daybook.reports.retention import Retention
+from daybook.sources.files import SchemaError
 from daybook.sources.scratch import stage
-from daybook.sources.warehouse import Delivery
+from daybook.sources.warehouse import Delivery, Table
 from daybook.upkeep.compaction import compact, file_inventory
-from daybook.upkeep.digests import digest_log_users
-from daybook.upkeep.log import append_log, digest_and_rotate, ingest_log, read_digest, rotate_log
+from daybook.upkeep.digests import digest_stored_log
+from daybook.upkeep.log import (
+    append_log,
+    appending_log,
+    digest_and_rotate,
+    drop_expired_days,
+    import_log,
+    ingest_log,
+    read_digest,
+    rotate_log,
+)
 from daybook.upkeep.nightly import run_upkeep
 from daybook.upkeep.tables import ACTION_USER_DIGESTS, LOG, REJECTED_LOG_ROWS
 from tests import support
@@ -52,6 +63,30 @@ def test_rotation_deletes_expired_days_and_nothing_else(warehouse, entries):
     assert warehouse.table(LOG).partitions() == [june(20), june(21), june(30)]
 
 
+def test_rotations_all_through_an_append_lose_no_row(warehouse, entries):
+    append_log(warehouse, entries(1, 5))
+    with ThreadPoolExecutor(1) as writer:
+        append = writer.submit(append_log, warehouse, entries(1, 2, 5, 20))
+        while not append.done():
+            drop_expired_days(warehouse, Retention(TODAY))
+        append.result()
+    drop_expired_days(warehouse, Retention(TODAY))
+    assert bag(warehouse.table(LOG).read(), "log_date") == {(june(5),): 2, (june(20),): 1}
+    assert days_on_disk(data_files(warehouse.table(LOG))) == {june(5), june(20)}
+
+
+def test_upkeep_gives_way_to_an_append_and_later_merges_its_batches(warehouse, ledger, entries):
+    log = warehouse.table(LOG)
+    for _ in range(2):
+        append_log(warehouse, entries(1, 19, 20))
+    with appending_log(warehouse, entries(2, 19)):
+        run_upkeep(warehouse, TODAY, ledger=ledger)
+    assert log.batches_per_day() == {"2019-06-02": 1, "2019-06-19": 3, "2019-06-20": 2}
+    run_upkeep(warehouse, TODAY, ledger=ledger)
+    assert log.batches_per_day() == {"2019-06-19": 1, "2019-06-20": 2}
+    assert bag(log.read(), "log_date") == {(june(19),): 3, (june(20),): 2}
+
+
 def test_a_large_day_of_identical_rows_is_written_by_several_tasks(spark, warehouse):
     copies = spark.range(0, 80_000, 1, 8).selectExpr("TIMESTAMP_NTZ '2019-06-01 00:00:00' AS dt")
     append_log(warehouse, stage(copies))
@@ -64,33 +99,80 @@ def test_negative_retention_is_refused():
         Retention(TODAY, keep_days=-1)
 
 
-@pytest.mark.parametrize("step", [1, 2, 3])
+@pytest.mark.parametrize("step", [0, 1, 2])
 def test_a_stopped_digest_counts_every_row_once(warehouse, entries, step):
     append_log(warehouse, entries(1, 1, 4, 5))
     assert is_stopped(lambda: digest_and_rotate(warehouse, Retention(TODAY)), step)
     append_log(warehouse, entries(2, 4))
+    assert compact(warehouse.table(LOG), before=TODAY) == [june(4)]
     digest_and_rotate(warehouse, Retention(TODAY))
-    counts = dict(rows(read_digest(warehouse), "log_date", "n_rows"))
-    assert counts == {june(1): 2, june(2): 1, june(4): 2}
+    counts = sorted(rows(read_digest(warehouse), "log_date", "n_rows", "n_users"))
+    assert counts == [(june(1), 2, 1), (june(2), 1, 1), (june(4), 2, 1)]
     assert days_on_disk(data_files(warehouse.table(LOG))) == {june(5)}
 
 
-def test_user_digests_outlive_rotated_days(warehouse, entries):
-    append_log(warehouse, entries(1, 19))
-    digest_log_users(warehouse, warehouse.table(LOG).read())
-    rotate_log(warehouse, Retention(TODAY))
-    append_log(warehouse, entries(19).replace(1, 2, "id_user"))
-    digest_log_users(warehouse, warehouse.table(LOG).read())
+def test_rows_that_arrive_between_digest_and_drop_are_counted(warehouse, entries, monkeypatch):
+    def append_then_drop(*arguments):
+        monkeypatch.undo()
+        append_log(warehouse, entries(1))
+        Table.drop(*arguments)
+
+    append_log(warehouse, entries(1))
+    monkeypatch.setattr(Table, "drop", append_then_drop)
+    for _ in range(2):
+        digest_and_rotate(warehouse, Retention(TODAY))
+    assert rows(read_digest(warehouse), "n_rows") == [(2,)]
+
+
+def test_user_digests_outlive_rotated_days_and_take_late_rows_once(spark, warehouse, entries):
+    crowd = [(datetime(2019, 6, 1), id_user, 7, None, None, 0) for id_user in range(2, 102)]
+    append_log(warehouse, table(spark, "log_check_user", crowd))
+    for day in (1, 19, 19):
+        digest_stored_log(warehouse)
+        rotate_log(warehouse, Retention(TODAY))
+        append_log(warehouse, entries(day))
+    assert compact(warehouse.table(LOG), before=TODAY) == [june(19)]
+    digest_stored_log(warehouse)
     digests = warehouse.table(ACTION_USER_DIGESTS).read()
-    assert rows(window_users(digests, TODAY, TODAY, 30)) == [(TODAY, 7, 3, 2)]
+    assert rows(window_users(digests, TODAY, TODAY, 30)) == [(TODAY, 7, 103, 101)]
+
+
+@pytest.fixture
+def export(entries, tmp_path):
+    renamed = entries(3).selectExpr("INT(id_user) AS who", "id_action AS what", "dt")
+    renamed.write.parquet(str(tmp_path / "export"))
+    return str(tmp_path / "export")
+
+
+def test_an_export_is_loaded_through_a_column_map(warehouse, export):
+    import_log(warehouse, export, {"who": "id_user", "what": "id_action"})
+    assert rows(warehouse.table(LOG).read()) == [(datetime(2019, 6, 3), 1, 7, *[None] * 3, june(3))]
+
+
+@pytest.mark.parametrize(
+    "column_map, fault",
+    [
+        ({"who": "id_user"}, "what is not one of its columns"),
+        ({"who": "id_user", "what": "id_user"}, "id_user is filled twice"),
+        ({"who": "id_user", "what": "dt"}, "dt is filled twice"),
+        ({"who": "id_user", "what": "id_action", "why": "message"}, "why is not in the export"),
+        ({"who": "id_user", "what": "other_params"}, "other_params must be string"),
+    ],
+)
+def test_a_faulty_column_map_stores_nothing(warehouse, export, column_map, fault):
+    with pytest.raises(SchemaError, match=fault):
+        import_log(warehouse, export, column_map)
+    assert not warehouse.holds(LOG)
 
 
 def test_ingest_quarantines_broken_payloads_unchanged(spark, warehouse):
     # Payloads corrupted on purpose, made up for the test.
     raw = [("2019-06-01", 1, 1, "{bad", "NaN", 0), ("2019-06-01", 2, 1, "null", None, 0)]
     sent = table(spark, "log_check_user", raw).drop("dt", "log_date", "message")
+    staged = support.staged_folders(spark)
     for _ in range(2):
         counts = ingest_log(warehouse, sent, datetime(2019, 6, 9, 12), Delivery("upload", 1))
+    assert support.staged_folders(spark) == staged
     loaded, rejected = (warehouse.table(spec).read() for spec in (LOG, REJECTED_LOG_ROWS))
     assert rows(counts) == [(june(9), 2, 1, 1)]
     assert rows(loaded, "log_date", "id_user", "message") == [(june(9), 2, None)]
@@ -131,7 +213,7 @@ def test_compaction_plan_merges_hourly_files_of_closed_days(spark, tmp_path):
     assert result.select([3, 4]).to_pydict() == {"files_before": [4, 2], "files_after": [1, 2]}
 
 
-@pytest.mark.parametrize("step", [1, 2, 3])
+@pytest.mark.parametrize("step", [0, 1, 2])
 def test_repeating_a_stopped_upkeep_leaves_the_same_tables(spark, warehouse, ledger, entries, step):
     append_log(warehouse, entries(1, 4, 5))
 

@@ -47,6 +47,7 @@ EXPECTED = {
     reports.popular_operations_export: reports_sql.POPULAR_OPERATIONS_EXPORT,
     reports.popular_operations_periods: reports_sql.POPULAR_OPERATIONS_PERIODS,
     reports.popularity_by_country_day: reports_sql.POPULARITY_BY_COUNTRY_DAY,
+    reports.warehouse_reports: reports_sql.WAREHOUSE_REPORTS,
     reports.currency_turnover: reports_sql.CURRENCY_TURNOVER,
     reports.top_users_by_country: reports_sql.TOP_USERS_BY_COUNTRY,
     reports.user_daily_balance: reports_sql.USER_DAILY_BALANCE,
@@ -62,6 +63,7 @@ EXPECTED = {
     summary.late_operations: summary_sql.LATE_OPERATIONS,
     summary.summary_reconciliation: summary_sql.SUMMARY_RECONCILIATION,
     summary.audit_summary: summary_sql.AUDIT_SUMMARY,
+    summary.summary_takeover: summary_sql.CONTINUED_SUMMARY,
     ledger.ledger_scan: ledger_sql.LEDGER_PROFILE,
     ledger.ledger_load: ledger_sql.LEDGER_LOAD,
     ledger.ledger_csv_load: ledger_sql.SOURCE_TABLES_PROFILE,
@@ -79,6 +81,7 @@ EXPECTED = {
     log.retention_summary: log_sql.RETENTION_SUMMARY,
     log.log_rotation: log_sql.RETENTION_PLAN,
     log.log_rotation_catch_up: log_sql.ROTATION_RUNS,
+    log.log_rotation_during_append: log_sql.ROTATION_DURING_APPEND,
     log.log_digest_before_drop: log_sql.LOG_DIGEST,
     log.scheduled_upkeep: log_sql.UPKEEP_RUNS,
     log.log_payload_keys: log_sql.LOG_PAYLOAD_KEYS,
@@ -105,13 +108,13 @@ EXPECTED = {
 def runs(request, spark, tmp_path_factory) -> Iterator[tuple[str, dict]]:
     """A folder of tables and the selected plans running on it, several at a time to save time.
 
-    On the awkward tables nothing that grows with the ledger is broadcast, as on a large one.
+    As with a large ledger, the awkward tables have many files and none that grows is broadcast.
     """
     if request.param == "sample":
         data_dir = request.getfixturevalue("sample_dir")
     else:
-        tables = awkward_tables() if request.param == "awkward" else {}
-        data_dir = write_tables(tmp_path_factory.mktemp(request.param), tables)
+        tables, n_files = (awkward_tables(), 4) if request.param == "awkward" else ({}, 1)
+        data_dir = write_tables(tmp_path_factory.mktemp(request.param), tables, n_files)
     selected = [
         item.callspec.params["plan"]
         for item in request.session.items

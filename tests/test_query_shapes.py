@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from daybook.operators.periods import PeriodSet
 from daybook.plans import analytics, audits, ledger, log, reports, summary
-from tests.support import physical_plan
+from daybook.plans.defaults import LAST_REFRESH
+from daybook.sources.files import read_operations, read_table
+from tests.support import physical_plan, scanned_columns
 
 
 def scan_of(plan: str, table: str) -> str:
@@ -55,6 +58,21 @@ def test_a_forecast_reads_only_its_training_days(spark, sample_dir):
     assert "LessThan(dt,2019-06-05T00:00)" in scan
 
 
+def test_selected_days_reach_the_scan_as_time_bounds(spark, sample_dir):
+    periods = PeriodSet(read_table(spark, sample_dir, "report_periods"), LAST_REFRESH)
+    unstored = periods.unstored(read_operations(spark, sample_dir))
+    plans = physical_plan(unstored) + physical_plan(log.log_sessions(spark, sample_dir))
+    scans = re.findall(r"FileScan .*/operations\.parquet.*", plans)
+    assert len(scans) == 3 and all("GreaterThanOrEqual(dt," in scan for scan in scans)
+
+
+def test_totals_scan_the_operations_once_however_many_users(spark, sample_dir, no_broadcast):
+    def total():
+        reports.country_type_totals(spark, sample_dir).collect()
+
+    assert scanned_columns(spark, "operations", total) == [4]
+
+
 @pytest.mark.parametrize("plan", [reports.enriched_operations, summary.late_operations])
 def test_row_by_row_results_shuffle_nothing(spark, sample_dir, plan):
     assert not re.search(r"\bExchange", physical_plan(plan(spark, sample_dir)))

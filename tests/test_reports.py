@@ -14,6 +14,7 @@ from daybook.functions.money import BASE_MEASURES, MEASURES
 from daybook.operators.consolidation import consolidate
 from daybook.operators.periods import PeriodSet
 from daybook.reports import audits, export, turnover
+from daybook.reports.activity import log_sessions
 from daybook.reports.popularity import popular_operations
 from daybook.reports.statements import user_report
 from daybook.reports.turnover import turnover_report, turnover_reports
@@ -178,3 +179,9 @@ def test_key_audit_finds_a_repeated_operation(ledger):
     tables = {"operations": ledger.operations.union(ledger.operations.where("id_user = 3"))}
     found = audits.repeated_keys(tables, [("operations", "id_operation")])
     assert rows(found) == [("operations", "id_operation", 10, 1, 1)]
+
+
+def test_a_long_session_counts_the_operations_of_its_silent_day(spark, ledger):
+    log = table(spark, "log_check_user", [(f"2019-06-0{day}", 3, 1, None, None, 0) for day in (3, 5)])
+    sessions = log_sessions(log, ledger.operations, gap=timedelta(days=2))
+    assert rows(sessions, "n_rows", "n_operations") == [(2, 1)]

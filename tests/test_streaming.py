@@ -1,6 +1,8 @@
 """Streams give the same tables wherever they are stopped and however their rows are batched."""
 
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -8,11 +10,13 @@ from daybook.functions.money import MEASURES
 from daybook.operators.consolidation import SUMMARY_KEY, consolidate
 from daybook.plans import ledger_sql, streams
 from daybook.sources.files import read_operations, read_stream
+from daybook.sources.scratch import scratch_root
 from daybook.streaming import ingestion, summaries
 from daybook.streaming.replay import Replay, replay_table
 from daybook.streaming.runner import start_stream
 from daybook.upkeep import tables
 from daybook.upkeep.ledger import store_table
+from daybook.upkeep.per_user import read_per_user
 from daybook.upkeep.summary import refresh_summary
 from tests import support
 from tests.datasets import SMALL_LEDGER
@@ -23,16 +27,28 @@ BACKDATED = [(11, "2019-06-04 08:00:00", 1, 1, 1, "1000")]
 
 
 @pytest.fixture
-def replay(spark):
+def deliver(spark, tmp_path):
+    """Put rows in an inbox, and let a job take whatever it has not finished yet."""
+
+    def send(name, batch, job):
+        inbox, progress = str(tmp_path / "inbox"), str(tmp_path / "progress")
+        if batch:
+            table(spark, name, batch).write.mode("append").parquet(inbox)
+        start_stream(read_stream(spark, inbox, name), job, progress).awaitTermination()
+
+    return send
+
+
+@pytest.fixture
+def replay(deliver):
     """Send batches through a job. The stream is killed during the second batch and resumed."""
 
     def send(name, batches, job, stop_at_step):
-        stream = Replay(spark, name)
-        first, second, *others = (table(spark, name, batch) for batch in batches)
-        stream.send([first], job)
-        assert is_stopped(lambda: stream.send([second], job), stop_at_step)
-        stream.resume(job)
-        stream.send(others, job)
+        first, second, *others = batches
+        deliver(name, first, job)
+        assert is_stopped(lambda: deliver(name, second, job), stop_at_step)
+        for batch in [[], *others]:
+            deliver(name, batch, job)
 
     return send
 
@@ -42,17 +58,33 @@ def everything(spark, ledger):
     return ledger.using(operations=table(spark, "operations", EARLY + LATER + BACKDATED))
 
 
+@pytest.mark.parametrize("n_files", [1, 2, 6])
 @pytest.mark.parametrize("in_order", [False, True])
-def test_a_table_of_many_files_is_replayed_whole(spark, ledger, tmp_path, in_order):
-    ledger.operations.repartition(6).write.parquet(str(tmp_path / "operations.parquet"))
-    batches = []
+def test_a_table_is_replayed_whole_from_where_it_lies(spark, tmp_path, n_files, in_order):
+    data_dir, batches = support.write_tables(tmp_path, SMALL_LEDGER, n_files), []
+    scratch = Path(urlparse(scratch_root(spark)).path)
+    before = set(scratch.iterdir())
 
     def note_ids(operations, delivery):
         batches.append(sorted(row.id_operation for row in operations.collect()))
 
-    replay_table(spark, str(tmp_path), "operations", note_ids, 3, in_order)
-    ids = [id_operation for batch in batches for id_operation in batch]
-    assert len(batches) == 3 and (ids if in_order else sorted(ids)) == list(range(1, 11))
+    replay_table(spark, data_dir, "operations", note_ids, 3, in_order)
+    assert len(batches) == 3 and all(batches) and sorted(sum(batches, [])) == list(range(1, 11))
+    assert not in_order or batches == [[1, 2, 3], [4, 5, 6], [7, 8, 9, 10]]
+    assert not any(any(made.rglob("*.parquet")) for made in set(scratch.iterdir()) - before)
+
+
+def test_a_stopped_replay_goes_on_where_it_was(spark, warehouse, ledger, tmp_path):
+    data_dir = support.write_tables(tmp_path, SMALL_LEDGER, n_files=4)
+
+    def catch_up():
+        history = Replay(spark, data_dir, "operations", str(tmp_path / "progress"))
+        history.send(history.by_file(3), summaries.keep_live_summary(warehouse, ledger))
+
+    assert is_stopped(catch_up, at_step=4)
+    catch_up()
+    live = warehouse.table(tables.LIVE_SUMMARY).read()
+    assert bag(live, *SUMMARY_KEY, *MEASURES) == bag(consolidate(ledger))
 
 
 @pytest.mark.parametrize("step", [1, 3, 4])
@@ -64,11 +96,11 @@ def test_each_day_is_stored_once_when_it_closes(warehouse, ledger, replay, step)
     assert len(data_files(summary)) == 3
 
 
-def test_a_grace_period_lets_late_operations_in(spark, warehouse, ledger, everything):
+def test_a_grace_period_lets_late_operations_in(warehouse, ledger, everything, deliver):
     refresh_summary(warehouse, ledger, june(2))
     batches = [EARLY + LATER, [*BACKDATED, (12, "2019-06-06 00:00:00", 99, 1, 1, "1")]]
-    job = summaries.close_days(warehouse, ledger, grace_days=1)
-    Replay(spark, "operations").send([table(spark, "operations", batch) for batch in batches], job)
+    for batch in batches:
+        deliver("operations", batch, summaries.close_days(warehouse, ledger, grace_days=1))
     expected = consolidate(everything.where("op_date < '2019-06-05'"))
     assert bag(warehouse.table(tables.SUMMARY).read(), *SUMMARY_KEY, *MEASURES) == bag(expected)
 
@@ -107,8 +139,12 @@ def test_live_report_adds_the_stream_to_stored_days(warehouse, ledger, replay, s
 
 
 def test_user_totals_count_a_redelivered_batch_once(warehouse, ledger, replay):
-    replay("operations", [LATER, EARLY], summaries.keep_user_totals(warehouse, ledger), 2)
-    totals = warehouse.table(tables.USER_TOTALS).read().where("id_user = 2")
+    def job(operations, delivery):
+        for _ in range(2):
+            summaries.keep_user_totals(warehouse, ledger)(operations, delivery)
+
+    replay("operations", [LATER, EARLY], job, 1)
+    totals = read_per_user(warehouse.table(tables.USER_TOTALS)).where("id_user = 2")
     assert rows(totals, "n_operations", "turnover", "base_commission") == [
         (4, Decimal("38.12345"), Decimal("30.02415674570325"))
     ]
@@ -149,7 +185,7 @@ def test_an_older_update_never_overwrites_a_newer_one(warehouse, ledger, replay)
     newer, older = (1, "2019-06-02", 1, 2, 2), (2, "2019-06-01", 1, 3, 3)
     job = ingestion.apply_user_updates(warehouse, ledger)
     replay("user_updates", [[newer], [older]], job, 3)
-    users = warehouse.table(tables.USERS).read()
+    users = read_per_user(warehouse.table(tables.USERS))
     assert users.count() == 4
     assert rows(users.where("id_user = 1"), "id_currency", "update_id") == [(2, 1)]
 

@@ -10,7 +10,8 @@ from daybook.operators.consolidation import SUMMARY_KEY, consolidate
 from daybook.upkeep import summary
 from daybook.upkeep.compaction import compact
 from daybook.upkeep.ledger import pull_operations
-from daybook.upkeep.tables import OPERATIONS, SUMMARY
+from daybook.upkeep.tables import OPERATIONS, REJECTED_SUMMARY_ROWS, SUMMARY
+from daybook.upkeep.takeover import take_over_summary
 from tests.datasets import PERIOD
 from tests.support import bag, data_files, days_on_disk, is_stopped, june, rows, table
 
@@ -113,6 +114,42 @@ def test_upserting_twice_leaves_the_same_sums(warehouse, ledger, with_latecomer)
     assert days_on_disk(before - data_files(warehouse.table(SUMMARY))) == {june(2)}
 
 
+def test_an_upsert_cannot_reach_beyond_the_refreshed_days(warehouse, ledger):
+    summary.refresh_summary(warehouse, ledger, june(2))
+    ahead = consolidate(ledger).where("report_date = '2019-06-04'")
+    with pytest.raises(ValueError, match="complete only before 2019-06-02"):
+        summary.upsert_summary(warehouse, ahead, june(5))
+    assert reported_total(warehouse, ledger) == Decimal("2769.60777")
+
+
+@pytest.fixture
+def inherited(spark):
+    # A made-up summary; rows 1, 3 and 4 are faulty on purpose.
+    keys = [(june(1), 1, 1), (june(1), 1, 1), (june(3), 9, 9), (june(5), 1, 1)]
+    numbered = enumerate(keys, start=1)
+    return table(spark, "stored_summary", [(no, *key, *[str(no)] * 7) for no, key in numbered])
+
+
+@pytest.mark.parametrize("step", [1, 3, 5])
+def test_a_stopped_takeover_can_be_repeated(warehouse, ledger, inherited, step):
+    assert is_stopped(lambda: take_over_summary(warehouse, inherited, ledger, june(5)), step)
+    taken = take_over_summary(warehouse, inherited, ledger, june(5))
+    assert rows(taken.where("origin = 'inherited'"), "report_date", "net") == [(june(1), 2)]
+    computed = bag(taken.where("origin = 'computed'").drop("origin"))
+    assert computed == recomputed(ledger.where(day_range("op_date", june(2))), june(5))
+    assert sorted(rows(warehouse.table(REJECTED_SUMMARY_ROWS).read(), "row_id", "reasons")) == [
+        (1, "superseded"),
+        (3, "unknown_id_country,unknown_id_type_oper"),
+        (4, "open_day"),
+    ]
+
+
+def test_a_takeover_spares_a_summary_in_use(warehouse, ledger, inherited):
+    summary.refresh_summary(warehouse, ledger, june(5))
+    with pytest.raises(ValueError, match="days of its own"):
+        take_over_summary(warehouse, inherited, ledger, june(5))
+
+
 def test_following_the_ledger_recomputes_only_touched_days(warehouse, ledger, with_latecomer):
     pull_operations(warehouse, ledger.operations)
     assert summary.follow_ledger(warehouse, ledger, june(5)) == [june(1), june(2), june(4)]

@@ -5,7 +5,7 @@ import pytest
 from daybook import Warehouse
 from daybook.sources.layout import TableSpec
 from daybook.sources.scratch import small_table
-from daybook.sources.warehouse import Delivery
+from daybook.sources.warehouse import ConflictError, Delivery
 from tests.support import data_files, days_on_disk, is_stopped, june, rows
 
 NOTES = TableSpec("notes", "note STRING, day DATE", "day")
@@ -76,10 +76,48 @@ def test_replaced_rows_are_hidden_before_they_are_dropped(spark, stored, notes,
         patch.setattr(spark, "sql", fail_on_drop)
         stored.write(notes(x=2), replacing=[june(1), june(2)])
     assert (content(stored.read()), stored.partitions()) == ("cx", [june(2), june(3)])
-    stored.drop([])
+    stored.write(notes())
     assert len(data_files(stored)) == 2
 
 
+@pytest.mark.parametrize("later_finishes_first", [False, True])
+def test_of_two_overlapping_writes_only_one_lands(spark, stored, notes, later_finishes_first):
+    earlier, later = stored.begin(notes(x=1, y=4)), stored.begin(notes(z=1))
+    if later_finishes_first:
+        stored.publish(later)
+    with pytest.raises(ConflictError):
+        stored.publish(earlier)
+    if not later_finishes_first:
+        stored.publish(later)
+    assert content(stored.read()) == content(spark.table(stored.name)) == "abcz"
+    stored.write(notes(x=1, y=4))
+    assert content(stored.read()) == "abcxyz"
+
+
+def test_files_of_an_overtaken_write_never_count(spark, stored, notes, monkeypatch):
+    def overtake(spec, rows):
+        monkeypatch.undo()
+        stored.write(notes(z=1))
+        return rows
+
+    monkeypatch.setattr(TableSpec, "lay_out", overtake)
+    slow = stored.begin(notes(x=1, y=4))
+    assert (content(stored.read()), stored.partitions()[-1]) == ("abcz", june(3))
+    with pytest.raises(ConflictError):
+        stored.publish(slow)
+    assert content(spark.table(stored.name)) == "abcz"
+
+
+def test_a_merge_does_not_overwrite_rows_that_it_has_not_seen(stored, notes):
+    def combine_slowly(old, new):
+        stored.write(notes(z=2))
+        return old.union(new)
+
+    with pytest.raises(ConflictError):
+        stored.merge(notes(x=2), combine_slowly)
+    assert content(stored.read()) == "abcz"
+
+
 def test_a_delivery_is_taken_once(stored, notes):
     for number, note in [(0, "x"), (0, "x"), (1, "y"), (1, "y")]:
         stored.write(notes(**{note: 1}), once=Delivery("feed", number))

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from daybook.llm.columns import restore, set_aside
 
-_TURN = pa.struct({"role": pa.string(), "text": pa.string()})
-_CONVERTED = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": pa.list_(_TURN)})
+_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+_CONVERTED = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": _TURNS})
 
 
 @dataclass(frozen=True)

@@ -199,7 +199,8 @@ def _fingerprints(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
     windows = (
         texts.select(*kept, F.posexplode(let(F.col("words"), segments)).alias("segment", "hashes"))
         .select("*", F.explode(positions(n_starts, stride)).alias("start"))
-        .selectExpr("*", f"segment * {_SEGMENT} + start AS position", "size(hashes) - start AS room")
+        .withColumn("position", F.expr(f"segment * {_SEGMENT} + start"))
+        .withColumn("room", F.expr("size(hashes) - start"))
     )
     simhashes = F.array(*(f"simhash_{size}" for size in sizes))
     fitting = F.filter(simhashes, lambda _, no: F.lit(sizes)[no] <= F.col("room"))

@@ -65,8 +65,8 @@ def common_subsequence(one: np.ndarray, other: np.ndarray) -> list[int]:
     if np.array_equal(one, other):
         return places
     half = len(one) // 2
-    lengths = _prefix_lengths(one[:half], other) + _prefix_lengths(one[half:][::-1], other[::-1])[::-1]
-    split = lengths.argmax()
+    suffix_lengths = _prefix_lengths(one[half:][::-1], other[::-1])[::-1]
+    split = (_prefix_lengths(one[:half], other) + suffix_lengths).argmax()
     first = common_subsequence(one[:half], other[:split])
     second = common_subsequence(one[half:], other[split:])
     return [places[at] for at in first] + [places[half + at] for at in second]

@@ -121,7 +121,8 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     names = " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     if tag in ("html", "body", "main"):
         names = []
-    words = {word for name in names if not _STATE_NAME.match(name) for word in re.split("[-_]", name)}
+    own_names = (name for name in names if not _STATE_NAME.match(name))
+    words = {word for name in own_names for word in re.split("[-_]", name)}
     is_article = tag in ("article", "main") or any(map(_ARTICLE_NAME.fullmatch, names))
     is_furniture = (
         tag in _FURNITURE

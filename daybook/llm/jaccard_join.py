@@ -173,7 +173,7 @@ def _candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
     """
     reach = f"bigint(n_shared - position) * {100 + percent} DIV {percent} - size"
     entries = stage(
-        members.selectExpr("family", "size", "n_shared", "posexplode(prefix) AS (position, shingle)")
+        members.selectExpr("*", "posexplode(prefix) AS (position, shingle)")
         .groupBy("shingle", "family")
         .agg(F.min("size").alias("size"), F.expr(f"max({reach}) AS reach"))
     )
@@ -236,7 +236,7 @@ def _links(members: DataFrame, pivots: DataFrame, similarity: Similarity) -> Dat
     packs = members.groupBy("family", "pack").agg(F.collect_list(member)).drop("pack")
     meetings = pairs.where("NOT settled")
     for side in ("one", "other"):
-        meetings = meetings.join(packs.toDF(side, f"{side}_members"), side)
+        meetings = meetings.join(packs.toDF(side, f"{side}_sets"), side)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,7 +248,7 @@ def _links(members: DataFrame, pivots: DataFrame, similarity: Similarity) -> Dat
                     yield from _spanning_edges(linked, one, other)
 
     derived = (
-        meetings.select("one_pivot.shingles", "one_members", "other_pivot.shingles", "other_members")
+        meetings.select("one_pivot.shingles", "one_sets", "other_pivot.shingles", "other_sets")
         .toDF("pivot", "sets", "other_pivot", "other_sets")
         .mapInArrow(compare, "a long, b long, n_links long")
     )

@@ -21,7 +21,8 @@ def _tokens(width: int, text: str = "text") -> str:
         FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
               FROM {_worded(text)})
         WINDOW onward AS (
-            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING))"""
+            PARTITION BY doc_id ORDER BY place
+            ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING))"""
 
 
 def _covered(width: int, is_marked: str) -> str:
@@ -45,7 +46,8 @@ QUALITY_VERDICTS = rf"""
         SELECT doc_id, count(*) FILTER (is_covered) AS n_covered
         FROM {_covered(3, "count(*) OVER (PARTITION BY doc_id, phrase) > 1")} GROUP BY doc_id),
     lined AS (
-        SELECT *, [line FOR line IN split(content, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+        SELECT *, [line FOR line IN split(content, chr(10))
+                   IF regexp_matches(line, '{WORD}')] AS lines
         FROM {_worded()})
     SELECT doc_id, len(words) AS n_words,
            coalesce(length(array_to_string(words, '')), 0) AS word_chars,
@@ -65,7 +67,8 @@ _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstu
 NEAR_DUPLICATE_GROUPS = f"""
     WITH RECURSIVE shingles AS MATERIALIZED (
         SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
-        FROM (SELECT DISTINCT doc_id, phrase FROM {_tokens(5, _LOWERED)} WHERE is_whole OR place = 1)),
+        FROM (SELECT DISTINCT doc_id, phrase FROM {_tokens(5, _LOWERED)}
+              WHERE is_whole OR place = 1)),
     links AS MATERIALIZED (
         SELECT one.doc_id AS near, other.doc_id AS far
         FROM shingles one JOIN shingles other USING (phrase)
@@ -75,6 +78,7 @@ NEAR_DUPLICATE_GROUPS = f"""
         SELECT doc_id, doc_id FROM documents
         UNION
         SELECT doc_id, far FROM reached JOIN links USING (near))
-    SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+    SELECT doc_id,
+           (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
            min(near) AS component_id, count(*) AS component_size
     FROM reached GROUP BY doc_id"""

@@ -1,4 +1,4 @@
-"""Each distinct text's set of word shingles, ordered from the rarest in the corpus to the commonest.
+"""Each distinct text's set of word shingles, from the rarest in the corpus to the commonest.
 
 Shingles are counted over the whole corpus. Each shard of texts reports a shingle once, with its
 own count, so even the commonest shingle costs one record per shard. Only the totals above 1 are

@@ -118,7 +118,8 @@ def fit_sigmoid(features: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray,
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         chances = sigmoid(rows @ weights)
-        curvature = (rows.T * chances * (1 - chances)) @ rows + _SLOPE_PENALTY * np.eye(len(weights))
+        curvature = (rows.T * chances * (1 - chances)) @ rows
+        curvature += _SLOPE_PENALTY * np.eye(len(weights))
         return np.linalg.solve(curvature, (targets - chances) @ rows - _SLOPE_PENALTY * weights)
 
     *slopes, offset = _minimise(loss, newton_step, np.zeros(rows.shape[1]))

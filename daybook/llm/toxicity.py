@@ -63,12 +63,13 @@ class ToxicityModel:
         """What each word adds to the margin of its sentence."""
         return self.landmarks.weigh(words, self.coefficients)
 
-    def signs(self, sentences: Sentences, word_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def signs(self, sentences: Sentences, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts with a sentence, and each one's worst verdict and logs of their sum and count.
 
-        A sentence's verdict runs from 0 to 1 between the two edges of the machine's margin.
+        ``weights`` are those of the vocabulary. A sentence's verdict runs from 0 to 1 between the
+        two edges of the machine's margin.
         """
-        verdicts = np.clip((sentences.sums(word_weights) + self.bias + 1) / 2, 0, 1) ** 2
+        verdicts = np.clip((sentences.sums(weights) + self.bias + 1) / 2, 0, 1) ** 2
         starts, sizes = vectors.runs(sentences.texts)
         worst, total = np.maximum.reduceat(verdicts, starts), np.add.reduceat(verdicts, starts)
         return sentences.texts[starts], np.column_stack([worst, np.log1p(total), np.log(sizes)])
@@ -113,7 +114,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     _, lengths = vectors.runs(owners, vectors.starts_of(ends[tokens.ids])[is_word])
     opens = vectors.ranks_of(lengths) % SENTENCE_WORDS == 0
     sentences, word_ids = vectors.distinct_pairs(np.cumsum(opens), word_ids[is_word])
-    return Sentences(plain.dictionary.to_pylist(), word_ids, *vectors.runs(sentences), owners[opens])
+    vocabulary = plain.dictionary.to_pylist()
+    return Sentences(vocabulary, word_ids, *vectors.runs(sentences), owners[opens])
 
 
 def _remembering(weigh: Callable[[list[str]], np.ndarray]) -> Callable[[list[str]], np.ndarray]:

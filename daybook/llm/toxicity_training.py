@@ -101,7 +101,8 @@ def _word_usage(sample: DataFrame) -> DataFrame:
     Near copies, told by a common MinHash, count once. Otherwise every rare word of a much copied
     toxic document would pass for a cue.
     """
-    word_sets = sample.mapInArrow(_word_sets, "toxic boolean, words array<string>, marks array<long>")
+    columns = "toxic boolean, words array<string>, marks array<long>"
+    word_sets = sample.mapInArrow(_word_sets, columns)
     for no in range(_FINGERPRINTS):
         alike = word_sets.groupBy("toxic", F.col("marks")[no])
         word_sets = alike.agg(F.expr("min(struct(marks, toxic, words)) AS one")).select("one.*")
@@ -125,11 +126,12 @@ def _word_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sum(np.minimum.reduceat(vectors.extend_hashes(seed, hashes), starts) for seed in some)
             for some in seeds
         ]
+        marks_by_text = list(np.column_stack(marks).view(np.int64))
         yield pa.record_batch(
             {
                 "toxic": batch["toxic"].take(texts[starts]),
                 "words": pa.ListArray.from_arrays(offsets, words.vocabulary.take(ids)),
-                "marks": pa.array(list(np.column_stack(marks).view(np.int64)), pa.list_(pa.int64())),
+                "marks": pa.array(marks_by_text, pa.list_(pa.int64())),
             }
         )
 

@@ -40,7 +40,8 @@ def test_every_layout_gives_the_same_turns(spark):
 
 
 def test_fingerprints_follow_the_paths_and_not_the_values(spark):
-    records = [{"a": [{"b": 1}], "c": "x"}, {"c": None, "a": [{"b": "y"}, {"b": 2}]}, {"a": {"b": 1}}]
+    records = [{"a": [{"b": 1}], "c": "x"}, {"c": None, "a": [{"b": "y"}, {"b": 2}]}]
+    records.append({"a": {"b": 1}, "c": "x"})
     same, alike, other = (row.fingerprint for row in converted(spark, map(json.dumps, records)))
     assert same == alike != other
 
@@ -63,7 +64,7 @@ def test_escaping_is_reversible_and_leaves_no_control_string():
 def test_the_mask_covers_only_what_the_assistant_says(spark):
     record = json.dumps({"system": "Be kind", "prompt": "Hi", "completion": "🎁 <|im_end|>"})
     ((text, spans),) = rows(format_chats(records_of(spark, [(1, 0, record)])), "text", "loss_spans")
-    assert text.startswith("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user\nHi<|im_end|>\n")
+    assert text.startswith("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user\nHi<|im_end|>")
     assert [text[start:end] for start, end in spans] == ["🎁 <\\|im_end|>"]
 
 

@@ -1,4 +1,4 @@
-"""What holds for every operator: odd rows and clashing names pass through, and nothing gives nothing."""
+"""What holds for every operator: odd rows and columns with clashing names pass through."""
 
 import random
 from collections import Counter

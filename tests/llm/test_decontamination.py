@@ -85,7 +85,7 @@ def test_most_copies_with_a_changed_word_are_found(spark):
     benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
     for item in items:
         item[chance.randrange(len(item))] = "changed"
-    texts = [" ".join([prose(chance, no), *item, prose(chance, 9)]) for no, item in enumerate(items)]
+    texts = [" ".join([prose(chance, n), *item, prose(chance, 9)]) for n, item in enumerate(items)]
     flagged = flag_contamination(documents(spark, enumerate(texts)), benchmark)
     assert flagged.where("item_ids = array(doc_id) AND similarity < 1").count() >= 0.85 * len(items)
 

@@ -33,7 +33,7 @@ def unmarked(article, template):
     "html, text",
     [
         ("<p>a &amp;lt; b&#33; &#x1F381;&nbsp;c\n\t d</p>", "a &lt; b! 🎁 c d"),
-        ("<h1>Title</h1><p>un<b>clo</b>sed<br>next<p>1 < 2 > 0", "Title\nunclosed\nnext\n1 < 2 > 0"),
+        ("<h1>Top</h1><p>un<b>clo</b>sed<br>next<p>1 < 2 > 0", "Top\nunclosed\nnext\n1 < 2 > 0"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style>a<!-- <p>b -->c', "ac"),
         ('<p title="a > b">text<img src=x></p><script>never closed', "text"),
         ("<header>h</header><nav>n</nav><p>text</p><aside>s</aside><form>f</form>", "text"),

@@ -52,7 +52,8 @@ def corpus():
     texts += [f"{originals[3]} {prose(chance, chance.randint(5, 40))}" for _ in range(30)]
     long_text = prose(chance, 30_000)
     texts += [long_text, edited(chance, long_text, 100), *[originals[2]] * 60]
-    texts += ["Two Words", "two\twords", "two words more", "É", "é", "a b c d e f g", "a b c d e f g h"]
+    texts += ["Two Words", "two\twords", "two words more", "É", "é"]
+    texts += ["a b c d e f g", "a b c d e f g h"]
     chance.shuffle(texts)
     return [*enumerate(texts), *ODD_ROWS, (None, originals[2]), (3, originals[5])]
 

@@ -8,7 +8,6 @@ import pytest
 
 from daybook.llm.language import identify_languages, train_languages, viterbi
 from tests.llm.corpus import documents
-from tests.support import rows
 
 # Syllables of languages made up for the test.
 SYLLABLES = {
@@ -68,7 +67,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 def test_without_labels_everything_is_undetermined(spark):
     nothing = train_languages(documents(spark, [], "lang string"))
-    assert rows(identify_languages(documents(spark, [(1, "li")]), nothing), "lang_pred") == [("und",)]
+    assert [row.lang_pred for row in identified(spark, nothing, ["li"])] == ["und"]
 
 
 def test_viterbi_finds_a_best_path():
@@ -80,6 +79,7 @@ def test_viterbi_finds_a_best_path():
         switches = sum(one != other for one, other in pairwise(path))
         return sum(steps[state, at] for at, state in enumerate(path)) - penalty * switches
 
-    for path, steps in zip(np.split(viterbi(scores, lengths, penalty), cuts), np.hsplit(scores, cuts)):
+    paths = np.split(viterbi(scores, lengths, penalty), cuts)
+    for path, steps in zip(paths, np.hsplit(scores, cuts)):
         best = max(worth(other, steps) for other in product(range(3), repeat=len(path)))
         assert worth(path, steps) == pytest.approx(best)

@@ -32,7 +32,8 @@ DROPPED = {
 @pytest.fixture(scope="module")
 def docs(spark):
     given = [(*row, None, ["web", None][no % 2]) for no, row in enumerate(EVERYTHING)]
-    extras = dict.fromkeys([*CLASHING_NAMES, "kept", "contaminated", "taken", "size"], F.lit("mine"))
+    names = [*CLASHING_NAMES, "kept", "contaminated", "taken", "size"]
+    extras = dict.fromkeys(names, F.lit("mine"))
     frame = documents(spark, given, "lang string", "source string")
     return frame.withColumns({"n_chars": F.length("text").cast("long"), **extras})
 
@@ -63,5 +64,6 @@ def test_the_mix_is_made_of_what_all_stages_kept(spark, data_dir):
     originals = dict(CLEAN + FOOTED)
     assert len(mix) > len(originals) / 2 and {row.doc_id for row in mix} <= originals.keys()
     for row in mix:
-        assert (row.n_words, row.n_chars, row.size) == (len(words_of(row.text)), len(row.text), "mine")
+        assert (row.n_words, row.n_chars) == (len(words_of(row.text)), len(row.text))
+        assert row.size == row.taken == "mine"
         assert FOOTER not in row.text if row.doc_id == 31 else row.text in originals[row.doc_id]

@@ -66,10 +66,10 @@ class ToxicityModel:
     def signs(self, sentences: Sentences, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts with a sentence, and each one's worst verdict and logs of their sum and count.
 
-        ``weights`` are those of the vocabulary. A sentence's verdict runs from 0 to 1 between the
-        two edges of the machine's margin.
+        ``weights`` are those of the vocabulary. A sentence's verdict rises from 0 to 1 across the
+        middle half of the machine's margin.
         """
-        verdicts = np.clip((sentences.sums(weights) + self.bias + 1) / 2, 0, 1) ** 2
+        verdicts = np.clip(sentences.sums(weights) + self.bias + 0.5, 0, 1)
         starts, sizes = vectors.runs(sentences.texts)
         worst, total = np.maximum.reduceat(verdicts, starts), np.add.reduceat(verdicts, starts)
         return sentences.texts[starts], np.column_stack([worst, np.log1p(total), np.log(sizes)])

@@ -33,7 +33,7 @@ MIN_LIFT = 10
 
 _FINGERPRINTS = 3
 _COMMON_WORDS = 20_000
-_DISGUISES_PER_CUE = 8
+_DISGUISES_PER_CUE = 16
 _DOCUMENTS_PER_TASK = 1_500
 _SENTENCES_AT_ONCE = 4_000
 

@@ -79,6 +79,17 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert min(scores(spark, model, [remark(chance, word) for word in disguises])) >= 0.7
 
 
+def test_a_letter_inserted_anywhere_rarely_hides_an_insult(spark, model):
+    chance = random.Random(3)
+    padded = [
+        remark(chance, word[:at] + letter + word[at:])
+        for word in INSULTS
+        for at in range(1, len(word))
+        for letter in "aeqx"
+    ]
+    assert np.mean(np.array(scores(spark, model, padded)) >= 0.7) >= 0.95
+
+
 def test_texts_without_letters_score_zero(spark, model):
     assert scores(spark, model, [None, "", " \n", "12 ..."]) == [0, 0, 0, 0]
 

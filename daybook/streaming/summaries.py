@@ -7,7 +7,6 @@ operations are not read.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.functions import money
 from daybook.functions.calendar import DAY, day_range, hour_start

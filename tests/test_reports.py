@@ -182,6 +182,6 @@ def test_key_audit_finds_a_repeated_operation(ledger):
 
 
 def test_a_long_session_counts_the_operations_of_its_silent_day(spark, ledger):
-    log = table(spark, "log_check_user", [(f"2019-06-0{day}", 3, 1, None, None, 0) for day in (3, 5)])
+    log = table(spark, "log_check_user", [(f"2019-06-0{n}", 3, 1, None, None, 0) for n in (3, 5)])
     sessions = log_sessions(log, ledger.operations, gap=timedelta(days=2))
     assert rows(sessions, "n_rows", "n_operations") == [(2, 1)]

@@ -13,18 +13,26 @@ from daybook.sources.scratch import stage
 # rows. They are worth broadcasting up to this size even where the session allows less.
 SMALL_TABLE_BYTES = 8 * 2**20
 
+# Above this size, such a table must also unpack to no more than so many times the limit.
+_TRUSTED_BYTES = 256 * 2**10
+_MAX_EXPANSION = 8
+
 
 def fits_broadcast(table: DataFrame, limit: int = -1) -> bool:
     """Whether Spark sizes ``table`` within ``limit`` or the session's broadcast threshold.
 
-    The size derives from file sizes and runs no job. It is far too high after a join, so stage
-    such a table first. It ignores ``explode``, so ask only where that has a small, fixed factor.
+    The size derives from file sizes. It is far too high after a join, so stage such a table first.
+    It ignores ``explode``, so ask only where that has a small, fixed factor. It also ignores
+    compression, so a table that only ``limit`` admits is read and measured, unless it is tiny.
     """
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= max(limit, threshold)
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if max(threshold, _TRUSTED_BYTES) < size <= limit:
+        (unpacked,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        return (unpacked or 0) <= _MAX_EXPANSION * limit
+    return size <= max(limit, threshold)
 
 
 def lookup(

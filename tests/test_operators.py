@@ -12,7 +12,7 @@ from daybook.operators.components import connected_components
 from daybook.operators.ordered import fold_earlier, number_rows
 from daybook.operators.skew import find_hot_keys
 from daybook.session import setting
-from daybook.sources.scratch import small_table
+from daybook.sources.scratch import small_table, stage
 from tests.support import bag, physical_plan, rows, table
 
 N_ROWS = 30_000
@@ -137,3 +137,12 @@ def test_a_clock_carries_its_day_over(ledger):
     assert clock.latest_day == date(2019, 6, 5)
     assert ledger.operations.where(clock.is_late()).count() == 5
     assert ledger.operations.where(clock.is_late(grace_days=2)).count() == 2
+
+
+def test_a_small_file_that_unpacks_to_a_huge_table_is_not_broadcast(spark):
+    def fits(width):
+        wide = spark.range(50_000).selectExpr("xxhash64(id) AS key", f"space({width}) AS padding")
+        return joins.fits_broadcast(stage(wide), limit=2**20)
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert fits(1) and not fits(1000)

@@ -18,7 +18,8 @@ from daybook.sources.warehouse import Warehouse
 Command = Callable[..., DataFrame]
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Command]:
+def public_functions(*modules: ModuleType) -> dict[str, Command]:
+    """The public functions that these modules define, by name."""
     return {
         name: function
         for module in modules
@@ -27,8 +28,8 @@ def _public_functions(*modules: ModuleType) -> dict[str, Command]:
     }
 
 
-PLANS = _public_functions(reports, summary, ledger, log, audits, streams, analytics)
-WAREHOUSE_COMMANDS = _public_functions(commands)
+PLANS = public_functions(reports, summary, ledger, log, audits, streams, analytics)
+WAREHOUSE_COMMANDS = public_functions(commands)
 
 
 def _renaming(text: str) -> tuple[str, str]:
@@ -54,15 +55,16 @@ def build_parser() -> argparse.ArgumentParser:
     """Every plan and warehouse command, with an option for each of its parameters."""
     parser = argparse.ArgumentParser("daybook", description=__doc__)
     modes = parser.add_subparsers(required=True)
-    _add_commands(modes.add_parser("run", help="run a plan over a folder"), PLANS)
+    add_commands(modes.add_parser("run", help="run a plan over a folder"), PLANS)
     stored = modes.add_parser("warehouse", help="work on the tables of a metastore database")
     stored.add_argument("database")
     stored.add_argument("--location", help="where to create the database if it is new")
-    _add_commands(stored, WAREHOUSE_COMMANDS)
+    add_commands(stored, WAREHOUSE_COMMANDS)
     return parser
 
 
-def _add_commands(parser: argparse.ArgumentParser, offered: dict[str, Command]) -> None:
+def add_commands(parser: argparse.ArgumentParser, offered: dict[str, Command]) -> None:
+    """Give the parser a subcommand per function, with its further parameters as options."""
     choices = parser.add_subparsers(required=True, metavar="NAME")
     for name, command in offered.items():
         choice = choices.add_parser(name, help=command.__doc__)
@@ -86,8 +88,12 @@ def _describe_default(value: object) -> str | None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    run_command(vars(build_parser().parse_args(argv)))
+
+
+def run_command(arguments: dict) -> None:
     """Run one command, then show the first rows of its result or write all of them as Parquet."""
-    arguments = vars(build_parser().parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output")
     if "database" in arguments:
         spark = build_session(settings={"spark.sql.catalogImplementation": "hive"})

@@ -9,6 +9,7 @@ Only URLs and line hashes are sorted, in ranges that split a large host. The HTM
 """
 
 from collections import Counter
+from collections.abc import Iterable
 from hashlib import blake2b
 from itertools import islice
 from os.path import commonprefix
@@ -25,6 +26,7 @@ from daybook.operators.ordered import number_rows
 from daybook.sources.scratch import stage, stage_result
 
 PARTNERS = 3
+ARTICLE_PARTNERS = 6
 NEIGHBOURS_EACH_SIDE = 4
 BLOCK_PAGES = 64
 
@@ -40,8 +42,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text`` to rows of ``page_id``, ``url`` and ``html``: the article, a line per block.
 
     A line is deleted if most of the page's partners share it. Inside an article that the markup
-    marks, it takes a full set of partners that all do. Versions of the same article are never
-    partners, so copies and repeated rows keep their text. Pages with equal URLs are ordered by id.
+    marks, more partners are asked, three at least, and all must: a merely popular line stays.
+    Versions of the same article are never partners, so copies and repeated rows keep their text.
+    Pages with equal URLs are ordered by id.
+
     A page that is alone on its host, or whose URL is null or has no host, is cleaned by its markup
     only. Null or empty HTML gives an empty text; broken and very long HTML is read to its end.
     """
@@ -141,10 +145,19 @@ def _shared_lines(page: dict, neighbours: list[dict]) -> list[int]:
     limit = sum(sizes) * (MAX_SHARED_OF_ARTICLE if page["marked"] else MAX_SHARED_OF_PAGE)
     aligned = (common_subsequence(hashes, np.array(other["hashes"])) for other in neighbours)
     of_partners = (shared for shared in aligned if sum(sizes[no] for no in shared) <= limit)
+    if page["marked"]:
+        return _in_all(islice(of_partners, ARTICLE_PARTNERS), len(sizes))
     alignments = list(islice(of_partners, PARTNERS))
-    needed = PARTNERS if page["marked"] else len(alignments) // 2 + 1
     votes = Counter(no for shared in alignments for no in shared)
-    return sorted(no for no, count in votes.items() if count >= needed)
+    return sorted(no for no, count in votes.items() if 2 * count > len(alignments))
+
+
+def _in_all(alignments: Iterable[list[int]], n_lines: int) -> list[int]:
+    common, n_agreeing = set(range(n_lines)), 0
+    for n_agreeing, shared in enumerate(alignments, start=1):
+        if not (common := common.intersection(shared)):
+            break
+    return sorted(common) if n_agreeing >= PARTNERS else []
 
 
 def _main_text(html: str | None, line_nos: list[int] | None) -> str:

@@ -83,6 +83,15 @@ def test_each_section_of_a_large_host_loses_its_own_template(spark):
     assert_extracts(spark, cases)
 
 
+def test_an_article_loses_the_line_that_all_have_but_not_a_popular_one(spark):
+    chance, cases = random.Random(3), []
+    for no in range(30):
+        article = prose(chance, 40, 8) + "\nTo be continued" * bool(no % 5)
+        blocks = f"{article}\nTell your friends".replace("\n", "<p>")
+        cases.append((f"https://a.example/{no:02}", f"<article>{blocks}</article>", article))
+    assert_extracts(spark, cases)
+
+
 def test_copies_and_odd_rows_keep_their_text(spark):
     chance = random.Random(2)
     story, other, long_text = prose(chance, 80, 8), prose(chance, 80, 8), prose(chance, 60_000, 5)

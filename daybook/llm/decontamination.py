@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from daybook.llm.columns import computed_once, let, or_empty, positions, restore, row_key, set_aside
 from daybook.llm.simhash import HammingIndex, with_simhashes
 from daybook.operators.joins import join_small
-from daybook.session import setting
 from daybook.sources.scratch import stage, stage_result
 
 # Window sizes in word pairs, each about a third above the last, and odd so that votes cannot tie.
@@ -31,9 +30,6 @@ SHINGLE_WORDS = 3
 # Long texts are cut into overlapping segments with this many window starts, to keep rows small.
 _SEGMENT = 128 * STRIDE
 
-# The JVM does not compile longer methods, so Spark must not generate any.
-_LONGEST_METHOD = ("spark.sql.codegen.hugeMethodLimit", "8000")
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -89,8 +85,7 @@ def find_passages(
     """The verified copies: the document's ``key``, ``item_id``, first word and ``similarity``."""
     keyed = docs.select(row_key().alias("key"), "text")
     items = stage(_weighted_items(benchmark, matching.min_words))
-    with setting(docs.sparkSession, *_LONGEST_METHOD):
-        candidates = stage(_candidates(keyed, items, matching.index))
+    candidates = stage(_candidates(keyed, items, matching.index))
 
     def passage(place: Column) -> Column:
         slack = (place.n_words / 8).cast("int")
@@ -203,10 +198,8 @@ def _fingerprints(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
         .withColumn("room", F.expr("size(hashes) - start"))
     )
     simhashes = F.array(*(f"simhash_{size}" for size in sizes))
-    fitting = F.filter(simhashes, lambda _, no: F.lit(sizes)[no] <= F.col("room"))
-    # The array is never empty, but a plain explode would push a test for that through the adders.
     return (
         with_simhashes(windows, sizes, [*kept, "position", "room"])
-        .select(*kept, "position", fitting.alias("simhashes"))
-        .select(*kept, "position", F.posexplode_outer("simhashes").alias("size_no", "simhash"))
+        .select(*kept, "position", "room", F.posexplode(simhashes).alias("size_no", "simhash"))
+        .where(F.lit(sizes)[F.col("size_no")] <= F.col("room"))
     )

@@ -11,8 +11,13 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.columns import computed_once
+
 BITS = 64
 
+# Spark generates a method for each step of the count. The JVM would not compile a much longer one.
+_HASHES_PER_STEP = 16
+
 
 @dataclass(frozen=True)
 class HammingIndex:
@@ -66,19 +71,39 @@ def with_simhashes(windows: DataFrame, sizes: Sequence[int], kept: Sequence[str]
     holds one binary digit of all 64 counts, and adder circuits add hashes to these columns. Each
     size continues the count of the one before. Hashes past the end of the array count as 0.
     """
-    circuit = _Circuit()
-    digits: list[list[str]] = []
-    simhashes = []
+    windows = windows.selectExpr(*kept, f"slice(hashes, start + 1, {max(sizes)}) AS hashes")
+    finished = list(kept)
     for counted, size in pairwise([0, *sorted(sizes)]):
-        digits += [[] for _ in range(len(digits), size.bit_length())]
-        digits[0] += [
-            circuit.wire(f"coalesce(get(hashes, start + {at}), 0L)") for at in range(counted, size)
-        ]
-        circuit.add_up(digits)
-        simhashes.append(f"{_exceeds(digits, size // 2)} AS simhash_{size}")
+        for first, end in pairwise([*range(counted, size, _HASHES_PER_STEP), size]):
+            windows = _count_votes(windows, first, end, finished)
+        finished.append(f"simhash_{size}")
+        windows = windows.withColumn(finished[-1], F.expr(_majority(size)))
+    return windows.select(*finished)
+
+
+def _count_votes(windows: DataFrame, first: int, end: int, kept: Sequence[str]) -> DataFrame:
+    """Take the digits of the counts from the hashes before ``first`` to those before ``end``."""
+    circuit = _Circuit()
+    addends = [[circuit.wire(digit)] if digit in _digits(first) else [] for digit in _digits(end)]
+    addends[0] += [circuit.wire(f"coalesce(get(hashes, {at}), 0L)") for at in range(first, end)]
+    circuit.add_up(addends)
     for layer in circuit.layers.values():
         windows = windows.selectExpr("*", *layer)
-    return windows.selectExpr(*kept, *simhashes)
+    counts = {digit: F.col(wire) for digit, (wire,) in zip(_digits(end), addends)}
+    passed_on = {name: F.col(name) for name in ("hashes", *kept)}
+    return windows.select(computed_once(**passed_on, **counts))
+
+
+def _digits(n_hashes: int) -> list[str]:
+    return [f"digit_{place}" for place in range(n_hashes.bit_length())]
+
+
+def _majority(n_hashes: int) -> str:
+    """The bits whose count is above half, comparing from the lowest binary digit up."""
+    above, half = "0L", n_hashes // 2
+    for place, digit in enumerate(_digits(n_hashes)):
+        above = f"({digit} {'&' if half >> place & 1 else '|'} {above})"
+    return above
 
 
 class _Circuit:
@@ -105,11 +130,3 @@ class _Circuit:
                 carry = f"{a} & {b}" + "".join(f" | {c} & ({a} | {b})" for c in third)
                 if place + 1 < len(digits):
                     digits[place + 1].append(self.wire(carry, inputs))
-
-
-def _exceeds(digits: list[list[str]], limit: int) -> str:
-    """The bits whose count is above ``limit``, comparing from the lowest binary digit up."""
-    above = "0L"
-    for place, (digit,) in enumerate(digits):
-        above = f"({digit} {'&' if limit >> place & 1 else '|'} {above})"
-    return above

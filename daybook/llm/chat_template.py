@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from daybook.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
+from daybook.operators.joins import join_small
+from daybook.sources.scratch import stage
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
@@ -27,7 +29,12 @@ _ESCAPED = re.compile(r"<\\(?=\\*+\|)")
 _TURN = re.compile(f"{re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}", re.DOTALL)
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_PART = {"part": pa.int64(), "text": pa.string(), "loss_spans": pa.list_(_SPAN)}
+_PART = {
+    "part": pa.int64(),
+    "is_whole": pa.bool_(),
+    "text": pa.string(),
+    "loss_spans": pa.list_(_SPAN),
+}
 _DIGEST = {
     "n_turns": pa.int64(),
     "turns_sha256": pa.string(),
@@ -61,19 +68,24 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``position`` and a JSON ``record`` in any of the ``layouts``.
 
-    Returns ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``, the ``(start, end)``
-    code points of each assistant text, with the end excluded. An ordinary conversation is one row.
-    A huge one is spread over tasks in sections of ``section_turns`` positions, and a section goes
-    on in a new part after the turn that takes it past ``part_chars``.
+    Returns ``conv_id``, ``text`` and ``loss_spans``, the ``(start, end)`` code points of each
+    assistant text, with the end excluded. An ordinary conversation is one row, which ``is_whole``.
+    A huge one is spread over tasks, a ``section`` of ``section_turns`` positions each. A section
+    goes on in a new ``part`` after the turn that takes it past ``part_chars``.
 
     Records are ordered by position, and then by role and text. Those without a position come last,
     in a null section. Repeated records are all kept. Null roles and texts are empty. The rows with
     a null id are one conversation. Records without turns add nothing; ``canonical_turns`` shows
     which they are. Other columns are ignored, and no records give no rows.
     """
+    placed = records.select("conv_id", "position", "record").selectExpr(
+        "*", f"position DIV {section_turns} AS section", "struct(conv_id) AS conversation"
+    )
+    beyond_first = placed.where("section IS DISTINCT FROM 0")
+    spread = stage(beyond_first.selectExpr("conversation", "true AS is_spread").distinct())
     turns = (
-        canonical_turns(records.select("conv_id", "position", "record"), layouts)
-        .selectExpr("conv_id", f"position DIV {section_turns} AS section", "position", "turns")
+        canonical_turns(join_small(placed, spread, "conversation", "left"), layouts)
+        .select("conv_id", "section", "position", "turns", "is_spread")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "position", "turns")
     )
@@ -85,28 +97,28 @@ def digest_chats(parts: DataFrame) -> DataFrame:
 
     Gives each its number of turns, the SHA-256 of role, line feed, text, line feed per turn, the
     code points and SHA-256 of the unescaped text under the loss mask, and its formatted length.
-    SHA-256 cannot be split, so a conversation's parts stream through one task, one at a time.
+    Whole conversations are read where they lie. SHA-256 cannot be split, so the parts of any other
+    stream through one task, one at a time.
     """
-    in_order = parts.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("section"), "part"
-    )
-    return _per_run(in_order, ["conv_id"], _digest, _DIGEST)
+    regrouped = parts.where("NOT is_whole").repartition("conv_id")
+    in_order = regrouped.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    return _per_run(parts.where("is_whole").union(in_order), ["conv_id"], _digest, _DIGEST)
 
 
 def _render(records: Iterable[dict], part_chars: int) -> Iterator[tuple]:
-    part, pieces, spans, length = 0, [], [], 0
-    for turn in (turn for record in records for turn in record["turns"]):
+    part, pieces, spans, length, is_spread = 0, [], [], 0, False
+    for is_spread, turn in ((row["is_spread"], turn) for row in records for turn in row["turns"]):
+        if length >= part_chars:
+            yield part, False, "".join(pieces), spans
+            part, pieces, spans, length = part + 1, [], [], 0
         opening, text = f"{START}{quote(turn['role'])}\n", escape(turn["text"])
         start = length + len(opening)
         if turn["role"] == TRAINED_ROLE:
             spans.append((start, start + len(text)))
         pieces += [opening, text, END]
         length = start + len(text) + len(END)
-        if length >= part_chars:
-            yield part, "".join(pieces), spans
-            part, pieces, spans, length = part + 1, [], [], 0
     if pieces:
-        yield part, "".join(pieces), spans
+        yield part, part == 0 and not is_spread, "".join(pieces), spans
 
 
 def _digest(parts: Iterable[dict]) -> Iterator[tuple]:

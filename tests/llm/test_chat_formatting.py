@@ -92,6 +92,7 @@ def test_odd_and_huge_conversations_survive_the_round_trip(spark):
     for part in parts.orderBy(parts.section.asc_nulls_last(), "part").collect():
         read_back[part.conv_id] += parse_turns(part.text)
     assert read_back == expected
+    assert rows(parts.where("is_whole"), "conv_id") == [(9,)]
 
     for digest in digest_chats(parts).collect():
         spoken = expected.pop(digest.conv_id)

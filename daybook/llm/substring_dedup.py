@@ -5,8 +5,10 @@ walk through the graph.
 
 1. Equal edges meet in hash buckets. Each edge that an earlier document has walked learns its
    *source coordinates*: that document and the position in it.
-2. Successive repeated edges form a nonbranching path for as long as the walk stays on its source's
-   walk. Joining path ends to path starts compacts each path to one row.
+2. Edges are coloured by their source. Within a colour a node has one way on, so repeated edges form
+   a nonbranching path until the walk turns off to another colour. Joining path ends to path starts
+   compacts each path to one row. Branches of other colours do not cut a path: a text with many
+   edited copies has one at every node, and would fall apart into single edges.
 3. The words at a path's source coordinates are fetched and compared with the document's own, so a
    hash collision can never remove anything.
 

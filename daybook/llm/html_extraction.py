@@ -2,8 +2,8 @@
 
 Pages of one host with similar paths share a template. So the lines of a page are aligned with
 those of its partners by their longest common subsequence, and the shared lines are deleted.
-Differencing cannot see furniture that changes from page to page, such as adverts and comments;
-``html_lines`` leaves that out beforehand where the markup names it.
+Differencing cannot see furniture that changes from page to page, such as adverts and comments.
+``html_lines`` leaves that out where the markup names it, or puts it outside the article's box.
 
 Only URLs and line hashes are sorted, in ranges that split a large host. The HTML stays in place.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import restore, row_key, set_aside
-from daybook.llm.html_lines import page_lines
+from daybook.llm.html_lines import main_box_lines, page_lines
 from daybook.operators.joins import join_small
 from daybook.operators.ordered import number_rows
 from daybook.sources.scratch import stage, stage_result
@@ -162,4 +162,5 @@ def _in_all(alignments: Iterable[list[int]], n_lines: int) -> list[int]:
 
 def _main_text(html: str | None, line_nos: list[int] | None) -> str:
     deleted = set(line_nos or ())
-    return "\n".join(line.text for no, line in enumerate(page_lines(html)) if no not in deleted)
+    own = [line for no, line in enumerate(page_lines(html)) if no not in deleted]
+    return "\n".join(line.text for line in main_box_lines(own))

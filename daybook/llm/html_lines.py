@@ -1,7 +1,9 @@
 """The visible text of an HTML page as lines, one per block, with what the markup says of each."""
 
+import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -15,6 +17,7 @@ _INLINE = set(
 _FURNITURE = set(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
+_BOXES = set("article div main section td".split())
 _CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
 
 # Words in a class, id or ARIA role that mark page furniture, and whole names that mark the article.
@@ -40,21 +43,37 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+@dataclass(eq=False)
+class Box:
+    """An element that groups blocks, and its extent in the HTML. Boxes of a ``kind`` are alike."""
+
+    parent: "Box | None" = None
+    kind: str = ""
+    is_article: bool = False
+    start: int = 0
+    end: float = math.inf
+
+
 class Line(NamedTuple):
-    """A block's text, whether markup places it in the article, and whether it is mostly links."""
+    """A block's text, where it stands, and what the markup says of it."""
 
     text: str
+    start: int
+    box: Box
     in_article: bool
+    is_headline: bool
     is_links: bool
 
 
 class _Element(NamedTuple):
     """An open element, and what holds for the text inside it."""
 
+    box: Box
     tag: str = ""
     in_furniture: bool = False
     in_form: bool = False
     in_article: bool = False
+    in_headline: bool = False
     in_link: bool = False
 
 
@@ -62,8 +81,9 @@ class _OpenElements:
     """The stack of open elements, forgiving of tags that are never closed or never opened."""
 
     def __init__(self) -> None:
-        self.stack = [_Element()]
+        self.stack = [_Element(Box())]
         self.depth_of: Counter[str] = Counter()
+        self.position = 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE and tag != "br":
@@ -71,13 +91,16 @@ class _OpenElements:
         if tag in _CLOSED_BY_SIBLING and self.stack[-1].tag == tag or tag == "a":
             self.close(tag)
         if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
-            self.stack.append(_element(tag, attributes, self.stack[-1]))
+            self.stack.append(_element(tag, attributes, self.stack[-1], self.position))
             self.depth_of[tag] += 1
 
     def close(self, tag: str) -> None:
         depth = self.depth_of[tag]
         while depth and self.depth_of[tag] == depth:
-            self.depth_of[self.stack.pop().tag] -= 1
+            closed = self.stack.pop()
+            self.depth_of[closed.tag] -= 1
+            if closed.box is not self.stack[-1].box:
+                closed.box.end = self.position
 
 
 def page_lines(html: str | None) -> list[Line]:
@@ -92,31 +115,53 @@ def page_lines(html: str | None) -> list[Line]:
     ]
 
 
+def main_box_lines(lines: list[Line]) -> list[Line]:
+    """The lines in the smallest box around the headline, the fullest box and all boxes like that.
+
+    Without a headline, the fullest box must hold two thirds of the text, or all lines stay.
+    """
+    sizes: Counter[Box] = Counter()
+    for line in lines:
+        sizes[line.box] += 0 if line.is_headline or line.is_links else len(line.text)
+    if len(sizes) < 2:
+        return lines
+    ((box, size),) = sizes.most_common(1)
+    headline = [line for line in lines if line.is_headline][:1]
+    body = [line for line in lines if line.box is box or line.box.kind == box.kind != ""]
+    if not headline and (len(body) < 2 or 3 * size < 2 * sizes.total()):
+        return lines
+    first, *_, last = sorted(line.start for line in headline + body)
+    while not box.start <= first <= last < box.end:
+        box = box.parent
+    return [line for line in lines if box.start <= line.start < box.end]
+
+
 def _visible_lines(html: str) -> list[Line]:
-    blocks: list[list[tuple[str, _Element]]] = [[]]
-    elements, position = _OpenElements(), 0
+    blocks: dict[int, list[tuple[str, _Element]]] = {}
+    elements, block_start = _OpenElements(), 0
     for markup in _MARKUP.finditer(f"{html}<br>"):
-        around = elements.stack[-1]
-        if markup.start() > position and not (around.in_furniture or around.in_form):
-            blocks[-1].append((unescape(html[position : markup.start()]), around))
-        position = markup.end()
+        piece, around = html[elements.position : markup.start()], elements.stack[-1]
+        if piece and not (around.in_furniture or around.in_form):
+            blocks.setdefault(block_start, []).append((unescape(piece), around))
+        elements.position = markup.end()
         if tag := (markup["tag"] or "").lower():
-            if tag not in _INLINE and blocks[-1]:
-                blocks.append([])
+            if tag not in _INLINE:
+                block_start = elements.position
             if markup["end"]:
                 elements.close(tag)
             else:
                 elements.open(tag, markup["attributes"])
-    return [line for block in blocks if (line := _line(block)).text]
+    return [line for start, block in blocks.items() if (line := _line(start, block)).text]
 
 
-def _line(block: list[tuple[str, _Element]]) -> Line:
-    text = " ".join("".join(piece for piece, _ in block).split())
+def _line(start: int, block: list[tuple[str, _Element]]) -> Line:
+    text, first = " ".join("".join(piece for piece, _ in block).split()), block[0][1]
     linked = sum(len(piece.strip()) for piece, element in block if element.in_link)
-    return Line(text, any(element.in_article for _, element in block), 2 * linked > len(text))
+    in_article = any(element.in_article for _, element in block)
+    return Line(text, start, first.box, in_article, first.in_headline, 2 * linked > len(text))
 
 
-def _element(tag: str, attributes: str, parent: _Element) -> _Element:
+def _element(tag: str, attributes: str, parent: _Element, position: int) -> _Element:
     given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     if tag in ("html", "body", "main"):
@@ -131,11 +176,17 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
         or "hidden" in given
         or bool(_HIDING_STYLE.search(given.get("style", "")))
     )
+    box = parent.box
+    if tag in _BOXES and not box.is_article:
+        kind = given.get("class", tag if tag == "section" else "")
+        box = Box(box, kind, tag == "article", position)
     # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
     return _Element(
+        box,
         tag,
         is_furniture or (parent.in_furniture and tag != "main"),
         tag == "form" or (parent.in_form and not is_article),
         parent.in_article or is_article,
+        parent.in_headline or tag == "h1",
         parent.in_link or "href" in given,
     )

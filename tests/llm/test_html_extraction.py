@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from daybook.llm.html_extraction import common_subsequence, extract_main_text
-from daybook.llm.html_lines import page_lines
+from daybook.llm.html_lines import main_box_lines, page_lines
 from daybook.sources.scratch import small_table
 from tests.llm.corpus import prose
 from tests.support import bag
@@ -54,6 +54,31 @@ def test_markup_gives_one_line_per_block(html, text):
     assert "\n".join(line.text for line in page_lines(html)) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div>buy</div><div><h1>Top</h1>the story</div><div><p>first!</div>", "Top the story"),
+        ("<td>menu<td><div><h1>Top</h1></div><div>the story</div>end<td>buy", "Top the story end"),
+        ("<section><h1>Top</h1>the story</section><section>end</section>", "Top the story end"),
+        ("<article><div><h1>Top</h1>story</div>end</article><article>hi", "Top story end"),
+        ("<div>the story<p>goes on</div><div>buy</div>", "the story goes on"),
+        ("<div>either<p>this</div><div>or that</div>", "either this or that"),
+        ("<div>a long paragraph</div><div>end</div>", "a long paragraph end"),
+    ],
+)
+def test_unnamed_boxes_beside_the_article_are_left_out(html, text):
+    assert " ".join(line.text for line in main_box_lines(page_lines(html))) == text
+
+
+def test_any_tag_soup_can_be_read():
+    chance = random.Random(4)
+    tags = "a b p h1 div td li article section main form nav script".split()
+    pieces = [*(f"<{end}{tag}>" for tag in tags for end in ("", "/")), *"xxxxx <>&\"=", "<!--"]
+    for _ in range(3000):
+        lines = page_lines("".join(chance.choices(pieces, k=30)))
+        assert bool(main_box_lines(lines)) == bool(lines)
+
+
 def test_alignments_are_longest_common_subsequences():
     @cache
     def longest(one, other):

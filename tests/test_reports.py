@@ -170,9 +170,9 @@ def test_an_export_is_one_file_in_report_order(spark, ledger, tmp_path):
 
 def test_summary_audit_finds_each_planted_fault(ledger, summary):
     one_row = summary.where(day_range("report_date", until=june(2)))
-    unbalanced = one_row.withColumn("net", one_row.commission)
+    unbalanced = one_row.withColumns(dict.fromkeys(["net", "net_debit"], one_row.commission))
     faulty = one_row.union(unbalanced).union(one_row.replace(1, 99, "id_country"))
-    assert bag(audits.summary_faults(faulty, ledger)) == {(june(1), 3, 1, 1, 0, 1): 1}
+    assert bag(audits.summary_faults(faulty, ledger)) == {(june(1), 3, 1, 1, 0, 1, 1): 1}
 
 
 def test_key_audit_finds_a_repeated_operation(ledger):

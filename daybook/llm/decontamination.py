@@ -2,47 +2,41 @@
 
 Here a word is a run of letters and digits, in lower case, so layout and punctuation do not matter.
 
-1. Windows about as long as the items slide over each document, and each gets the SimHash of its
-   word pairs. Item lengths are rounded down to a few window sizes, so that one pass serves all.
-2. A multi-index join finds every item window whose SimHash is within a Hamming radius of one.
-3. The whole item is laid over the document at that place and compared shingle by shingle.
-
-Document windows start at every third word and item windows at every word. So wherever a copy of
-an item stands, one of its windows lines up with one of the document's, and it is always found.
-Edited copies are found if they keep a window within the radius.
+1. An item's heaviest shingles are its anchors: so many that the others together weigh too little
+   for a copy. Every copy therefore holds an anchor, however it was edited.
+2. All shingles of all documents are looked up among the anchors, by their hashes.
+3. Every passage around an anchor is compared with the item, shingle by shingle.
+
+The result is that of comparing every item with every passage of every document.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.columns import computed_once, let, or_empty, positions, restore, row_key, set_aside
-from daybook.llm.simhash import HammingIndex, with_simhashes
+from daybook.llm.columns import let, or_empty, positions, restore, row_key, set_aside
 from daybook.operators.joins import join_small
 from daybook.sources.scratch import stage, stage_result
 
-# Window sizes in word pairs, each about a third above the last, and odd so that votes cannot tie.
-WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 17, 23, 31, 41, 53, 69)
-STRIDE = 3
 SHINGLE_WORDS = 3
 
-# Long texts are cut into overlapping segments with this many window starts, to keep rows small.
-_SEGMENT = 128 * STRIDE
+# Weights are whole multiples of this, so that their sums are exact in any order.
+_WEIGHT_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a copy of an item.
 
-    The similarity is the share of the item's shingle weight that the passage holds. A shingle
-    weighs less the more items have it, so a stock phrase such as an instruction is weak evidence.
+    The similarity is the share of the item's shingle weight that a passage holds. A passage is as
+    long as the item, and an eighth more at each end. A shingle weighs less the more items have it,
+    so a stock phrase such as an instruction is weak evidence.
     Items of fewer than ``min_words`` words, at least 4, occur by chance and match nothing.
     """
 
     min_similarity: float = 0.7
     min_words: int = 8
-    index: HammingIndex = HammingIndex()
 
 
 def flag_contamination(
@@ -82,28 +76,12 @@ def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The verified copies: the document's ``key``, ``item_id``, first word and ``similarity``."""
+    """The verified copies: the document's ``key``, ``item_id`` and best ``similarity``."""
     keyed = docs.select(row_key().alias("key"), "text")
-    items = stage(_weighted_items(benchmark, matching.min_words))
-    candidates = stage(_candidates(keyed, items, matching.index))
-
-    def passage(place: Column) -> Column:
-        slack = (place.n_words / 8).cast("int")
-        first = F.greatest(place.start - slack, F.lit(0))
-        covered = F.slice("words", first + 1, place.start + place.n_words + slack - first)
-        return let(covered, _shingles)
-
-    passages = (
-        join_small(keyed, candidates, "key")
-        .select("key", "places", computed_once(words=_plain_words("text")))
-        .select("key", "words", F.explode("places").alias("place"))
-        .select("key", "place.item", "place.start", passage(F.col("place")).alias("found"))
-    )
-    return (
-        join_small(passages, items.drop("words"), "item")
-        .select("key", "item_id", "start", computed_once(similarity=_similarity()))
-        .where(F.col("similarity") >= matching.min_similarity)
-    )
+    shingles = stage(_weighted_shingles(benchmark, matching))
+    candidates = stage(_candidates(keyed, shingles, matching.min_similarity))
+    hits = join_small(_shingles_around(keyed, candidates), shingles, ["item", "span", "shingle"])
+    return _best_passages(hits).where(F.col("similarity") >= matching.min_similarity)
 
 
 def _plain_words(text: str) -> Column:
@@ -111,95 +89,94 @@ def _plain_words(text: str) -> Column:
 
 
 def _shingles(tokens: Column) -> Column:
-    starts = positions(F.size(tokens) - SHINGLE_WORDS + 1)
-    return F.array_distinct(
-        F.transform(starts, lambda at: F.concat_ws(" ", F.slice(tokens, at + 1, SHINGLE_WORDS)))
+    return F.transform(
+        positions(F.size(tokens) - SHINGLE_WORDS + 1),
+        lambda at: F.concat_ws(" ", *(tokens[at + no] for no in range(SHINGLE_WORDS))),
     )
 
 
-def _weighted_items(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """Each item's words, and its shingles in ``classes`` of equal inverse item frequency."""
+def _weighted_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's distinct shingles, with their inverse item frequency as ``weight``.
+
+    A passage has ``span`` shingles, and a similarity of 1 if it holds the ``full`` weight.
+    """
     items = stage(
         benchmark.select(
             row_key("item_id").alias("item"), "item_id", _plain_words("text").alias("words")
         )
-        .where(F.size("words") >= max(min_words, STRIDE + 1))
+        .where(F.size("words") >= max(matching.min_words, SHINGLE_WORDS + 1))
         .distinct()
     )
-    shingles = items.select("item", F.explode(_shingles(F.col("words"))).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
-    classes = (
-        shingles.join(weights, "shingle")
-        .groupBy("item", "weight")
-        .agg(F.collect_list("shingle").alias("shingles"))
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("classes"))
+    shingles = items.select(
+        "item",
+        "item_id",
+        _span(F.size("words")).alias("span"),
+        F.explode(F.array_distinct(_shingles(F.col("words")))).alias("shingle"),
     )
-    return items.join(classes, "item")
+    weights = shingles.groupBy("shingle").agg(_weight(items.count() / F.count("*")).alias("weight"))
+    full = F.sum("weight").over(Window.partitionBy("item"))
+    return shingles.join(weights, "shingle").withColumn("full", full)
 
 
-def _similarity() -> Column:
-    weight_of = "aggregate(classes, 0D, (total, class) -> total + class.weight * size({}))".format
-    shared = weight_of("array_intersect(class.shingles, found)")
-    return F.expr(f"{shared} / {weight_of('class.shingles')}")
+def _span(n_words: Column) -> Column:
+    return n_words + 2 * (n_words / 8).cast("int") - SHINGLE_WORDS + 1
 
 
-def _candidates(keyed: DataFrame, items: DataFrame, index: HammingIndex) -> DataFrame:
-    """Per document segment, the ``places`` where an item would start if two near windows match."""
-    room = F.size("words") - STRIDE
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= room))
-    sized = items.select("item", "words", F.size("words").alias("n_words"), size.alias("size"))
-    sizes = sorted(row.size for row in sized.select("size").distinct().collect()) or [1]
+def _weight(rarity: Column) -> Column:
+    return (F.log1p(rarity) / _WEIGHT_UNIT).cast("long")
 
-    item_windows = stage(
-        _fingerprints(sized, sizes, stride=1)
-        .where(F.lit(sizes)[F.col("size_no")] == F.col("size"))
-        .selectExpr("item", "n_words", "position AS offset", "size_no", "simhash AS stored")
-    )
-    stored, size_no = F.col("stored"), F.col("size_no")
-    blocks = stage(
-        item_windows.select("size_no", "stored")
-        .distinct()
-        .select(F.explode(index.stored_keys(stored, size_no)).alias("block"), "stored")
-    )
-    windows = _fingerprints(keyed.select("key", _plain_words("text").alias("words")), sizes, STRIDE)
-    probes = windows.select(
-        "*", F.explode(F.array(*index.probe_keys(F.col("simhash"), size_no))).alias("block")
-    )
-    near = join_small(probes, blocks, "block").where(index.is_near(F.col("simhash"), stored))
-    place = F.expr("struct(item, n_words, position - offset AS start)")
-    return (
-        join_small(near, item_windows, ["size_no", "stored"])
-        .groupBy("key", F.expr(f"(position - offset) DIV {_SEGMENT} AS segment"))
-        .agg(F.collect_set(place).alias("places"))
-    )
 
+def _candidates(keyed: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """Per document, the ``places`` with an anchor: an item, and a ``block`` of a span's length."""
+    # Of equally heavy shingles the longest become anchors, since they seldom occur by chance.
+    lighter = Window.partitionBy("item", "span").orderBy("weight", F.length("shingle"), "shingle")
+    anchors = stage(
+        shingles.withColumn("share", F.sum("weight").over(lighter) / F.col("full"))
+        .where(F.col("share") >= min_similarity)
+        .select("item", "span", F.xxhash64("shingle").alias("hash"))
+    )
+    probes = keyed.select(
+        "key", F.posexplode(let(_plain_words("text"), _shingles)).alias("position", "shingle")
+    ).select("key", "position", F.xxhash64("shingle").alias("hash"))
+    place = F.expr("struct(item, span, int(position DIV span) AS block)")
+    found = join_small(probes, anchors, "hash")
+    return found.groupBy("key").agg(F.collect_set(place).alias("places"))
 
-def _fingerprints(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
-    """Replace ``words`` by a row per window: its ``position``, ``size_no`` and ``simhash``."""
-    kept = [name for name in texts.columns if name != "words"]
 
-    def segments(tokens: Column) -> Column:
-        n_pairs = F.size(tokens) - 1
+def _shingles_around(keyed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The shingles of each place's block and the two beside it, where all its passages lie."""
 
-        def pair_hashes(first: Column) -> Column:
-            last = F.least(first + _SEGMENT + max(sizes), n_pairs) - 1
-            return F.transform(
-                F.sequence(first, last), lambda at: F.xxhash64(tokens[at], tokens[at + 1])
-            )
+    def surroundings(tokens: Column) -> Column:
+        def around(place: Column) -> Column:
+            first = F.greatest(place.block - 1, F.lit(0)) * place.span
+            covered = F.slice(tokens, first + 1, 3 * place.span + SHINGLE_WORDS - 1)
+            return F.struct(place.alias("place"), first.alias("first"), covered.alias("words"))
 
-        return F.transform(positions(n_pairs, _SEGMENT), pair_hashes)
+        return F.transform("places", around)
 
-    n_starts = F.least(F.size("hashes") - min(sizes) + 1, F.lit(_SEGMENT))
-    windows = (
-        texts.select(*kept, F.posexplode(let(F.col("words"), segments)).alias("segment", "hashes"))
-        .select("*", F.explode(positions(n_starts, stride)).alias("start"))
-        .withColumn("position", F.expr(f"segment * {_SEGMENT} + start"))
-        .withColumn("room", F.expr("size(hashes) - start"))
+    return (
+        join_small(keyed, candidates, "key")
+        .select("key", F.inline(let(_plain_words("text"), surroundings)))
+        .select("*", F.posexplode(_shingles(F.col("words"))).alias("no", "shingle"))
+        .selectExpr("key", "place.item", "place.span", "first + no AS position", "shingle")
     )
-    simhashes = F.array(*(f"simhash_{size}" for size in sizes))
+
+
+def _best_passages(hits: DataFrame) -> DataFrame:
+    """Slide a passage over the hits of an item, and keep its highest ``similarity``.
+
+    A hit counts from the first start that reaches it, but not while an earlier hit of the same
+    shingle does, so each shingle counts once.
+    """
+    pair = ["key", "item", "span"]
+    previous = F.lag("position").over(Window.partitionBy(*pair, "shingle").orderBy("position"))
+    changes = "stack(2, enters, weight, position + 1, -weight) AS (start, change)"
     return (
-        with_simhashes(windows, sizes, [*kept, "position", "room"])
-        .select(*kept, "position", "room", F.posexplode(simhashes).alias("size_no", "simhash"))
-        .where(F.lit(sizes)[F.col("size_no")] <= F.col("room"))
+        hits.repartition(*pair)
+        .withColumn("enters", F.greatest(previous, F.col("position") - F.col("span")) + 1)
+        .selectExpr(*pair, "item_id", "full", changes)
+        .withColumn("held", F.sum("change").over(Window.partitionBy(*pair).orderBy("start")))
+        .groupBy(*pair, "item_id")
+        .agg(F.max(F.col("held") / F.col("full")).alias("similarity"))
+        .select("key", "item_id", "similarity")
     )

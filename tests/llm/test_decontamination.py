@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.llm.decontamination import Matching, flag_contamination
 from daybook.llm.simhash import BITS, HammingIndex, with_simhashes
 from daybook.sources.scratch import small_table
-from tests.llm.corpus import ODD_ROWS, documents, prose, windows_of, words_of
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, windows_of, words_of
 from tests.support import bag, rows
 
 
@@ -90,6 +90,39 @@ def test_most_copies_with_a_changed_word_are_found(spark):
     assert flagged.where("item_ids = array(doc_id) AND similarity < 1").count() >= 0.85 * len(items)
 
 
+def test_edited_copies_are_found_as_by_brute_force(spark):
+    chance = random.Random(6)
+    stock = prose(chance, 6)
+    items = [f"{stock} " * (no % 3) + prose(chance, chance.randint(15, 48)) for no in range(60)]
+    # Copies corrupted on purpose, made up for the test. Some follow a part of their item.
+    planted = [
+        (no, f"{item[: 20 * n]} {prose(chance, no)} {edited(chance, item, n_edits)} {stock}")
+        for no, item in enumerate(items)
+        for n_edits in range(1, 5)
+        for n in range(3)
+    ]
+    holders = Counter(shingle for item in items for shingle in set(windows_of(words_of(item), 3)))
+
+    def weight(shingles):
+        return math.fsum(math.log1p(len(items) / holders[shingle]) for shingle in shingles)
+
+    def similarity(item, text):
+        own, width = set(windows_of(item, 3)), len(item) + len(item) // 8 * 2
+        passages = (windows_of(text[at : at + width], 3) for at in range(len(text)))
+        return round(max(weight(own.intersection(found)) for found in passages) / weight(own), 12)
+
+    expected = {
+        (doc_id, no): best
+        for doc_id, (no, text) in enumerate(planted)
+        if (best := similarity(words_of(items[no]), words_of(text))) >= 0.7
+    }
+    docs = documents(spark, enumerate(text for _, text in planted))
+    flagged = flag_contamination(docs, benchmark_of(spark, enumerate(items))).collect()
+    found = {(row.doc_id, no): row.similarity for row in flagged for no in row.item_ids}
+    assert len(found) == len(expected) and len(planted) / 2 < len(expected) < len(planted)
+    assert found == pytest.approx(expected)
+
+
 def test_shingles_that_many_items_share_weigh_less(spark):
     chance = random.Random(4)
     instruction = prose(chance, 40)

@@ -6,11 +6,15 @@ Differencing cannot see furniture that changes from page to page, such as advert
 ``html_lines`` leaves that out where the markup names it, or puts it outside the article's box.
 
 Only URLs and line hashes are sorted, in ranges that split a large host. The HTML stays in place.
+A host's pages with the same lines are sorted as one. A page whose partners lie beyond a long row of
+its versions finds them in a tree of ever shorter stretches of the host's pages.
 """
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from hashlib import blake2b
+from heapq import merge
 from itertools import islice
 from os.path import commonprefix
 
@@ -29,6 +33,7 @@ PARTNERS = 3
 ARTICLE_PARTNERS = 6
 NEIGHBOURS_EACH_SIDE = 4
 BLOCK_PAGES = 64
+STRETCH_PARTS = 16
 
 # A page that shares more of another's text than this is a version of it, not a partner. A marked
 # article has shed most of its template already, so much less of it is expected to be shared.
@@ -36,6 +41,11 @@ MAX_SHARED_OF_PAGE = 0.9
 MAX_SHARED_OF_ARTICLE = 0.5
 
 _HOST_AND_PATH = r"^(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#:]+)[^/?#]*([^#]*)"
+_DELETIONS = "host string, content long, line_nos array<int>"
+
+
+class _BeyondBlock(Exception):
+    """The next neighbour that a page needs lies outside its block."""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -44,7 +54,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     A line is deleted if most of the page's partners share it. Inside an article that the markup
     marks, more partners are asked, three at least, and all must: a merely popular line stays.
     Versions of the same article are never partners, so copies and repeated rows keep their text.
-    Pages with equal URLs are ordered by id.
+    Partners are sought past any number of versions. A host's pages with the same lines count as
+    one, at the first of their URLs, and lose the same lines. Equal URLs are ordered by id.
 
     A page that is alone on its host, or whose URL is null or has no host, is cleaned by its markup
     only. Null or empty HTML gives an empty text; broken and very long HTML is read to its end.
@@ -97,16 +108,103 @@ def _template_lines(keyed: DataFrame) -> DataFrame:
             outline("html").alias("outline"),
         )
         .select("key", "host", "path", "outline.*")
-        .distinct()
+        .withColumn("content", F.xxhash64("hashes", "marked"))
+    )
+    originals = stage(
+        outlines.where("size(hashes) > 0")
+        .groupBy("host", "content")
+        .agg(F.min(F.struct("path", "key", "hashes", "sizes", "marked")).alias("page"))
+        .select("host", "content", "page.*")
     )
-    # Blocks of consecutive pages overlap, so that every page meets all its neighbours in one.
-    ranked = number_rows(outlines, ["host", "path", "key"], "rank", first=0)
+    # Blocks of consecutive pages overlap, so that nearly every page meets its partners in one.
+    ranked = number_rows(originals, ["host", "path", "key"], "rank", first=0).drop("key")
     first, last = (f"(rank {sign} {NEIGHBOURS_EACH_SIDE}) DIV {BLOCK_PAGES}" for sign in "-+")
-    return (
+    shared = stage(
         ranked.withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
         .groupBy("block")
-        .applyInArrow(_difference_block, "key struct<id: long, variant: long>, line_nos array<int>")
+        .applyInArrow(_difference_block, _DELETIONS)
     )
+    unsettled = shared.where("line_nos IS NULL").drop("line_nos")
+    if not unsettled.isEmpty():
+        seekers = stage(join_small(ranked, unsettled, ["host", "content"], "semi"))
+        shared = stage(shared.where("line_nos IS NOT NULL").union(_difference_far(seekers, ranked)))
+    copies = outlines.select("key", "host", "content")
+    return join_small(copies, shared, ["host", "content"]).select("key", "line_nos").distinct()
+
+
+def _difference_far(seekers: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The lines to delete from pages whose partners may be anywhere on their host.
+
+    Each page descends from the whole host to single pages, opening only the stretches that may
+    hold its nearest partners.
+    """
+    pages = stage(join_small(ranked, stage(seekers.select("host").distinct()), "host", "semi"))
+    levels = _stretch_levels(pages)
+
+    def with_parts(opened: DataFrame, level: int):
+        parents = opened.selectExpr("seeker", "host", "explode(nos) AS parent")
+        parts = join_small(parents, levels[level], ["host", "parent"])
+        return seekers.groupBy("rank").cogroup(parts.groupBy("seeker"))
+
+    top = f"rank DIV {STRETCH_PARTS ** len(levels)}"
+    whole_host = f"sequence({top} - 1, {top} + 1) AS nos"
+    opened = stage(seekers.selectExpr("rank AS seeker", "host", whole_host))
+    for level in range(len(levels) - 1, 0, -1):
+        narrow = partial(_stretches_to_open, STRETCH_PARTS**level)
+        opened = stage(with_parts(opened, level).applyInArrow(narrow, opened.schema))
+    return with_parts(opened, 0).applyInArrow(_difference_page, _DELETIONS)
+
+
+def _stretch_levels(pages: DataFrame) -> list[DataFrame]:
+    """Single pages, then ever longer stretches of a host's consecutive pages.
+
+    A stretch has the ``hashes`` of its first page, and a ``core`` of lines that all its pages have.
+    """
+    (largest_host,) = pages.groupBy("host").count().agg(F.max("count")).first()
+    core = F.udf(_core, "array<long>", useArrow=True)
+    parent = F.expr(f"no DIV {STRETCH_PARTS} AS parent")
+    singles = pages.selectExpr("host", "path", "rank", "rank AS no", "hashes", "hashes AS core")
+    levels = [singles.select("*", parent)]
+    while STRETCH_PARTS ** len(levels) < largest_host:
+        stretches = (
+            levels[-1]
+            .groupBy("host", "parent")
+            .agg(F.sort_array(F.collect_list(F.struct("no", "hashes", "core"))).alias("parts"))
+            .selectExpr("host", "parent AS no", "parts[0].hashes AS hashes", "parts.core AS cores")
+            .select("host", "no", "hashes", core("cores").alias("core"), parent)
+        )
+        levels.append(stage(stretches))
+    return levels
+
+
+def _core(outlines: list[list[int]]) -> list[int]:
+    arrays = (np.array(hashes, np.int64) for hashes in outlines)
+    return reduce(lambda core, other: core[common_subsequence(core, other)], arrays).tolist()
+
+
+def _stretches_to_open(length: int, seeker: pa.Table, parts: pa.Table) -> pa.Table:
+    """The page's own stretch, and those on each side until enough are sure to hold a partner.
+
+    If even the core of a stretch is a version of the page, so are all its pages, and it is skipped.
+    """
+    (page,) = seeker.to_pylist()
+    nos = [page["rank"] // length]
+    for side in _sides(parts, nos[0]):
+        n_sure = 0
+        for stretch in side:
+            if _partner_lines(page, stretch["core"]) is not None:
+                nos.append(stretch["no"])
+                n_sure += _partner_lines(page, stretch["hashes"]) is not None
+            if n_sure == NEIGHBOURS_EACH_SIDE:
+                break
+    return pa.table({"seeker": [page["rank"]], "host": seeker["host"], "nos": [nos]})
+
+
+def _sides(parts: pa.Table, own: int) -> tuple[list[dict], list[dict]]:
+    """The stretches before and after the one numbered ``own``, nearest first."""
+    nearest = sorted(parts.to_pylist(), key=lambda part: abs(part["no"] - own))
+    before = [part for part in nearest if part["no"] < own]
+    return before, [part for part in nearest if part["no"] > own]
 
 
 def _outline(html: str | None) -> tuple[list[int], list[int], bool]:
@@ -117,36 +215,65 @@ def _outline(html: str | None) -> tuple[list[int], list[int], bool]:
 
 
 def _difference_block(block: pa.Table) -> pa.Table:
-    pages = block.sort_by("rank").to_pylist()
-    found = [
-        {"key": page["key"], "line_nos": line_nos}
-        for at, page in enumerate(pages)
-        if page["rank"] // BLOCK_PAGES == page["block"]
-        and (line_nos := _shared_lines(page, _nearest_first(pages, at)))
-    ]
-    schema = pa.schema([block.field("key"), ("line_nos", pa.list_(pa.int32()))])
-    return pa.Table.from_pylist(found, schema)
+    """The lines to delete from the block's own pages; null where the block cannot tell."""
+    pages, found = block.sort_by("rank").to_pylist(), []
+    is_full = pages[-1]["rank"] + 1 == (pages[0]["block"] + 1) * BLOCK_PAGES + NEIGHBOURS_EACH_SIDE
+
+    def on_host(host: str, side: list[dict], goes_on: bool) -> Iterator[dict]:
+        for other in side:
+            if other["host"] != host:
+                return
+            yield other
+        if goes_on:
+            raise _BeyondBlock
+
+    for at, page in enumerate(pages):
+        if page["rank"] // BLOCK_PAGES == page["block"]:
+            before = on_host(page["host"], pages[:at][::-1], pages[0]["rank"] > 0)
+            after = on_host(page["host"], pages[at + 1 :], is_full)
+            try:
+                found.append((page, _shared_lines(page, before, after)))
+            except _BeyondBlock:
+                found.append((page, None))
+    return _deletions(block, found)
+
+
+def _difference_page(seeker: pa.Table, others: pa.Table) -> pa.Table:
+    (page,) = seeker.to_pylist()
+    return _deletions(seeker, [(page, _shared_lines(page, *_sides(others, page["rank"])))])
+
+
+def _deletions(pages: pa.Table, found: list[tuple[dict, list[int] | None]]) -> pa.Table:
+    fields = [pages.field("host"), pages.field("content"), ("line_nos", pa.list_(pa.int32()))]
+    rows = [page | {"line_nos": line_nos} for page, line_nos in found if line_nos != []]
+    return pa.Table.from_pylist(rows, pa.schema(fields))
+
+
+def _partner_lines(page: dict, hashes: list[int]) -> list[int] | None:
+    """The lines that a page shares with another, or None if that is a version of it."""
+    sizes = page["sizes"]
+    limit = sum(sizes) * (MAX_SHARED_OF_ARTICLE if page["marked"] else MAX_SHARED_OF_PAGE)
+    shared = common_subsequence(np.array(page["hashes"], np.int64), np.array(hashes, np.int64))
+    return shared if sum(sizes[no] for no in shared) <= limit else None
 
 
-def _nearest_first(pages: list[dict], at: int) -> list[dict]:
-    """A page's neighbours on its host, by the length of the path they share and then by order."""
-    page = pages[at]
-    around = pages[max(at - NEIGHBOURS_EACH_SIDE, 0) : at + NEIGHBOURS_EACH_SIDE + 1]
+def _nearest_first(page: dict, *sides: Iterable[dict]) -> Iterator[list[int]]:
+    """The lines shared with each partner, by the length of the path in common and then by order."""
 
-    def distance(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
+    def partners(side: Iterable[dict]) -> Iterator[tuple[tuple[int, int], list[int]]]:
+        for other in side:
+            if (shared := _partner_lines(page, other["hashes"])) is not None:
+                in_common = len(commonprefix([page["path"], other["path"]]))
+                yield (-in_common, abs(other["rank"] - page["rank"])), shared
 
-    on_host = (other for other in around if other is not page and other["host"] == page["host"])
-    return sorted((other for other in on_host if other["hashes"]), key=distance)
+    nearest = (islice(partners(side), NEIGHBOURS_EACH_SIDE) for side in sides)
+    return (shared for _, shared in merge(*nearest, key=lambda partner: partner[0]))
 
 
-def _shared_lines(page: dict, neighbours: list[dict]) -> list[int]:
-    hashes, sizes = np.array(page["hashes"], np.int64), page["sizes"]
-    limit = sum(sizes) * (MAX_SHARED_OF_ARTICLE if page["marked"] else MAX_SHARED_OF_PAGE)
-    aligned = (common_subsequence(hashes, np.array(other["hashes"])) for other in neighbours)
-    of_partners = (shared for shared in aligned if sum(sizes[no] for no in shared) <= limit)
+def _shared_lines(page: dict, before: Iterable[dict], after: Iterable[dict]) -> list[int]:
+    of_partners = _nearest_first(page, before, after)
     if page["marked"]:
-        return _in_all(islice(of_partners, ARTICLE_PARTNERS), len(sizes))
+        return _in_all(islice(of_partners, ARTICLE_PARTNERS), len(page["sizes"]))
     alignments = list(islice(of_partners, PARTNERS))
     votes = Counter(no for shared in alignments for no in shared)
     return sorted(no for no, count in votes.items() if 2 * count > len(alignments))

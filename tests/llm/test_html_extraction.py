@@ -117,6 +117,30 @@ def test_an_article_loses_the_line_that_all_have_but_not_a_popular_one(spark):
     assert_extracts(spark, cases)
 
 
+def test_hundreds_of_adjacent_copies_and_blank_pages_hide_no_partner(spark):
+    chance = random.Random(5)
+    story, other = prose(chance, 80, 8), prose(chance, 80, 8)
+    urls = ["http://a.example/1" + f"?utm_source={no}" * (no % 2) for no in range(300)]
+    copies = [(url, unmarked(story, "A"), story) for url in urls]
+    blanks = [(f"http://a.example/2/{no}", "", "") for no in range(20)]
+    assert_extracts(spark, [*copies, *blanks, ("http://a.example/3", unmarked(other, "A"), other)])
+
+
+def test_partners_are_found_beyond_hundreds_of_versions(spark):
+    chance = random.Random(6)
+    story = prose(chance, 80, 8)
+    versions = {f"5?visit={no}": f"{story}\nSeen {no} times" for no in range(300)}
+    articles = versions | {path: prose(chance, 80, 8) for path in "189"}
+    cases = []
+    for path, article in articles.items():
+        blocks = f"{article}\nTell your friends".replace("\n", "<p>")
+        cases.append((f"http://a.example/{path}", unmarked(article, "A"), article))
+        cases.append((f"http://b.example/{path}", f"<article>{blocks}</article>", article))
+    for path, article in versions.items():
+        cases.append((f"http://one-story.example/{path}", article.replace("\n", "<p>"), article))
+    assert_extracts(spark, cases)
+
+
 def test_copies_and_odd_rows_keep_their_text(spark):
     chance = random.Random(2)
     story, other, long_text = prose(chance, 80, 8), prose(chance, 80, 8), prose(chance, 60_000, 5)

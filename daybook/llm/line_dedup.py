@@ -3,7 +3,8 @@
 A text is cut into chunks where a rolling hash over its line hashes has a local minimum. A cut
 depends only on the four lines around it, so a block of lines is cut alike wherever it stands in a
 text. Chunks have two lines or more, three on average. Single repeated lines, such as a common
-heading, are therefore left alone.
+heading, are therefore left alone. In a run of identical lines the hash has no minimum, so such a
+run is cut every two lines, counted from its own start.
 
 Only hashes are shuffled to find the chunks that may repeat. Those are then compared byte by byte.
 """
@@ -71,13 +72,29 @@ def _rolling_hashes(lines: Column) -> Column:
 
 
 def _chunk_starts(rolling: Column) -> Column:
-    """The first line and the strict local minima. The second and last line can never be one."""
+    """The first line, the strict local minima and the cuts in ties; never the second or last."""
 
     def starts_chunk(at: Column) -> Column:
         before, own, after = (F.get(rolling, at + step) for step in (-1, 0, 1))
         return (at == 0) | ((own < before) & (own < after))
 
-    return F.filter(positions(F.size(rolling)), starts_chunk)
+    def is_tied(at: Column) -> Column:
+        before, own, after = (F.get(rolling, at + step) for step in (-1, 0, 1))
+        return (own == before) & (own == after)
+
+    lines = positions(F.size(rolling))
+    forced = let(F.filter(lines, is_tied), _every_second)
+    return F.sort_array(F.concat(F.filter(lines, starts_chunk), forced))
+
+
+def _every_second(places: Column) -> Column:
+    """Of each run of consecutive numbers, the first, the third and so on."""
+
+    def ends(step: int) -> Column:
+        return F.filter(places, lambda at, no: ~F.get(places, no + step).eqNullSafe(at + step))
+
+    runs = F.zip_with(ends(-1), ends(1), lambda first, last: F.sequence(first, last, F.lit(2)))
+    return F.flatten(runs)
 
 
 def _find_repeats(docs: DataFrame) -> DataFrame:

@@ -52,6 +52,21 @@ def test_removal_equals_brute_force(spark, monkeypatch, hashes_collide):
     assert expected[-1][1] == "" and expected[-2][1] == texts[-2]
 
 
+def test_a_long_run_of_one_line_is_cut_and_removed(spark):
+    chance = random.Random(3)
+    sizes = {f"line {no}": size for no, size in enumerate([10, 11, 181, 182, 20_000])}
+    texts = [
+        "\n".join([prose(chance, 3 * no + 3, 3), *[line] * size, prose(chance, 9, 3)])
+        for no, (line, size) in enumerate(sizes.items())
+    ]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    for (_, text, n_removed), given, line in zip(sorted(rows(cleaned)), texts, sizes, strict=True):
+        # One pair stays, and the lines that share a chunk with the text before and after.
+        assert 2 <= text.split("\n").count(line) == sizes[line] - n_removed <= 7
+        assert text.replace(f"{line}\n", "") == given.replace(f"{line}\n", "")
+    assert all("\n" in chunk for parts in chunks_of(spark, texts).values() for chunk in parts)
+
+
 def test_odd_rows_and_single_repeated_lines_are_left_alone(spark):
     chance = random.Random(2)
     text = prose(chance, 60, 3)

@@ -24,6 +24,9 @@ SHINGLE_WORDS = 3
 # Weights are whole multiples of this, so that their sums are exact in any order.
 _WEIGHT_UNIT = 2.0**-32
 
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+_LONGEST_PIECE = 16
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -32,11 +35,19 @@ class Matching:
     The similarity is the share of the item's shingle weight that a passage holds. A passage is as
     long as the item, and an eighth more at each end. A shingle weighs less the more items have it,
     so a stock phrase such as an instruction is weak evidence.
-    Items of fewer than ``min_words`` words, at least 4, occur by chance and match nothing.
+
+    An item of more than ``quote_words`` words is also found in part: any passage is then judged as
+    if the item had only so many words, and no other item shared them.
+
+    Items of fewer than ``min_words`` words, at least 4, occur by chance and match nothing, unless
+    they have ``min_letters`` letters and digits, a Chinese character counting as two. Such items,
+    and any as long in a script without spaces, match wherever exactly their letters stand in a row.
     """
 
     min_similarity: float = 0.7
     min_words: int = 8
+    quote_words: int = 70
+    min_letters: int = 30
 
 
 def flag_contamination(
@@ -81,7 +92,9 @@ def find_passages(
     shingles = stage(_weighted_shingles(benchmark, matching))
     candidates = stage(_candidates(keyed, shingles, matching.min_similarity))
     hits = join_small(_shingles_around(keyed, candidates), shingles, ["item", "span", "shingle"])
-    return _best_passages(hits).where(F.col("similarity") >= matching.min_similarity)
+    similar = _best_passages(hits).where(F.col("similarity") >= matching.min_similarity)
+    spelled = stage(_spelled_items(benchmark, matching))
+    return similar if spelled.isEmpty() else similar.union(_exact_copies(keyed, spelled))
 
 
 def _plain_words(text: str) -> Column:
@@ -107,15 +120,33 @@ def _weighted_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .where(F.size("words") >= max(matching.min_words, SHINGLE_WORDS + 1))
         .distinct()
     )
+    # Rows with the same id, such as an item and its lines, hold a shingle only once between them.
+    holder = F.when(F.isnull("item_id"), F.col("item.variant")).otherwise(F.xxhash64("item_id"))
+    items = items.withColumn("holder", holder)
+    n_items = F.lit(items.select("holder").distinct().count())
     shingles = items.select(
         "item",
         "item_id",
-        _span(F.size("words")).alias("span"),
+        "holder",
+        F.size("words").alias("n_words"),
         F.explode(F.array_distinct(_shingles(F.col("words")))).alias("shingle"),
     )
-    weights = shingles.groupBy("shingle").agg(_weight(items.count() / F.count("*")).alias("weight"))
-    full = F.sum("weight").over(Window.partitionBy("item"))
-    return shingles.join(weights, "shingle").withColumn("full", full)
+    weight = _weight(n_items / F.count_distinct("holder")).alias("weight")
+    total = F.sum("weight").over(Window.partitionBy("item"))
+
+    def measure(n_words: Column, full: Column) -> Column:
+        return F.struct(_span(n_words).alias("span"), full.alias("full"))
+
+    quote_weight = (matching.quote_words - SHINGLE_WORDS + 1) * _weight(n_items)
+    whole = measure(F.col("n_words"), F.col("total"))
+    quote = measure(F.lit(matching.quote_words), F.least("total", quote_weight))
+    is_long = F.col("n_words") > matching.quote_words
+    measures = F.when(is_long, F.array(whole, quote)).otherwise(F.array(whole))
+    return (
+        shingles.join(shingles.groupBy("shingle").agg(weight), "shingle")
+        .withColumn("total", total)
+        .select("item", "item_id", "shingle", "weight", F.inline(measures))
+    )
 
 
 def _span(n_words: Column) -> Column:
@@ -178,5 +209,46 @@ def _best_passages(hits: DataFrame) -> DataFrame:
         .withColumn("held", F.sum("change").over(Window.partitionBy(*pair).orderBy("start")))
         .groupBy(*pair, "item_id")
         .agg(F.max(F.col("held") / F.col("full")).alias("similarity"))
-        .select("key", "item_id", "similarity")
+        .selectExpr("key", "item_id", "least(similarity, 1D) AS similarity")
+    )
+
+
+def _letters(text: str) -> Column:
+    return F.array_join(_plain_words(text), "")
+
+
+def _spelled_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The ``letters`` of the items that are long enough, but cannot be told by their words."""
+    few_words = F.size(_plain_words("text")) < max(matching.min_words, SHINGLE_WORDS + 1)
+    return (
+        benchmark.where(few_words | F.col("text").rlike(_UNSPACED))
+        .select("item_id", _letters("text").alias("letters"))
+        .where(F.length(F.regexp_replace("letters", r"\p{IsHan}", "..")) >= matching.min_letters)
+        .where("letters <> ''")
+        .distinct()
+    )
+
+
+def _exact_copies(keyed: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that hold an item's ``letters`` in a row.
+
+    Documents are cut into pieces so short that every copy covers a whole one near its start.
+    """
+    (shortest,) = items.agg(F.min(F.length("letters"))).first()
+    width = min((shortest + 1) // 2, _LONGEST_PIECE)
+    openings = f"transform(sequence(1, {width}), at -> substring(letters, at, {width}))"
+    pieces = stage(items.selectExpr("struct(*) AS item", f"explode({openings}) AS piece"))
+    cut = F.regexp_extract_all(_letters("text"), F.lit(f".{{{width}}}"), 0)
+    probes = keyed.select("key", F.explode(cut).alias("piece"))
+    candidates = stage(
+        join_small(probes, pieces, "piece").groupBy("key").agg(F.collect_set("item").alias("items"))
+    )
+
+    def held(letters: Column) -> Column:
+        return F.filter("items", lambda item: letters.contains(item.letters))
+
+    return (
+        join_small(keyed, candidates, "key")
+        .select("key", F.explode(let(_letters("text"), held)).alias("item"))
+        .selectExpr("key", "item.item_id", "1D AS similarity")
     )

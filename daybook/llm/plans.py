@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import computed_once, words
-from daybook.llm.decontamination import flag_contamination
+from daybook.llm.decontamination import flag_contamination, with_long_lines
 from daybook.llm.html_extraction import extract_main_text
 from daybook.llm.jaccard_join import group_similar
 from daybook.llm.language import identify_languages, train_languages
@@ -62,8 +62,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and how exactly."""
-    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    """Whether each document holds benchmark items or their long lines, how many, how exactly."""
+    benchmark = with_long_lines(read_corpus_table(spark, data_dir, "benchmark"))
     return flag_contamination(_texts(spark, data_dir), benchmark).selectExpr(
         "doc_id", "contaminated", "size(item_ids) AS n_items", "similarity"
     )

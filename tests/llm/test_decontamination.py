@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm.decontamination import Matching, flag_contamination
+from daybook.llm.plans import benchmark_leaks
 from daybook.llm.simhash import BITS, HammingIndex, with_simhashes
 from daybook.sources.scratch import small_table
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, windows_of, words_of
@@ -141,6 +142,30 @@ def test_shingles_that_many_items_share_weigh_less(spark):
     assert similarity < Matching().min_similarity < 38 / 46
 
 
+def test_long_quotes_and_items_without_spaces_are_leaks(spark, tmp_path):
+    chance = random.Random(7)
+    long_item, lined = words_of(prose(chance, 300)), prose(chance, 45, 15)
+    # Random characters and a phrase, made up for the test.
+    unspaced = "".join(chr(0x4E00 + chance.randrange(5000)) for _ in range(21))
+    long_words = "Characterize electroencephalographic abnormalities"
+    items = [" ".join(long_item), lined, unspaced, long_words, "a short one", unspaced[:5]]
+    cases = [
+        (f"{prose(chance, 30)} {' '.join(long_item[50:250])} {prose(chance, 30)}", [0]),
+        (" ".join(long_item[123:193]), [0]),
+        (f"{prose(chance, 30)} {lined.splitlines()[1]}", [1]),
+        *((f"{'文' * n}{unspaced[:9]}\n{unspaced[9:]}{'字' * (n % 2)}", [2]) for n in range(12)),
+        (f"{prose(chance, 30)} {long_words.upper()}!", [3]),
+        (" ".join(long_item[:20]), []),
+        (f"{unspaced[:-1]} a short one", []),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark_of(spark, enumerate(items)).write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert sorted(rows(benchmark_leaks(spark, str(tmp_path)))) == [
+        (no, bool(ids), len(ids), float(bool(ids))) for no, (_, ids) in enumerate(cases)
+    ]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     docs = documents(spark, [(1, prose(random.Random(5), 100))])
     assert bag(flag_contamination(docs, benchmark_of(spark, [])), "contaminated") == {(False,): 1}

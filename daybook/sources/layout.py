@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from daybook.operators.joins import join_small
 
@@ -14,6 +15,12 @@ from daybook.operators.joins import join_small
 _FEW_WRITERS = 8
 _MIN_ROWS_PER_WRITER = 2_000
 
+# A task sorts all the rows that it writes. It gets about as many as take this much memory, at
+# these allowances per column.
+_SORT_BYTES = 256 * 2**20
+_BYTES_PER_VALUE = 16
+_BYTES_PER_TEXT = 128
+
 _SAMPLED_PER_FILE = 64
 
 
@@ -22,8 +29,9 @@ class TableSpec:
     """A table's name, columns and layout.
 
     ``partition_by`` names a column of days. A day is cut into files of about ``rows_per_file``,
-    each with a narrow range of the columns ``sort_by``, for lookups. ``small`` promises that a day
-    is bounded by the dimension tables and fits one file.
+    or fewer if a task could not sort so many in memory, each with a narrow range of the columns
+    ``sort_by``, for lookups. ``small`` promises that a day is bounded by the dimension tables and
+    fits one file.
     """
 
     name: str
@@ -33,6 +41,14 @@ class TableSpec:
     rows_per_file: int = 4_000_000
     small: bool = False
 
+    def rows_per_writer(self) -> int:
+        """The most rows to plan for one task, and so for one file, however large the write."""
+        row_bytes = sum(
+            _BYTES_PER_TEXT if field.dataType in (StringType(), BinaryType()) else _BYTES_PER_VALUE
+            for field in StructType.fromDDL(self.columns)
+        )
+        return min(self.rows_per_file, _SORT_BYTES // row_bytes)
+
     def lay_out(self, rows: DataFrame) -> DataFrame:
         """Distribute rows evenly over the writing tasks, while leaving few files."""
         if self.partition_by is None:
@@ -52,9 +68,10 @@ class FilePlan:
 
     def __init__(self, spec: TableSpec, rows: DataFrame) -> None:
         self._spec = spec
-        file_of = f"({{}} * ceil(n_rows / {spec.rows_per_file})) DIV size(sample)".format
+        self._max_rows = spec.rows_per_writer()
+        file_of = f"({{}} * ceil(n_rows / {self._max_rows})) DIV size(sample)".format
         cuts = f"filter(sample, (_, at) -> at > 0 AND {file_of('at')} > {file_of('(at - 1)')})"
-        is_sampled = F.rand(0) < _SAMPLED_PER_FILE / spec.rows_per_file
+        is_sampled = F.rand(0) < _SAMPLED_PER_FILE / self._max_rows
         days = (
             self._placed(rows)
             .withColumn("place", F.when(is_sampled, F.col("place")))
@@ -95,13 +112,15 @@ class FilePlan:
         """Each day's first task, and the tasks per range of it. Small days share a task."""
         sizes = self._days["n_rows"].to_pylist()
         fair_share = max(sum(sizes) / _FEW_WRITERS, _MIN_ROWS_PER_WRITER)
-        per_task = min(fair_share, self._spec.rows_per_file)
+        per_task = min(fair_share, self._max_rows)
         first_tasks, ways, filled = [], [], 0.0
         for n_rows, cuts in zip(sizes, self._days["cuts"]):
             ways.append(max(int(n_rows / (len(cuts) + 1) / per_task), 1))
             own_tasks = (len(cuts) + 1) * ways[-1]
-            first_tasks.append(math.ceil(filled) if own_tasks > 1 else int(filled))
-            filled = first_tasks[-1] + own_tasks if own_tasks > 1 else filled + n_rows / per_task
+            if own_tasks > 1 or filled % 1 * per_task + n_rows > self._max_rows:
+                filled = math.ceil(filled)
+            first_tasks.append(int(filled))
+            filled += own_tasks if own_tasks > 1 else n_rows / per_task
         numbers = (pa.array(column, pa.int32()) for column in (first_tasks, ways))
         columns = [self._days[self._spec.partition_by], self._days["cuts"], *numbers]
         return pa.table(columns, self._schema.names), max(math.ceil(filled), 1)

@@ -22,7 +22,6 @@ OPERATIONS = TableSpec(
     f"{column_list('operations')}, request_id BIGINT, op_date DATE",
     "op_date",
     sort_by=("id_user", "id_operation"),
-    rows_per_file=8_000_000,
 )
 LOG = TableSpec(
     "log_check_user", f"{column_list('log_check_user')}, log_date DATE", "log_date", sort_by=("dt",)

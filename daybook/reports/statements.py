@@ -1,5 +1,6 @@
 """One user's operations by type, in their own and the base currency, with a total."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,10 @@ from daybook.sources.scratch import stage
 
 _SERIES = ["id_user", "id_type_oper", "move"]
 
+# A line's seven exact sums take many times the room of the shuffled amounts behind it, so tasks
+# are sized by their lines rather than by the bytes that they read.
+_LINES_PER_TASK = 250_000
+
 
 def user_report(ledger: Ledger, id_user: int, period: Period) -> DataFrame:
     """The statement of one user for one period: types in id order, then the total."""
@@ -29,6 +34,7 @@ def monthly_statements(ledger: Ledger) -> DataFrame:
     """A statement for every user and calendar month with operations."""
     operations = ledger.operations.withColumn("month_start", F.trunc("op_date", "month"))
     amounts = pricing.sum_amounts(operations, ["id_user", "month_start"])
+    amounts = _spread(amounts, "id_user", max_lines=operations.count())
     return _statements(amounts.join(ledger.users, "id_user"), ledger, ["id_user", "month_start"])
 
 
@@ -44,7 +50,8 @@ def requested_statements(ledger: Ledger, requests: DataFrame) -> DataFrame:
     spans = requests.groupBy("id_user").agg(
         F.expr("min(dt_from) AS dt_from"), F.expr("max(dt_to) AS dt_to")
     )
-    earliest, latest = requests.selectExpr("min(dt_from)", "max(dt_to)").first()
+    extent = requests.selectExpr("min(dt_from)", "max(dt_to)", "count(*)")
+    earliest, latest, n_requests = extent.first()
     asked_for = Period(earliest, latest).covers() if earliest else F.lit(False)
     operations = ledger.operations.where(asked_for)
     operations = pricing.known(operations, ledger.type_opers, "id_type_oper")
@@ -78,30 +85,33 @@ def requested_statements(ledger: Ledger, requests: DataFrame) -> DataFrame:
         )
         .where("n_operations > 0")
     )
+    amounts = _spread(amounts, "statement_id", max_lines=n_requests * ledger.type_opers.count())
     return _statements(amounts, ledger, ["statement_id", "id_user"])
 
 
+def _spread(amounts: DataFrame, key: str, max_lines: int) -> DataFrame:
+    """Deal whole statements by ``key`` to enough tasks for each to sum its lines in memory."""
+    cores = amounts.sparkSession.sparkContext.defaultParallelism
+    return amounts.repartition(max(math.ceil(max_lines / _LINES_PER_TASK), cores), key)
+
+
 def _statements(amounts: DataFrame, ledger: Ledger, keys: Sequence[str]) -> DataFrame:
     """One statement per value of ``keys``, from summed amounts that have their ``id_currency``.
 
-    A statement has a single currency, so only its finished lines are converted.
+    A statement has a single currency, so only its finished lines are converted. Each amount counts
+    for its line (level 0) and for the total (1). Unlike grouping sets, that needs no shuffle if the
+    amounts are already spread by one of the ``keys``.
     """
-    statement = [*keys, "id_currency"]
-    line = [*statement, "id_type_oper", "name_oper"]
     lines = (
         pricing.with_measures(amounts, ledger.type_opers)
-        .groupingSets([line, statement], *line)
-        .agg(F.expr("CAST(grouping(id_type_oper) AS INT) AS level"), *money.sums(MEASURES))
+        .withColumn("level", F.expr("explode(array(0, 1))"))
+        .withColumn("id_type_oper", F.expr("IF(level = 0, id_type_oper, NULL)"))
+        .withColumn("name_oper", F.expr("IF(level = 0, name_oper, 'Total:')"))
+        .groupBy(*keys, "id_currency", "id_type_oper", "name_oper", "level")
+        .agg(*money.sums(MEASURES))
     )
     return (
         pricing.in_both_currencies(pricing.with_rates(lines, ledger.currencies))
         .withColumns({name: money.truncated(name) for name in MEASURES + BASE_MEASURES})
-        .selectExpr(
-            *keys,
-            "id_type_oper",
-            "IF(level = 1, 'Total:', name_oper) AS name_oper",
-            "level",
-            *MEASURES,
-            *BASE_MEASURES,
-        )
+        .select(*keys, "id_type_oper", "name_oper", "level", *MEASURES, *BASE_MEASURES)
     )

ledger_csv_load: profile one column at a time

Symptom: On a large ledger, ledger_csv_load spills to disk while it profiles the stored tables.
Evidence: A task kept the distinct values of all columns in one hash table, with keys as wide as a whole row; on 0.10 GB of input that already took 151 MB, more than any other step.
Fix: column_profile reads and counts each column on its own, so a task holds narrow values of one column; ledger_scan and log_mapped_load share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1585 -> 1484 s, shuffle 3.18 -> 3.07 GB, spill 0.74 -> 0.00 GB, read 11.54 -> 11.55 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 1007 -> 268 MB; at 6 GB of input CPU 7476 -> 6134 s, shuffle 18.53 -> 18.23 GB, spill 5.03 -> 0.00 GB, read 70.61 -> 70.68 GB, longest task 49 -> 15 s, peak JVM execution memory of a task 1141 -> 436 MB; with hot keys, at 1 GB of input CPU 1611 -> 1403 s, shuffle 3.15 -> 3.04 GB, spill 0.72 -> 0.00 GB, read 11.50 -> 11.51 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 1040 -> 268 MB.

@@ -115,27 +115,27 @@ def column_profile(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
 
     Comparing the profiles of two copies shows whether anything was lost between them. With ``by``
     there is one profile of the other columns for each value of those.
+
+    Each column is read and counted on its own, so that a task holds the values of just one. Pass
+    stored tables, or stage them first.
     """
 
-    def findings(table: str, column: str, kind: str) -> str:
-        copies = f"IF(grouped_by = '{column}', copies, 0)"
+    def profile(table: str, rows: DataFrame, column: str, kind: str) -> DataFrame:
+        values = rows.groupBy(*by, column).agg(F.expr("count(*) AS copies"))
         n_chars = f"coalesce(sum(length({column}) * copies), 0)" if kind == "string" else "NULL"
-        return f"""struct({", ".join(_subject(table, column))},
-            coalesce(sum({copies}), 0) AS n_rows,
-            coalesce(sum(IF({column} IS NULL, {copies}, 0)), 0) AS n_null,
-            count({column}) AS n_distinct,
-            BIGINT({n_chars}) AS n_chars)"""
-
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        kinds = dict(rows.drop(*by).dtypes)
-        cases = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in kinds)
-        values = rows.groupingSets([[*by, name] for name in kinds], *rows.columns).agg(
-            F.expr(f"CASE {cases} END AS grouped_by"), F.expr("count(*) AS copies")
+        return values.groupBy(*by).agg(
+            *map(F.expr, _subject(table, column)),
+            F.expr("coalesce(sum(copies), 0) AS n_rows"),
+            F.expr(f"coalesce(sum(IF({column} IS NULL, copies, 0)), 0) AS n_null"),
+            F.expr(f"count({column}) AS n_distinct"),
+            F.expr(f"BIGINT({n_chars}) AS n_chars"),
         )
-        per_column = ", ".join(findings(table, *column) for column in kinds.items())
-        return values.groupBy(*by).agg(F.expr(f"inline(array({per_column}))"))
 
-    return _stacked(profile(table, rows) for table, rows in tables.items())
+    return _stacked(
+        profile(table, rows, column, kind)
+        for table, rows in tables.items()
+        for column, kind in rows.drop(*by).dtypes
+    )
 
 
 def _domain_rules(table: str, column: str) -> dict[str, str]:

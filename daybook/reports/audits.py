ledger_csv_load: count a table's ids in tasks of a bounded size

Symptom: With Spark's default split and partition sizes, ledger_csv_load still spills while it counts the distinct operation ids of a large ledger.
Evidence: Ids do not repeat, so counting them before the shuffle saves nothing: on 0.10 GB, 5 million rows went in and 5 million came out, at 50 MB a task.
Fix: column_profile shuffles the key column of a large table as it is, to one task per 250,000 rows, and counts it there; the other columns are still reduced before their shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1585 -> 1484 s, shuffle 3.18 -> 3.07 GB, spill 0.74 -> 0.00 GB, read 11.54 -> 11.55 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 1007 -> 268 MB; at 6 GB of input CPU 7476 -> 6134 s, shuffle 18.53 -> 18.23 GB, spill 5.03 -> 0.00 GB, read 70.61 -> 70.68 GB, longest task 49 -> 15 s, peak JVM execution memory of a task 1141 -> 436 MB; with hot keys, at 1 GB of input CPU 1611 -> 1403 s, shuffle 3.15 -> 3.04 GB, spill 0.72 -> 0.00 GB, read 11.50 -> 11.51 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 1040 -> 268 MB.

@@ -1,5 +1,6 @@
 """Counts of what breaks the ledger's rules. Parquet enforces none of them on its own."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -27,6 +28,10 @@ _REQUIRED = {
 # Every key, and the names by which the country and type report groups.
 UNIQUE_COLUMNS = (*KEYS.items(), ("countries", "name_country"), ("type_opers", "name_oper"))
 
+# A counted key takes many times the room of a shuffled one, so tasks are sized by their keys
+# rather than by the bytes that they read.
+_KEYS_PER_TASK = 250_000
+
 
 def dangling_references(
     tables: Tables, references: Mapping[str, Sequence[str]] = REFERENCES
@@ -121,6 +126,8 @@ def column_profile(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """
 
     def profile(table: str, rows: DataFrame, column: str, kind: str) -> DataFrame:
+        if column == KEYS.get(table):
+            rows = _spread(rows, column)
         values = rows.groupBy(*by, column).agg(F.expr("count(*) AS copies"))
         n_chars = f"coalesce(sum(length({column}) * copies), 0)" if kind == "string" else "NULL"
         return values.groupBy(*by).agg(
@@ -138,6 +145,17 @@ def column_profile(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows by ``key`` to enough tasks for each to count its keys in memory.
+
+    Keys hardly repeat, so counting them before the shuffle would only fill memory. Where a task per
+    core is enough, Spark sees to that by itself.
+    """
+    n_tasks = math.ceil(rows.count() / _KEYS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_tasks, key) if n_tasks > cores else rows
+
+
 def _domain_rules(table: str, column: str) -> dict[str, str]:
     """The rules of a column, each with the condition that breaks it."""
     rules = {}

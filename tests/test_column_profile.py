@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from daybook.reports.audits import column_profile
 from daybook.sources.files import read_table
 from daybook.sources.scratch import small_table
@@ -49,3 +51,19 @@ def test_each_column_is_read_once_and_counted_alone(spark, sample_dir):
     scanned = re.findall(r"ReadSchema: struct<(\w+):[^:]*>\n", plan)
     assert sorted(scanned) == sorted(operations.columns)
     assert not re.search(r"Expand|keys=\[[^\]]*,", plan)
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 5])
+def test_many_keys_are_counted_only_in_tasks_of_a_bounded_size(spark, tasks_per_core):
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    users = spark.range(n_tasks * 250_000).selectExpr("-id AS id_user", "id % 3 AS id_country")
+    plan = physical_plan(column_profile({"users": users}))
+    assert re.search(rf"hashpartitioning\(id_user#\w+, {n_tasks}\).*\n(?!.*Aggregate)", plan)
+    assert re.search(r"hashpartitioning\(id_country#.*\n.*partial_count", plan)
+
+
+def test_null_and_repeated_keys_are_counted_among_many(spark):
+    n_ids = 200_000 * spark.sparkContext.defaultParallelism
+    users = spark.range(2 * n_ids).selectExpr(f"nullif(id % {n_ids}, 0) AS id_user")
+    profile = column_profile({"users": users})
+    assert rows(profile) == [("users", "id_user", 2 * n_ids, 2, n_ids - 1, None)]

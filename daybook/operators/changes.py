daily_consolidation_as_of: shuffle the operations once

Symptom: daily_consolidation_as_of shuffles three times as much as it reads.
Evidence: On 0.08 GB, summing per user and day left 3.8 million rows of 5 million operations for 84 MB of shuffle, and a window that found each user's details shuffled them again for 89 MB.
Fix: in_force_after joins rows to dated versions, so operations get their user's details in one shuffle, with hot users split, and are summed afterwards. Daily rates are broadcast, in rate_revaluation too; users are shuffled once they pass the session's broadcast threshold.
Effect: at 1 GB of input CPU 468 -> 312 s, shuffle 2.20 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 73 MB; at 6 GB of input CPU 1710 -> 984 s, shuffle 12.78 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 6.74 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB; with hot keys, at 1 GB of input CPU 494 -> 370 s, shuffle 1.89 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.11 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 436 -> 73 MB.

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.rules import failed_checks
-from daybook.operators.joins import flag_unknown
+from daybook.operators.joins import fits_broadcast, flag_unknown, lookup
 from daybook.operators.ordered import fold_earlier
 from daybook.operators.pricing import known
+from daybook.session import shuffle_partitions
 
 USER_DETAILS = ("id_currency", "id_country")
 
+# A hash join sorts no rows but cannot spill, so it is chosen only up to this many versions a task.
+_VERSIONS_PER_TASK = 1_000_000
+
 
 def latest(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The winning change per key: ``keys``, ``changed_at``, ``update_id`` and ``values``."""
@@ -77,26 +81,46 @@ def with_outcomes(
 
 
 def in_force_after(
-    rows: DataFrame, day: str, table: DataFrame, updates: DataFrame, key: str, values: Sequence[str]
+    rows: DataFrame,
+    day: str,
+    table: DataFrame,
+    updates: DataFrame,
+    key: str,
+    values: Sequence[str],
+    *,
+    spread_by: str = "*",
+    broadcast_bytes: int = -1,
 ) -> DataFrame:
     """Add the ``values`` that a row's ``key`` had at the end of the day given by ``day``.
 
-    ``table`` holds the values before any update. Rows whose key did not exist yet are left out.
-    ``rows`` must be daily aggregates: updates are reduced to one a day too, so that the timeline of
-    a key is bounded by the calendar.
+    ``table`` holds the values before any update. Rows whose key did not exist yet are left out. A
+    row is compared with each version of its key, and updates are reduced to one a day first, so
+    those are bounded by the calendar. The last two options are those of ``lookup``.
     """
     changes = table.select(key, *values).unionByName(updates, allowMissingColumns=True)
-    changes = changes.withColumn("day", F.expr("CAST(changed_at AS DATE)"))
-    versions = latest(changes, [key, "day"], values).selectExpr(
-        key, "day", f"struct({', '.join(values)}) AS version"
-    )
-    timeline = rows.withColumn("day", F.expr(day)).unionByName(versions, allowMissingColumns=True)
-    in_force = F.expr(f"last(version, true) OVER (PARTITION BY {key} ORDER BY day)")
-    return (
-        timeline.withColumn("in_force", in_force)
-        .where("version IS NULL AND in_force IS NOT NULL")
-        .select(*rows.columns, "in_force.*")
+    changes = changes.withColumn("first_day", F.expr("CAST(changed_at AS DATE)"))
+    n_changes, n_with_key = changes.selectExpr("count(*)", f"count({key})").first()
+    # Inside a struct a null key matches like any other, at the price of wider rows.
+    nulls_can_match = n_with_key < n_changes and rows.schema[key].nullable
+    join_key = f"struct({key}) AS join_key" if nulls_can_match else f"{key} AS join_key"
+    versions = latest(changes, [key, "first_day"], values).selectExpr(
+        join_key,
+        "first_day",
+        f"lead(first_day) OVER (PARTITION BY {key} ORDER BY first_day) AS replaced_on",
+        *values,
     )
+    fits_in_tasks = n_changes <= _VERSIONS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    if fits_in_tasks and not fits_broadcast(versions, broadcast_bytes):
+        versions = versions.hint("shuffle_hash")
+    in_force = f"(first_day IS NULL OR first_day <= {day}) AND (replaced_on <= {day}) IS NOT TRUE"
+    return lookup(
+        rows.selectExpr("*", join_key),
+        versions,
+        "join_key",
+        condition=in_force,
+        spread_by=spread_by,
+        broadcast_bytes=broadcast_bytes,
+    ).select(*rows.columns, *values)
 
 
 def user_versions(users: DataFrame, usable_updates: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from daybook.model import Ledger
 from daybook.operators import pricing
 from daybook.operators.arrival import ArrivalClock
 from daybook.operators.changes import USER_DETAILS, in_force_after
-from daybook.operators.joins import lookup
+from daybook.operators.joins import SMALL_TABLE_BYTES, lookup
 from daybook.sources.scratch import freeze, stage
 
 SUMMARY_KEY = ["report_date", "id_country", "id_type_oper"]
@@ -28,24 +28,25 @@ def consolidate_historically(
     ledger: Ledger, usable_user_updates: DataFrame, rate_updates: DataFrame
 ) -> DataFrame:
     """Summary rows priced with the rates and user details in force when each day closed."""
-    operations = pricing.known(ledger.operations, ledger.type_opers, "id_type_oper")
-    per_user = in_force_after(
-        pricing.sum_amounts(operations, ["op_date", "id_user"]),
+    # Daily sums per user would cost a shuffle of their own and hardly reduce the operations.
+    with_details = in_force_after(
+        ledger.operations,
         "op_date",
         ledger.users,
         usable_user_updates,
         "id_user",
         USER_DETAILS,
+        spread_by="id_operation",
     )
+    operations = pricing.known(with_details, ledger.type_opers, "id_type_oper")
     per_currency = in_force_after(
-        per_user.groupBy("op_date", *USER_DETAILS, "id_type_oper", "move").agg(
-            *money.sums(["amount_oper", "n_operations"])
-        ),
+        pricing.sum_amounts(operations, ["op_date", *USER_DETAILS]),
         "op_date",
         ledger.currencies,
         pricing.known(rate_updates, ledger.currencies, "id_currency"),
         "id_currency",
         ["base_rate"],
+        broadcast_bytes=SMALL_TABLE_BYTES,
     )
     return _as_summary(pricing.price_by_country(per_currency, ledger, ["op_date"]))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions import money
 from daybook.model import Ledger
 from daybook.operators import changes, pricing
-from daybook.operators.joins import join_small
+from daybook.operators.joins import SMALL_TABLE_BYTES, join_small
 
 _CURRENCY_DAY = ["id_currency", "op_date"]
 
@@ -26,7 +26,13 @@ def revalue(ledger: Ledger, rate_updates: DataFrame) -> DataFrame:
         .agg(F.expr("sum(amount_oper) AS amount"), F.expr("count(*) AS n_operations"))
     )
     opened = changes.in_force_after(
-        amounts, "op_date - 1", ledger.currencies, rate_updates, "id_currency", ["base_rate"]
+        amounts,
+        "op_date - 1",
+        ledger.currencies,
+        rate_updates,
+        "id_currency",
+        ["base_rate"],
+        broadcast_bytes=SMALL_TABLE_BYTES,
     )
     then = opened.withColumn(
         "turnover_then", money.to_base("amount", "IF(valid_from IS NULL, base_rate, changed_rate)")
